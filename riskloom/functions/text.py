@@ -1,0 +1,59 @@
+"""Expressions over text: strict JSON decoding and lists of names."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end_of_document"
+_NAME_SEPARATOR = "\x1f"
+
+
+def present_names(names: Sequence[Column]) -> Column:
+    """The non-null ``names`` as an array. ``array_compact`` would take the projection out of generated code."""
+    return F.array_remove(F.split(F.concat_ws(_NAME_SEPARATOR, *names), _NAME_SEPARATOR), "")
+
+
+def _text_struct(members: Sequence[str]) -> str:
+    return "struct<" + ", ".join(f"`{member}` string" for member in members) + ">"
+
+
+def keep_json_types_apart(document: Column) -> Column:
+    """Respell a JSON document so that a value read as text still shows its JSON type.
+
+    Read as text, ``true`` looks like ``"true"`` and ``{}`` like ``"{}"``. Boolean members therefore become 1 and
+    0, and strings that open like an object or a list get a leading space. Neither changes whether the document
+    is valid, nor any string that is a number or a plain name.
+    """
+    document = F.regexp_replace(document, r":[ \t\r\n]*+true(?=[ \t\r\n,}])", ":1")
+    document = F.regexp_replace(document, r":[ \t\r\n]*+false(?=[ \t\r\n,}])", ":0")
+    return F.regexp_replace(document, r'"(?=[{\[]|\\u00[57][bB])', '" ')
+
+
+def json_envelope(document: Column, members: Sequence[str]) -> Column:
+    """First step of reading ``members`` of a strict JSON object as text; ``enveloped_object`` is the second.
+
+    ``from_json`` ignores whatever follows the first value. Parsing the document as the head of a list that ends
+    with the document's own hash makes trailing text visible, and no document can imitate that ending.
+    """
+    ending = F.concat(F.lit(f',{{"{_END_MARK}":'), F.xxhash64(document).cast("string"), F.lit("}]"))
+    wrapped = F.concat(F.lit("["), keep_json_types_apart(document), ending)
+    return F.from_json(wrapped, f"array<{_text_struct([*members, _END_MARK])}>", STRICT_JSON)
+
+
+def enveloped_object(envelope: Column, document: Column) -> Column:
+    """The struct inside a ``json_envelope``; null unless ``document`` is exactly one strict JSON object."""
+    ends_properly = F.get(envelope, 1)[_END_MARK] == F.xxhash64(document).cast("string")
+    return F.when(ends_properly, F.get(envelope, 0))
+
+
+def json_objects(json_list: Column, members: Sequence[str]) -> Column:
+    """``members`` of every element of a JSON list as text; null for other elements, and for other values."""
+    element = _text_struct(members)
+    one_by_one = F.transform(
+        F.from_json(json_list, "array<string>"),
+        lambda text: F.when(text.startswith("{"), F.from_json(text, element)),
+    )
+    # One stray element makes the direct parse give up the whole list; only then is each element parsed alone.
+    return F.when(json_list.startswith("["), F.coalesce(F.from_json(json_list, f"array<{element}>"), one_by_one))

@@ -1,0 +1,174 @@
+"""Standardising measures and one-hot encoding codes, with a fitted state that can be saved and reused.
+
+Spark ML's own stages differ in ways that change a model: its scaler divides by the sample deviation, its indexer
+sorts numbers as text, and its encoder drops the last category rather than the smallest.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.functions.numeric import count_true, deviation, mean, whole_part
+from riskloom.operators.cleaning import fill
+from riskloom.operators.readings import as_numbers, existing, per_column, readings
+from riskloom.runtime import collect_bounded, concurrently, local_frame
+from riskloom.sources.formats import publish_documents, read_document
+
+SCALED = "scaled"
+INDICATOR = "indicator"
+MISSING_CATEGORY = "nan"
+# Every category becomes a column, so far more of them means that a measure was listed as a code.
+MAX_CATEGORIES = 10_000
+_STATE_FILE = "preprocessor.json"
+
+
+@dataclass(frozen=True)
+class Term:
+    """One model input: a feature shifted by ``center`` and divided by ``spread``, or 1 where it equals ``center``."""
+
+    term_kind: str
+    feature: str
+    center: float = 0.0
+    spread: float = 1.0
+
+    @property
+    def name(self) -> str:
+        """The feature's name, followed by the category for an indicator, such as ``cp_2``."""
+        if self.term_kind == SCALED:
+            return self.feature
+        return f"{self.feature}_{int(self.center) if self.center.is_integer() else self.center}"
+
+    def value(self) -> Column:
+        """The input as a double. A missing feature gives null if scaled and 0 as an indicator."""
+        if self.term_kind == SCALED:
+            return (F.col(self.feature) - self.center) / self.spread
+        return F.col(self.feature).eqNullSafe(self.center).cast("double")
+
+
+def scale_figures(name: str) -> dict[str, Column]:
+    """Aggregates: a column's mean as ``center`` and its population deviation as ``spread``, or 1 if that is 0."""
+    return {
+        "center": F.coalesce(mean(name), F.lit(0.0)),
+        "spread": F.when(deviation(name) > 0, deviation(name)).otherwise(1.0),
+    }
+
+
+def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """The center and spread of each column, from one scan."""
+    if not columns:
+        return {}
+    rows = per_column(table, {name: scale_figures(name) for name in columns}).collect()
+    return {row.feature: (row.center, row.spread) for row in rows}
+
+
+def fit_categories(table: DataFrame, columns: Sequence[str], *, with_missing: bool = False) -> dict[str, list]:
+    """The ascending distinct values of each column, from one scan; then None, if ``with_missing`` and it occurs."""
+    categories = {name: [] for name in columns}
+    if columns:
+        distinct = readings(table, columns).select("feature", "value").distinct()
+        rows = collect_bounded(distinct, MAX_CATEGORIES, "categories to encode")
+        for row in sorted(rows, key=lambda row: (row.value is None, row.value or 0)):
+            if with_missing or row.value is not None:
+                categories[row.feature].append(row.value)
+    return categories
+
+
+@dataclass(frozen=True)
+class Preprocessor:
+    """Fitted preprocessing: fill values, the center and spread of scaled columns, and the categories of codes."""
+
+    scales: Mapping[str, tuple[float, float]]
+    categories: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    fills: Mapping[str, float] = field(default_factory=dict)
+
+    @classmethod
+    def fit(
+        cls, table: DataFrame, scale: Sequence[str], encode: Sequence[str] = (), fills: Mapping[str, float] | None = None
+    ) -> Self:
+        """Fit on ``table`` after putting ``fills`` into its gaps. Absent columns are skipped."""
+        scale, encode, fills = existing(table, scale), existing(table, encode), dict(fills or {})
+        numbers = fill(as_numbers(table, [*scale, *encode]), fills)
+        scales, categories = concurrently(
+            table.sparkSession, [lambda: fit_scales(numbers, scale), lambda: fit_categories(numbers, encode)]
+        )
+        return cls(scales, categories, fills)
+
+    @classmethod
+    def passthrough(cls, columns: Sequence[str]) -> Self:
+        """Hand ``columns`` to the model as they are."""
+        return cls(dict.fromkeys(columns, (0.0, 1.0)))
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that a table must have."""
+        return [*self.scales, *self.categories]
+
+    @property
+    def terms(self) -> list[Term]:
+        """The model inputs in order: the scaled columns, then each code's categories without its smallest."""
+        scaled = [Term(SCALED, name, *scale) for name, scale in self.scales.items()]
+        return scaled + [Term(INDICATOR, name, value) for name, seen in self.categories.items() for value in seen[1:]]
+
+    def prepare(self, table: DataFrame) -> DataFrame:
+        """``table`` with the features as numbers and their gaps filled, ready for the ``terms``."""
+        return fill(as_numbers(table, self.features), self.fills)
+
+    def scale(self, table: DataFrame, suffix: str = "") -> DataFrame:
+        """Standardise the scaled columns in place, or beside the originals under names with ``suffix``."""
+        scaled = {term.feature + suffix: term.value() for term in self.terms if term.term_kind == SCALED}
+        return self.prepare(table).withColumns(scaled)
+
+    def transform(self, table: DataFrame) -> DataFrame:
+        """Scale in place and add the 0/1 array ``indicators`` and the number of ``unknown_codes``.
+
+        A code that is missing or was not seen in the fit is unknown and is encoded like the smallest category.
+        """
+        indicators = [term.value() for term in self.terms if term.term_kind == INDICATOR]
+        unknown = [~F.col(name).isin(list(seen)).eqNullSafe(True) for name, seen in self.categories.items()]
+        return self.scale(table).withColumns(
+            {"indicators": F.array(*indicators).cast("array<int>"), "unknown_codes": count_true(unknown)}
+        )
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """The model inputs as a table, numbered from 1."""
+        rows = [{"ordinal": number, "output_name": term.name, **asdict(term)} for number, term in enumerate(self.terms, 1)]
+        schema = "ordinal int, output_name string, term_kind string, feature string, center double, spread double"
+        return local_frame(spark, rows, schema)
+
+    def to_dict(self) -> dict:
+        """The state as JSON values, with the output names in order for readers of the file."""
+        return asdict(self) | {"output_names": [term.name for term in self.terms]}
+
+    @classmethod
+    def from_dict(cls, state: Mapping) -> Self:
+        """The inverse of ``to_dict``."""
+        return cls({name: tuple(scale) for name, scale in state["scales"].items()}, state["categories"], state["fills"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the fitted state at ``path``."""
+        publish_documents(spark, {_STATE_FILE: json.dumps(self.to_dict(), indent=2)}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The fitted state saved at ``path``; a ``MissingOutputError`` if nothing was fitted."""
+        return cls.from_dict(json.loads(read_document(spark, path, _STATE_FILE, "fitted preprocessor")))
+
+
+def append_indicators(table: DataFrame, codes: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``table`` with one 0/1 column per category of ``codes`` except each one's first, and those columns' names.
+
+    Codes are cut to whole numbers, and missing values form a last category. Absent columns are skipped.
+    """
+    codes = existing(table, codes)
+    whole = as_numbers(table.withColumn("_raw", F.struct("*")), codes)
+    whole = whole.withColumns({name: whole_part(F.col(name)) for name in codes})
+    indicators = {
+        f"{name}_{MISSING_CATEGORY if value is None else value}": F.col(name).eqNullSafe(value).cast("int")
+        for name, seen in fit_categories(whole, codes, with_missing=True).items()
+        for value in seen[1:]
+    }
+    return whole.select("_raw.*", *(value.alias(name) for name, value in indicators.items())), list(indicators)
