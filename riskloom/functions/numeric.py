@@ -1,46 +1,33 @@
-"""Numbers that never fail a job: whatever is not a finite number becomes null."""
+"""Numbers that never fail a job: whatever is not a finite number becomes null. Capitals are SQL templates."""
 
-import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast also takes "2d", "0x1p3" and "inf". Possessive quantifiers keep the match linear on long junk.
-NUMERIC_TEXT = r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
-BIGINT_LIMIT = 2.0**63
+from riskloom.functions.templates import render, sum_of
 
+# Spark orders NaN above infinity, so one comparison rules out both.
+FINITE = "if(abs({x}) < double('inf'), {x}, NULL)"
+# The cast alone would also take "2d", "0x1p3" and "nan", and is slow on text that it cannot read.
+DECIMAL_TEXT = r"if({x} RLIKE r'\A[-+0-9.eE \t\r\n]++\z', try_cast({x} AS double), NULL)"
+WITHIN_BIGINT = "if({x} >= -pow(2, 63) AND {x} < pow(2, 63), {x}, NULL)"
+WHOLE_PART = f"bigint({WITHIN_BIGINT})"
 
-def is_finite(value: Column) -> Column:
-    """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return F.abs(value) < math.inf
+# Merging partial aggregates leaves rounding noise. For equal values these give exactly that value and exactly 0.
+MEAN = "if(min({x}) < max({x}), avg({x}), min({x}))"
+POPULATION_DEVIATION = "stddev_pop({x}) * int(min({x}) < max({x}))"
+SAMPLE_DEVIATION = "stddev_samp({x}) * int(min({x}) < max({x}))"
 
 
-def finite(value: Column) -> Column:
-    """``value``, or null if it is NaN or infinite.
+def finite(column: str) -> Column:
+    """The value of ``column``, or null if it is NaN or infinite."""
+    return F.expr(render(FINITE, column))
 
-    ``value * 0`` is NaN exactly for those. Unlike a ``when``, this form lets Spark compute a costly value once.
-    """
-    return F.nanvl(value + value * 0.0, F.lit(None))
 
-
-def parse_number(text: Column) -> Column:
-    """The value of a plain decimal number such as ``2.``, ``.5``, ``+1`` or ``2e0``; null for any other text."""
-    return finite(F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double")))
-
-
-def within_bigint(value: Column) -> Column:
-    """``value``, or null if its whole part does not fit a bigint."""
-    return F.when((value >= -BIGINT_LIMIT) & (value < BIGINT_LIMIT), value)
-
-
-def whole_part(value: Column) -> Column:
-    """``value`` cut toward zero as a bigint; null if it is missing or too large."""
-    return within_bigint(value).cast("bigint")
-
-
-def is_fractional(value: Column) -> Column:
-    """Whether a finite double has a fractional part."""
-    return value != F.rint(value)
+def count_missing(columns: Iterable[str]) -> Column:
+    """How many of a row's ``columns`` are null."""
+    return sum_of(render("int({x} IS NULL)", name) for name in columns)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
@@ -56,19 +43,3 @@ def total(amount: Column | str) -> Column:
 def total_if(condition: Column, amount: str) -> Column:
     """Aggregate: the sum of the column ``amount`` over the rows that meet ``condition``."""
     return total(F.when(condition, F.col(amount)))
-
-
-def deviation(value: Column | str, *, sample: bool = False) -> Column:
-    """Aggregate: the standard deviation, and exactly 0 for equal values, where merging leaves rounding noise."""
-    estimate = F.stddev_samp(value) if sample else F.stddev_pop(value)
-    return estimate * (F.min(value) < F.max(value)).cast("int")
-
-
-def mean(value: Column | str) -> Column:
-    """Aggregate: the mean, and exactly the common value if all are equal, so that centring them gives 0."""
-    return F.when(F.min(value) < F.max(value), F.avg(value)).otherwise(F.min(value))
-
-
-def count_true(conditions: list[Column]) -> Column:
-    """How many of a row's ``conditions`` hold. None of them may be null."""
-    return sum((condition.cast("int") for condition in conditions), F.lit(0))

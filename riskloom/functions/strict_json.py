@@ -1,25 +1,19 @@
-"""Expressions over text: strict JSON decoding and lists of names."""
+"""Reading JSON as strictly as the scoring service does. ``from_json`` alone forgives too much."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_document"
-_NAME_SEPARATOR = "\x1f"
-
-
-def present_names(names: Sequence[Column]) -> Column:
-    """The non-null ``names`` as an array. ``array_compact`` would take the projection out of generated code."""
-    return F.array_remove(F.split(F.concat_ws(_NAME_SEPARATOR, *names), _NAME_SEPARATOR), "")
 
 
 def _text_struct(members: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"`{member}` string" for member in members) + ">"
 
 
-def keep_json_types_apart(document: Column) -> Column:
+def _keep_types_apart(document: Column) -> Column:
     """Respell a JSON document so that a value read as text still shows its JSON type.
 
     Read as text, ``true`` looks like ``"true"`` and ``{}`` like ``"{}"``. Boolean members therefore become 1 and
@@ -31,25 +25,28 @@ def keep_json_types_apart(document: Column) -> Column:
     return F.regexp_replace(document, r'"(?=[{\[]|\\u00[57][bB])', '" ')
 
 
-def json_envelope(document: Column, members: Sequence[str]) -> Column:
-    """First step of reading ``members`` of a strict JSON object as text; ``enveloped_object`` is the second.
+def json_object(document: Column, members: Sequence[str]) -> Column:
+    """``members`` of a JSON object as text, booleans as 1 and 0; null unless ``document`` is exactly one object.
 
     ``from_json`` ignores whatever follows the first value. Parsing the document as the head of a list that ends
     with the document's own hash makes trailing text visible, and no document can imitate that ending.
     """
-    ending = F.concat(F.lit(f',{{"{_END_MARK}":'), F.xxhash64(document).cast("string"), F.lit("}]"))
-    wrapped = F.concat(F.lit("["), keep_json_types_apart(document), ending)
-    return F.from_json(wrapped, f"array<{_text_struct([*members, _END_MARK])}>", STRICT_JSON)
+    mark = F.xxhash64(document).cast("string")
+    wrapped = F.concat(F.lit("["), _keep_types_apart(document), F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<{_text_struct([*members, _END_MARK])}>", _STRICT)
 
+    def head_if_complete(values: Column) -> Column:
+        return F.when(F.get(values, 1)[_END_MARK] == mark, F.get(values, 0).dropFields(_END_MARK))
 
-def enveloped_object(envelope: Column, document: Column) -> Column:
-    """The struct inside a ``json_envelope``; null unless ``document`` is exactly one strict JSON object."""
-    ends_properly = F.get(envelope, 1)[_END_MARK] == F.xxhash64(document).cast("string")
-    return F.when(ends_properly, F.get(envelope, 0))
+    # Passing the list through a function argument has it parsed once, although it is used twice.
+    return F.transform(F.array(parsed), head_if_complete)[0]
 
 
 def json_objects(json_list: Column, members: Sequence[str]) -> Column:
-    """``members`` of every element of a JSON list as text; null for other elements, and for other values."""
+    """``members`` of every object in a list that ``json_object`` read as text.
+
+    Other elements give null in their place, and a value that is no list gives null altogether.
+    """
     element = _text_struct(members)
     one_by_one = F.transform(
         F.from_json(json_list, "array<string>"),

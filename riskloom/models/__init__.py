@@ -1 +1,8 @@
 """Classifiers, their tuning, and the packages in which they are saved."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get this package's array code by value, so executors do not need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

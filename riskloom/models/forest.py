@@ -1,6 +1,5 @@
 """Random forests: settings, fitting to a node table, and cross-validation of a whole grid at once."""
 
-import sys
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import cache, partial
@@ -9,20 +8,16 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import SettingsError
 from riskloom.models.forest_growth import Growth, bin_edges, bins_of
 from riskloom.models.forest_model import NODE_SCHEMA, ForestModel
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import NO_FOLD, TrainingSet
 from riskloom.models.tree_steps import VOTE_UNIT, Recipe, Trees
 from riskloom.runtime import materialize
 
-# Tasks get this module's functions by value, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A node's id holds its tree in the high bits and its path from the root in the low ones, which bounds both.
 UNLIMITED_DEPTH = 47
 MAX_TREES = 2**15
@@ -50,7 +45,7 @@ class RandomForest:
 
     def fit(self, training: TrainingSet) -> ForestModel:
         """Grow the forest on all training rows."""
-        growth = Growth(training, _recipe(training, [self], held_out=[-1]))
+        growth = Growth(training, _recipe(training, [self], held_out=[NO_FOLD]))
         as_rows = partial(_node_rows, [term.name for term in training.terms])
         nodes = growth.finish(lambda trees, grown, _: as_rows(trees, grown), NODE_SCHEMA)
         if len(growth.settled):

@@ -6,23 +6,18 @@ into bundles of bounded size, their rows are shuffled to them, and each bundle i
 nodes, which are nearly all of a deep forest, never leave the executors.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import SizeLimitError
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import TrainingSet, input_matrix
 from riskloom.models.tree_steps import BINS, CELL_KEYS, COUNTS, SPLIT_FIELDS, Recipe, Trees
 from riskloom.operators.ordering import OrderedGroups
 
-# Tasks get this module's functions by value, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The most sampled rows of one node that a task finishes alone; a bundle holds less than twice as many.
 TASK_ROWS = 250_000
 MAX_CROWN_NODES = 2_000_000
@@ -50,7 +45,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], recipe: Recipe) -> Iterator[np.nd
         records = np.empty(batch.num_rows, recipe.record_type)
         for name in ("row_hash", "fold", "actual"):
             records[name] = batch[name].to_numpy()
-        inputs = batch["inputs"].flatten().to_numpy().reshape(-1, len(recipe.edges))
+        inputs = input_matrix(batch["inputs"])
         for index, edges in enumerate(recipe.edges):
             records["bins"][:, index] = np.searchsorted(edges, inputs[:, index])
         parts.append(records)

@@ -1,9 +1,10 @@
 """A forest stored as a table of nodes, whether it was grown here or fitted elsewhere."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.errors import MissingOutputError
-from riskloom.functions.numeric import ratio_or_zero, total_if
+from riskloom.errors import MissingOutputError, UnusableDataError
+from riskloom.functions.templates import array_of, literal
+from riskloom.models.training_set import input_matrix
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import numbered
 from riskloom.operators.preprocessing import Term
@@ -22,33 +24,103 @@ from riskloom.schema import TABLE_SCHEMAS
 
 # ``gain`` is the drop in Gini impurity at a split, weighted by the sampled rows that reach it.
 NODE_SCHEMA = TABLE_SCHEMAS["forest_nodes"] + ", gain double"
-# A broadcast node takes 28 bytes.
-BROADCAST_NODES = 8_000_000
+# The most nodes that one task holds, at 45 bytes each, and the most rows that it takes through them at once.
+TASK_NODES = 2_000_000
+TASK_WALKERS = 250_000
+_STEPS_BETWEEN_CHECKS = 4
+_NO_NODE = -(2**63)
+
+
+class _NodeArrays(NamedTuple):
+    """Some nodes by their place in ``ids``. Leaves lead to themselves, as do nodes that are named but not at hand."""
+
+    ids: np.ndarray
+    entries: np.ndarray
+    is_inner: np.ndarray
+    input: np.ndarray
+    threshold: np.ndarray
+    share: np.ndarray
+    children: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, entry_ids: np.ndarray) -> Self:
+        """Arrange ``nodes`` for walks that start at ``entry_ids``."""
+        named = [nodes[name].fill_null(_NO_NODE).to_numpy() for name in ("node_id", "right_id", "left_id")]
+        ids, places = np.unique(np.concatenate([entry_ids, *named]), return_inverse=True)
+        entries, (own, right, left) = places[: len(entry_ids)], np.split(places[len(entry_ids) :], 3)
+        is_inner = nodes["input"].is_valid().to_numpy()
+
+        def by_place(values: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+            placed = np.full(len(ids), otherwise, values.dtype)
+            placed[own] = values
+            return placed
+
+        children = [by_place(np.where(is_inner, side, own), np.arange(len(ids))) for side in (right, left)]
+        return cls(
+            ids,
+            entries,
+            is_inner=by_place(is_inner, False),
+            input=by_place(nodes["input"].fill_null(0).to_numpy(), 0),
+            threshold=by_place(nodes["threshold"].to_numpy(), np.nan),
+            share=by_place(nodes["positive_share"].to_numpy(), np.nan),
+            children=np.stack(children, axis=1),
+        )
+
+    def walk(self, at: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Where the rows of ``inputs`` end up from the places ``at``."""
+        at, moving = at.copy(), np.arange(len(at))
+        for _ in self.ids:
+            node, first_input = at[moving], moving * inputs.shape[1]
+            for _ in range(_STEPS_BETWEEN_CHECKS):
+                goes_left = inputs.take(first_input + self.input.take(node)) <= self.threshold.take(node)
+                node = self.children.take(2 * node + goes_left)
+            at[moving] = node
+            moving = moving[self.is_inner.take(node)]
+            if not len(moving):
+                return at
+        raise ValueError("A tree of the forest has a cycle.")
+
+
+def _advance(walkers: pa.Table, nodes: pa.Table) -> pa.Table:
+    """Take ``walkers`` as far as ``nodes`` reach. Those that must go on elsewhere keep a ``node_id`` and inputs."""
+    part = _NodeArrays.of(nodes, walkers["node_id"].to_numpy())
+    end = part.walk(part.entries, input_matrix(walkers["inputs"].combine_chunks()))
+    is_done = ~np.isnan(part.share[end]) | (end == part.entries)
+    return pa.table(
+        {
+            "_row": walkers["_row"],
+            "tree_no": walkers["tree_no"],
+            "node_id": pa.array(part.ids[end], mask=is_done),
+            "inputs": walkers["inputs"].take(pa.array(np.arange(len(end)), mask=is_done)),
+            "share": pa.array(part.share[end], from_pandas=True),
+        }
+    )
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Rows go left where the named term is at most the threshold; the forest averages its leaves' shares."""
+    """Rows go left where the named term is at most the threshold; the forest averages its leaves' shares.
+
+    A path that breaks off at an absent child gives no answer, and the other trees decide.
+    """
 
     terms: Sequence[Term]
     nodes: DataFrame
 
     def score(self, table: DataFrame) -> DataFrame:
-        """Add ``probability``. A forest of checked size is broadcast, and a larger one is walked by joins."""
+        """Add ``probability``. A forest that fits a task is broadcast; a larger one meets the rows in a shuffle."""
         if not self._size.trees:
             raise MissingOutputError("The forest has no trees.")
-        inputs = F.array(*(term.value() for term in self.terms))
-        if self._size.nodes <= BROADCAST_NODES:
-            return table.withColumn("probability", self._walk_in_memory(inputs))
-        return self._walk_by_joins(table, inputs)
+        inputs = array_of(term.sql for term in self.terms)
+        if self._size.nodes <= TASK_NODES:
+            return table.withColumn("probability", self._walk_broadcast(inputs))
+        return self._walk_shuffled(table, inputs)
 
     def importances(self) -> DataFrame:
         """Each term's share of the impurity decrease over all splits, and its ``place``."""
-        figures = {
-            term.name: {"importance": ratio_or_zero(total_if(F.col("feature") == term.name, "gain"), F.sum("gain"))}
-            for term in self.terms
-        }
-        return numbered(per_column(self.nodes, figures), [-F.col("importance"), "feature"])
+        share = "coalesce(try_divide(sum(if(feature = {feature}, gain, 0)), sum(gain)), 0)"
+        shares = per_column(self.nodes, [term.name for term in self.terms], {"importance": share})
+        return numbered(shares, [-F.col("importance"), "feature"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the nodes into a package folder."""
@@ -61,59 +133,63 @@ class ForestModel:
 
     @cached_property
     def _size(self) -> Row:
-        return self.nodes.agg(F.count("*").alias("nodes"), F.count_if("is_root").alias("trees")).first()
+        trees = self.nodes.groupBy("tree_no").agg(F.count("*").alias("nodes"), F.count_if("is_root").alias("roots"))
+        return trees.selectExpr("sum(roots) AS trees", "sum(nodes) AS nodes", "max(nodes) AS largest_tree").first()
 
+    @cached_property
     def _numbered_nodes(self) -> DataFrame:
         """The nodes with the position of their term as ``input``, which is null on leaves."""
-        position = F.array_position(F.lit([term.name for term in self.terms]), F.col("feature")) - 1
-        return self.nodes.select(
-            "node_id", "is_root", position.cast("int").alias("input"), "threshold", "left_id", "right_id", "positive_share"
-        )
+        position = F.array_position(array_of(literal(term.name) for term in self.terms), F.col("feature"))
+        unknown = F.raise_error(F.concat(F.lit("The forest tests the unknown feature "), "feature"))
+        number = F.when(position == 0, unknown).otherwise(position - 1).cast("int")
+        return self.nodes.withColumn("input", number).drop("feature", "gain")
 
     @cached_property
-    def _arrays(self) -> Broadcast:
-        nodes = self._numbered_nodes().toArrow().sort_by("node_id")
-        ids = nodes["node_id"].to_numpy()
-        children = [np.searchsorted(ids, nodes[side].fill_null(0).to_numpy()) for side in ("left_id", "right_id")]
-        return self.nodes.sparkSession.sparkContext.broadcast(
-            (
-                np.flatnonzero(nodes["is_root"].to_numpy()),
-                nodes["input"].fill_null(-1).to_numpy(),
-                nodes["threshold"].to_numpy(),
-                np.stack(children, axis=1).astype(np.int32).ravel(),
-                nodes["positive_share"].to_numpy(),
-            )
-        )
+    def _broadcast(self) -> Broadcast:
+        nodes = self._numbered_nodes.toArrow()
+        roots = np.sort(nodes.filter(nodes["is_root"])["node_id"].to_numpy())
+        return self.nodes.sparkSession.sparkContext.broadcast(tuple(_NodeArrays.of(nodes, roots)))
 
-    def _walk_in_memory(self, inputs: Column) -> Column:
-        arrays, width = self._arrays, len(self.terms)
+    def _walk_broadcast(self, inputs: Column) -> Column:
+        arrays = self._broadcast
 
         @F.arrow_udf("double")
         def mean_share(rows: pa.Array) -> pa.Array:
-            roots, tested, threshold, children, share = arrays.value
-            values, shares = rows.flatten().to_numpy(zero_copy_only=False), np.zeros(len(rows))
-            for root in roots:
-                at, moving = np.full(len(rows), root), np.arange(len(rows))
-                while len(moving := moving[tested[at[moving]] >= 0]):
-                    node = at[moving]
-                    at[moving] = children[2 * node + (values[moving * width + tested[node]] > threshold[node])]
-                shares += share[at]
-            return pa.array(shares / len(roots))
+            forest, values = _NodeArrays(*arrays.value), input_matrix(rows)
+            shares, answers = np.zeros(len(rows)), np.zeros(len(rows))
+            for root in forest.entries:
+                share = forest.share.take(forest.walk(np.full(len(rows), root), values))
+                answered = ~np.isnan(share)
+                shares += np.where(answered, share, 0)
+                answers += answered
+            return pa.array(shares / np.maximum(answers, 1), mask=answers == 0)
 
         return mean_share(inputs)
 
-    def _walk_by_joins(self, table: DataFrame, inputs: Column) -> DataFrame:
-        """Move one walker per row and tree down a level per join. The lookup salts the crowded nodes near the roots."""
+    def _walk_shuffled(self, table: DataFrame, inputs: Column) -> DataFrame:
+        """Send one walker per row and tree to its tree. Only trees that fit no task need more than one shuffle."""
         rows = materialize(table.withColumn("_row", F.monotonically_increasing_id()))
-        nodes = Lookup(self._numbered_nodes(), ["node_id"])
-        roots = nodes.table.where("is_root").agg(F.collect_list("node_id")).scalar()
+        roots = self.nodes.where("is_root").agg(F.collect_list(F.struct("tree_no", "node_id"))).scalar()
         walkers = rows.select("_row", inputs.alias("inputs"), roots.alias("roots"))
-        walkers = walkers.select("_row", "inputs", F.explode("roots").alias("node_id"))
-        child = F.when(F.get("inputs", "input") > F.col("threshold"), F.col("right_id")).otherwise(F.col("left_id"))
-        arrived = [rows.select("_row", F.lit(0.0).alias("positive_share"))]
-        while not walkers.isEmpty():
-            moved = materialize(nodes.join(walkers).select("_row", "inputs", "positive_share", child.alias("node_id")))
-            arrived.append(moved.where(F.isnull("node_id")).select("_row", "positive_share"))
-            walkers = moved.where(F.isnotnull("node_id")).drop("positive_share")
-        probability = (F.sum("positive_share") / self._size.trees).alias("probability")
-        return rows.join(reduce(DataFrame.union, arrived).groupBy("_row").agg(probability), "_row").drop("_row")
+        walkers = walkers.select("_row", "inputs", F.inline("roots"))
+        answers = []
+        while len(answers) <= self._size.largest_tree:
+            moved = materialize(self._meet_nodes(walkers))
+            answers.append(moved.select("_row", "share"))
+            walkers = moved.where(F.isnotnull("node_id")).drop("share")
+            if walkers.isEmpty():
+                means = reduce(DataFrame.union, answers).groupBy("_row").agg(F.avg("share").alias("probability"))
+                return rows.join(means, "_row").drop("_row")
+        raise UnusableDataError("A tree of the forest has a cycle.")
+
+    def _meet_nodes(self, walkers: DataFrame) -> DataFrame:
+        """Group walkers with the part of the forest that holds their node. A crowded part is repeated in blocks."""
+        part = F.pmod(F.xxhash64("node_id"), F.lit(math.ceil(self._size.largest_tree / TASK_NODES)))
+        walkers, nodes = walkers.withColumn("part", part), self._numbered_nodes.withColumn("part", part)
+        keys, blocks = ["tree_no", "part"], F.col("blocks")
+        loads = Lookup(walkers.groupBy(keys).agg(F.ceil(F.count("*") / TASK_WALKERS).alias("blocks")), keys)
+        walkers = loads.join(walkers).withColumn("block", F.pmod(F.xxhash64("_row"), blocks))
+        nodes = loads.join(nodes).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        meetings = walkers.groupBy(*keys, "block").cogroup(nodes.groupBy(*keys, "block"))
+        schema = "_row bigint, tree_no int, node_id bigint, inputs array<double>, share double"
+        return meetings.applyInArrow(_advance, schema)

@@ -1,101 +1,26 @@
 """One L2 logistic regression per group, for any number of groups of any size.
 
-Each group is cut into blocks of bounded size. A group of one block is fitted where that block lies. All larger
-groups take Newton steps together: their blocks compute loss, gradient and curvature, Spark adds these up per
-group, and each group's step is solved in a task. Neither rows nor models are ever collected.
+Each group is cut into blocks of bounded size, and its first block is fitted where it lies. For most groups that
+is all. The larger ones go on from there together: their blocks compute loss, gradient and curvature, Spark adds
+these up per group, and each group's Newton step is solved in a task. Neither rows nor models are ever collected.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableDataError
+from riskloom.functions.templates import array_of, render
+from riskloom.models.newton import MAX_STEPS, Fit, loss_terms, summed_terms
 from riskloom.operators.joins import Lookup
-from riskloom.operators.preprocessing import scale_figures
+from riskloom.operators.preprocessing import SCALE_FIGURES
 from riskloom.runtime import materialize
 
-# Tasks get this module's functions by value, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BLOCK_ROWS = 20_000
-TOLERANCE = 1e-10
-MAX_STEPS = 100
-# A fit in progress: the best weights so far with their objective, and the weights to try next (null when done).
-_STATE = "struct<objective double, weights array<double>, trial array<double>>"
-
-
-def _loss_terms(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A block's log loss, gradient and curvature in one vector. Its rows are the label, a 1 and the inputs."""
-    rows = block.reshape(-1, len(weights) + 1)
-    actual, inputs = rows[:, 0], rows[:, 1:]
-    log_odds = inputs @ weights
-    softplus = np.logaddexp(0, log_odds)
-    probability = np.exp(log_odds - softplus)
-    curvature = (inputs.T * (probability * (1 - probability))) @ inputs
-    return np.r_[(softplus - actual * log_odds).sum(), (probability - actual) @ inputs, curvature.ravel()]
-
-
-def _newton_step(state: dict, terms: np.ndarray, c: float) -> dict:
-    """Judge the trial weights by their summed ``_loss_terms``: step on from them, or halve a step that overshot."""
-    trial, width = state["trial"], len(state["trial"])
-    penalised = np.arange(width) > 0
-    objective = c * terms[0] + (trial[penalised] ** 2).sum() / 2
-    if objective > state["objective"]:
-        return state | {"trial": (state["weights"] + trial) / 2}
-    gradient = c * terms[1 : width + 1] + trial * penalised
-    step = np.linalg.solve(c * terms[width + 1 :].reshape(width, width) + np.diag(penalised), gradient)
-    converged = gradient @ step <= TOLERANCE * objective
-    return {"objective": objective, "weights": trial, "trial": None if converged else trial - step}
-
-
-def _fit_single_blocks(blocks: DataFrame, group: str, width: int, c: float) -> DataFrame:
-    def fit(block: np.ndarray) -> dict:
-        state = {"objective": np.inf, "weights": np.zeros(width), "trial": np.zeros(width)}
-        for _ in range(MAX_STEPS):
-            state = _newton_step(state, _loss_terms(block, state["trial"]), c)
-            if state["trial"] is None:
-                return state
-        raise ArithmeticError(f"A logistic regression did not converge in {MAX_STEPS} steps.")
-
-    @F.pandas_udf(_STATE)
-    def fit_each(block: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit, block))
-
-    return blocks.select(group, fit_each("block").alias("state"))
-
-
-def _fit_across_blocks(blocks: DataFrame, group: str, width: int, c: float) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def loss_terms(block: pd.Series, trial: pd.Series) -> pd.Series:
-        return pd.Series(map(_loss_terms, block, trial))
-
-    @F.pandas_udf(_STATE)
-    def step(state: pd.DataFrame, terms: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(_newton_step(one, summed, c) for one, summed in zip(state.to_dict("records"), terms))
-
-    zeros = F.array_repeat(F.lit(0.0), width)
-    fits = blocks.select(group).distinct().withColumn("state", F.struct(F.lit(np.inf), zeros, zeros).cast(_STATE))
-    is_open = F.col("state.trial").isNotNull()
-    for _ in range(MAX_STEPS):
-        summed = (
-            Lookup(fits.where(is_open), [group])
-            .join(blocks)
-            .select(group, F.posexplode_outer(loss_terms("block", "state.trial")))
-            .groupBy(group, "pos")
-            .agg(F.sum("col").alias("amount"))
-            .groupBy(group)
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "amount")))["amount"].alias("terms"))
-        )
-        stepped = fits.join(summed, group).select(group, step("state", "terms").alias("state"))
-        fits = materialize(fits.where(~is_open).union(stepped).repartition(group))
-        if fits.where(is_open).isEmpty():
-            return fits
-    raise UnusableDataError(f"Some logistic regressions did not converge in {MAX_STEPS} steps.")
+BLOCK_ROWS = 50_000
+_FIT_TYPE = "struct<objective double, weights array<double>, trial array<double>>"
 
 
 def fit_per_group(
@@ -106,39 +31,88 @@ def fit_per_group(
     Features are standardised within the group. The objective is ``c`` times the summed log loss plus half the
     squared weights. ``key`` identifies rows and only decides the block in which a row lies.
     """
-    groups = Lookup(
-        table.groupBy(group)
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.col(target) == 1).alias("positives"),
-            *(figure.alias(f"{name}_{part}") for name in features for part, figure in scale_figures(name).items()),
-        )
-        .where(F.col("positives").between(1, F.col("records") - 1))
-        .withColumn("blocks", F.ceil(F.col("records") / BLOCK_ROWS)),
-        [group],
-    )
-    scaled = [(F.col(name) - F.col(f"{name}_center")) / F.col(f"{name}_spread") for name in features]
+    groups = Lookup(_group_figures(table, group, target, features), [group])
+    scaled = [render(f"({{x}} - center[{index}]) / spread[{index}]", name) for index, name in enumerate(features)]
     blocks = (
         groups.join(table)
         .select(
             group,
             "blocks",
             F.pmod(F.xxhash64(key), F.col("blocks")).alias("block_no"),
-            F.array(F.col(target).cast("double"), F.lit(1.0), *scaled).alias("row"),
+            array_of([render("double({x})", target), "1", *scaled]).alias("row"),
         )
         .repartition(group, "block_no")
         .groupBy(group, "blocks", "block_no")
         .agg(F.flatten(F.collect_list("row")).alias("block"))
     )
-    width, is_large = len(features) + 1, F.col("blocks") > 1
-    fits = _fit_single_blocks(blocks.where(~is_large), group, width, c)
+    is_large = F.col("blocks") > 1
+    fits = _fit_first_blocks(blocks, group, len(features) + 1, c)
     if not groups.table.where(is_large).isEmpty():
-        fits = fits.union(_fit_across_blocks(materialize(blocks.where(is_large)), group, width, c))
-    return groups.table.join(fits, group).select(
+        fits = materialize(fits)
+        continued = _fit_across_blocks(materialize(blocks.where(is_large)), fits.where(is_large), group, c)
+        fits = fits.where(~is_large).unionByName(continued, allowMissingColumns=True)
+    return groups.table.join(fits.select(group, "fit"), group).select(
         group,
         "records",
         "positives",
-        "state.objective",
-        F.col("state.weights")[0].alias("intercept"),
-        F.slice("state.weights", 2, len(features)).alias("weights"),
+        "fit.objective",
+        F.col("fit.weights")[0].alias("intercept"),
+        F.slice("fit.weights", 2, len(features)).alias("weights"),
     )
+
+
+def _group_figures(table: DataFrame, group: str, target: str, features: Sequence[str]) -> DataFrame:
+    """Per group with both classes its sizes, its features' ``center`` and ``spread``, and its number of blocks."""
+    scales = [array_of(render(text, name) for name in features).alias(part) for part, text in SCALE_FIGURES.items()]
+    return (
+        table.groupBy(group)
+        .agg(F.count("*").alias("records"), F.count_if(F.col(target) == 1).alias("positives"), *scales)
+        .where(F.col("positives").between(1, F.col("records") - 1))
+        .withColumn("blocks", F.ceil(F.col("records") / BLOCK_ROWS))
+    )
+
+
+def _block_terms(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The ``loss_terms`` of a flat block, in which each row is its label followed by its inputs."""
+    rows = block.reshape(-1, len(weights) + 1)
+    return loss_terms(rows[:, 1:], rows[:, 0], weights)
+
+
+def _fit_first_blocks(blocks: DataFrame, group: str, width: int, c: float) -> DataFrame:
+    """The finished ``fit`` of each group of one block, and a good start for each larger group."""
+
+    def fit_block(block: np.ndarray, blocks_in_group: int) -> Fit:
+        fit = Fit.start(np.zeros(width))
+        for _ in range(MAX_STEPS):
+            fit = fit.advance(_block_terms(block, fit.trial), c, "l2")
+            if fit.trial is None:
+                return fit if blocks_in_group == 1 else Fit.start(fit.weights)
+        raise ArithmeticError(f"A logistic regression did not converge in {MAX_STEPS} steps.")
+
+    @F.pandas_udf(_FIT_TYPE)
+    def fit_blocks(block: pd.Series, blocks_in_group: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fit_block, block, blocks_in_group))
+
+    return blocks.where(F.col("block_no") == 0).select(group, "blocks", fit_blocks("block", "blocks").alias("fit"))
+
+
+def _fit_across_blocks(blocks: DataFrame, fits: DataFrame, group: str, c: float) -> DataFrame:
+    """Finish ``fits`` with one pass over the blocks of the unfinished groups per step."""
+
+    @F.pandas_udf("array<double>")
+    def block_terms(block: pd.Series, trial: pd.Series) -> pd.Series:
+        return pd.Series(map(_block_terms, block, trial))
+
+    @F.pandas_udf(_FIT_TYPE)
+    def advance(fit: pd.DataFrame, terms: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(Fit(*one).advance(sums, c, "l2") for one, sums in zip(fit.itertuples(index=False), terms))
+
+    fits, is_open = fits.select(group, "fit"), F.col("fit.trial").isNotNull()
+    for _ in range(MAX_STEPS):
+        measured = Lookup(fits.where(is_open), [group]).join(blocks)
+        sums = measured.groupBy(group).agg(summed_terms(block_terms("block", "fit.trial")).alias("terms"))
+        stepped = fits.join(sums, group).select(group, advance("fit", "terms").alias("fit"))
+        fits = materialize(fits.where(~is_open).union(stepped).repartition(group))
+        if fits.where(is_open).isEmpty():
+            return fits
+    raise UnusableDataError(f"Some logistic regressions did not converge in {MAX_STEPS} steps.")

@@ -1,38 +1,33 @@
-"""Logistic regression: fitted by Spark ML, and applied as a plain column expression."""
+"""Logistic regression: fitting one model or a whole grid, and applying a model as a plain column expression."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.errors import SettingsError
+from riskloom.errors import SettingsError, UnusableDataError
 from riskloom.functions.diagnosis import sigmoid
-from riskloom.models.training_set import TrainingSet
+from riskloom.functions.templates import literal, sum_of
+from riskloom.models.newton import MAX_STEPS, Fit, loss_terms, summed_terms
+from riskloom.models.training_set import NO_FOLD, TrainingSet, input_matrix
 from riskloom.operators.preprocessing import Term
-from riskloom.runtime import collect_bounded, concurrently, local_frame
+from riskloom.runtime import collect_bounded, local_frame
 from riskloom.sources import files
 
 ELASTIC_NET_MIX = {"l1": 1.0, "l2": 0.0}
-TOLERANCE = 1e-9
+TOLERANCE = 1e-7
 MAX_ITERATIONS = 500
 MAX_STORED_TERMS = 100_000
 _WEIGHTS_FILE = "weights.json"
 
 
-def _weighted_sum(start: Column | float, weights: Sequence, inputs: Sequence[Column]) -> Column:
-    return sum((value * weight for weight, value in zip(weights, inputs, strict=True)), F.lit(start))
-
-
-def _elements(array: str, length: int) -> list[Column]:
-    return [F.col(array)[index] for index in range(length)]
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     """A fitted logistic regression with one weight per term."""
@@ -43,7 +38,8 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The probability of class 1, from the feature columns."""
-        return sigmoid(_weighted_sum(self.intercept, self.weights, [term.value() for term in self.terms]))
+        products = (f"{term.sql} * {literal(weight)}" for term, weight in zip(self.terms, self.weights, strict=True))
+        return sigmoid(sum_of([literal(self.intercept), *products]))
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``probability`` to ``table``."""
@@ -90,49 +86,62 @@ class LogisticRegression:
         if self.c <= 0 or self.penalty not in ELASTIC_NET_MIX:
             raise SettingsError(f"{self} needs a positive c and the penalty l1 or l2.")
 
-    def fit(self, training: TrainingSet, held_out: int | None = None) -> LogisticModel:
-        """Fit on all training rows, or on all but the fold ``held_out``."""
-        rows, size = training.rows, training.size
-        if held_out is not None:
-            rows, size = rows.where(F.col("fold") != held_out), size - training.fold_rows[held_out]
+    def fit(self, training: TrainingSet) -> LogisticModel:
+        """Fit on all training rows with Spark ML."""
         # Spark ML minimises the mean loss, so the penalty's factor shrinks with the number of rows.
         estimator = classification.LogisticRegression(
             labelCol="actual",
-            regParam=1 / (self.c * size),
+            regParam=1 / (self.c * training.size),
             elasticNetParam=ELASTIC_NET_MIX[self.penalty],
             standardization=False,
             tol=TOLERANCE,
             maxIter=MAX_ITERATIONS,
         )
-        fitted = estimator.fit(rows.select("actual", array_to_vector("inputs").alias("features")))
+        fitted = estimator.fit(training.rows.select("actual", array_to_vector("inputs").alias("features")))
         return LogisticModel(training.terms, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @staticmethod
     def cross_predict(training: TrainingSet, grid: Sequence["LogisticRegression"]) -> DataFrame:
         """For each row and grid ``point`` the ``probability`` from the model that was fitted without its fold."""
-        spark, width = training.rows.sparkSession, len(training.terms)
-        fits = [(point, fold) for point in range(len(grid)) for fold in range(len(training.fold_rows))]
-        models = concurrently(spark, [partial(grid[point].fit, training, fold) for point, fold in fits])
+        wanted = [(point, fold) for point in range(len(grid)) for fold in range(len(training.fold_rows))]
+        fits = fit_together(training, [(grid[point], fold) for point, fold in wanted])
         fitted = local_frame(
-            spark,
-            [
-                {"point": point, "fold": fold, "intercept": model.intercept, "weights": model.weights}
-                for (point, fold), model in zip(fits, models)
-            ],
-            "point int, fold int, intercept double, weights array<double>",
+            training.rows.sparkSession,
+            [{"point": point, "fold": fold, "weights": fit.weights} for (point, fold), fit in zip(wanted, fits)],
+            "point int, fold int, weights array<double>",
         )
-        log_odds = _weighted_sum(F.col("intercept"), _elements("weights", width), _elements("inputs", width))
-        held_out = training.rows.join(F.broadcast(fitted), "fold")
-        return held_out.select("point", "fold", "actual", sigmoid(log_odds).alias("probability"))
-
-
-def objectives(training: TrainingSet, fits: Sequence[tuple[LogisticRegression, LogisticModel]]) -> list[float]:
-    """The value that each fitted model reaches of what its settings minimise, from one scan for all."""
-    inputs, losses = _elements("inputs", len(training.terms)), []
-    for _, model in fits:
-        error = _weighted_sum(model.intercept, model.weights, inputs) * (1 - 2 * F.col("actual"))
-        losses.append(F.sum(F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))))
-    return [
-        setting.c * loss + sum(abs(weight) if setting.penalty == "l1" else weight**2 / 2 for weight in model.weights)
-        for (setting, model), loss in zip(fits, training.rows.agg(*losses).first())
-    ]
+        products = (f"weights[{index + 1}] * inputs[{index}]" for index in range(len(training.terms)))
+        probability = sigmoid(sum_of(["weights[0]", *products])).alias("probability")
+        return training.rows.join(F.broadcast(fitted), "fold").select("point", "fold", "actual", probability)
+
+
+def fit_together(training: TrainingSet, wanted: Sequence[tuple[LogisticRegression, int]]) -> list[Fit]:
+    """Fit each of the ``wanted`` settings without its fold, or on all rows for ``NO_FOLD``.
+
+    Spark ML passes over the rows some twenty times for every model. Here all models share about seven passes.
+    """
+    fits = [Fit.start(np.zeros(len(training.terms) + 1))] * len(wanted)
+    for _ in range(MAX_STEPS):
+        trials = {number: (wanted[number][1], fit.trial) for number, fit in enumerate(fits) if fit.trial is not None}
+        if not trials:
+            return fits
+        for number, terms in _judge_trials(training.rows, trials).collect():
+            setting, _ = wanted[number]
+            fits[number] = fits[number].advance(np.array(terms), setting.c, setting.penalty)
+    raise UnusableDataError(f"Some logistic regressions did not converge in {MAX_STEPS} steps.")
+
+
+def _judge_trials(rows: DataFrame, trials: Mapping[int, tuple[int, np.ndarray]]) -> DataFrame:
+    """One pass that gives the summed ``terms`` of every numbered pair of held-out fold and trial weights."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = np.insert(input_matrix(batch["inputs"]), 0, 1.0, axis=1)
+            actual, folds = batch["actual"].to_numpy().astype(float), batch["fold"].to_numpy()
+            for held_out in {fold for fold, _ in trials.values()}:
+                block = np.asfortranarray(inputs[folds != held_out]), actual[folds != held_out]
+                terms = {no: loss_terms(*block, weights) for no, (fold, weights) in trials.items() if fold == held_out}
+                yield pa.record_batch({"number": list(terms), "terms": list(terms.values())})
+
+    per_batch = rows.mapInArrow(measure, "number bigint, terms array<double>")
+    return per_batch.groupBy("number").agg(summed_terms(F.col("terms")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import MissingOutputError
 from riskloom.functions.diagnosis import decision_columns
-from riskloom.functions.numeric import count_true
+from riskloom.functions.numeric import count_missing
 from riskloom.models.forest import RandomForest
 from riskloom.models.forest_model import ForestModel
 from riskloom.models.logistic import LogisticModel, LogisticRegression, stored_models
@@ -37,7 +37,7 @@ class ModelPackage:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``probability``, ``prediction`` and ``risk_level``; all null for a row that lacks a feature."""
-        complete = count_true([F.isnull(name) for name in self.preprocessor.features]) == 0
+        complete = count_missing(self.preprocessor.features) == 0
         scored = self.model.score(self.preprocessor.prepare(table))
         return scored.withColumn("probability", F.when(complete, F.col("probability"))).withColumns(decision_columns())
 

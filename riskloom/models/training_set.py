@@ -4,18 +4,24 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableDataError
+from riskloom.functions.templates import array_of
 from riskloom.operators.preprocessing import Preprocessor, Term
 from riskloom.operators.splitting import Partition, shuffle_key
 from riskloom.runtime import cached
 
+# Holding out this fold means training on all rows.
+NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has a seeded ``row_hash``, the 0/1 ``actual``, the ``fold``, and ``inputs`` in the order of ``terms``."""
+    """``rows`` has a seeded ``row_hash``, the 0/1 ``actual``, the ``fold``, and one of its ``inputs`` per term."""
 
     rows: DataFrame
     terms: Sequence[Term]
@@ -28,8 +34,15 @@ class TrainingSet:
         return sum(self.fold_rows)
 
 
+def input_matrix(inputs: pa.ListArray) -> np.ndarray:
+    """An Arrow column of ``inputs`` with one row per record; a missing value is NaN."""
+    return inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1 if len(inputs) else 0)
+
+
 @contextmanager
-def training_set(partition: Partition, preprocessor: Preprocessor, key: str, target: str, seed: int) -> Iterator[TrainingSet]:
+def training_set(
+    partition: Partition, preprocessor: Preprocessor, key: str, target: str, seed: int
+) -> Iterator[TrainingSet]:
     """The preprocessed training side of ``partition``, cached for the block because learners pass over it often."""
     if not all(map(sum, partition.fold_sizes.values())):
         raise UnusableDataError(f"Training needs rows of both classes, but {target} does not take both 0 and 1.")
@@ -40,7 +53,7 @@ def training_set(partition: Partition, preprocessor: Preprocessor, key: str, tar
         shuffle_key(key, seed).alias("row_hash"),
         F.col(target).cast("int").alias("actual"),
         "fold",
-        F.array(*(term.value() for term in terms)).alias("inputs"),
+        array_of(term.sql for term in terms).alias("inputs"),
     )
     with cached(rows):
         if rows.where(F.exists("inputs", F.isnull)).count():

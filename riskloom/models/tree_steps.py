@@ -6,15 +6,10 @@ whether a split was found from counts summed over the cluster or within one task
 """
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks get this module's code by value, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINS = 256
 # A cell counts the sampled rows of a node that fall into one bin of its ``choice``-th candidate input.

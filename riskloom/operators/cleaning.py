@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.diagnosis import binary_class
-from riskloom.functions.numeric import count_true, parse_number, total, total_if, whole_part, within_bigint
+from riskloom.functions.numeric import WHOLE_PART, WITHIN_BIGINT, count_missing, total, total_if
+from riskloom.functions.templates import for_each, render
 from riskloom.operators.joins import Lookup
-from riskloom.operators.quantiles import quantile, rank_values, sketched_quantiles
-from riskloom.operators.readings import existing, readings, regroup, value_counts
+from riskloom.operators.quantiles import SKETCHED_QUARTILES, quantile, rank_values
+from riskloom.operators.readings import as_numbers, complete_value_counts, existing, value_counts
 
 
 def fill_values(table: DataFrame, measures: Sequence[str], codes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -18,12 +19,12 @@ def fill_values(table: DataFrame, measures: Sequence[str], codes: Sequence[str],
     The ``strategy`` is the exact ``median`` for measures, the ``mode`` for codes (the smallest on ties), and
     ``zero`` for a feature without any value.
     """
-    keys = [*by, "feature"]
-    ranked = rank_values(value_counts(table, [*measures, *codes], by), keys)
+    keys, features = [*by, "feature"], [*measures, *codes]
+    counts = value_counts(table, features, by) if by else complete_value_counts(table, features)
     present = F.sum("present")
     is_measure = F.col("feature").isin(list(measures))
     mode = F.min_by("value", F.struct(-F.col("present"), "value"))
-    return ranked.groupBy(*keys).agg(
+    return rank_values(counts, keys).groupBy(*keys).agg(
         F.when(present == 0, "zero").when(is_measure, "median").otherwise("mode").alias("strategy"),
         F.when(present == 0, 0.0).when(is_measure, quantile(0.5)).otherwise(mode).alias("fill_value"),
         present.alias("present"),
@@ -50,13 +51,21 @@ def fit_fills(
 
 def fit_sketched_medians(table: DataFrame, measures: Sequence[str]) -> dict[str, float]:
     """Estimated medians by column from one scan without sorting; 0 for a column without any value."""
-    medians = [F.coalesce(sketched_quantiles(name, [0.5])[0], F.lit(0.0)).alias(name) for name in measures]
-    return table.agg(*medians).first().asDict()
+    medians = for_each(f"coalesce({SKETCHED_QUARTILES}[1], 0)", measures)
+    return dict(zip(medians, table.agg(*medians.values()).first())) if medians else {}
 
 
 def fill(table: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Put each column's fill value into its gaps."""
-    return table.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fills.items()})
+    return table.fillna(dict(fills)) if fills else table
+
+
+def fill_by_group(table: DataFrame, measures: Sequence[str], codes: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Put the ``fill_values`` of each ``by`` group into that group's gaps."""
+    features = [*measures, *codes]
+    fields = (render("max(if(feature = {name}, fill_value, NULL)) AS {x}", name, name=name) for name in features)
+    fills = fill_values(table, measures, codes, by).groupBy(*by).agg(F.expr(f"struct({', '.join(fields)}) AS _fills"))
+    return Lookup(fills, by).join(table).withColumns(for_each("coalesce({x}, _fills.{x})", features)).drop("_fills")
 
 
 def clean(
@@ -67,28 +76,20 @@ def clean(
     Fill values come from all rows of the ``by`` group, also those that are dropped. Absent columns are skipped.
     """
     measures, codes = existing(table, measures), existing(table, codes)
-    features = [*measures, *codes]
-    usable = table.withColumns({name: within_bigint(F.col(name)) for name in codes})
+    usable = table.withColumns(for_each(WITHIN_BIGINT, codes))
     if by:
-        of_feature = {name: F.max(F.when(F.col("feature") == name, F.col("fill_value"))) for name in features}
-        fills = fill_values(usable, measures, codes, by).groupBy(*by)
-        fills = fills.agg(F.struct(*(value.alias(name) for name, value in of_feature.items())).alias("_fills"))
-        filled = Lookup(fills, by).join(usable)
-        filled = filled.withColumns({name: F.coalesce(name, F.col("_fills")[name]) for name in features})
+        filled = fill_by_group(usable, measures, codes, by)
     else:
         filled = fill(usable, fit_fills(usable, measures, codes, zero_empty_measures=True))
-    return (
-        filled.where(F.col(target).isNotNull())
-        .withColumns({name: F.col(name).cast("bigint") for name in codes} | {target: binary_class(F.col(target))})
-        .select(table.columns)
-    )
+    labelled = filled.where(F.col(target).isNotNull())
+    return labelled.withColumns(for_each("bigint({x})", codes) | {target: binary_class(F.col(target))})
 
 
 def cleaning_effect(table: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """One row that says what ``clean`` does to ``table``: cells filled, rows dropped and the classes that remain."""
     severity = F.col(target)
     dropped, kept, positives = F.count_if(severity.isNull()), F.count(severity), F.count_if(severity > 0)
-    return table.withColumn("gaps", count_true([F.isnull(name) for name in features])).agg(
+    return table.withColumn("gaps", count_missing(features)).agg(
         F.count("*").alias("rows_in"),
         (total("gaps") + dropped).alias("missing_before"),
         dropped.alias("rows_dropped"),
@@ -102,8 +103,6 @@ def cleaning_effect(table: DataFrame, features: Sequence[str], target: str) -> D
 
 def coercion_audit(raw_table: DataFrame, text_columns: Sequence[str]) -> DataFrame:
     """Each spelling in ``text_columns`` with its records and the number it is read as. Each is parsed once."""
-    return (
-        regroup(readings(raw_table, text_columns).where(F.col("value").isNotNull()))
-        .select("feature", F.col("value").alias("raw_text"), "records", parse_number(F.col("value")).alias("parsed"))
-        .withColumn("whole", whole_part(F.col("parsed")))
-    )
+    spellings = value_counts(raw_table, text_columns).where(F.col("value").isNotNull())
+    parsed = as_numbers(spellings.selectExpr("feature", "value AS raw_text", "records", "value AS parsed"), ["parsed"])
+    return parsed.withColumn("whole", F.expr(render(WHOLE_PART, "parsed")))

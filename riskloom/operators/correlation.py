@@ -1,13 +1,24 @@
-"""Pearson correlations of column pairs, each over exactly the rows that have both values."""
+"""Pearson correlations of column pairs, each over exactly the rows that have both values.
 
-from collections.abc import Sequence
+Spark's ``corr`` raises on a constant column, Spark ML's cannot leave out values pair by pair, and a hundred
+aggregates per row are slow. So tasks reduce each Arrow batch to the moments of every pair, and Spark merges those.
+"""
 
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import deviation
+from riskloom.functions.templates import render
 from riskloom.operators.ordering import numbered
-from riskloom.runtime import local_frame
+from riskloom.runtime import local_frame, materialize
+
+_PAIR = ["column_a", "column_b"]
+_PAIR_SCHEMA = "column_a string, column_b string"
+# Sums of squares and products are taken around the batch's own means, so a large offset costs no precision.
+_MOMENTS = ("mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "squares_a", "squares_b", "products")
 
 
 def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -15,36 +26,58 @@ def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
     return [(later, earlier) for index, later in enumerate(columns) for earlier in columns[:index]]
 
 
+def _batch_moments(table: DataFrame, column_pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    columns = sorted({name for pair in column_pairs for name in pair})
+    fields = [*_PAIR, "n", *_MOMENTS]
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in columns}
+            present = {name: ~np.isnan(column) for name, column in values.items()}
+            rows = []
+            for pair in column_pairs:
+                both = np.flatnonzero(present[pair[0]] & present[pair[1]])
+                if len(both):
+                    sides = np.stack([values[name].take(both) for name in pair])
+                    means = sides.mean(axis=1)
+                    a, b = sides - means[:, None]
+                    rows.append((*pair, len(both), *means, *sides.min(axis=1), *sides.max(axis=1), a @ a, b @ b, a @ b))
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), fields)
+
+    schema = f"{_PAIR_SCHEMA}, n bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    return table.selectExpr(*(render("double({x}) AS {x}", name) for name in columns)).mapInArrow(summarise, schema)
+
+
 def correlations(table: DataFrame, column_pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``pairs`` and ``r`` for each of ``column_pairs``, from one scan; ``r`` is null if a side is constant.
-
-    Spark's ``corr`` raises on a constant column, and one aggregate per pair would be too wide for generated
-    code. So each row feeds one narrow aggregate, keyed by the pair's number, before anything is shuffled.
-    """
-    values = F.expr(
-        f"stack({len(column_pairs)}, "
-        + ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(column_pairs))
-        + ") AS (pair, a, b)"
+    """``pairs`` and ``r`` for each of ``column_pairs``, from one scan; ``r`` is null if a side is constant."""
+    moments = materialize(_batch_moments(table, column_pairs))
+    centers = moments.groupBy(_PAIR).agg(
+        F.expr("sum(n * mean_a) / sum(n) AS center_a"), F.expr("sum(n * mean_b) / sum(n) AS center_b")
     )
-    r = F.try_divide(F.covar_pop("a", "b"), deviation("a") * deviation("b"))
-    figures = (
-        table.select(values)
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .groupBy("pair")
-        .agg(F.count("*").alias("pairs"), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r).alias("r"))
+    merged = (
+        moments.join(F.broadcast(centers), _PAIR)
+        .groupBy(_PAIR)
+        .agg(
+            F.expr("sum(n) AS pairs"),
+            F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b) AS both_vary"),
+            F.expr("sum(squares_a + n * pow(mean_a - center_a, 2)) AS squares_a"),
+            F.expr("sum(squares_b + n * pow(mean_b - center_b, 2)) AS squares_b"),
+            F.expr("sum(products + n * (mean_a - center_a) * (mean_b - center_b)) AS products"),
+        )
+        .withColumn("r", F.expr("if(both_vary, try_divide(products, sqrt(squares_a) * sqrt(squares_b)), NULL)"))
     )
-    names = local_frame(
-        table.sparkSession,
-        [{"pair": number, "column_a": a, "column_b": b} for number, (a, b) in enumerate(column_pairs)],
-        "pair int, column_a string, column_b string",
+    listed = local_frame(table.sparkSession, [dict(zip(_PAIR, pair)) for pair in column_pairs], _PAIR_SCHEMA)
+    return listed.join(F.broadcast(merged), _PAIR, "left").selectExpr(
+        *_PAIR, "coalesce(pairs, 0) AS pairs", "if(abs(r) > 1, sign(r), r) AS r"
     )
-    return names.join(F.broadcast(figures), "pair", "left").fillna({"pairs": 0}).drop("pair")
 
 
 def strongest(correlated: DataFrame, target: str, count: int = 5) -> DataFrame:
     """The ``count`` features whose correlation with ``target`` (as ``column_a``) is largest in size."""
-    candidates = correlated.where((F.col("column_a") == target) & F.col("r").isNotNull()).select(
-        F.col("column_b").alias("feature"), "pairs", "r", F.abs("r").alias("strength")
+    candidates = correlated.where((F.col("column_a") == target) & F.col("r").isNotNull()).selectExpr(
+        "column_b AS feature", "pairs", "r", "abs(r) AS strength"
     )
-    ranked = numbered(candidates, [-F.col("strength"), "feature"])
+    # Rounding lets equal strengths tie, although their sums were taken over different numbers.
+    ranked = numbered(candidates, [-F.round("strength", 13), "feature"])
     return ranked.where(F.col("place") <= count).select("place", *candidates.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import period_start
-from riskloom.functions.numeric import is_finite
+from riskloom.functions.numeric import finite
 from riskloom.operators.ordering import OrderedGroups
 from riskloom.operators.traffic import LATENCY_HISTOGRAM, PREDICTION_COUNTER, REQUEST_COUNTER, UPTIME_TARGET
 
@@ -17,7 +17,7 @@ FAILURES_PER_OUTAGE = 3
 
 def increases(samples: DataFrame) -> DataFrame:
     """Every finite sample but the first of its series, with its ``increase`` and whether the counter was ``reset``."""
-    usable = samples.where(is_finite(F.col("sample_value"))).distinct()
+    usable = samples.where(finite("sample_value").isNotNull()).distinct()
     value, before = F.col("sample_value"), F.col("sample_value_previous")
     return (
         OrderedGroups.of(usable, SERIES, SCRAPE_ORDER)

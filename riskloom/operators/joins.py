@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.templates import render
 from riskloom.runtime import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -14,8 +15,8 @@ _SALT = "_salt"
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the key columns of ``left``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    renamed = {key: f"_right_{number}" for number, key in enumerate(keys)}
+    condition = F.expr(" AND ".join(render("{x} <=> " + other, key) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import count_true, parse_number, total_if
+from riskloom.functions.numeric import count_missing, total_if
+from riskloom.operators.readings import as_numbers
 from riskloom.schema import FILE_COLUMNS, TARGET
 
 FILE = ("source", "file_name")
@@ -22,9 +23,8 @@ def _field_count() -> Column:
 
 def _with_values(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     fields = lines.select(*keep, F.split("line_text", ",", WIDTH + 1).alias("fields"))
-    return fields.select(
-        *keep, *(parse_number(F.get("fields", index)).alias(name) for index, name in enumerate(FILE_COLUMNS))
-    )
+    texts = fields.selectExpr(*keep, *(f"get(fields, {index}) AS {name}" for index, name in enumerate(FILE_COLUMNS)))
+    return as_numbers(texts, FILE_COLUMNS)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
     accepted = width.between(1, WIDTH)
     return (
         _with_values(lines.withColumn("width", _field_count()), [*DELIVERY, "width"])
-        .withColumn("gaps", count_true([F.isnull(name) for name in FILE_COLUMNS]))
+        .withColumn("gaps", count_missing(FILE_COLUMNS))
         .groupBy(*DELIVERY)
         .agg(
             F.count("*").alias("lines"),
@@ -56,8 +56,3 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
             F.count_if(accepted & F.isnull(TARGET)).alias("unlabelled_lines"),
         )
     )
-
-
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per file the time of its newest delivery."""
-    return deliveries.groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"))

@@ -13,34 +13,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_null_safe
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, partition_count
 
 SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """A table whose groups are sorted and cut into slices. Build one with ``of``."""
+    """A table whose groups are sorted and cut into slices. Build one with ``of``.
+
+    ``rows`` and ``by_slice`` hold the same rows; the latter are known to lie in one task per slice.
+    """
 
     rows: DataFrame
+    by_slice: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     slices: int
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Group ``table`` by ``keys`` and sort by the ascending columns ``order``, which must be unique per group.
+        """Group ``table`` by ``keys`` and sort by the ascending columns ``order``. Ties come in any order.
 
         The slices are checkpointed, so a retried task can never see other boundaries than the first attempt.
         """
         rows = materialize(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
-        return cls(rows, keys, order, rows.rdd.getNumPartitions())
+        slices = partition_count(rows)
+        return cls(rows, rows.repartitionById(slices, SLICE) if slices > 1 else rows, keys, order, slices)
 
-    def with_rows(self, rows: DataFrame) -> Self:
-        """The same slices over ``rows`` that were derived from these, such as the result of a ``scan``."""
-        return replace(self, rows=rows)
+    def with_rows(self, scanned: DataFrame) -> Self:
+        """The same slices over the result of a ``scan``, for a second walk that builds on the first."""
+        return replace(self, rows=scanned, by_slice=scanned)
 
-    def scan(self, *, sums: Sequence[str] = (), previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
+    def scan(self, sums: Sequence[str] = (), previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
         """Walk through each group in order and add columns to its rows.
 
         Each non-null column ``c`` in ``sums`` gives ``c_running``, the sum up to and including the row, and
@@ -57,7 +62,7 @@ class OrderedGroups:
             | {f"{name}_following": F.lead(name).over(within) for name in following}
         )
         if self.slices <= 1:
-            return self.rows.withColumns(added)
+            return self.by_slice.withColumns(added)
 
         carry = F.col("_carry")
         for name in (f"{column}_{part}" for column in sums for part in ("running", "total")):
@@ -67,7 +72,7 @@ class OrderedGroups:
         for name in (f"{column}_following" for column in following):
             added[name] = F.when(F.lead(SLICE).over(within).isNull(), carry[name]).otherwise(added[name])
         carried = F.broadcast(self._carry(sums, previous, following))
-        return join_null_safe(self.rows, carried, [*self.keys, SLICE], "left").withColumns(added).drop("_carry")
+        return join_null_safe(self.by_slice, carried, [*self.keys, SLICE], "left").withColumns(added).drop("_carry")
 
     def _carry(self, sums: Sequence[str], previous: Sequence[str], following: Sequence[str]) -> DataFrame:
         """What a group's other slices contribute to each of its slices.

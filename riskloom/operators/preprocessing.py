@@ -9,12 +9,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import count_true, deviation, mean, whole_part
+from riskloom.functions.numeric import MEAN, POPULATION_DEVIATION, WHOLE_PART
+from riskloom.functions.templates import array_of, for_each, literal, render, sum_of
 from riskloom.operators.cleaning import fill
-from riskloom.operators.readings import as_numbers, existing, per_column, readings
+from riskloom.operators.readings import as_numbers, existing, per_column, value_counts
 from riskloom.runtime import collect_bounded, concurrently, local_frame
 from riskloom.sources.formats import publish_documents, read_document
 
@@ -23,6 +24,8 @@ INDICATOR = "indicator"
 MISSING_CATEGORY = "nan"
 # Every category becomes a column, so far more of them means that a measure was listed as a code.
 MAX_CATEGORIES = 10_000
+# A column's mean and population deviation; a constant column is divided by 1.
+SCALE_FIGURES = {"center": f"coalesce({MEAN}, 0)", "spread": f"if({POPULATION_DEVIATION} > 0, stddev_pop({{x}}), 1)"}
 _STATE_FILE = "preprocessor.json"
 
 
@@ -42,35 +45,25 @@ class Term:
             return self.feature
         return f"{self.feature}_{int(self.center) if self.center.is_integer() else self.center}"
 
-    def value(self) -> Column:
+    @property
+    def sql(self) -> str:
         """The input as a double. A missing feature gives null if scaled and 0 as an indicator."""
-        if self.term_kind == SCALED:
-            return (F.col(self.feature) - self.center) / self.spread
-        return F.col(self.feature).eqNullSafe(self.center).cast("double")
-
-
-def scale_figures(name: str) -> dict[str, Column]:
-    """Aggregates: a column's mean as ``center`` and its population deviation as ``spread``, or 1 if that is 0."""
-    return {
-        "center": F.coalesce(mean(name), F.lit(0.0)),
-        "spread": F.when(deviation(name) > 0, deviation(name)).otherwise(1.0),
-    }
+        template = "(({x} - {center}) / {spread})" if self.term_kind == SCALED else "double({x} <=> {center})"
+        return render(template, self.feature, center=self.center, spread=self.spread)
 
 
 def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The center and spread of each column, from one scan."""
     if not columns:
         return {}
-    rows = per_column(table, {name: scale_figures(name) for name in columns}).collect()
-    return {row.feature: (row.center, row.spread) for row in rows}
+    return {row.feature: (row.center, row.spread) for row in per_column(table, columns, SCALE_FIGURES).collect()}
 
 
 def fit_categories(table: DataFrame, columns: Sequence[str], *, with_missing: bool = False) -> dict[str, list]:
     """The ascending distinct values of each column, from one scan; then None, if ``with_missing`` and it occurs."""
     categories = {name: [] for name in columns}
     if columns:
-        distinct = readings(table, columns).select("feature", "value").distinct()
-        rows = collect_bounded(distinct, MAX_CATEGORIES, "categories to encode")
+        rows = collect_bounded(value_counts(table, columns), MAX_CATEGORIES, "categories to encode")
         for row in sorted(rows, key=lambda row: (row.value is None, row.value or 0)):
             if with_missing or row.value is not None:
                 categories[row.feature].append(row.value)
@@ -87,7 +80,11 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls, table: DataFrame, scale: Sequence[str], encode: Sequence[str] = (), fills: Mapping[str, float] | None = None
+        cls,
+        table: DataFrame,
+        scale: Sequence[str],
+        encode: Sequence[str] = (),
+        fills: Mapping[str, float] | None = None,
     ) -> Self:
         """Fit on ``table`` after putting ``fills`` into its gaps. Absent columns are skipped."""
         scale, encode, fills = existing(table, scale), existing(table, encode), dict(fills or {})
@@ -119,7 +116,7 @@ class Preprocessor:
 
     def scale(self, table: DataFrame, suffix: str = "") -> DataFrame:
         """Standardise the scaled columns in place, or beside the originals under names with ``suffix``."""
-        scaled = {term.feature + suffix: term.value() for term in self.terms if term.term_kind == SCALED}
+        scaled = {term.feature + suffix: F.expr(term.sql) for term in self.terms if term.term_kind == SCALED}
         return self.prepare(table).withColumns(scaled)
 
     def transform(self, table: DataFrame) -> DataFrame:
@@ -127,15 +124,16 @@ class Preprocessor:
 
         A code that is missing or was not seen in the fit is unknown and is encoded like the smallest category.
         """
-        indicators = [term.value() for term in self.terms if term.term_kind == INDICATOR]
-        unknown = [~F.col(name).isin(list(seen)).eqNullSafe(True) for name, seen in self.categories.items()]
-        return self.scale(table).withColumns(
-            {"indicators": F.array(*indicators).cast("array<int>"), "unknown_codes": count_true(unknown)}
+        indicators = array_of(f"int({term.sql})" for term in self.terms if term.term_kind == INDICATOR)
+        unknown = sum_of(
+            render(f"if({{x}} IN ({', '.join(map(literal, seen or [None]))}), 0, 1)", name)
+            for name, seen in self.categories.items()
         )
+        return self.scale(table).withColumns({"indicators": indicators.cast("array<int>"), "unknown_codes": unknown})
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The model inputs as a table, numbered from 1."""
-        rows = [{"ordinal": number, "output_name": term.name, **asdict(term)} for number, term in enumerate(self.terms, 1)]
+        rows = [{"ordinal": no, "output_name": term.name, **asdict(term)} for no, term in enumerate(self.terms, 1)]
         schema = "ordinal int, output_name string, term_kind string, feature string, center double, spread double"
         return local_frame(spark, rows, schema)
 
@@ -164,11 +162,10 @@ def append_indicators(table: DataFrame, codes: Sequence[str]) -> tuple[DataFrame
     Codes are cut to whole numbers, and missing values form a last category. Absent columns are skipped.
     """
     codes = existing(table, codes)
-    whole = as_numbers(table.withColumn("_raw", F.struct("*")), codes)
-    whole = whole.withColumns({name: whole_part(F.col(name)) for name in codes})
+    whole = as_numbers(table.withColumn("_raw", F.struct("*")), codes).withColumns(for_each(WHOLE_PART, codes))
     indicators = {
-        f"{name}_{MISSING_CATEGORY if value is None else value}": F.col(name).eqNullSafe(value).cast("int")
+        f"{name}_{MISSING_CATEGORY if value is None else value}": render("int({x} <=> {value})", name, value=value)
         for name, seen in fit_categories(whole, codes, with_missing=True).items()
         for value in seen[1:]
     }
-    return whole.select("_raw.*", *(value.alias(name) for name, value in indicators.items())), list(indicators)
+    return whole.selectExpr("_raw.*", *indicators.values()).toDF(*table.columns, *indicators), list(indicators)

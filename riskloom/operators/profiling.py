@@ -1,7 +1,7 @@
 """Single-column statistics: gaps, summaries, frequencies, histograms, box plots and outliers.
 
 Wide tables must have passed ``as_numbers``. Arguments named ``counts`` are results of ``value_counts``, so one
-scan can feed several reports, and arguments named ``long_form`` are either such counts or plain ``readings``.
+scan can feed several reports.
 """
 
 from collections.abc import Sequence
@@ -10,22 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.diagnosis import balance_status, binary_class, class_label
-from riskloom.functions.numeric import deviation, mean, total, total_if
+from riskloom.functions.numeric import MEAN, POPULATION_DEVIATION, SAMPLE_DEVIATION, count_missing, total, total_if
+from riskloom.functions.templates import array_of, render
 from riskloom.operators.ordering import OrderedGroups, numbered
-from riskloom.operators.quantiles import QUARTILES, fence_columns, quartiles, rank_values, sketched_quantiles
-from riskloom.operators.readings import numeric_columns, per_column, readings, value_counts
+from riskloom.operators.quantiles import QUARTILES, SKETCHED_QUARTILES, fence_columns, quartiles, rank_values
+from riskloom.operators.readings import numeric_columns, per_column, value_counts
 from riskloom.runtime import local_frame, materialize
 
 
 def missing_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its ``missing`` values, their percentage of all rows, and the total over all columns."""
-    gaps = {name: F.count("*") - F.count(name) for name in columns}
-    overall = sum(gaps.values(), F.lit(0))
     figures = {
-        name: {"missing": gap, "missing_pct": F.try_divide(100.0 * gap, F.count("*")), "total_missing": overall}
-        for name, gap in gaps.items()
+        "missing": "count(*) - count({x})",
+        "missing_pct": "try_divide(100 * (count(*) - count({x})), count(*))",
+        "total_missing": "coalesce(sum(_gaps), 0)",
     }
-    return per_column(table, figures)
+    return per_column(table.withColumn("_gaps", count_missing(columns)), columns, figures)
 
 
 def missing_report(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,35 +33,32 @@ def missing_report(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered(missing_counts(table, columns).where(F.col("missing") > 0), [-F.col("missing"), "feature"])
 
 
-def moments(table: DataFrame, columns: Sequence[str], *, sample: bool = True) -> DataFrame:
-    """Count, mean, standard deviation and range per column, from one scan and without any sorting."""
+def moments(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), *, sample: bool = True) -> DataFrame:
+    """Count, gaps, mean, standard deviation and range per column, from one scan. It also runs on streams."""
     figures = {
-        name: {
-            "n": F.count(name),
-            "mean": mean(name),
-            "stddev": deviation(name, sample=sample),
-            "min_value": F.min(name).cast("double"),
-            "max_value": F.max(name).cast("double"),
-        }
-        for name in columns
+        "n": "count({x})",
+        "missing": "count(*) - count({x})",
+        "mean": MEAN,
+        "stddev": SAMPLE_DEVIATION if sample else POPULATION_DEVIATION,
+        "min_value": "double(min({x}))",
+        "max_value": "double(max({x}))",
     }
-    return per_column(table, figures)
+    return per_column(table, columns, figures, by=by)
 
 
 def fingerprint(table: DataFrame) -> DataFrame:
     """Control figures per column: its values, its distinct values, and their sum or, for text, summed length."""
     numeric = numeric_columns(table)
-    cells = [
-        F.struct(
-            F.lit(ordinal).alias("ordinal"),
-            (F.col(name) if data_type.endswith("int") else F.lit(None)).cast("bigint").alias("whole"),
-            (F.col(name) if name in numeric else F.length(name)).cast("double").alias("amount"),
-            (F.lit(None) if name in numeric else F.col(name)).cast("string").alias("text"),
-        )
-        for ordinal, (name, data_type) in enumerate(table.dtypes, 1)
-    ]
+    columns, cells = [], []
+    for ordinal, (name, data_type) in enumerate(table.dtypes, 1):
+        # A double cannot tell all bigints apart, so these are also kept as they are.
+        whole = "{x}" if data_type == "bigint" else "0"
+        amount, text = ("{x}", "''") if name in numeric else ("length({x})", "{x}")
+        cell = f"struct({ordinal} AS ordinal, bigint({whole}) AS whole, double({amount}) AS amount, {text} AS text)"
+        cells.append(render(cell, name))
+        columns.append({"ordinal": ordinal, "column_name": name, "data_kind": "numeric" if name in numeric else "text"})
     figures = (
-        table.select(F.inline(F.array(*cells)))
+        table.select(F.inline_outer(array_of(cells)))
         .where(F.col("amount").isNotNull())
         .groupBy("ordinal", "whole", "amount", "text")
         .agg(F.count("*").alias("records"))
@@ -72,15 +69,8 @@ def fingerprint(table: DataFrame) -> DataFrame:
             F.sum(F.col("amount") * F.col("records")).alias("total"),
         )
     )
-    columns = local_frame(
-        table.sparkSession,
-        [
-            {"ordinal": ordinal, "column_name": name, "data_kind": "numeric" if name in numeric else "text"}
-            for ordinal, name in enumerate(table.columns, 1)
-        ],
-        "ordinal int, column_name string, data_kind string",
-    )
-    return columns.join(F.broadcast(figures), "ordinal", "left").fillna({"present": 0, "distinct_values": 0})
+    listed = local_frame(table.sparkSession, columns, "ordinal int, column_name string, data_kind string")
+    return listed.join(F.broadcast(figures), "ordinal", "left").fillna({"present": 0, "distinct_values": 0})
 
 
 def describe(counts: DataFrame) -> DataFrame:
@@ -144,34 +134,32 @@ def class_distribution(table: DataFrame, target: str) -> DataFrame:
     )
 
 
-def histograms(long_form: DataFrame, bins: int = 30) -> DataFrame:
-    """Equal-width bins from each feature's smallest to its largest value, empty ones included, and its mean."""
-    value, low, high, position = F.col("value"), F.col("low"), F.col("high"), F.col("bin")
-    present = long_form.where(value.isNotNull())
-    ranges = materialize(
-        present.groupBy("feature").agg(
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            (F.sum(value * F.col("records")) / F.sum("records")).alias("mean"),
-        )
+def histograms(table: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
+    """Equal-width bins from each column's smallest to its largest value, empty ones included, and its mean.
+
+    One scan finds the ranges and a second one counts, so only bins are ever shuffled.
+    """
+    bin_of_value = "int(if({x} = {high}, {last}, floor(try_divide({bins} * ({x} - {low}), {high} - {low}))))"
+    ranges = per_column(table, columns, {"low": "min({x})", "high": "max({x})", "mean": MEAN}).collect()
+    binned, edges = {}, []
+    for feature, low, high, mean in ranges:
+        used = 0 if low is None else bins if low < high else 1
+        binned[feature] = F.expr(render(bin_of_value, feature, low=low, high=high, bins=bins, last=used - 1))
+        for number in range(used):
+            lower, upper = (low + edge * (high - low) / bins for edge in (number, number + 1))
+            edges.append({"feature": feature, "bin": number, "lower_edge": lower, "upper_edge": upper, "mean": mean})
+    # Rounding can lift a value just below the largest one past the last bin.
+    counts = (
+        value_counts(table.withColumns(binned), columns)
+        .where(F.col("value").isNotNull())
+        .groupBy("feature", F.least("value", F.lit(bins - 1)).alias("bin"))
+        .agg(F.sum("records").alias("n"))
     )
-    last_bin = F.when(high > low, bins - 1).otherwise(0)
-    bin_of_value = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), last_bin).cast("int")
-    filled = present.join(F.broadcast(ranges), "feature").withColumn("bin", bin_of_value)
-    empty = ranges.withColumns({"bin": F.explode(F.sequence(F.lit(0), last_bin)), "records": F.lit(0)})
+    schema = "feature string, bin int, lower_edge double, upper_edge double, mean double"
     return (
-        filled.select(empty.columns)
-        .union(empty)
-        .groupBy("feature", "bin")
-        .agg(F.sum("records").alias("n"), *(F.first(name).alias(name) for name in ("low", "high", "mean")))
-        .select(
-            "feature",
-            "bin",
-            (low + position * (high - low) / bins).alias("lower_edge"),
-            (low + (position + 1) * (high - low) / bins).alias("upper_edge"),
-            "n",
-            "mean",
-        )
+        local_frame(table.sparkSession, edges, schema)
+        .join(F.broadcast(counts), ["feature", "bin"], "left")
+        .selectExpr("feature", "bin", "lower_edge", "upper_edge", "coalesce(n, 0) AS n", "mean")
     )
 
 
@@ -222,7 +210,7 @@ def outlying_readings(table: DataFrame, columns: Sequence[str], keep: Sequence[s
     fences = _fences(rank_values(value_counts(table, columns), ["feature"]), ["feature"])
     is_low = F.col("value") < F.col("lower_bound")
     return (
-        readings(table, columns, keep)
+        table.unpivot(list(keep), list(columns), "feature", "value")
         .join(fences, "feature")
         .where(_is_outlier())
         .select(
@@ -237,42 +225,30 @@ def outlying_readings(table: DataFrame, columns: Sequence[str], keep: Sequence[s
 
 def sketched_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimated quartiles per column and the exact count of values beyond their fences: two scans, no sorting."""
-    figures = {
-        name: {
-            "n": F.count(name),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
-            "quartiles": sketched_quantiles(name, QUARTILES.values()),
-        }
-        for name in columns
-    }
+    figures = {"n": "count({x})", "min_value": "min({x})", "max_value": "max({x})"}
+    figures |= {name: f"{SKETCHED_QUARTILES}[{index}]" for index, name in enumerate(QUARTILES)}
     # Estimates depend on the order in which sketches merge, so they are fixed before anything is counted.
-    estimates = materialize(
-        per_column(table, figures)
-        .withColumns({name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)})
-        .withColumns(fence_columns())
-        .drop("quartiles")
-    )
-    beyond = {
-        row.feature: {"outliers": F.count_if(~F.col(row.feature).between(row.lower_bound, row.upper_bound))}
-        for row in estimates.collect()
-    }
-    return per_column(table, beyond).join(F.broadcast(estimates), "feature").select(*estimates.columns, "outliers")
+    estimates = per_column(table, columns, figures).withColumns(fence_columns())
+    fixed = {name: f"{data_type}({{{name}}})" for name, data_type in estimates.drop("feature").dtypes}
+    outliers = {"outliers": "count_if({x} < {lower_bound} OR {x} > {upper_bound})"}
+    return per_column(table, columns, fixed | outliers, constants=_by_feature(estimates))
 
 
 def drift(training: DataFrame, served: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column both sides' count, mean and deviation, the shift between them, and served values out of range."""
-    figures = {}
-    for row in moments(training, columns, sample=False).collect():
-        value = F.col(row.feature)
-        figures[row.feature] = {
-            "train_n": F.lit(row.n).cast("bigint"),
-            "train_mean": F.lit(row.mean).cast("double"),
-            "train_std": F.lit(row.stddev).cast("double"),
-            "served_n": F.count(value),
-            "served_mean": mean(value),
-            "served_std": deviation(value),
-            "shift": F.try_divide(mean(value) - row.mean, F.lit(row.stddev)),
-            "outside": F.count_if(~value.between(row.min_value, row.max_value)),
-        }
-    return per_column(served, figures)
+    figures = {
+        "train_n": "bigint({n})",
+        "train_mean": "{mean}",
+        "train_std": "{stddev}",
+        "served_n": "count({x})",
+        "served_mean": "avg({x})",
+        "served_std": "stddev_pop({x})",
+        "shift": "try_divide(avg({x}) - {mean}, {stddev})",
+        "outside": "count_if({x} < {min_value} OR {x} > {max_value})",
+    }
+    return per_column(served, columns, figures, constants=_by_feature(moments(training, columns, sample=False)))
+
+
+def _by_feature(figures: DataFrame) -> dict[str, dict]:
+    """The rows of a ``per_column`` result, as constants for the next one."""
+    return {row.feature: row.asDict() for row in figures.collect()}

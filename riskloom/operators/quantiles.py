@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.templates import literal
 from riskloom.operators.ordering import OrderedGroups
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
+# A sketch takes one pass and little memory, and its estimates are within n / SKETCH_ACCURACY ranks.
 SKETCH_ACCURACY = 10_000
+SKETCHED_QUARTILES = f"percentile_approx({{x}}, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY})"
 
 
 def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,10 +30,10 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantile(share: float) -> Column:
     """Aggregate over ``rank_values``: the value at position ``share * (n - 1)``, interpolated linearly."""
-    position = share * (F.col("present_total") - 1)
-    below = F.min(F.when(F.col("present_running") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("present_running") > F.ceil(position), F.col("value")))
-    return below + (above - below) * F.max(position - F.floor(position))
+    position = f"({literal(share)} * (present_total - 1))"
+    below = f"min(if(present_running > floor({position}), value, NULL))"
+    above = f"min(if(present_running > ceil({position}), value, NULL))"
+    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
 
 
 def quartiles() -> list[Column]:
@@ -38,11 +41,6 @@ def quartiles() -> list[Column]:
     return [quantile(share).alias(name) for name, share in QUARTILES.items()]
 
 
-def sketched_quantiles(value: Column | str, shares: Sequence[float]) -> Column:
-    """Aggregate: an array of estimates, each within ``n / SKETCH_ACCURACY`` ranks, in one pass and small memory."""
-    return F.percentile_approx(value, list(shares), SKETCH_ACCURACY)
-
-
 def fence_columns() -> dict[str, Column]:
     """The outlier fences ``lower_bound`` and ``upper_bound`` for a table that has ``q1`` and ``q3``."""
     reach = FENCE_FACTOR * (F.col("q3") - F.col("q1"))

@@ -1,12 +1,14 @@
-"""Numeric views of a wide table: clean numbers, one reading per row, and counts of distinct values."""
+"""Numeric views of a wide table: clean numbers, counts of distinct values, and figures per column."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.numeric import finite, parse_number
+from riskloom.functions.numeric import DECIMAL_TEXT, FINITE
+from riskloom.functions.templates import Constant, array_of, for_each, literal, render
+from riskloom.runtime import local_frame
 
 
 def existing(table: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -21,43 +23,48 @@ def numeric_columns(table: DataFrame) -> list[str]:
 
 
 def as_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn ``columns`` into doubles with null as the only kind of missing value. Absent columns are skipped."""
-    types = dict(table.dtypes)
-    return table.withColumns(
-        {
-            name: parse_number(F.col(name)) if types[name] == "string" else finite(F.col(name).cast("double"))
-            for name in existing(table, columns)
-        }
-    )
+    """Turn ``columns`` into doubles with null as the only kind of missing value. Absent columns are skipped.
 
-
-def readings(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The long form of ``columns``: ``keep``, ``feature``, ``value``, and a weight ``records`` of 1."""
-    return table.unpivot(list(keep), list(columns), "feature", "value").withColumn("records", F.lit(1))
+    Text counts if it is a plain decimal number such as ``2.``, ``.5``, ``+1`` or ``2e0``, padded or not.
+    """
+    types = {name: data_type for name, data_type in table.dtypes if name in columns}
+    texts = [name for name in types if types[name] == "string"]
+    others = [name for name in types if types[name] not in ("string", "double")]
+    doubles = table.withColumns(for_each(DECIMAL_TEXT, texts) | for_each("double({x})", others))
+    return doubles.withColumns(for_each(FINITE, types))
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How many ``records`` hold each ``value`` of each ``feature``, null included, from one scan.
 
-    The counts are combined before the shuffle and carry all that single-column statistics need. Without ``by``
-    every feature has a row for null, if only with 0 records, so reports on an empty table still list it.
+    The counts are combined before the shuffle and carry all that single-column statistics need. Features are
+    counted by position, which hashes much faster than a name.
     """
-    long_form = readings(table, columns, by)
-    if not by:
-        names = table.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("feature"))
-        long_form = long_form.unionByName(names.withColumn("records", F.lit(0)), allowMissingColumns=True)
-    return regroup(long_form, by)
-
-
-def regroup(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up readings or value counts to one row per ``by``, feature and value."""
-    return counts.groupBy(*by, "feature", "value").agg(F.sum("records").alias("records"))
-
-
-def per_column(table: DataFrame, figures: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``by`` and ``feature`` from one wide aggregation; ``figures`` names each feature's aggregates."""
-    rows = [
-        F.struct(F.lit(feature).alias("feature"), *(aggregate.alias(name) for name, aggregate in named.items()))
-        for feature, named in figures.items()
-    ]
-    return table.groupBy(*by).agg(F.array(*rows).alias("figures")).select(*by, F.inline_outer("figures"))
+    values = F.posexplode_outer(array_of(render("{x}", name) for name in columns)).alias("position", "value")
+    feature = array_of(map(literal, columns))[F.col("position")].alias("feature")
+    counts = table.select(*by, values).groupBy(*by, "position", "value").agg(F.count("*").alias("records"))
+    return counts.select(*by, feature, "value", "records")
+
+
+def complete_value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``value_counts`` and an empty row for null per feature, so that reports on an empty table still list it."""
+    placeholders = [{"feature": name, "value": None, "records": 0} for name in columns]
+    schema = "feature string, value double, records bigint"
+    return value_counts(table, columns).union(local_frame(table.sparkSession, placeholders, schema).coalesce(1))
+
+
+def per_column(
+    table: DataFrame,
+    columns: Sequence[str],
+    figures: Mapping[str, str],
+    *,
+    constants: Mapping[str, Mapping[str, Constant]] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per ``by`` group and ``feature`` with its ``figures``, from one wide aggregation.
+
+    ``figures`` are templates of aggregates by name, and ``constants`` holds each column's values for them.
+    """
+    row = "struct({feature} AS feature, " + ", ".join(f"{text} AS `{name}`" for name, text in figures.items()) + ")"
+    rows = array_of(render(row, name, **{"feature": name, **(constants or {}).get(name, {})}) for name in columns)
+    return table.groupBy(*by).agg(rows.alias("figures")).select(*by, F.inline_outer("figures"))

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import parse_number
-from riskloom.functions.text import enveloped_object, json_envelope, json_objects, present_names
-from riskloom.operators.validation import Rule
+from riskloom.functions.strict_json import json_object, json_objects
+from riskloom.operators.readings import as_numbers
+from riskloom.operators.validation import Rule, broken_rules, follows_rules
 from riskloom.schema import FEATURES
 
 # The service's paths, and its answers to a valid request, an invalid one and a batch without patients.
@@ -37,45 +37,42 @@ def unpack_patients(requests: DataFrame) -> DataFrame:
     is null if the body has the wrong shape for its endpoint. ``sent`` holds the members as text and is null for
     a list element that is no object. Only a request's first row keeps the ``body``.
     """
-    body, document, endpoint = F.col("body"), F.col("document"), F.col("endpoint")
-    only_patient = F.array(F.struct(*(document[name].alias(name) for name in FEATURES)))
-    patients = F.when((endpoint == SINGLE_ENDPOINT) & document.isNotNull(), only_patient).when(
-        endpoint == BATCH_ENDPOINT, json_objects(document["patients"], FEATURES)
-    )
-    patient_id = F.coalesce(F.col("position") + 1, F.lit(0))
-    return (
-        requests.withColumn("envelope", json_envelope(body, [*FEATURES, "patients"]))
-        .withColumn("document", enveloped_object(F.col("envelope"), body))
-        .select(*requests.columns, patients.alias("patients"))
+    body, endpoint, single = F.col("body"), F.col("endpoint"), F.col("single")
+    documents = {
+        "single": F.when(endpoint == SINGLE_ENDPOINT, json_object(body, FEATURES)),
+        "batch": F.when(endpoint == BATCH_ENDPOINT, json_object(body, ["patients"])["patients"]),
+    }
+    patients = F.when(single.isNotNull(), F.array(single)).otherwise(json_objects(F.col("batch"), FEATURES))
+    texts = (
+        requests.withColumns(documents)
+        .withColumn("patients", patients)
         .withColumn("batch_size", F.array_size("patients"))
         .select(*requests.columns, "batch_size", F.posexplode_outer("patients").alias("position", "sent"))
-        .withColumns(
-            {"patient_id": patient_id, "body": F.when(patient_id <= 1, body)}
-            | {name: parse_number(F.col("sent")[name]) for name in FEATURES}
-        )
-        .drop("position")
+        .withColumn("body", F.expr("if(position > 0, NULL, body)"))
+        .selectExpr("* EXCEPT (position)", "coalesce(position + 1, 0) AS patient_id", "sent.*")
     )
+    return as_numbers(texts, FEATURES)
 
 
 def check_patients(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``unpack_patients`` with each row's ``violations`` and the ``http_status`` that the row alone would earn.
+    """``unpack_patients`` with the ``http_status`` that each row alone would earn, and its ``violations``.
 
     A violation reads ``feature:rule``. The rules ``body`` and ``record`` concern no single feature.
     """
-    sent, size = F.col("sent"), F.col("batch_size")
-    violations = (
-        F.when(size.isNull(), F.lit([":body"]))
-        .when(size == 0, F.array())
-        .when(sent.isNull(), F.lit([":record"]))
-        .otherwise(present_names([rule.violation(sent[rule.feature]) for rule in rules]))
-    )
+    size = F.col("batch_size")
     status = (
         F.when(~F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), UNKNOWN_ENDPOINT)
         .when(size == 0, EMPTY_BATCH)
-        .when(F.size("violations") > 0, INVALID)
-        .otherwise(ACCEPTED)
+        .when(follows_rules(rules), ACCEPTED)
+        .otherwise(INVALID)
+    )
+    violations = (
+        F.when(F.col("http_status") != INVALID, F.array())
+        .when(size.isNull(), F.lit([":body"]))
+        .when(F.isnull("sent"), F.lit([":record"]))
+        .otherwise(broken_rules(rules, is_absent="sent.{x} IS NULL"))
     )
-    return unpack_patients(requests).withColumn("violations", violations).withColumn("http_status", status).drop("sent")
+    return unpack_patients(requests).withColumn("http_status", status).withColumn("violations", violations).drop("sent")
 
 
 def judge_requests(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import period_start
 from riskloom.functions.numeric import finite
+from riskloom.functions.templates import array_of
 from riskloom.operators.joins import join_null_safe
-from riskloom.operators.quantiles import quantile, rank_values, sketched_quantiles
+from riskloom.operators.quantiles import SKETCH_ACCURACY, quantile, rank_values
 from riskloom.operators.requests import INVALID
 from riskloom.runtime import materialize
 
@@ -16,7 +17,9 @@ from riskloom.runtime import materialize
 REQUEST_COUNTER = "api_requests_total"
 PREDICTION_COUNTER = "predictions_total"
 LATENCY_HISTOGRAM = "api_request_latency_seconds"
-LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)
+LATENCY_BOUNDS = (
+    "0.005", "0.01", "0.025", "0.05", "0.075", "0.1", "0.25", "0.5", "0.75", "1.0", "2.5", "5.0", "7.5", "10.0", "+Inf",
+)
 P95_LATENCY_TARGET = 0.1
 ERROR_SHARE_TARGET = 0.001
 UPTIME_TARGET = 0.999
@@ -29,7 +32,7 @@ def unique_calls(access_log: DataFrame, *columns: Column | str) -> DataFrame:
 
 def latency() -> Column:
     """A call's latency, null unless it is finite."""
-    return finite(F.col("latency_s")).alias("latency_s")
+    return finite("latency_s").alias("latency_s")
 
 
 def status_label() -> Column:
@@ -44,16 +47,15 @@ def is_error() -> Column:
 
 def latency_histogram() -> list[Column]:
     """Aggregates over ``latency_s``: the timed ``calls``, their ``latency_sum`` and the cumulative ``buckets``."""
-    at_most = [F.count_if(F.col("latency_s") <= bound) for bound in LATENCY_BOUNDS]
-    calls = F.count("latency_s")
-    return [calls.alias("calls"), F.sum("latency_s").alias("latency_sum"), F.array(*at_most, calls).alias("buckets")]
+    buckets = array_of(f"count_if(latency_s <= double('{bound}'))" for bound in LATENCY_BOUNDS)
+    return [F.count("latency_s").alias("calls"), F.sum("latency_s").alias("latency_sum"), buckets.alias("buckets")]
 
 
 def merge_histograms(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up rows of ``latency_histogram`` by ``keys``."""
-    buckets = [F.sum(F.col("buckets")[index]) for index in range(len(LATENCY_BOUNDS) + 1)]
+    buckets = array_of(f"sum(buckets[{index}])" for index in range(len(LATENCY_BOUNDS)))
     return histograms.groupBy(*keys).agg(
-        F.sum("calls").alias("calls"), F.sum("latency_sum").alias("latency_sum"), F.array(*buckets).alias("buckets")
+        F.sum("calls").alias("calls"), F.sum("latency_sum").alias("latency_sum"), buckets.alias("buckets")
     )
 
 
@@ -63,17 +65,15 @@ def metrics_snapshot(access_log: DataFrame) -> DataFrame:
     calls = unique_calls(access_log, "http_method", "endpoint", status_label(), latency())
     totals = materialize(calls.groupBy(*labels).agg(F.count("*").alias("requests"), *latency_histogram()))
 
-    def sample(metric: str, amount: Column, bound: str = "") -> Column:
-        return F.struct(F.lit(metric).alias("metric"), F.lit(bound).alias("le"), amount.cast("double").alias("amount"))
+    def sample(metric: str, amount: str, bound: str = "") -> str:
+        return f"struct('{metric}' AS metric, '{bound}' AS le, double({amount}) AS amount)"
 
-    bounds = [*map(str, LATENCY_BOUNDS), "+Inf"]
-    samples = [sample(f"{LATENCY_HISTOGRAM}_bucket", F.col("buckets")[i], bound) for i, bound in enumerate(bounds)]
-    samples.append(sample(f"{LATENCY_HISTOGRAM}_count", F.col("calls")))
-    samples.append(sample(f"{LATENCY_HISTOGRAM}_sum", F.col("latency_sum")))
+    samples = [sample(f"{LATENCY_HISTOGRAM}_bucket", f"buckets[{i}]", bound) for i, bound in enumerate(LATENCY_BOUNDS)]
+    samples += [sample(f"{LATENCY_HISTOGRAM}_count", "calls"), sample(f"{LATENCY_HISTOGRAM}_sum", "latency_sum")]
     timed = merge_histograms(totals.where(F.col("calls") > 0), ["endpoint"])
     return (
-        totals.select(*labels, F.inline(F.array(sample(REQUEST_COUNTER, F.col("requests")))))
-        .unionByName(timed.select("endpoint", F.inline(F.array(*samples))), allowMissingColumns=True)
+        totals.select(*labels, F.inline(array_of([sample(REQUEST_COUNTER, "requests")])))
+        .unionByName(timed.select("endpoint", F.inline(array_of(samples))), allowMissingColumns=True)
         .fillna("", subset=labels)
         .select("metric", *labels, "le", "amount")
     )
@@ -155,7 +155,7 @@ def sketched_latencies(access_log: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n"),
             F.max("latency_s").alias("max_latency_s"),
-            sketched_quantiles("latency_s", shares.values()).alias("estimates"),
+            F.percentile_approx("latency_s", list(shares.values()), SKETCH_ACCURACY).alias("estimates"),
         )
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(shares)})
         .withColumn("meets_latency", F.col("p95") < P95_LATENCY_TARGET)

@@ -1,22 +1,24 @@
 """The scoring service's input rules, applied to whole tables."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import is_fractional
-from riskloom.functions.text import present_names
+from riskloom.functions.templates import array_of, render
 from riskloom.operators.readings import as_numbers, per_column
 from riskloom.runtime import collect_bounded
 
 MAX_RULES = 1_000
 
+_FRACTIONAL = "({feature_kind} = 'categorical' AND {x} != rint({x}))"
+_CONFORMS = f"({{x}} >= {{min_value}} AND {{x}} <= {{max_value}} AND NOT {_FRACTIONAL})"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """What the service accepts for one feature. Bounds are inclusive, and a code must be whole."""
+    """What the service accepts for one feature. Bounds are inclusive, and a categorical feature must be whole."""
 
     feature: str
     feature_kind: str
@@ -24,23 +26,6 @@ class Rule:
     max_value: float
     description: str
 
-    def is_fractional_code(self) -> Column:
-        """Whether the feature is a code and its value is not whole."""
-        return is_fractional(F.col(self.feature)) if self.feature_kind == "categorical" else F.lit(False)
-
-    def violation(self, sent: Column) -> Column:
-        """The first broken rule as ``feature:rule``, or null.
-
-        The feature's column holds the value as a number. ``sent`` is null if no value was given at all, which
-        tells ``missing`` from a value of the wrong ``type``.
-        """
-        value = F.col(self.feature)
-        return (
-            F.when(sent.isNull(), f"{self.feature}:missing")
-            .when(value.isNull() | self.is_fractional_code(), f"{self.feature}:type")
-            .when(~value.between(self.min_value, self.max_value), f"{self.feature}:range")
-        )
-
 
 def catalog_rules(catalog: DataFrame) -> list[Rule]:
     """The rules of a feature catalogue in its own order."""
@@ -48,30 +33,52 @@ def catalog_rules(catalog: DataFrame) -> list[Rule]:
     return [Rule(row.feature, row.feature_kind, row.min_value, row.max_value, row.description) for row in rows]
 
 
+def _for_rules(template: str, rules: Sequence[Rule]) -> list[str]:
+    return [render(template, rule.feature, **asdict(rule)) for rule in rules]
+
+
+def follows_rules(rules: Sequence[Rule]) -> Column:
+    """Whether a row that has passed ``as_numbers`` gives every feature and breaks no rule."""
+    return F.expr(f"({' AND '.join(['true', *_for_rules(_CONFORMS, rules)])}) IS TRUE")
+
+
+def broken_rules(rules: Sequence[Rule], is_absent: str = "{x} IS NULL") -> Column:
+    """Each feature's first broken rule as ``feature:rule``, for a row that has passed ``as_numbers``.
+
+    The template ``is_absent`` tells a ``missing`` value from one that was given with the wrong ``type``.
+    """
+    broken = (
+        f"{{feature}} || CASE WHEN {is_absent} THEN ':missing' WHEN {{x}} IS NULL OR {_FRACTIONAL} THEN ':type' "
+        f"WHEN NOT {_CONFORMS} THEN ':range' END"
+    )
+    return F.array_compact(array_of(_for_rules(broken, rules)))
+
+
 def validate(raw_table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``raw_table`` unchanged, with each row's ``violations`` and whether it ``is_valid``."""
-    numbers = as_numbers(raw_table.withColumn("_raw", F.struct("*")), [rule.feature for rule in rules])
-    violations = present_names([rule.violation(F.col(rule.feature)) for rule in rules])
-    return numbers.select("_raw.*", violations.alias("violations")).withColumn("is_valid", F.size("violations") == 0)
+    """``raw_table`` unchanged, with whether each row ``is_valid`` and its ``violations``."""
+    return (
+        as_numbers(raw_table.withColumn("_raw", F.struct("*")), [rule.feature for rule in rules])
+        .withColumn("is_valid", follows_rules(rules))
+        .withColumn("violations", F.when(F.col("is_valid"), F.array()).otherwise(broken_rules(rules)))
+        .select("_raw.*", "is_valid", "violations")
+    )
 
 
 def conformance(raw_table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per feature how many values are missing, fractional, below or above its bounds, or conforming."""
-    figures = {}
-    for rule in rules:
-        value, whole = F.col(rule.feature), ~rule.is_fractional_code()
-        faults = {
-            "missing": F.count("*") - F.count(value),
-            "fractional": F.count_if(~whole),
-            "below": F.count_if(whole & (value < rule.min_value)),
-            "above": F.count_if(whole & (value > rule.max_value)),
-        }
-        conforming = F.count("*") - sum(faults.values())
-        figures[rule.feature] = {
-            "feature_kind": F.lit(rule.feature_kind),
-            "description": F.lit(rule.description),
-            **faults,
-            "conforming": conforming,
-            "conforming_share": F.try_divide(conforming, F.count("*")),
-        }
-    return per_column(as_numbers(raw_table, list(figures)), figures)
+    figures = {
+        "feature_kind": "{feature_kind}",
+        "description": "{description}",
+        "missing": "count(*) - count({x})",
+        "fractional": f"count_if({_FRACTIONAL})",
+        "below": f"count_if({{x}} < {{min_value}} AND NOT {_FRACTIONAL})",
+        "above": f"count_if({{x}} > {{max_value}} AND NOT {_FRACTIONAL})",
+        "rows": "count(*)",
+    }
+    constants = {rule.feature: asdict(rule) for rule in rules}
+    return (
+        per_column(as_numbers(raw_table, list(constants)), list(constants), figures, constants=constants)
+        .withColumn("conforming", F.expr("rows - missing - fractional - below - above"))
+        .withColumn("conforming_share", F.try_divide("conforming", "rows"))
+        .drop("rows")
+    )

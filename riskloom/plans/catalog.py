@@ -1,0 +1,30 @@
+"""All ready-made queries by name."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "plans.ingestion",
+    "plans.cleaning",
+    "plans.profiling",
+    "plans.features",
+    "plans.training",
+    "plans.evaluation",
+    "plans.registry",
+    "plans.scoring",
+    "plans.monitoring",
+    "streaming",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every area's ``queries`` module."""
+    return {
+        name: value
+        for module in (import_module(f"riskloom.{area}.queries") for area in AREAS)
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riskloom.functions.diagnosis import binary_class
-from riskloom.functions.numeric import count_true
-from riskloom.functions.text import present_names
+from riskloom.functions.numeric import count_missing
+from riskloom.functions.templates import names_where
 from riskloom.operators import cleaning, validation
 from riskloom.operators.profiling import fingerprint
 from riskloom.operators.readings import as_numbers, existing
@@ -43,7 +43,7 @@ def impute_exams(
     """Fill gaps without dropping any exam; a missing diagnosis counts as healthy. ``filled`` counts the fills."""
     exams = as_numbers(read_table(spark, data_dir, "exams"), [*measures, *codes, TARGET])
     fills = cleaning.fit_fills(exams, measures, codes)
-    counted = exams.withColumn("filled", count_true([F.isnull(name) for name in fills]))
+    counted = exams.withColumn("filled", count_missing(fills))
     target = binary_class(F.col(TARGET), if_missing=0).alias(TARGET)
     return cleaning.fill(counted, fills).select("exam_id", *FEATURES, target, "filled")
 
@@ -52,7 +52,7 @@ def approx_median_imputation(spark: SparkSession, data_dir: str, measures: Seque
     """Fill the measures' gaps with estimated medians, which need no sort. ``filled`` names the filled measures."""
     exams = read_exam_numbers(spark, data_dir)
     measures = existing(exams, measures)
-    named = exams.withColumn("filled", present_names([F.when(F.isnull(name), name) for name in measures]))
+    named = exams.withColumn("filled", names_where("{x} IS NULL", measures))
     return cleaning.fill(named, cleaning.fit_sketched_medians(exams, measures)).select("exam_id", *measures, "filled")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.diagnosis import binary_class
-from riskloom.functions.text import present_names
+from riskloom.functions.templates import names_where
 from riskloom.operators.cleaning import fit_fills
 from riskloom.operators.preprocessing import Preprocessor, append_indicators
 from riskloom.operators.readings import as_numbers
@@ -52,7 +52,7 @@ def one_hot_encode(
     """Publish the exams with a named 0/1 column per category as ``encoded``; return which are 1 for each exam."""
     encoded, names = append_indicators(read_table(spark, data_dir, "exams"), codes)
     stored = publish_parquet(encoded, f"{output_folder(spark, output_dir)}/encoded")
-    ones = present_names([F.when(F.col(name) == 1, name) for name in names])
+    ones = names_where("{x} = 1", names)
     return stored.select("exam_id", ones.alias("ones"), F.lit(len(names)).alias("width"))
 
 
@@ -71,7 +71,8 @@ def transform_new_exams(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, preprocessor_path: str | None = None
 ) -> DataFrame:
     """Scale and encode exams with a saved state: the one at ``preprocessor_path``, or else the cohort's."""
-    preprocessor = Preprocessor.load(spark, preprocessor_path or _publish_cohort_preprocessor(spark, data_dir, output_dir))
+    path = preprocessor_path or _publish_cohort_preprocessor(spark, data_dir, output_dir)
+    preprocessor = Preprocessor.load(spark, path)
     transformed = preprocessor.transform(read_table(spark, data_dir, "exams"))
     return transformed.select("exam_id", *preprocessor.scales, "indicators", "unknown_codes")
 

@@ -1,7 +1,6 @@
 """The ingestion job: landed lines in; raw zone, quarantine, processed table and a report out."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableDataError
 from riskloom.operators.cleaning import clean, cleaning_effect
@@ -29,7 +28,7 @@ def run_ingestion(lines: DataFrame, output_dir: str) -> DataFrame:
                 lambda: publish_parquet(rejected_lines(lines), f"{output_dir}/quarantine"),
             ],
         )
-        statistics = moments(processed, FILE_COLUMNS).withColumn("missing", effect.rows_out - F.col("n")).collect()
+        statistics = moments(processed, FILE_COLUMNS).collect()
         missing_after = sum(row.missing for row in statistics)
         if missing_after:
             raise UnusableDataError(f"Cleaning left {missing_after:,} missing values; nothing was published.")

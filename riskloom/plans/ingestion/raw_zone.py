@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import Lookup
-from riskloom.operators.lines import DELIVERY, FILE, latest_deliveries
+from riskloom.operators.lines import DELIVERY, FILE
+from riskloom.runtime import concurrently
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.sources.formats import read_folders
 from riskloom.sources.versions import all_versions, is_published, publishing
 
-_DELIVERY_SCHEMA = "source string, file_name string, landed_at timestamp_ntz"
+_SCHEMAS = {
+    "lines": TABLE_SCHEMAS["landed_lines"],
+    "deliveries": "source string, file_name string, landed_at timestamp_ntz",
+}
 
 
 @dataclass(frozen=True)
@@ -27,29 +31,38 @@ class RawZone:
 
     def merge(self, batch: DataFrame) -> None:
         """Store the lines of ``batch`` that are neither outdated nor there already."""
-        stored = latest_deliveries(self._stored("deliveries", _DELIVERY_SCHEMA))
-        offered = latest_deliveries(batch).join(stored.withColumnRenamed("landed_at", "stored_at"), list(FILE), "left")
-        current = Lookup(offered.where(F.isnull("stored_at") | (F.col("landed_at") >= F.col("stored_at"))), DELIVERY)
+        current = Lookup(self._current_deliveries(batch), DELIVERY)
+        new, repeated = current.table.selectExpr("count_if(NOT is_stored)", "count_if(is_stored)").first()
         lines = current.join(batch, "left_semi")
-
-        # A delivery that is already stored may come again, whole or with lines that an earlier batch lacked.
-        repeated = current.table.where(F.col("landed_at") == F.col("stored_at"))
-        if not repeated.isEmpty():
-            known = Lookup(repeated, DELIVERY).join(self._stored_lines(), "left_semi")
+        if repeated:
+            # A stored delivery may come again, whole or with lines that an earlier batch lacked.
+            known = Lookup(current.table.where("is_stored"), DELIVERY).join(self._stored("lines"), "left_semi")
             lines = lines.join(known, "line_id", "left_anti")
-        if not lines.isEmpty():
+        if new or (repeated and not lines.isEmpty()):
             with publishing(self.spark, self.path) as folder:
-                lines.write.parquet(f"{folder}/lines")
-                current.table.select(*DELIVERY).write.parquet(f"{folder}/deliveries")
+                writes = [
+                    lambda: lines.write.parquet(f"{folder}/lines"),
+                    lambda: current.table.select(*DELIVERY).write.parquet(f"{folder}/deliveries"),
+                ]
+                concurrently(self.spark, writes)
 
     def read(self) -> DataFrame:
         """The lines of every file's newest delivery."""
-        newest = latest_deliveries(self._stored("deliveries", _DELIVERY_SCHEMA))
-        return Lookup(newest, DELIVERY).join(self._stored_lines(), "left_semi")
+        newest = self._stored("deliveries").groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"))
+        return Lookup(newest, DELIVERY).join(self._stored("lines"), "left_semi")
 
-    def _stored_lines(self) -> DataFrame:
-        return self._stored("lines", TABLE_SCHEMAS["landed_lines"])
+    def _current_deliveries(self, batch: DataFrame) -> DataFrame:
+        """The deliveries in ``batch`` that no other one outdates, and whether each ``is_stored`` already."""
+        stored = self._stored("deliveries").withColumnRenamed("landed_at", "stored_at")
+        return (
+            batch.select(*DELIVERY)
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*FILE)
+            .agg(F.max("landed_at").alias("landed_at"), F.max("stored_at").alias("stored_at"))
+            .where("landed_at >= coalesce(stored_at, landed_at)")
+            .selectExpr(*DELIVERY, "landed_at <=> stored_at AS is_stored")
+        )
 
-    def _stored(self, part: str, schema: str) -> DataFrame:
+    def _stored(self, part: str) -> DataFrame:
         merges = [folder for folder in all_versions(self.spark, self.path) if is_published(self.spark, folder)]
-        return read_folders(self.spark, [f"{folder}/{part}" for folder in merges], schema)
+        return read_folders(self.spark, [f"{folder}/{part}" for folder in merges], _SCHEMAS[part])

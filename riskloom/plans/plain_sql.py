@@ -3,11 +3,28 @@
 from pathlib import Path
 from string import Template
 
+from riskloom.schema import CODES, FEATURES, MEASURES, MODEL_CODES
+
 _LIBRARY = Path(__file__).parents[1]
+_COLUMN_LISTS = {"features": FEATURES, "measures": MEASURES, "codes": CODES, "model_codes": MODEL_CODES}
+
+
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a file ``name.sql``."""
+    return any(_LIBRARY.rglob(f"{name}.sql"))
 
 
 def plain_sql(name: str) -> str:
-    """The statement in ``name.sql``, with each ``${other}`` replaced by that file's statement as a subquery."""
+    """The statement in ``name.sql``.
+
+    In it, ``${measures}`` and the like stand for a list of column names, and any other ``${name}`` for that file's
+    statement as a subquery.
+    """
     (file,) = _LIBRARY.rglob(f"{name}.sql")
     template = Template(file.read_text(encoding="utf-8"))
-    return template.safe_substitute({part: f"(\n{plain_sql(part)})" for part in template.get_identifiers()})
+    return template.safe_substitute(
+        {
+            part: list(_COLUMN_LISTS[part]) if part in _COLUMN_LISTS else f"(\n{plain_sql(part)})"
+            for part in template.get_identifiers()
+        }
+    )

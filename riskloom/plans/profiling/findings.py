@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.diagnosis import balance_status, binary_class
-from riskloom.functions.numeric import count_true, total
+from riskloom.functions.numeric import count_missing, total
 from riskloom.operators.readings import numeric_columns
 from riskloom.schema import TARGET
 
@@ -21,7 +21,7 @@ def key_findings(patients: DataFrame, checked_columns: Sequence[str], by: Sequen
     high_chol, high_bp = F.count_if(F.col("chol") > HIGH_CHOLESTEROL), F.count_if(F.col("trestbps") > HIGH_PRESSURE)
     return patients.groupBy(*by).agg(
         exams.alias("exams"),
-        total(count_true([F.isnull(name) for name in checked_columns])).alias("missing_cells"),
+        total(count_missing(checked_columns)).alias("missing_cells"),
         prevalence.alias("prevalence"),
         balance_status(prevalence).alias("balance"),
         F.min("age").alias("age_min"),
@@ -36,29 +36,22 @@ def key_findings(patients: DataFrame, checked_columns: Sequence[str], by: Sequen
 
 def summary_report(patients: DataFrame) -> DataFrame:
     """The ``key_findings`` of a whole table and its column types, as rows of section, item, amount and status."""
-
-    def finding(section: str, item: str, amount: str | int, status: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(section).alias("section"),
-            F.lit(item).alias("item"),
-            (F.col(amount) if isinstance(amount, str) else F.lit(amount)).cast("double").alias("amount"),
-            F.lit(status).cast("string").alias("status"),
-        )
-
     columns, numeric = len(patients.columns), len(numeric_columns(patients))
-    findings = F.array(
-        finding("overview", "samples", "exams"),
-        finding("overview", "columns", columns),
-        finding("balance", "prevalence", "prevalence", F.col("balance")),
-        finding("missing", "total", "missing_cells", F.when(F.col("missing_cells") == 0, "Complete").otherwise("Incomplete")),
-        finding("types", "numeric", numeric),
-        finding("types", "text", columns - numeric),
-        finding("age", "min", "age_min"),
-        finding("age", "max", "age_max"),
-        finding("age", "mean", "age_mean"),
-        finding("cholesterol", "count", "high_chol"),
-        finding("cholesterol", "share", "high_chol_share"),
-        finding("pressure", "count", "high_bp"),
-        finding("pressure", "share", "high_bp_share"),
-    )
-    return key_findings(patients, patients.columns).select(F.inline(findings))
+    findings = [
+        ("overview", "samples", "exams", "NULL"),
+        ("overview", "columns", columns, "NULL"),
+        ("balance", "prevalence", "prevalence", "balance"),
+        ("missing", "total", "missing_cells", "if(missing_cells = 0, 'Complete', 'Incomplete')"),
+        ("types", "numeric", numeric, "NULL"),
+        ("types", "text", columns - numeric, "NULL"),
+        ("age", "min", "age_min", "NULL"),
+        ("age", "max", "age_max", "NULL"),
+        ("age", "mean", "age_mean", "NULL"),
+        ("cholesterol", "count", "high_chol", "NULL"),
+        ("cholesterol", "share", "high_chol_share", "NULL"),
+        ("pressure", "count", "high_bp", "NULL"),
+        ("pressure", "share", "high_bp_share", "NULL"),
+    ]
+    rows = ", ".join(f"'{section}', '{item}', double({amount}), {status}" for section, item, amount, status in findings)
+    stacked = f"stack({len(findings)}, {rows}) AS (section, item, amount, status)"
+    return key_findings(patients, patients.columns).selectExpr(stacked)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.diagnosis import binary_class
 from riskloom.operators import profiling
 from riskloom.operators.correlation import correlations, lower_triangle, strongest
-from riskloom.operators.readings import as_numbers, existing, regroup, value_counts
+from riskloom.operators.readings import as_numbers, existing, value_counts
 from riskloom.plans.profiling.findings import summary_report
 from riskloom.plans.reporting import markdown_report
 from riskloom.runtime import cached, concurrently, materialize
@@ -23,7 +23,7 @@ _LABELLED_COLUMNS = {"feature": "description", "column_a": "description_a", "col
 def run_profile(spark: SparkSession, processed_path: str, descriptions: Mapping[str, str], output_dir: str) -> DataFrame:
     """Publish the statistics tables and the report of a processed CSV in ``output_dir``; return the summary.
 
-    The CSV is parsed once, and all single-column statistics come from one table of value counts.
+    The CSV is parsed once, and all frequencies, quartiles and outliers come from one table of value counts.
     """
 
     def publish(name: str, table: DataFrame) -> DataFrame:
@@ -35,15 +35,17 @@ def run_profile(spark: SparkSession, processed_path: str, descriptions: Mapping[
 
     with cached(as_numbers(read_processed(spark, processed_path).drop(*RECORD_KEYS), FILE_COLUMNS)) as patients:
         columns = existing(patients, FILE_COLUMNS)
-        by_class = materialize(value_counts(patients.withColumn("class", binary_class(F.col(TARGET))), columns, ["class"]))
-        counts, is_measure = regroup(by_class), F.col("feature").isin(*MEASURES)
+        classified = patients.withColumn("class", binary_class(F.col(TARGET)))
+        by_class = materialize(value_counts(classified, columns, ["class"]))
+        counts = by_class.groupBy("feature", "value").agg(F.sum("records").alias("records"))
+        is_measure = F.col("feature").isin(*MEASURES)
         tables = {
             "summary": partial(summary_report, patients),
             "statistics": partial(profiling.describe, counts),
             "missing_values": partial(profiling.missing_counts, patients, patients.columns),
             "class_distribution": partial(profiling.class_distribution, patients, TARGET),
             "code_frequencies": partial(profiling.frequencies, counts.where(F.col("feature").isin(*CODES))),
-            "histograms": partial(profiling.histograms, counts.where(is_measure)),
+            "histograms": partial(profiling.histograms, patients, existing(patients, MEASURES)),
             "box_statistics": partial(profiling.box_statistics, by_class.where(is_measure), "class"),
             "outliers": partial(profiling.outlier_counts, counts.where(is_measure)),
         }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.diagnosis import binary_class
 from riskloom.operators import profiling
 from riskloom.operators.correlation import correlations, lower_triangle, strongest
-from riskloom.operators.readings import readings, value_counts
+from riskloom.operators.readings import complete_value_counts, value_counts
 from riskloom.plans.profiling.findings import key_findings
 from riskloom.plans.profiling.job import run_profile
 from riskloom.runtime import output_folder
@@ -33,7 +33,7 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, sample deviation, range and exact quartiles of every feature and the raw severity."""
-    counts = value_counts(read_exam_numbers(spark, data_dir), FILE_COLUMNS)
+    counts = complete_value_counts(read_exam_numbers(spark, data_dir), FILE_COLUMNS)
     return profiling.describe(counts).withColumnRenamed("feature", "column_name")
 
 
@@ -51,7 +51,7 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Build an equal-width histogram of every measure, with its mean."""
-    return profiling.histograms(readings(read_exam_numbers(spark, data_dir), MEASURES), bins)
+    return profiling.histograms(read_exam_numbers(spark, data_dir), MEASURES, bins)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each measure's values that lie more than 1.5 interquartile ranges beyond its quartiles."""
-    return profiling.outlier_counts(value_counts(read_exam_numbers(spark, data_dir), MEASURES))
+    return profiling.outlier_counts(complete_value_counts(read_exam_numbers(spark, data_dir), MEASURES))
 
 
 def outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.package import ModelPackage
@@ -21,21 +21,38 @@ logger = logging.getLogger(__name__)
 _RESPONSE_SCHEMA = "request_id bigint, probability double, prediction int, risk_level string"
 
 
+def _state_of(table: DataFrame) -> list:
+    """What tells one input from another: its files or, if it has none, a checksum of its rows."""
+    return sorted(table.inputFiles()) or table.selectExpr("count(*)", "bit_xor(xxhash64(*))").collect()
+
+
+def _run_folder(spark: SparkSession, output_dir: str, identity: str, resume: bool) -> str:
+    """The folder of the last run if that is unfinished and has the same ``identity``, or else a new one."""
+    mark = f"_RUN_{hashlib.sha256(identity.encode()).hexdigest()}"
+    last = next(reversed(versions.all_versions(spark, output_dir)), None)
+    if resume and last and not versions.is_published(spark, last) and files.exists(spark, f"{last}/{mark}"):
+        return last
+    run = versions.next_version(spark, output_dir)
+    files.write_text(spark, f"{run}/{mark}", "")
+    return run
+
+
 def run_chain(
-    lines: DataFrame, requests: DataFrame, rules: Sequence[Rule], output_dir: str, settings: TrainingSettings = SMALL_GRIDS
+    lines: DataFrame,
+    requests: DataFrame,
+    rules: Sequence[Rule],
+    output_dir: str,
+    settings: TrainingSettings = SMALL_GRIDS,
+    *,
+    resume: bool = True,
 ) -> DataFrame:
     """Clean ``lines``, train and select a model, and answer the single ``requests`` with the reloaded winner.
 
     Each run is a version of ``output_dir`` with a folder per stage. If the last run stopped and had the same
-    settings, rules and input files, it is resumed after its last finished stage.
+    settings, rules and inputs, it is resumed after its last finished stage.
     """
     spark = lines.sparkSession
-    identity = repr((settings, rules, sorted(lines.inputFiles()), sorted(requests.inputFiles())))
-    mark = f"_RUN_{hashlib.sha256(identity.encode()).hexdigest()}"
-    run = next(reversed(versions.all_versions(spark, output_dir)), None)
-    if run is None or versions.is_published(spark, run) or not files.exists(spark, f"{run}/{mark}"):
-        run = versions.next_version(spark, output_dir)
-        files.write_text(spark, f"{run}/{mark}", "")
+    run = _run_folder(spark, output_dir, repr((settings, rules, _state_of(lines), _state_of(requests))), resume)
 
     def winner() -> ModelPackage:
         return ModelPackage.load(spark, f"{run}/training/best_model")

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import RiskloomError
 from riskloom.models.grouped_logistic import fit_per_group
-from riskloom.models.logistic import LogisticRegression, objectives
+from riskloom.models.logistic import LogisticRegression, fit_together
 from riskloom.models.package import ModelPackage
+from riskloom.models.training_set import NO_FOLD
 from riskloom.models.tuning import Learner
 from riskloom.operators.responses import DECISION
 from riskloom.plans.training import jobs
 from riskloom.plans.training.study import Inputs, open_study
-from riskloom.runtime import concurrently, local_frame, materialize, output_folder
+from riskloom.runtime import local_frame, materialize, output_folder
 from riskloom.schema import MODEL_FEATURES, TARGET
 from riskloom.settings import DEFAULT_SETTINGS, SMALL_GRIDS, TrainingSettings
 from riskloom.sources.tables import read_table, snapshot_cohort
@@ -55,13 +55,12 @@ def logistic_weights_by_penalty(spark: SparkSession, data_dir: str, settings: Tr
     """Fit every setting of the logistic grid on all records and list the weights, to see what each one keeps."""
     with open_study(read_table(spark, data_dir, "cohort"), settings, Inputs.ENCODED) as study:
         grid = settings.logistic_points
-        fits = list(zip(grid, concurrently(spark, [partial(point.fit, study.training) for point in grid])))
-        reached = objectives(study.training, fits)
+        fits = fit_together(study.training, [(point, NO_FOLD) for point in grid])
     names = ["intercept", *(term.name for term in study.training.terms)]
     rows = [
-        {"c": str(float(point.c)), "penalty": point.penalty, "term": name, "weight": weight, "objective": objective}
-        for (point, model), objective in zip(fits, reached)
-        for name, weight in zip(names, [model.intercept, *model.weights])
+        {"c": str(float(point.c)), "penalty": point.penalty, "term": name, "weight": weight, "objective": fit.objective}
+        for point, fit in zip(grid, fits)
+        for name, weight in zip(names, fit.weights)
     ]
     return local_frame(spark, rows, "c string, penalty string, term string, weight double, objective double")
 

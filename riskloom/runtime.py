@@ -43,7 +43,14 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    # A checkpoint forgets its layout. If it came out as a single partition, saying so spares later shuffles.
+    return stored.coalesce(1) if partition_count(stored) == 1 else stored
+
+
+def partition_count(stored: DataFrame) -> int:
+    """The number of partitions of a materialized table."""
+    return stored.rdd.getNumPartitions()
 
 
 @contextmanager

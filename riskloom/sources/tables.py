@@ -9,6 +9,7 @@ from riskloom.operators.readings import as_numbers
 from riskloom.operators.validation import Rule, catalog_rules
 from riskloom.schema import FEATURES, FILE_COLUMNS, TABLE_SCHEMAS, TARGET
 from riskloom.sources.formats import csv_layout, publish_csv, read_csv
+from riskloom.sources.versions import resolve
 
 # The names under which the jobs of this library write the key of a processed table.
 RECORD_KEYS = ("record_id", "line_id", "exam_id")
@@ -24,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of the kind ``name`` from anywhere: a Parquet file or folder, or a published output."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(resolve(spark, path, f"{name} table"))
+
+
 def read_exam_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw exams with features and target as doubles that are null wherever a value is missing."""
     return as_numbers(read_table(spark, data_dir, "exams"), FILE_COLUMNS)

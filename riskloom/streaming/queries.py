@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import period_start
-from riskloom.functions.numeric import deviation, mean
 from riskloom.models.package import SERVED_VERSION, ModelPackage
 from riskloom.operators import runs, traffic
 from riskloom.operators.lines import parse_lines, rejected_lines
-from riskloom.operators.readings import as_numbers, per_column
+from riskloom.operators.profiling import moments
+from riskloom.operators.readings import as_numbers
 from riskloom.operators.requests import is_accepted, judge_requests, rejected_requests
 from riskloom.operators.responses import DECISION, count_predictions
 from riskloom.plans.scoring.job import answer
@@ -158,18 +158,7 @@ def stream_running_profile(
         "max_value double",
         newest,
     )
-    figures = {
-        name: {
-            "n": F.count(name),
-            "missing": F.count("*") - F.count(name),
-            "mean": mean(name),
-            "stddev": deviation(name, sample=True),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
-        }
-        for name in MEASURES
-    }
-    profile = per_column(as_numbers(stream_table(spark, data_dir, "exams"), MEASURES), figures, by=["source"])
+    profile = moments(as_numbers(stream_table(spark, data_dir, "exams"), MEASURES), MEASURES, by=["source"])
     run_streams(spark, batch_writer(profile, statistics.apply, f"{folder}/checkpoint", "update"), every=every)
     return statistics.read(spark)
 
