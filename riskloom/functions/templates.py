@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 Constant = str | bool | int | float | None
 
+# Spark would take "${" for the start of a variable.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Constant) -> str:
     """``value`` in SQL, to the last digit. None is a missing double."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, int):
         return f"({value})"
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -188,8 +188,8 @@ class ForestModel:
         walkers, nodes = walkers.withColumn("part", part), self._numbered_nodes.withColumn("part", part)
         keys, blocks = ["tree_no", "part"], F.col("blocks")
         loads = Lookup(walkers.groupBy(keys).agg(F.ceil(F.count("*") / TASK_WALKERS).alias("blocks")), keys)
-        walkers = loads.join(walkers).withColumn("block", F.pmod(F.xxhash64("_row"), blocks))
-        nodes = loads.join(nodes).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        walkers = loads.join(walkers).withColumn("block", F.pmod(F.xxhash64("_row"), blocks)).drop("blocks")
+        nodes = loads.join(nodes).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks")
         meetings = walkers.groupBy(*keys, "block").cogroup(nodes.groupBy(*keys, "block"))
         schema = "_row bigint, tree_no int, node_id bigint, inputs array<double>, share double"
         return meetings.applyInArrow(_advance, schema)

@@ -30,6 +30,11 @@ def _mix(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def bootstrap_weights(row_hashes: np.ndarray, tree_number: int) -> np.ndarray:
+    """How often a tree's sample draws each row: Poisson with mean 1, the limit of drawing with replacement."""
+    return np.searchsorted(_POISSON_CDF, (_mix(row_hashes, tree_number + 1) >> 32) / 2**32)
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     changed = np.ones(len(values), bool)
@@ -114,9 +119,8 @@ class Trees:
         """Per tree its bootstrap rows in ``leaves``, as rows, nodes and marks (twice the weight plus the class)."""
         wanted = np.zeros(self.size, bool)
         wanted[leaves] = True
-        draws = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16)
         for tree in np.unique(self.tree[leaves]):
-            weight = draws[_mix(records["row_hash"], self.recipe.number[tree] + 1) >> 48]
+            weight = bootstrap_weights(records["row_hash"], self.recipe.number[tree])
             row = np.flatnonzero(weight * (records["fold"] != self.recipe.held_out[tree]))
             at = self.descend(tree, bins, row)
             yield tree, np.stack([row, at, 2 * weight[row] + records["actual"][row]]).compress(wanted[at], axis=1)

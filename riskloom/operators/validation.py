@@ -13,7 +13,8 @@ from riskloom.runtime import collect_bounded
 MAX_RULES = 1_000
 
 _FRACTIONAL = "({feature_kind} = 'categorical' AND {x} != rint({x}))"
-_CONFORMS = f"({{x}} >= {{min_value}} AND {{x}} <= {{max_value}} AND NOT {_FRACTIONAL})"
+# A value conforms if it is its own nearest allowed value. Never being null keeps the generated code small.
+_CONFORMS = "({x} <=> least(greatest(if({feature_kind} = 'categorical', rint({x}), {x}), {min_value}), {max_value}))"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ def _for_rules(template: str, rules: Sequence[Rule]) -> list[str]:
 
 def follows_rules(rules: Sequence[Rule]) -> Column:
     """Whether a row that has passed ``as_numbers`` gives every feature and breaks no rule."""
-    return F.expr(f"({' AND '.join(['true', *_for_rules(_CONFORMS, rules)])}) IS TRUE")
+    return F.expr(" AND ".join(["true", *_for_rules(_CONFORMS, rules)]))
 
 
 def broken_rules(rules: Sequence[Rule], is_absent: str = "{x} IS NULL") -> Column:

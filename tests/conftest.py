@@ -1,11 +1,13 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.operators import joins
+from riskloom.sources import versions
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -61,3 +63,19 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A block in which a job is stopped when it has written an output but not yet marked it as finished."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(versions, "mark_published", stop)
+            yield
+
+    return block

@@ -1,15 +1,18 @@
 """Writing small tables and comparing results."""
 
 import math
+import re
 import uuid
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from riskloom.plans.plain_sql import plain_sql
 from riskloom.schema import TABLE_SCHEMAS
+from riskloom.sources.versions import resolve
 
 
 def _arrow_schema(table):
@@ -40,6 +43,25 @@ def run_plain_sql(name, data_dir):
         return connection.sql(plain_sql(name)).to_arrow_table()
 
 
+def published_lines(spark, path):
+    """The lines of a published text, CSV or JSON output."""
+    return [row.value for row in spark.read.text(resolve(spark, path)).collect()]
+
+
+def plain_number(text):
+    """The value of a plain decimal number, or None."""
+    bare = text.strip(" \t\r\n")
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", bare) and math.isfinite(float(bare)):
+        return float(bare)
+    return None
+
+
+def pairwise_auc(actual, scores):
+    """ROC-AUC by its definition: the share of pairs in which the ill patient scores higher, ties counting half."""
+    is_ill, scores = np.array(actual) == 1, np.array(scores)
+    return (np.sign(scores[is_ill, None] - scores[~is_ill]).mean() + 1) / 2
+
+
 def rows_of(frame):
     """The rows of a DataFrame as dictionaries."""
     return frame.toArrow().to_pylist()
