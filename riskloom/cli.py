@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +49,7 @@ def _package(spark: SparkSession, arguments: Arguments) -> ModelPackage:
 
 
 def _settings(arguments: Arguments) -> TrainingSettings:
-    if arguments.settings is None:
-        return arguments.defaults
-    return arguments.defaults.updated_from_toml(arguments.settings.read_text(encoding="utf-8"))
+    return _parse_like(arguments.defaults, arguments.settings) if arguments.settings else arguments.defaults
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -82,12 +81,30 @@ def _chain(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     query = all_queries()[arguments.name]
-    accepted = inspect.signature(query).parameters
-    if arguments.every and "every" not in accepted:
-        raise SettingsError(f"Only streams can keep running, and {arguments.name} is none.")
-    options = {"output_dir": arguments.output, "every": arguments.every}
-    result = query(spark, arguments.data, **{name: value for name, value in options.items() if name in accepted})
-    return publish_parquet(result, f"{arguments.output}/result")
+    defaults = _query_settings(query)
+    chosen = {"output_dir": arguments.output} if "output_dir" in defaults else {}
+    for name, _, text in (setting.partition("=") for setting in arguments.set):
+        if name not in defaults:
+            raise SettingsError(f"{arguments.name} has no setting {name}.")
+        chosen[name] = _parse_like(defaults[name], text)
+    return publish_parquet(query(spark, arguments.data, **chosen), f"{arguments.output}/result")
+
+
+def _query_settings(query: Callable) -> dict[str, Any]:
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _parse_like(default: Any, text: str) -> Any:
+    """A setting of the same kind as ``default``. Lists have commas, and training settings come from a TOML file."""
+    try:
+        if isinstance(default, TrainingSettings):
+            return default.updated_from_toml(Path(text).read_text(encoding="utf-8"))
+        if isinstance(default, tuple):
+            return tuple(filter(None, text.split(",")))
+        return text if default is None else type(default)(text)
+    except (OSError, ValueError) as error:
+        raise SettingsError(str(error)) from error
 
 
 def _takes_lines(parser: argparse.ArgumentParser) -> None:
@@ -117,7 +134,7 @@ def _takes_model(parser: argparse.ArgumentParser) -> None:
 
 
 def _takes_settings(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--settings", type=Path, help="a TOML file with features, grids, folds, test share or seed")
+    parser.add_argument("--settings", help="a TOML file with features, grids, folds, test share or seed")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -137,7 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("profile", "analyse a processed table", _profile, [_takes_processed, _takes_catalog])
     for name, summary, job, defaults in [
         ("train", "tune both models and publish the better one", jobs.run_model_selection, DEFAULT_SETTINGS),
-        ("train-untuned", "compare both models at their defaults", jobs.run_untuned_models, jobs.UNTUNED_SETTINGS),
+        ("train-untuned", "compare both models at their defaults", jobs.run_untuned_models, DEFAULT_SETTINGS),
         ("train-quick", "train one fixed forest", jobs.run_quick_forest, jobs.QUICK_SETTINGS),
     ]:
         add(name, summary, _train, [_takes_processed, _takes_settings], job=job, defaults=defaults)
@@ -153,8 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", "run any query and publish its rows as OUTPUT/result", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' shows")
     query.add_argument("--data", required=True, help="the folder of the input tables")
-    query.add_argument("--every", help="keep a stream running with a batch every such period, such as '1 minute'")
-    commands.add_parser("list", help="show every query and what it is for")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one of the query's settings")
+    commands.add_parser("list", help="show every query with its purpose and settings")
     return parser
 
 
@@ -163,14 +180,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     if arguments.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            settings = ", ".join(setting for setting in _query_settings(query) if setting != "output_dir")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}" + (f" [{settings}]" if settings else ""))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"riskloom {arguments.command}").config("spark.ui.enabled", False).getOrCreate()
+    session = SparkSession.builder.appName(f"riskloom {arguments.command}").config("spark.ui.enabled", False)
     try:
-        arguments.run(spark, arguments).show(truncate=40)
+        arguments.run(session.getOrCreate(), arguments).show(truncate=40)
     except RiskloomError as error:
         print(f"riskloom {arguments.command}: {error}", file=sys.stderr)
         return 1

@@ -1,6 +1,6 @@
 """SQL templates, for expressions that are repeated for every column of a table.
 
-Each step of the Column API is a round trip to the JVM, which adds up to seconds for a wide table, while SQL text
+Each step of the Column API is a call into the JVM, which adds up to seconds for a wide table, while SQL text
 is parsed in one. In a template ``{x}`` stands for the column, and any other name in braces for a constant.
 """
 

@@ -1,7 +1,7 @@
 """Random forests: settings, fitting to a node table, and cross-validation of a whole grid at once."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import cache, partial
 from itertools import product
 from typing import ClassVar
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import SettingsError
+from riskloom.functions.templates import array_of
 from riskloom.models.forest_growth import Growth, bin_edges, bins_of
 from riskloom.models.forest_model import NODE_SCHEMA, ForestModel
 from riskloom.models.training_set import NO_FOLD, TrainingSet
@@ -21,7 +22,7 @@ from riskloom.runtime import materialize
 # A node's id holds its tree in the high bits and its path from the root in the low ones, which bounds both.
 UNLIMITED_DEPTH = 47
 MAX_TREES = 2**15
-_VOTE_SCHEMA = "row_hash bigint, fold int, actual int, point int, votes bigint"
+UNLIMITED = "unlimited"
 
 
 @dataclass(frozen=True, order=True)
@@ -41,7 +42,12 @@ class RandomForest:
 
     def __post_init__(self):
         if min(astuple(self)) < 1 or self.max_depth > UNLIMITED_DEPTH or self.trees > MAX_TREES:
-            raise SettingsError(f"{self} needs positive settings, at most {MAX_TREES} trees and depth {UNLIMITED_DEPTH}.")
+            raise SettingsError(f"{self} needs positive values, at most {MAX_TREES} trees and depth {UNLIMITED_DEPTH}.")
+
+    @property
+    def params(self) -> dict:
+        """The settings as reports and run logs show them."""
+        return asdict(self) | ({"max_depth": UNLIMITED} if self.max_depth == UNLIMITED_DEPTH else {})
 
     def fit(self, training: TrainingSet) -> ForestModel:
         """Grow the forest on all training rows."""
@@ -62,11 +68,13 @@ class RandomForest:
         """
         growth = Growth(training, _recipe(training, grid, held_out=range(len(training.fold_rows))))
         harvest = partial(_held_out_votes, [astuple(point) for point in grid])
-        votes = growth.finish(harvest, _VOTE_SCHEMA)
+        schema = "row_hash bigint, fold int, actual int, " + ", ".join(f"votes_{no} bigint" for no in range(len(grid)))
+        votes = growth.finish(harvest, schema)
         if len(growth.settled):
-            votes = votes.union(growth.harvest_crown(harvest, _VOTE_SCHEMA))
-        all_votes = F.lit([float(point.trees * VOTE_UNIT) for point in grid])[F.col("point")]
-        return votes.groupBy("row_hash", "point", "fold", "actual").agg((F.sum("votes") / all_votes).alias("probability"))
+            votes = votes.union(growth.harvest_crown(harvest, schema))
+        shares = array_of(f"sum(votes_{no}) / {point.trees * VOTE_UNIT}" for no, point in enumerate(grid))
+        per_row = votes.groupBy("row_hash", "fold", "actual").agg(shares.alias("shares"))
+        return per_row.select("row_hash", "fold", "actual", F.posexplode_outer("shares").alias("point", "probability"))
 
 
 def _recipe(training: TrainingSet, grid: Sequence[RandomForest], held_out: Sequence[int]) -> Recipe:
@@ -106,31 +114,25 @@ def _node_rows(input_names: Sequence[str], trees: Trees, nodes: np.ndarray) -> p
 
 
 def _held_out_votes(grid: Sequence[tuple], trees: Trees, nodes: np.ndarray, records: np.ndarray) -> pa.Table:
-    """Per held-out record and grid point the summed answers of those leaves that are among ``nodes``."""
+    """Per held-out record that ends at leaves among ``nodes``, their summed answers under each grid point."""
     recipe, bins, leaves = trees.recipe, bins_of(records), nodes[trees.left[nodes] == 0]
     owner, pruned_votes = trees.tree[leaves], cache(partial(trees.votes, leaves))
-    answers = np.zeros((len(leaves), len(grid)), np.int64)
+    answers = np.zeros((len(grid), len(leaves)), np.int64)
     for point, (max_depth, size, min_split, min_leaf) in enumerate(grid):
         in_forest = (recipe.number[owner] < size) & (recipe.min_leaf[owner] == min_leaf)
-        answers[:, point] = pruned_votes(max_depth, min_split) * in_forest
+        answers[point] = pruned_votes(max_depth, min_split) * in_forest
+    answers = np.ascontiguousarray(answers.T)
 
     leaf_no = np.full(trees.size, -1)
     leaf_no[leaves] = np.arange(len(leaves))
-    votes, first_tree_seen = np.zeros((len(records), len(grid)), np.int64), np.zeros(len(records), bool)
+    held_out = np.flatnonzero(np.isin(records["fold"], recipe.held_out[owner]))
+    votes, has_answer = np.zeros((len(held_out), len(grid)), np.int64), np.zeros(len(held_out), bool)
     for tree in np.unique(owner):
-        row = np.flatnonzero(records["fold"] == recipe.held_out[tree])
-        reached = leaf_no[trees.descend(tree, bins, row)]
-        row, reached = row[reached >= 0], reached[reached >= 0]
-        votes[row] += answers[reached]
-        first_tree_seen[row] |= recipe.number[tree] == 0
-    # Zeros are left out, except by a forest's first tree, which makes sure that every row appears.
-    row, point = np.nonzero((votes > 0) | first_tree_seen[:, None])
-    return pa.table(
-        {
-            "row_hash": records["row_hash"][row],
-            "fold": records["fold"][row],
-            "actual": records["actual"][row].astype(np.int32),
-            "point": point.astype(np.int32),
-            "votes": votes[row, point],
-        }
-    )
+        asking = np.flatnonzero(records["fold"][held_out] == recipe.held_out[tree])
+        reached = leaf_no[trees.descend(tree, bins, held_out[asking])]
+        asking, reached = asking[reached >= 0], reached[reached >= 0]
+        votes[asking] += answers[reached]
+        has_answer[asking] = True
+    answered = records[held_out[has_answer]]
+    columns = {"row_hash": answered["row_hash"], "fold": answered["fold"], "actual": answered["actual"].astype("i4")}
+    return pa.table(columns | {f"votes_{point}": summed for point, summed in enumerate(votes[has_answer].T)})

@@ -6,7 +6,7 @@ into bundles of bounded size, their rows are shuffled to them, and each bundle i
 nodes, which are nearly all of a deep forest, never leave the executors.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import SizeLimitError
 from riskloom.models.training_set import TrainingSet, input_matrix
-from riskloom.models.tree_steps import BINS, CELL_KEYS, COUNTS, SPLIT_FIELDS, Recipe, Trees
+from riskloom.models.tree_steps import BINS, COUNTS, Cells, Recipe, Splits, Trees
 from riskloom.operators.ordering import OrderedGroups
 
-# The most sampled rows of one node that a task finishes alone; a bundle holds less than twice as many.
-TASK_ROWS = 250_000
+# A node with more sampled rows than this belongs to the crown.
+TASK_ROWS = 1_000_000
+# Small nodes are bundled, and input rows are taken, about this many rows at a time.
+BLOCK_ROWS = 200_000
 MAX_CROWN_NODES = 2_000_000
-NODES_PER_CHOICE = 64
+_NODES_PER_CHOICE = 64
+_BUNDLES_PER_TASK = 64
 
 # Turns finished nodes of some trees, and the records that reached them, into output rows.
 Harvest = Callable[[Trees, np.ndarray, np.ndarray], pa.Table]
@@ -39,17 +42,16 @@ def bin_edges(training: TrainingSet) -> list[np.ndarray]:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], recipe: Recipe) -> Iterator[np.ndarray]:
-    """A partition's training rows as binned records, in blocks of about ``TASK_ROWS``."""
+    """A partition's training rows as binned records, in blocks of about ``BLOCK_ROWS``."""
     parts = []
     for batch in batches:
         records = np.empty(batch.num_rows, recipe.record_type)
         for name in ("row_hash", "fold", "actual"):
             records[name] = batch[name].to_numpy()
-        inputs = input_matrix(batch["inputs"])
-        for index, edges in enumerate(recipe.edges):
-            records["bins"][:, index] = np.searchsorted(edges, inputs[:, index])
+        for index, values in enumerate(input_matrix(batch["inputs"]).T):
+            records["bins"][:, index] = np.searchsorted(recipe.edges[index], values)
         parts.append(records)
-        if sum(map(len, parts)) >= TASK_ROWS:
+        if sum(map(len, parts)) >= BLOCK_ROWS:
             yield np.concatenate(parts)
             parts = []
     if parts:
@@ -61,26 +63,34 @@ def bins_of(records: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(records["bins"])
 
 
-def _bigint_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` bigint" for name in names)
+def _schema(kind: type[Cells | Splits]) -> str:
+    return ", ".join(f"`{name}` bigint" for name in kind._fields)
 
 
-def _bigint_table(names: Sequence[str], columns: Iterable[np.ndarray]) -> pa.Table:
-    return pa.table([column.astype(np.int64, copy=False) for column in columns], list(names))
+def _to_arrow(arrays: Cells | Splits) -> pa.Table:
+    return pa.table({name: values.astype(np.int64, copy=False) for name, values in arrays._asdict().items()})
+
+
+def _from_arrow(table: pa.Table, kind: type[Cells | Splits]) -> Cells | Splits:
+    ordered = table.sort_by([(name, "ascending") for name in kind._fields])
+    return kind._make(ordered[name].to_numpy() for name in kind._fields)
 
 
 class Growth:
-    """The crown of the trees of a recipe, and the plan for finishing them."""
+    """The crown of the trees of a recipe, and the plan for finishing them.
+
+    ``settled`` are the crown's nodes that are final; the others are the roots of what ``finish`` grows.
+    """
 
     def __init__(self, training: TrainingSet, recipe: Recipe):
         self._rows, self._recipe = training.rows, recipe
         self._context = training.rows.sparkSession.sparkContext
         self.crown = Trees.roots(recipe, training.size)
         while True:
-            self._open = self.crown.still_open(np.arange(self.crown.size))
             if self.crown.size > MAX_CROWN_NODES:
                 raise SizeLimitError(f"Over {MAX_CROWN_NODES:,} nodes are too large for one task. Limit the depth.")
             self._shared = self._context.broadcast(self.crown.table)
+            self._open = self.crown.still_open(np.arange(self.crown.size))
             large = self._open[self.crown.rows[self._open] > TASK_ROWS]
             if not len(large):
                 break
@@ -88,54 +98,50 @@ class Growth:
             self._shared.destroy()
         self.settled = np.setdiff1d(np.arange(self.crown.size), self._open)
 
-    def _best_splits(self, nodes: np.ndarray) -> np.ndarray:
+    def _best_splits(self, nodes: np.ndarray) -> Splits:
         """One pass over the rows that finds the best split of each of the crown's ``nodes``."""
-        recipe, shared, cell_fields = self._recipe, self._shared, (*CELL_KEYS, *COUNTS)
+        recipe, shared = self._recipe, self._shared
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trees = Trees(recipe, shared.value)
             for records in _blocks(batches, recipe):
                 bins = bins_of(records)
                 for tree, sample in trees.samples(records, bins, nodes):
-                    if sample.size:
-                        cells = trees.count(nodes[trees.tree[nodes] == tree], sample, bins)
-                        yield from _bigint_table(cell_fields, cells).to_batches()
+                    if len(sample.row):
+                        yield from _to_arrow(trees.count(nodes[trees.tree[nodes] == tree], sample, bins)).to_batches()
 
         def choose(cells: pa.Table) -> pa.Table:
-            cells = cells.sort_by([(name, "ascending") for name in CELL_KEYS])
-            splits = Trees(recipe, shared.value).choose([cells[name].to_numpy() for name in cell_fields])
-            return _bigint_table(SPLIT_FIELDS, splits)
+            return _to_arrow(Trees(recipe, shared.value).choose(_from_arrow(cells, Cells)))
 
         splits = (
-            self._rows.mapInArrow(count, _bigint_schema(cell_fields))
-            .groupBy(*CELL_KEYS)
+            self._rows.mapInArrow(count, _schema(Cells))
+            .groupBy("node", "choice", "input", "bin")
             .agg(*(F.sum(name).alias(name) for name in COUNTS))
-            .groupBy(F.floor(F.col("node") / NODES_PER_CHOICE))
-            .applyInArrow(choose, _bigint_schema(SPLIT_FIELDS))
-            .toArrow()
-            .sort_by("node")
+            .groupBy(F.floor(F.col("node") / _NODES_PER_CHOICE))
+            .applyInArrow(choose, _schema(Splits))
         )
-        return np.stack([column.to_numpy() for column in splits.columns])
+        return _from_arrow(splits.toArrow(), Splits)
 
     def _bundles(self) -> np.ndarray:
         """Per crown node its bundle, or -1. Nodes of one tree stay together, and every core gets work."""
         leaves = self._open[np.argsort(self.crown.tree[self._open], kind="stable")]
         rows = self.crown.rows[leaves]
-        size = min(TASK_ROWS, rows.sum() // self._context.defaultParallelism + 1)
+        size = min(BLOCK_ROWS, rows.sum() // self._context.defaultParallelism + 1)
         bundles = np.full(self.crown.size, -1, np.int32)
         bundles[leaves] = np.unique((np.cumsum(rows) - rows) // size, return_inverse=True)[1]
         return bundles
 
     def finish(self, harvest: Harvest, schema: str) -> DataFrame:
         """Grow everything below the crown, and return what ``harvest`` makes of each bundle's nodes."""
-        recipe, shared, bundles, open_nodes = self._recipe, self._shared, self._bundles(), self._open
+        recipe, shared, bundles = self._recipe, self._shared, self._bundles()
 
         def ship(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trees = Trees(recipe, shared.value)
+            unfinished = np.unique(trees.tree[bundles >= 0])
             for records in _blocks(batches, recipe):
                 bins, everyone = bins_of(records), np.arange(len(records))
                 last_sent = np.full(len(records), -1)
-                for tree in np.unique(trees.tree[open_nodes]):
+                for tree in unfinished:
                     # Bundle numbers rise with the tree, so a row goes once to a bundle that several trees share.
                     target = bundles[trees.descend(tree, bins, everyone)]
                     row = np.flatnonzero(target > last_sent)
@@ -143,7 +149,7 @@ class Growth:
                         last_sent[row] = target[row]
                         row = row[np.argsort(target[row], kind="stable")]
                         numbers, starts = np.unique(target[row], return_index=True)
-                        parcels = [parcel.tobytes() for parcel in np.split(records[row], starts[1:])]
+                        parcels = [parcel.tobytes() for parcel in np.split(records.take(row), starts[1:])]
                         yield pa.record_batch({"bundle": numbers, "records": parcels})
 
         def grow(parcels: pa.Table) -> pa.Table:
@@ -154,7 +160,7 @@ class Growth:
 
         # Bundles are little data and much work, so their tasks are set here rather than by size.
         count, cores = int(bundles.max()) + 1, self._context.defaultParallelism
-        tasks = max(1, min(count, cores * (1 + count // (64 * cores))))
+        tasks = max(1, min(count, cores * (1 + count // (_BUNDLES_PER_TASK * cores))))
         shipped = self._rows.mapInArrow(ship, "bundle int, records binary")
         return shipped.repartitionById(tasks, "bundle").groupBy("bundle").applyInArrow(grow, schema)
 

@@ -19,7 +19,7 @@ from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import numbered
 from riskloom.operators.preprocessing import Term
 from riskloom.operators.readings import per_column
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, spread
 from riskloom.schema import TABLE_SCHEMAS
 
 # ``gain`` is the drop in Gini impurity at a split, weighted by the sampled rows that reach it.
@@ -170,7 +170,7 @@ class ForestModel:
         """Send one walker per row and tree to its tree. Only trees that fit no task need more than one shuffle."""
         rows = materialize(table.withColumn("_row", F.monotonically_increasing_id()))
         roots = self.nodes.where("is_root").agg(F.collect_list(F.struct("tree_no", "node_id"))).scalar()
-        walkers = rows.select("_row", inputs.alias("inputs"), roots.alias("roots"))
+        walkers = spread(rows, "_row", self._size.trees).select("_row", inputs.alias("inputs"), roots.alias("roots"))
         walkers = walkers.select("_row", "inputs", F.inline("roots"))
         answers = []
         while len(answers) <= self._size.largest_tree:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
 
 import numpy as np
@@ -16,7 +16,7 @@ from riskloom.errors import SettingsError, UnusableDataError
 from riskloom.functions.diagnosis import sigmoid
 from riskloom.functions.templates import literal, sum_of
 from riskloom.models.newton import MAX_STEPS, Fit, loss_terms, summed_terms
-from riskloom.models.training_set import NO_FOLD, TrainingSet, input_matrix
+from riskloom.models.training_set import TrainingSet, input_matrix
 from riskloom.operators.preprocessing import Term
 from riskloom.runtime import collect_bounded, local_frame
 from riskloom.sources import files
@@ -86,6 +86,11 @@ class LogisticRegression:
         if self.c <= 0 or self.penalty not in ELASTIC_NET_MIX:
             raise SettingsError(f"{self} needs a positive c and the penalty l1 or l2.")
 
+    @property
+    def params(self) -> dict:
+        """The settings as reports and run logs show them."""
+        return asdict(self)
+
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit on all training rows with Spark ML."""
         # Spark ML minimises the mean loss, so the penalty's factor shrinks with the number of rows.
@@ -125,13 +130,13 @@ def fit_together(training: TrainingSet, wanted: Sequence[tuple[LogisticRegressio
         trials = {number: (wanted[number][1], fit.trial) for number, fit in enumerate(fits) if fit.trial is not None}
         if not trials:
             return fits
-        for number, terms in _judge_trials(training.rows, trials).collect():
+        for number, terms in _measure_trials(training.rows, trials).collect():
             setting, _ = wanted[number]
             fits[number] = fits[number].advance(np.array(terms), setting.c, setting.penalty)
     raise UnusableDataError(f"Some logistic regressions did not converge in {MAX_STEPS} steps.")
 
 
-def _judge_trials(rows: DataFrame, trials: Mapping[int, tuple[int, np.ndarray]]) -> DataFrame:
+def _measure_trials(rows: DataFrame, trials: Mapping[int, tuple[int, np.ndarray]]) -> DataFrame:
     """One pass that gives the summed ``terms`` of every numbered pair of held-out fold and trial weights."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,7 @@ class Fit(NamedTuple):
         return cls(np.inf, trial, trial)
 
     def advance(self, terms: np.ndarray, c: float, penalty: str) -> Self:
-        """Judge the trial weights by their summed ``terms``: step on from them, or halve a step that overshot."""
+        """Given the summed ``terms`` of the trial weights, step on from them, or halve a step that overshot."""
         trial, width = self.trial, len(self.trial)
         objective = c * terms[0] + _penalty(trial, penalty)
         if objective > self.objective:

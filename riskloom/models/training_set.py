@@ -13,10 +13,11 @@ from riskloom.errors import UnusableDataError
 from riskloom.functions.templates import array_of
 from riskloom.operators.preprocessing import Preprocessor, Term
 from riskloom.operators.splitting import Partition, shuffle_key
-from riskloom.runtime import cached
+from riskloom.runtime import cached, spread
 
 # Holding out this fold means training on all rows.
 NO_FOLD = -1
+_ROWS_WORTH_A_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def training_set(
         "fold",
         array_of(term.sql for term in terms).alias("inputs"),
     )
-    with cached(rows):
+    with cached(spread(rows, "row_hash", partition.train_size // _ROWS_WORTH_A_TASK)) as rows:
         if rows.where(F.exists("inputs", F.isnull)).count():
             raise UnusableDataError("The training rows have missing measures. Clean the table first.")
         yield TrainingSet(rows, terms, [sum(sizes) for sizes in zip(*partition.fold_sizes.values())], seed)

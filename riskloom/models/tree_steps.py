@@ -8,18 +8,17 @@ whether a split was found from counts summed over the cluster or within one task
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 
 BINS = 256
-# A cell counts the sampled rows of a node that fall into one bin of its ``choice``-th candidate input.
-CELL_KEYS = ("node", "choice", "input", "bin")
+# What is counted of sampled rows: how many differ, how often they were drawn, and how often ill ones were drawn.
 COUNTS = ("rows", "weight", "positive")
-SPLIT_FIELDS = ("node", "input", "bin", *COUNTS, *(f"left_{name}" for name in COUNTS))
 # Shares are added as integers in this unit, so that a forest's sum does not depend on the order of its trees.
 VOTE_UNIT = 2**40
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(15)])
-_MARK_RANGE = 32
+_MARKS = 32
 
 
 def _mix(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
@@ -35,16 +34,17 @@ def bootstrap_weights(row_hashes: np.ndarray, tree_number: int) -> np.ndarray:
     return np.searchsorted(_POISSON_CDF, (_mix(row_hashes, tree_number + 1) >> 32) / 2**32)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    changed = np.ones(len(values), bool)
-    changed[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(changed)
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and its length."""
+    changed = np.ones(len(values) + 1, bool)
+    changed[1:-1] = values[1:] != values[:-1]
+    bounds = np.flatnonzero(changed)
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The trees to grow. Each has a ``number`` within its forest, a ``held_out`` fold (or -1) and a ``min_leaf``."""
+    """The trees to grow. Each has a ``number`` within its forest, a ``held_out`` fold and a ``min_leaf``."""
 
     number: np.ndarray
     held_out: np.ndarray
@@ -56,7 +56,7 @@ class Recipe:
 
     @property
     def choices(self) -> int:
-        """How many inputs a node chooses among."""
+        """How many candidate inputs a node chooses among."""
         return math.isqrt(len(self.edges))
 
     @property
@@ -65,6 +65,45 @@ class Recipe:
         return np.dtype([("row_hash", "i8"), ("fold", "i4"), ("actual", "u1"), ("bins", "u1", (len(self.edges),))])
 
 
+class Sample(NamedTuple):
+    """Sampled rows: their place in the block, the node they are at, and twice their weight plus their class."""
+
+    row: np.ndarray
+    node: np.ndarray
+    mark: np.ndarray
+
+    def where(self, keep: np.ndarray) -> Self:
+        """The rows for which ``keep`` is true."""
+        kept = np.flatnonzero(keep)
+        return self._make(field.take(kept) for field in self)
+
+
+class Cells(NamedTuple):
+    """The ``COUNTS`` of a node's rows in one bin of its ``choice``-th candidate input, sorted by these fields."""
+
+    node: np.ndarray
+    choice: np.ndarray
+    input: np.ndarray
+    bin: np.ndarray
+    rows: np.ndarray
+    weight: np.ndarray
+    positive: np.ndarray
+
+
+class Splits(NamedTuple):
+    """Per node its ``input`` (-1 if none splits it), the last bin that goes left, and all and the left ``COUNTS``."""
+
+    node: np.ndarray
+    input: np.ndarray
+    bin: np.ndarray
+    rows: np.ndarray
+    weight: np.ndarray
+    positive: np.ndarray
+    left_rows: np.ndarray
+    left_weight: np.ndarray
+    left_positive: np.ndarray
+
+
 class Trees:
     """Growing trees as one integer table with a column per node. Node ``t`` is the root of tree ``t``.
 
@@ -84,10 +123,11 @@ class Trees:
         self.rows, self.weight, self.positive = self.counts = table[8:]
 
     @classmethod
-    def roots(cls, recipe: Recipe, rows: int) -> "Trees":
+    def roots(cls, recipe: Recipe, rows: int) -> Self:
         """Unsplit roots. Until they are first counted they pass for mixed nodes of ``rows`` rows."""
         trees = cls(recipe, np.zeros((cls.FIELDS, len(recipe.number)), np.int64))
-        trees.tree[:], trees.path[:], trees.counts[:] = np.arange(trees.size), 1, [[rows], [2], [1]]
+        trees.tree[:], trees.path[:] = np.arange(trees.size), 1
+        trees.rows[:], trees.weight[:], trees.positive[:] = rows, 2, 1
         return trees
 
     @property
@@ -99,111 +139,136 @@ class Trees:
         """Those of ``nodes`` that may yet be split."""
         recipe, positive = self.recipe, self.positive[nodes]
         large_enough = self.rows[nodes] >= np.maximum(recipe.min_split, 2 * recipe.min_leaf[self.tree[nodes]])
+        uncounted = (self.depth[nodes] == 0) & (self.attempt[nodes] == 0)
         mixed = (positive > 0) & (positive < self.weight[nodes])
         untried = (self.left[nodes] == 0) & (self.attempt[nodes] * recipe.choices < len(recipe.edges))
-        return nodes[large_enough & mixed & untried & (self.depth[nodes] < recipe.max_depth)]
-
-    def step(self, at: np.ndarray, bins: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """Move the rows at the nodes ``at`` one level down; those on leaves stay."""
-        left = self.left[at]
-        return np.where(left > 0, left + (bins.ravel()[row * bins.shape[1] + self.input[at]] > self.bin[at]), at)
+        return nodes[(large_enough | uncounted) & mixed & untried & (self.depth[nodes] < recipe.max_depth)]
 
     def descend(self, tree: int, bins: np.ndarray, row: np.ndarray) -> np.ndarray:
         """The leaves of ``tree`` that the given rows reach."""
         at, moving = np.full(len(row), tree), np.arange(len(row))
-        while len(moving := moving[self.left[at[moving]] > 0]):
-            at[moving] = self.step(at[moving], bins, row[moving])
+        while len(moving := moving[self.left.take(at.take(moving)) > 0]):
+            at[moving] = self._step(at.take(moving), bins, row.take(moving))
         return at
 
-    def samples(self, records: np.ndarray, bins: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Per tree its bootstrap rows in ``leaves``, as rows, nodes and marks (twice the weight plus the class)."""
-        wanted = np.zeros(self.size, bool)
-        wanted[leaves] = True
+    def _step(self, at: np.ndarray, bins: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Move the rows at the nodes ``at`` one level down; those on leaves stay."""
+        left = self.left.take(at)
+        goes_right = bins.take(row * bins.shape[1] + self.input.take(at)) > self.bin.take(at)
+        return np.where(left > 0, left + goes_right, at)
+
+    def samples(self, records: np.ndarray, bins: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, Sample]]:
+        """Per tree those rows of its bootstrap sample that lie in ``leaves``."""
+        wanted = self._flags(leaves)
         for tree in np.unique(self.tree[leaves]):
             weight = bootstrap_weights(records["row_hash"], self.recipe.number[tree])
-            row = np.flatnonzero(weight * (records["fold"] != self.recipe.held_out[tree]))
-            at = self.descend(tree, bins, row)
-            yield tree, np.stack([row, at, 2 * weight[row] + records["actual"][row]]).compress(wanted[at], axis=1)
-
-    def count(self, nodes: np.ndarray, sample: np.ndarray, bins: np.ndarray) -> list[np.ndarray]:
-        """The occupied cells of a non-empty ``sample`` in ascending ``nodes``, as sorted ``CELL_KEYS`` and ``COUNTS``."""
-        recipe, width, (row, at, mark) = self.recipe, bins.shape[1], sample
+            row = np.flatnonzero((weight > 0) & (records["fold"] != self.recipe.held_out[tree]))
+            sample = Sample(row, self.descend(tree, bins, row), (2 * weight + records["actual"]).astype(np.uint8)[row])
+            yield tree, sample.where(wanted.take(sample.node))
+
+    def _flags(self, nodes: np.ndarray) -> np.ndarray:
+        flags = np.zeros(self.size, bool)
+        flags[nodes] = True
+        return flags
+
+    def _candidates(self, nodes: np.ndarray) -> np.ndarray:
+        """The inputs that each node tries in its present attempt: the next few of its own random order."""
+        recipe, width = self.recipe, len(self.recipe.edges)
         place = _mix(_mix(recipe.number[self.tree[nodes]], recipe.seed), self.path[nodes])
         shuffled = np.argsort(_mix(place[:, None], np.arange(width)), axis=1)
         turn = (self.attempt[nodes, None] * recipe.choices + np.arange(recipe.choices)) % width
-        candidates = np.take_along_axis(shuffled, turn, axis=1).ravel()
-
-        first_slot = np.empty(self.size, np.int64)
-        first_slot[nodes] = np.arange(len(nodes)) * recipe.choices
-        slot, offset = first_slot[at], row * width
-        packed = np.empty((recipe.choices, len(row)), np.int32 if len(candidates) < 2**18 else np.int64)
-        for choice in range(recipe.choices):
-            packed[choice] = (slot * BINS + bins.ravel()[offset + candidates[slot]]) * _MARK_RANGE + mark
-            slot += 1
-        packed = np.sort(packed, axis=None)
-        cell, weight = packed // _MARK_RANGE, (packed & _MARK_RANGE - 1) >> 1
-        starts = _run_starts(cell)
-        ends = np.append(starts[1:], len(cell))
-        slot = cell[starts] // BINS
-        sums = [np.diff(np.cumsum(amount)[ends - 1], prepend=0) for amount in (weight, weight * (packed & 1))]
-        node = slot // recipe.choices
-        return [nodes[node], slot - node * recipe.choices, candidates[slot], cell[starts] & BINS - 1, ends - starts, *sums]
-
-    def choose(self, cells: Sequence[np.ndarray]) -> np.ndarray:
-        """``SPLIT_FIELDS`` of each node's split of least Gini impurity; ``input`` is -1 if it has no valid split."""
-        node, choice, candidate, bin_no, *counts = cells
-        starts = _run_starts(node * self.recipe.choices + choice)
-        lengths = np.diff(starts, append=len(node))
-        left, whole = [], []
-        for amount in counts:
+        return np.take_along_axis(shuffled, turn, axis=1)
+
+    def count(self, nodes: np.ndarray, sample: Sample, bins: np.ndarray) -> Cells:
+        """The occupied cells of a non-empty ``sample`` that lies in the ascending ``nodes``."""
+        choices, candidates = self.recipe.choices, self._candidates(nodes)
+        place_of = np.empty(self.size, np.intp)
+        place_of[nodes] = np.arange(len(nodes))
+        place, first_bin = place_of.take(sample.node), sample.row * bins.shape[1]
+
+        # Node, choice, bin and mark become the digits of one integer, so that a plain sort counts all cells.
+        digits = np.int32 if candidates.size * BINS * _MARKS < 2**31 else np.int64
+        node_and_mark = place.astype(digits) * (choices * BINS * _MARKS) + sample.mark
+        packed = np.empty((choices, len(place)), digits)
+        for choice, inputs in enumerate(candidates.T):
+            bin_no = bins.take(first_bin + inputs.take(place))
+            packed[choice] = (bin_no + digits(choice * BINS)) * _MARKS + node_and_mark
+        packed = packed.ravel()
+        packed.sort()
+        first, rows = _runs(packed)
+        cell, mark = packed.take(first) // _MARKS, packed.take(first) & (_MARKS - 1)
+
+        first, _ = _runs(cell)
+        weight = rows * (mark >> 1)
+        counts = [np.add.reduceat(amount, first) for amount in (rows, weight, weight * (mark & 1))]
+        slot, bin_no = cell.take(first) // BINS, cell.take(first) & (BINS - 1)
+        place = slot // choices
+        return Cells(nodes.take(place), slot - place * choices, candidates.take(slot), bin_no, *counts)
+
+    def choose(self, cells: Cells) -> Splits:
+        """Each node's split of least Gini impurity, out of cutting a candidate input after any of its cells."""
+        first, lengths = _runs(cells.node * self.recipe.choices + cells.choice)
+
+        def sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             running = np.cumsum(amount)
-            left.append(running - np.repeat(running[starts] - amount[starts], lengths))
-            whole.append(np.repeat(left[-1][starts + lengths - 1], lengths))
-        right = [total - part for total, part in zip(whole, left)]
-        valid = np.minimum(left[0], right[0]) >= self.recipe.min_leaf[self.tree[node]]
-        purity = np.where(valid, left[2] * (left[2] / left[1]) + right[2] * (right[2] / np.maximum(right[1], 1)), -1)
-
-        starts = _run_starts(node)
-        best = np.flatnonzero(purity == np.repeat(np.maximum.reduceat(purity, starts), np.diff(starts, append=len(node))))
-        best = best[_run_starts(node[best])]
+            before, through = running.take(first) - amount.take(first), running.take(first + lengths - 1)
+            return running - before.repeat(lengths), through.repeat(lengths) - running
+
+        rows, weight, positive = counts = [sides(amount) for amount in (cells.rows, cells.weight, cells.positive)]
+        is_allowed = np.minimum(*rows) >= self.recipe.min_leaf.take(self.tree.take(cells.node))
+        # The impurity of both sides together falls exactly as this sum rises.
+        purity = sum(ill * (ill / np.maximum(drawn, 1)) for ill, drawn in zip(positive, weight))
+        purity[~is_allowed] = -1
+
+        first, lengths = _runs(cells.node)
+        best = np.flatnonzero(purity == np.maximum.reduceat(purity, first).repeat(lengths))
+        best = best[_runs(cells.node[best])[0]]
         # The cut lies halfway between the last bin on the left and the first occupied one on the right.
-        cut = (bin_no[best] + bin_no[np.minimum(best + 1, len(node) - 1)] - 1) // 2
-        return np.stack([node[best], np.where(valid[best], candidate[best], -1), cut, *(c[best] for c in whole + left)])
-
-    def split(self, tried: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        cut = (cells.bin[best] + cells.bin.take(best + 1, mode="clip") - 1) // 2
+        return Splits(
+            cells.node[best],
+            np.where(is_allowed[best], cells.input[best], -1),
+            cut,
+            *(left[best] + right[best] for left, right in counts),
+            *(left[best] for left, _ in counts),
+        )
+
+    def split(self, tried: np.ndarray, splits: Splits) -> np.ndarray:
         """Apply the ``splits`` that were chosen for the nodes ``tried`` and return the nodes that are then open."""
         self.attempt[tried] += 1
         self.rows[tried] = 0
-        self.counts[:, splits[0]] = splits[3:6]
-        splits = splits[:, (splits[1] >= 0) & (splits[3] >= self.recipe.min_split)]
-        parents, first = splits[0], self.size
+        self.counts[:, splits.node] = splits.rows, splits.weight, splits.positive
+        applies = (splits.input >= 0) & (splits.rows >= self.recipe.min_split)
+        parents, first_child = splits.node[applies], self.size
         self.size += 2 * len(parents)
         if self.size > self._table.shape[1]:
             self._adopt(np.pad(self._table, ((0, 0), (0, self.size))))
-        self.input[parents], self.bin[parents], self.left[parents] = splits[1], splits[2], np.arange(first, self.size, 2)
-        for side, counts in enumerate([splits[6:], splits[3:6] - splits[6:]]):
-            children = slice(first + side, self.size, 2)
+        self.input[parents], self.bin[parents] = splits.input[applies], splits.bin[applies]
+        self.left[parents] = np.arange(first_child, self.size, 2)
+
+        left = np.stack([splits.left_rows, splits.left_weight, splits.left_positive])[:, applies]
+        for side, counts in enumerate([left, self.counts[:, parents] - left]):
+            children = slice(first_child + side, self.size, 2)
             self.tree[children], self.parent[children], self.counts[:, children] = self.tree[parents], parents, counts
             self.path[children], self.depth[children] = 2 * self.path[parents] + side, self.depth[parents] + 1
-        return self.still_open(np.r_[tried, first : self.size])
+        return self.still_open(np.r_[tried, first_child : self.size])
 
     def finish(self, leaves: np.ndarray, records: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Grow ``leaves`` to the end from ``records``, which hold all their rows; return them and their new nodes."""
-        first, nodes = self.size, leaves
-        sample = np.hstack([part for _, part in self.samples(records, bins, leaves)])
-        while sample.size:
+        first_new, nodes = self.size, leaves
+        per_tree = [sample for _, sample in self.samples(records, bins, leaves)]
+        sample = Sample(*map(np.concatenate, zip(*per_tree)))
+        while len(sample.row):
             nodes = self.split(nodes, self.choose(self.count(nodes, sample, bins)))
-            sample[1] = self.step(sample[1], bins, sample[0])
-            is_open = np.zeros(self.size, bool)
-            is_open[nodes] = True
-            sample = sample.compress(is_open[sample[1]], axis=1)
-        return np.r_[leaves, first : self.size]
+            sample = sample._replace(node=self._step(sample.node, bins, sample.row))
+            sample = sample.where(self._flags(nodes).take(sample.node))
+        return np.r_[leaves, first_new : self.size]
 
     def votes(self, nodes: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
         """What rows ending at ``nodes`` would be answered had growth stopped at these tighter limits."""
-        parent = self.parent[: self.size]
-        pruned = (self.depth[: self.size] > 0) & ((self.depth[parent] >= max_depth) | (self.rows[parent] < min_split))
+        parent, depth = self.parent[: self.size], self.depth[: self.size]
+        is_pruned = (depth > 0) & ((depth > max_depth) | (self.rows[parent] < min_split))
         stop, climbing = nodes.copy(), np.arange(len(nodes))
-        while len(climbing := climbing[pruned[stop[climbing]]]):
+        while len(climbing := climbing[is_pruned[stop[climbing]]]):
             stop[climbing] = parent[stop[climbing]]
         return np.rint(self.positive[stop] / self.weight[stop] * VOTE_UNIT).astype(np.int64)

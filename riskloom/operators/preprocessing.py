@@ -25,7 +25,7 @@ MISSING_CATEGORY = "nan"
 # Every category becomes a column, so far more of them means that a measure was listed as a code.
 MAX_CATEGORIES = 10_000
 # A column's mean and population deviation; a constant column is divided by 1.
-SCALE_FIGURES = {"center": f"coalesce({MEAN}, 0)", "spread": f"if({POPULATION_DEVIATION} > 0, stddev_pop({{x}}), 1)"}
+SCALE_FIGURES = {"center": MEAN, "spread": f"if({POPULATION_DEVIATION} > 0, stddev_pop({{x}}), 1)"}
 _STATE_FILE = "preprocessor.json"
 
 
@@ -35,7 +35,7 @@ class Term:
 
     term_kind: str
     feature: str
-    center: float = 0.0
+    center: float | None = 0.0
     spread: float = 1.0
 
     @property
@@ -52,8 +52,8 @@ class Term:
         return render(template, self.feature, center=self.center, spread=self.spread)
 
 
-def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """The center and spread of each column, from one scan."""
+def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float]]:
+    """The center and spread of each column, from one scan. Without any value there is no center."""
     if not columns:
         return {}
     return {row.feature: (row.center, row.spread) for row in per_column(table, columns, SCALE_FIGURES).collect()}
@@ -74,7 +74,7 @@ def fit_categories(table: DataFrame, columns: Sequence[str], *, with_missing: bo
 class Preprocessor:
     """Fitted preprocessing: fill values, the center and spread of scaled columns, and the categories of codes."""
 
-    scales: Mapping[str, tuple[float, float]]
+    scales: Mapping[str, tuple[float | None, float]]
     categories: Mapping[str, Sequence[float]] = field(default_factory=dict)
     fills: Mapping[str, float] = field(default_factory=dict)
 
@@ -132,8 +132,9 @@ class Preprocessor:
         return self.scale(table).withColumns({"indicators": indicators.cast("array<int>"), "unknown_codes": unknown})
 
     def describe(self, spark: SparkSession) -> DataFrame:
-        """The model inputs as a table, numbered from 1."""
-        rows = [{"ordinal": no, "output_name": term.name, **asdict(term)} for no, term in enumerate(self.terms, 1)]
+        """The model inputs that could be fitted as a table, numbered from 1."""
+        fitted = [term for term in self.terms if term.center is not None]
+        rows = [{"ordinal": number, "output_name": term.name, **asdict(term)} for number, term in enumerate(fitted, 1)]
         schema = "ordinal int, output_name string, term_kind string, feature string, center double, spread double"
         return local_frame(spark, rows, schema)
 

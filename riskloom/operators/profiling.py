@@ -15,7 +15,7 @@ from riskloom.functions.templates import array_of, render
 from riskloom.operators.ordering import OrderedGroups, numbered
 from riskloom.operators.quantiles import QUARTILES, SKETCHED_QUARTILES, fence_columns, quartiles, rank_values
 from riskloom.operators.readings import numeric_columns, per_column, value_counts
-from riskloom.runtime import local_frame, materialize
+from riskloom.runtime import local_frame
 
 
 def missing_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -241,8 +241,8 @@ def drift(training: DataFrame, served: DataFrame, columns: Sequence[str]) -> Dat
         "train_mean": "{mean}",
         "train_std": "{stddev}",
         "served_n": "count({x})",
-        "served_mean": "avg({x})",
-        "served_std": "stddev_pop({x})",
+        "served_mean": MEAN,
+        "served_std": POPULATION_DEVIATION,
         "shift": "try_divide(avg({x}) - {mean}, {stddev})",
         "outside": "count_if({x} < {min_value} OR {x} > {max_value})",
     }

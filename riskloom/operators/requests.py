@@ -31,7 +31,7 @@ def unique_requests(requests: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def unpack_patients(requests: DataFrame) -> DataFrame:
-    """One row per patient of each request, with the features as numbers and nothing judged yet.
+    """One row per patient of each request, with the features as numbers and nothing checked yet.
 
     ``patient_id`` counts from 1; a request without patients keeps one row with ``patient_id`` 0. ``batch_size``
     is null if the body has the wrong shape for its endpoint. ``sent`` holds the members as text and is null for
@@ -59,30 +59,30 @@ def check_patients(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     A violation reads ``feature:rule``. The rules ``body`` and ``record`` concern no single feature.
     """
-    size = F.col("batch_size")
+    size, is_valid = F.col("batch_size"), follows_rules(rules)
     status = (
-        F.when(~F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), UNKNOWN_ENDPOINT)
+        F.when(is_valid, ACCEPTED)
+        .when(~F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), UNKNOWN_ENDPOINT)
         .when(size == 0, EMPTY_BATCH)
-        .when(follows_rules(rules), ACCEPTED)
         .otherwise(INVALID)
     )
     violations = (
-        F.when(F.col("http_status") != INVALID, F.array())
+        F.when(is_valid | (size == 0), F.array())
         .when(size.isNull(), F.lit([":body"]))
         .when(F.isnull("sent"), F.lit([":record"]))
         .otherwise(broken_rules(rules, is_absent="sent.{x} IS NULL"))
     )
-    return unpack_patients(requests).withColumn("http_status", status).withColumn("violations", violations).drop("sent")
+    return unpack_patients(requests).withColumns({"http_status": status, "violations": violations}).drop("sent")
 
 
-def judge_requests(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def check_requests(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``check_patients`` with the whole request's ``http_status`` on every row: one bad patient rejects them all."""
     worst = F.max("http_status").over(Window.partitionBy("request_id"))
     return check_patients(requests, rules).withColumn("http_status", worst)
 
 
 def is_accepted() -> Column:
-    """Whether a judged row belongs to a valid request."""
+    """Whether a checked row belongs to a valid request."""
     return F.col("http_status") == ACCEPTED
 
 
@@ -94,7 +94,7 @@ def list_violations(checked: DataFrame) -> DataFrame:
     return listed.withColumns({"feature": parts[0], "rule": parts[1]}).drop("violation")
 
 
-def rejected_requests(judged: DataFrame) -> DataFrame:
+def rejected_requests(checked: DataFrame) -> DataFrame:
     """Each rejected request once, as it was sent, with its status and all its ``reasons``."""
     named = (
         F.when(F.col("http_status") == UNKNOWN_ENDPOINT, F.lit([":endpoint"]))
@@ -110,7 +110,7 @@ def rejected_requests(judged: DataFrame) -> DataFrame:
         ),
     )
     return (
-        judged.where(~is_accepted())
+        checked.where(~is_accepted())
         .groupBy("request_id", "client_id", "received_at", "endpoint", "http_status")
         .agg(F.max("body").alias("body"), F.sort_array(F.flatten(F.collect_list(reasons))).alias("reasons"))
     )

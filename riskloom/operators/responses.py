@@ -1,4 +1,4 @@
-"""Answers to scoring requests, built from judged patients that a model has scored."""
+"""Answers to scoring requests, built from checked patients that a model has scored."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

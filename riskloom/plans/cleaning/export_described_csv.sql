@@ -3,7 +3,8 @@ WITH figures AS (
         column_name, 'numeric' AS data_kind, count(value) AS present, count(DISTINCT value) AS distinct_values,
         sum(value) AS total
     FROM unnest(['record_id', 'target'] || ${features}) AS names (column_name)
-    LEFT JOIN (SELECT * EXCLUDE (source) FROM cohort) UNPIVOT (value FOR column_name IN (COLUMNS(*))) USING (column_name)
+    LEFT JOIN (SELECT * EXCLUDE (source) FROM cohort)
+        UNPIVOT (value FOR column_name IN (COLUMNS(*))) USING (column_name)
     GROUP BY column_name
     UNION ALL
     SELECT 'source', 'text', count(source), count(DISTINCT source), sum(length(source)) FROM cohort

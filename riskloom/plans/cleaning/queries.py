@@ -14,7 +14,7 @@ from riskloom.operators.profiling import fingerprint
 from riskloom.operators.readings import as_numbers, existing
 from riskloom.runtime import output_folder
 from riskloom.schema import CODES, FEATURES, MEASURES, TARGET
-from riskloom.sources.formats import csv_layout, publish_clustered, publish_csv, publish_parts, read_csv
+from riskloom.sources.formats import csv_header, publish_clustered, publish_csv, publish_parts, read_csv
 from riskloom.sources.tables import read_exam_numbers, read_rules, read_table
 
 
@@ -82,8 +82,8 @@ def export_described_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     described = cohort.toDF(*(descriptions.get(name, name) for name in cohort.columns))
     folder = publish_csv(described, f"{output_folder(spark, output_dir)}/described")
 
-    headers, line_end = csv_layout(spark, folder)
+    headers = csv_header(spark, folder)
     schema = StructType([StructField(header, field.dataType) for header, field in zip(headers, cohort.schema)])
-    figures = fingerprint(read_csv(spark, folder, schema, line_end).toDF(*cohort.columns))
+    figures = fingerprint(read_csv(spark, folder, schema).toDF(*cohort.columns))
     header = F.element_at(F.lit(headers), F.col("ordinal")).alias("header")
     return figures.select("ordinal", "column_name", header, "data_kind", "present", "distinct_values", "total")

@@ -6,7 +6,8 @@ WITH ranked AS (
 )
 SELECT
     model_name, day, count(*) AS records, avg(is_right) AS accuracy,
-    (sum(mid_rank * actual) - sum(actual) * (sum(actual) + 1) / 2) / nullif(sum(actual) * sum(1 - actual), 0) AS roc_auc,
+    (sum(mid_rank * actual) - sum(actual) * (sum(actual) + 1) / 2)
+        / nullif(sum(actual) * sum(1 - actual), 0) AS roc_auc,
     sum(sum(is_right)) OVER last_week / sum(count(*)) OVER last_week AS week_accuracy
 FROM ranked
 GROUP BY model_name, day

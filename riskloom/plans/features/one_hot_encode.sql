@@ -8,7 +8,7 @@ WITH codes AS (
 )
 SELECT
     exam_id,
-    coalesce(list(indicator ORDER BY list_position(${model_codes}, feature)) FILTER (indicator IS NOT NULL), []) AS ones,
+    coalesce(list(indicator ORDER BY list_position(${model_codes}, feature)) FILTER (feature IS NOT NULL), []) AS ones,
     (SELECT count(DISTINCT indicator) FROM codes)::INT AS width
 FROM exams LEFT JOIN codes USING (exam_id)
 GROUP BY exam_id

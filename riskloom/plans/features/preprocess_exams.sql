@@ -6,7 +6,8 @@ categories AS (
     SELECT DISTINCT feature, value AS category FROM codes QUALIFY value > min(value) OVER (PARTITION BY feature)
 ),
 encoded AS (
-    SELECT exam_id, list((value = category)::INT ORDER BY list_position(${model_codes}, feature), category) AS indicators
+    SELECT
+        exam_id, list((value = category)::INT ORDER BY list_position(${model_codes}, feature), category) AS indicators
     FROM codes JOIN categories USING (feature)
     GROUP BY exam_id
 ),

@@ -15,5 +15,6 @@ transformed AS (
 )
 SELECT
     exam_id, v['age'] AS age, v['trestbps'] AS trestbps, v['chol'] AS chol, v['thalach'] AS thalach,
-    v['oldpeak'] AS oldpeak, coalesce(indicators, []) AS indicators, (6 - coalesce(known_codes, 0))::INT AS unknown_codes
+    v['oldpeak'] AS oldpeak, coalesce(indicators, []) AS indicators,
+    (6 - coalesce(known_codes, 0))::INT AS unknown_codes
 FROM transformed LEFT JOIN recognised USING (exam_id)

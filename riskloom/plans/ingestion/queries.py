@@ -1,5 +1,8 @@
 """Queries over ``landed_lines``."""
 
+from datetime import timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,10 @@ def refresh_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     lines = read_table(spark, data_dir, "landed_lines")
     zone = RawZone(spark, f"{output_folder(spark, output_dir)}/raw_lines")
-    day = F.unix_date(F.col("landed_at").cast("date"))
-    first, last = lines.agg(F.min(day), F.max(day)).first()
-    if first is not None:
-        days = (last - first) // batches + 1
-        for start in range(first, last + 1, days):
-            since, until = (F.date_from_unix_date(F.lit(bound)).cast("timestamp_ntz") for bound in (start, start + days))
-            zone.merge(lines.where((F.col("landed_at") >= since) & (F.col("landed_at") < until)))
+    first, last = lines.selectExpr("date(min(landed_at))", "date(max(landed_at))").first()
+    days = (last - first).days + 1 if first else 0
+    bounds = sorted({days * batch // batches for batch in range(batches + 1)})
+    for stretch in pairwise(bounds):
+        since, until = (F.lit(first + timedelta(day)).cast("timestamp_ntz") for day in stretch)
+        zone.merge(lines.where((F.col("landed_at") >= since) & (F.col("landed_at") < until)))
     return zone.read()

@@ -11,7 +11,8 @@ streaks AS (
     GROUP BY instance_id, sample_value, streak
 )
 SELECT
-    instance_id, sum(probes)::BIGINT AS scrapes, sum(failures)::BIGINT AS failed, (scrapes - failed) / scrapes AS uptime,
-    uptime >= 0.999 AS meets_target, count(*) FILTER (failures >= 3) AS outages, max(failures) AS longest_streak
+    instance_id, sum(probes)::BIGINT AS scrapes, sum(failures)::BIGINT AS failed,
+    (scrapes - failed) / scrapes AS uptime, uptime >= 0.999 AS meets_target,
+    count(*) FILTER (failures >= 3) AS outages, max(failures) AS longest_streak
 FROM streaks
 GROUP BY instance_id

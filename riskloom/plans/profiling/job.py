@@ -20,7 +20,9 @@ from riskloom.sources.tables import RECORD_KEYS, read_processed
 _LABELLED_COLUMNS = {"feature": "description", "column_a": "description_a", "column_b": "description_b"}
 
 
-def run_profile(spark: SparkSession, processed_path: str, descriptions: Mapping[str, str], output_dir: str) -> DataFrame:
+def run_profile(
+    spark: SparkSession, processed_path: str, descriptions: Mapping[str, str], output_dir: str
+) -> DataFrame:
     """Publish the statistics tables and the report of a processed CSV in ``output_dir``; return the summary.
 
     The CSV is parsed once, and all frequencies, quartiles and outliers come from one table of value counts.

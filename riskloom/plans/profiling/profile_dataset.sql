@@ -1,7 +1,8 @@
 WITH figures AS (
     SELECT
         count(*) AS samples, avg(target) AS prevalence, min(age) AS youngest, max(age) AS oldest, avg(age) AS mean_age,
-        coalesce(sum(13 - list_count([*COLUMNS(${features})])), 0) + 2 * count(*) - count(target) - count(source) AS gaps,
+        coalesce(sum(13 - list_count([*COLUMNS(${features})])), 0)
+            + 2 * count(*) - count(target) - count(source) AS gaps,
         count(*) FILTER (chol > 240) AS high_chol, count(*) FILTER (trestbps > 140) AS high_bp
     FROM cohort
 )

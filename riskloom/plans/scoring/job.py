@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.package import ModelPackage
@@ -11,19 +11,27 @@ from riskloom.operators.requests import (
     BATCH_ENDPOINT,
     SINGLE_ENDPOINT,
     check_patients,
+    check_requests,
     is_accepted,
-    judge_requests,
     rejected_requests,
     unique_requests,
 )
 from riskloom.operators.validation import Rule
 from riskloom.runtime import concurrently, materialize
 from riskloom.sources.formats import publish_json, publish_parquet
+from riskloom.sources.tables import read_table
 
 
-def answer(judged: DataFrame, package: ModelPackage) -> DataFrame:
+def load_model(spark: SparkSession, data_dir: str, model: str) -> ModelPackage:
+    """The version ``model`` of the data folder's ``model_terms`` or, if ``model`` is a path, the package there."""
+    if "/" in model:
+        return ModelPackage.load(spark, model)
+    return ModelPackage.from_terms(read_table(spark, data_dir, "model_terms"), model)
+
+
+def answer(checked: DataFrame, package: ModelPackage) -> DataFrame:
     """Add the decision and the ``model_version`` to the patients of accepted requests."""
-    scored = responses.withhold_rejected(package.score(judged))
+    scored = responses.withhold_rejected(package.score(checked))
     return scored.withColumn("model_version", F.when(is_accepted(), package.version))
 
 
@@ -46,8 +54,8 @@ def run_batch_scoring(requests: DataFrame, rules: Sequence[Rule], package: Model
 
     The result has a row per patient of an accepted request, and one with ``patient_id`` 0 per rejected request.
     """
-    judged = judge_requests(unique_requests(requests, BATCH_ENDPOINT), rules)
-    answered = materialize(responses.with_batch_totals(answer(judged, package)))
+    checked = check_requests(unique_requests(requests, BATCH_ENDPOINT), rules)
+    answered = materialize(responses.with_batch_totals(answer(checked, package)))
     concurrently(
         requests.sparkSession,
         [

@@ -1,4 +1,7 @@
-"""Queries that validate and score requests and tables. A repeated request counts once."""
+"""Queries that validate and score requests and tables. A repeated request counts once.
+
+An argument ``model`` is a version in ``model_terms`` or the path of a package that a training job published.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,43 +15,39 @@ from riskloom.operators.requests import (
     BATCH_ENDPOINT,
     SINGLE_ENDPOINT,
     check_patients,
+    check_requests,
     is_accepted,
-    judge_requests,
     list_violations,
     unique_requests,
     unpack_patients,
 )
 from riskloom.operators.responses import DECISION, count_predictions
 from riskloom.plans.scoring.chain import run_chain
-from riskloom.plans.scoring.job import answer, run_batch_scoring, run_single_scoring
+from riskloom.plans.scoring.job import answer, load_model, run_batch_scoring, run_single_scoring
 from riskloom.runtime import output_folder
 from riskloom.schema import FEATURES, TARGET
 from riskloom.sources.formats import publish_parquet
 from riskloom.sources.tables import read_rules, read_table
 
 
-def _stored_model(spark: SparkSession, data_dir: str, version: str) -> ModelPackage:
-    return ModelPackage.from_terms(read_table(spark, data_dir, "model_terms"), version)
-
-
-def _judged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_requests(unique_requests(read_table(spark, data_dir, "score_requests")), read_rules(spark, data_dir))
+def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_requests(unique_requests(read_table(spark, data_dir, "score_requests")), read_rules(spark, data_dir))
 
 
 def score_single_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = SERVED_VERSION
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = SERVED_VERSION
 ) -> DataFrame:
     """Answer each single-patient request with status, probability, prediction and risk level."""
-    package, rules = _stored_model(spark, data_dir, version), read_rules(spark, data_dir)
+    package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
     requests = read_table(spark, data_dir, "score_requests")
     return run_single_scoring(requests, rules, package, output_folder(spark, output_dir))
 
 
 def score_batch_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = SERVED_VERSION
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = SERVED_VERSION
 ) -> DataFrame:
     """Answer each batch request with a prediction per patient and class totals, or reject it as a whole."""
-    package, rules = _stored_model(spark, data_dir, version), read_rules(spark, data_dir)
+    package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
     requests = read_table(spark, data_dir, "score_requests")
     return run_batch_scoring(requests, rules, package, output_folder(spark, output_dir))
 
@@ -72,39 +71,42 @@ def flatten_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.where(F.col("patient_id") > 0).select("request_id", "patient_id", "batch_size", *FEATURES)
 
 
-def client_risk_mix(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> DataFrame:
+def client_risk_mix(spark: SparkSession, data_dir: str, model: str = SERVED_VERSION) -> DataFrame:
     """Show per client how many requests were accepted and how its patients spread over the risk levels."""
     opens_request = F.col("patient_id") <= 1
     return (
-        answer(_judged_requests(spark, data_dir), _stored_model(spark, data_dir, version))
+        answer(_checked_requests(spark, data_dir), load_model(spark, data_dir, model))
         .groupBy("client_id")
         .agg(
             F.count_if(opens_request).alias("requests"),
             F.count_if(opens_request & is_accepted()).alias("accepted"),
             F.count_if(is_accepted()).alias("patients"),
-            *(F.count_if(F.col("risk_level") == level).alias(f"{level.lower()}_risk") for level in ("Low", "Medium", "High")),
+            F.count_if(F.col("risk_level") == "Low").alias("low_risk"),
+            F.count_if(F.col("risk_level") == "Medium").alias("medium_risk"),
+            F.count_if(F.col("risk_level") == "High").alias("high_risk"),
             F.count_if(F.col("prediction") == 1).alias("positives"),
             F.avg("probability").alias("mean_probability"),
         )
     )
 
 
-def prediction_counts(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> DataFrame:
+def prediction_counts(spark: SparkSession, data_dir: str, model: str = SERVED_VERSION) -> DataFrame:
     """Count all served predictions by endpoint and class: the service's prediction counter, from its requests."""
-    answered = answer(_judged_requests(spark, data_dir), _stored_model(spark, data_dir, version))
+    answered = answer(_checked_requests(spark, data_dir), load_model(spark, data_dir, model))
     return count_predictions(answered, "endpoint")
 
 
 def serving_vs_training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the patients of valid requests with the cohort, feature by feature, to notice drift."""
-    return drift(read_table(spark, data_dir, "cohort"), _judged_requests(spark, data_dir).where(is_accepted()), FEATURES)
+    served = _checked_requests(spark, data_dir).where(is_accepted())
+    return drift(read_table(spark, data_dir, "cohort"), served, FEATURES)
 
 
 def score_exams_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = SERVED_VERSION
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = SERVED_VERSION
 ) -> DataFrame:
     """Score every raw exam with a stored logistic model and publish the ``scores``. Exams with gaps get none."""
-    scored = _stored_model(spark, data_dir, version).score(read_table(spark, data_dir, "exams"))
+    scored = load_model(spark, data_dir, model).score(read_table(spark, data_dir, "exams"))
     return publish_parquet(scored.select("exam_id", "source", *DECISION), f"{output_folder(spark, output_dir)}/scores")
 
 

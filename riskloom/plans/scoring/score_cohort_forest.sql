@@ -1,5 +1,7 @@
 WITH RECURSIVE walk AS (
-    SELECT record_id, [*COLUMNS(${features})] AS v, unnest((SELECT list(node_id) FROM forest_nodes WHERE is_root)) AS node_id
+    SELECT
+        record_id, [*COLUMNS(${features})] AS v,
+        unnest((SELECT list(node_id) FROM forest_nodes WHERE is_root)) AS node_id
     FROM cohort
     UNION ALL
     SELECT record_id, v, if(v[list_position(${features}, feature)] <= threshold, left_id, right_id)

@@ -14,5 +14,6 @@ SELECT
     exam_id, source,
     CASE WHEN complete THEN 1 / (1 + exp(-log_odds)) END AS probability,
     (probability > 0.5)::INT AS prediction,
-    CASE WHEN probability < 0.3 THEN 'Low' WHEN probability < 0.7 THEN 'Medium' WHEN complete THEN 'High' END AS risk_level
+    CASE WHEN probability < 0.3 THEN 'Low' WHEN probability < 0.7 THEN 'Medium' WHEN complete THEN 'High' END
+        AS risk_level
 FROM summed

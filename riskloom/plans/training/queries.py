@@ -110,7 +110,7 @@ def forest_grid_search(
 
 
 def forest_saved_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a forest, save and reload its package, check that both agree, and score all records with the reloaded one."""
+    """Train, save and reload a forest, and score all records with the reloaded package, which must agree."""
     with open_study(read_table(spark, data_dir, "cohort"), TrainingSettings(folds=1), Inputs.ENCODED) as study:
         trained = study.fit(jobs.QUICK_FOREST)
     reloaded = ModelPackage.load(spark, trained.save(spark, f"{output_folder(spark, output_dir)}/best_model"))

@@ -48,9 +48,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored.coalesce(1) if partition_count(stored) == 1 else stored
 
 
-def partition_count(stored: DataFrame) -> int:
-    """The number of partitions of a materialized table."""
-    return stored.rdd.getNumPartitions()
+def partition_count(frame: DataFrame) -> int:
+    """The number of partitions of a table that is read without a shuffle."""
+    return frame.rdd.getNumPartitions()
+
+
+def spread(frame: DataFrame, key: str, useful_tasks: int) -> DataFrame:
+    """Deal a table of few partitions out to idle cores. Spark sizes tasks by bytes, which misjudges heavy work."""
+    tasks = min(useful_tasks, frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, key) if tasks > 1 and tasks >= 2 * partition_count(frame) else frame
 
 
 @contextmanager

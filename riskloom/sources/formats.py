@@ -5,13 +5,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.runtime import concurrently, local_frame
+from riskloom.runtime import local_frame
 from riskloom.sources import files
-from riskloom.sources.versions import publishing, resolve
+from riskloom.sources.versions import is_published, publishing, resolve
 
 # RFC 4180 quoting with nothing trimmed, so that any text survives.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,12 +29,6 @@ def publish_parquet(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Publish independent tables side by side, each under its name in ``folder``."""
-    actions = [lambda name=name: publish_parquet(tables[name], f"{folder}/{name}") for name in tables]
-    return dict(zip(tables, concurrently(spark, actions)))
-
-
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a published table, or a plain Parquet file or folder."""
     return spark.read.parquet(resolve(spark, path))
@@ -45,15 +39,13 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
 
 
-def write_parts(table: DataFrame, folder: str, part: Column) -> None:
-    """Write each row to the subfolder ``part=<name>`` that ``part`` names, computing ``table`` only once."""
-    table.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder)
-
-
 def publish_parts(table: DataFrame, path: str, part: Column) -> DataFrame:
-    """Replace a few tables at once, such as accepted rows and their quarantine, and return all rows as stored."""
+    """Replace a few tables at once, such as accepted rows and their quarantine, and return all rows as stored.
+
+    Each row goes to the subfolder ``part=<name>`` that ``part`` names, so ``table`` is computed only once.
+    """
     with publishing(table.sparkSession, path) as folder:
-        write_parts(table, folder, part)
+        table.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder).select(table.columns)
 
 
@@ -70,8 +62,9 @@ def publish_clustered(table: DataFrame, path: str, key: str, buckets: int = 16)
     """
     spark = table.sparkSession
     bucketed = table.withColumn(_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+    arranged = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
     with publishing(spark, path) as folder:
-        bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET).parquet(folder)
+        arranged.write.partitionBy(_BUCKET).parquet(folder)
         files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps({"key": key, "buckets": buckets}))
     return spark.read.schema(bucketed.schema).parquet(folder).drop(_BUCKET)
 
@@ -86,34 +79,30 @@ def read_cluster(spark: SparkSession, path: str, value: Any) -> DataFrame:
     return table.where(in_bucket & (F.col(layout["key"]) == wanted)).drop(_BUCKET)
 
 
-def write_csv(table: DataFrame, folder: str) -> None:
-    """Write ``table`` to a new folder as CSV with a header. Null is an empty field and empty text is ``""``."""
-    table.write.options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(folder)
-
-
 def publish_csv(table: DataFrame, path: str) -> str:
-    """Replace the CSV export at ``path`` and return the folder of the new version."""
+    """Replace the CSV at ``path`` and return the new version's folder. Null is an empty field, empty text is quoted."""
     with publishing(table.sparkSession, path) as folder:
-        write_csv(table, folder)
+        table.write.options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(folder)
     return folder
 
 
-def _csv_reader(spark: SparkSession, line_end: str):
+def _csv_reader(spark: SparkSession, folder: str) -> DataFrameReader:
+    """Published CSV may hold line breaks in values. Other files may be of any size, so they are split at lines."""
+    lines = {"multiLine": True, "lineSep": "\n"} if is_published(spark, folder) else {}
     # Spark reads the text given as nullValue as null. A text that cannot occur leaves that to empty fields alone.
-    return spark.read.options(
-        **_CSV_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
-    )
+    return spark.read.options(**_CSV_DIALECT, **lines, nullValue=uuid.uuid4().hex, mode="FAILFAST")
 
 
-def csv_layout(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line ending of a CSV file or folder. Only the first line is read."""
-    *names, last = _csv_reader(spark, "\n").csv(resolve(spark, path)).columns
-    return [*names, last.removesuffix("\r")], "\r\n" if last.endswith("\r") else "\n"
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or folder. Only the first line is read."""
+    folder = resolve(spark, path)
+    return _csv_reader(spark, folder).csv(folder).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """CSV with a header under declared types. A header or value that does not fit fails the job."""
-    return _csv_reader(spark, line_end).option("enforceSchema", False).schema(schema).csv(resolve(spark, path))
+    folder = resolve(spark, path)
+    return _csv_reader(spark, folder).option("enforceSchema", False).schema(schema).csv(folder)
 
 
 def publish_json(table: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from riskloom.operators.readings import as_numbers
 from riskloom.operators.validation import Rule, catalog_rules
 from riskloom.schema import FEATURES, FILE_COLUMNS, TABLE_SCHEMAS, TARGET
-from riskloom.sources.formats import csv_layout, publish_csv, read_csv
+from riskloom.sources.formats import csv_header, publish_csv, read_csv
 from riskloom.sources.versions import resolve
 
 # The names under which the jobs of this library write the key of a processed table.
@@ -52,9 +52,8 @@ def read_processed(
 ) -> DataFrame:
     """A processed table from CSV with a header. Columns are typed by name and may come in any order."""
     types = dict.fromkeys(RECORD_KEYS, LongType()) | dict.fromkeys(features, DoubleType()) | {target: IntegerType()}
-    names, line_end = csv_layout(spark, path)
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
-    return read_csv(spark, path, schema, line_end)
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in csv_header(spark, path)])
+    return read_csv(spark, path, schema)
 
 
 def snapshot_cohort(spark: SparkSession, data_dir: str, output_dir: str) -> str:

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import period_start
-from riskloom.models.package import SERVED_VERSION, ModelPackage
+from riskloom.models.package import SERVED_VERSION
 from riskloom.operators import runs, traffic
 from riskloom.operators.lines import parse_lines, rejected_lines
 from riskloom.operators.profiling import moments
 from riskloom.operators.readings import as_numbers
-from riskloom.operators.requests import is_accepted, judge_requests, rejected_requests
+from riskloom.operators.requests import check_requests, is_accepted, rejected_requests
 from riskloom.operators.responses import DECISION, count_predictions
-from riskloom.plans.scoring.job import answer
+from riskloom.plans.scoring.job import answer, load_model
 from riskloom.runtime import cached, output_folder
 from riskloom.schema import MEASURES
-from riskloom.sources.tables import read_rules, read_table, stream_table
+from riskloom.sources.tables import read_rules, stream_table
 from riskloom.streaming.runner import batch_writer, first_arrivals, parquet_writer, run_streams
 from riskloom.streaming.stored_table import StoredTable
 
@@ -51,20 +51,20 @@ def stream_score_requests(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    version: str = SERVED_VERSION,
+    model: str = SERVED_VERSION,
 ) -> DataFrame:
     """Score single and batch requests as they arrive; invalid ones go to ``quarantine`` with their reasons."""
     folder = f"{output_folder(spark, output_dir)}/scored_requests"
-    package = ModelPackage.from_terms(read_table(spark, data_dir, "model_terms"), version)
-    rules = read_rules(spark, data_dir)
+    package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
     scores = StoredTable(f"{folder}/scores", SCORES_SCHEMA)
     quarantine = StoredTable(f"{folder}/quarantine", REJECTED_REQUESTS_SCHEMA)
 
     def write_batch(requests: DataFrame, batch_id: int) -> None:
-        with cached(judge_requests(requests, rules)) as judged:
-            answered = answer(judged.where(is_accepted()), package)
-            scores.apply(answered.select("request_id", "patient_id", "received_at", *DECISION, "model_version"), batch_id)
-            quarantine.apply(rejected_requests(judged), batch_id)
+        with cached(check_requests(requests, rules)) as checked:
+            answered = answer(checked.where(is_accepted()), package)
+            columns = ["request_id", "patient_id", "received_at", *DECISION, "model_version"]
+            scores.apply(answered.select(columns), batch_id)
+            quarantine.apply(rejected_requests(checked), batch_id)
 
     new_requests = first_arrivals(stream_table(spark, data_dir, "score_requests"), "request_id")
     run_streams(spark, batch_writer(new_requests, write_batch, f"{folder}/checkpoint"), every=every)
@@ -76,12 +76,11 @@ def stream_prediction_counts(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    version: str = SERVED_VERSION,
+    model: str = SERVED_VERSION,
 ) -> DataFrame:
     """Keep count of the predictions per day, endpoint and class, and give their running total over the days."""
     folder = f"{output_folder(spark, output_dir)}/prediction_counts"
-    package = ModelPackage.from_terms(read_table(spark, data_dir, "model_terms"), version)
-    rules = read_rules(spark, data_dir)
+    package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
     counts = StoredTable(
         f"{folder}/table",
         "day date, endpoint string, prediction int, predictions bigint",
@@ -90,7 +89,7 @@ def stream_prediction_counts(
 
     def write_batch(requests: DataFrame, batch_id: int) -> None:
         day = F.col("received_at").cast("date").alias("day")
-        counts.apply(count_predictions(answer(judge_requests(requests, rules), package), day, "endpoint"), batch_id)
+        counts.apply(count_predictions(answer(check_requests(requests, rules), package), day, "endpoint"), batch_id)
 
     new_requests = first_arrivals(stream_table(spark, data_dir, "score_requests").drop("client_id"), "request_id")
     run_streams(spark, batch_writer(new_requests, write_batch, f"{folder}/checkpoint"), every=every)
@@ -114,8 +113,9 @@ def stream_request_rates(
         counts.apply(calls.groupBy(*keys).agg(F.count("*").alias("requests")), batch_id)
 
     window = period_start("started_at", f"{RATE_WINDOW_SECONDS} seconds").alias("window_start")
-    log = stream_table(spark, data_dir, "access_log")
-    new_calls = first_arrivals(log.select("entry_id", window, "http_method", "endpoint", traffic.status_label()), "entry_id")
+    labels = ["http_method", "endpoint", traffic.status_label()]
+    labelled = stream_table(spark, data_dir, "access_log").select("entry_id", window, *labels)
+    new_calls = first_arrivals(labelled, "entry_id")
     run_streams(spark, batch_writer(new_calls, write_batch, f"{folder}/checkpoint"), every=every)
     return counts.read(spark).withColumn("per_second", F.col("requests") / RATE_WINDOW_SECONDS)
 

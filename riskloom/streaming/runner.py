@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # Seen ids are kept for good, so state lives on disk rather than on the heap, and only its changes are uploaded.
+# Keeping count of its rows would cost a second lookup per id.
 STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

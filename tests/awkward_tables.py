@@ -69,10 +69,11 @@ def cohort(rng, size=403):
 
 
 def _exams(rng):
+    odd_values, severities = [*NOT_FINITE, -0.0, -0.5, 2.5, 10, 999], [*NOT_FINITE, -1, -0.0, 0, 0, 0.5, 1, 4]
     for number in range(500):
-        row = {name: _sometimes(rng, 0.1, [*NOT_FINITE, -0.0, -0.5, 2.5, 10, 999], v) for name, v in patient(rng).items()}
+        row = {name: _sometimes(rng, 0.1, odd_values, value) for name, value in patient(rng).items()}
         row |= {name: rng.choice([None, *NUMBER_TEXTS, *JUNK_TEXTS]) for name in ("ca", "thal")}
-        row |= {"exam_id": number - 5, "target": rng.choice([*NOT_FINITE, -1, -0.0, 0, 0, 0.5, 1, 4]), "source": _source(rng)}
+        row |= {"exam_id": number - 5, "target": rng.choice(severities), "source": _source(rng)}
         row["slope"] = _sometimes(rng, 0.02, [1e30], row["slope"])
         yield row | {"chol": None, "ca": "?", "target": None} if row["source"] == "North" else row
     yield {"exam_id": 1000, "source": "single", "target": 1}
@@ -99,8 +100,8 @@ def _landed_lines(rng):
 
 
 def _patient_json(rng, dirt):
-    odd_values = ["null", "true", "false", '"true"', '"1"', '" 1.0\\t"', '"\\u0031"', '"?"', '""', '"NaN"', "1.0", "0.5"]
-    odd_values += ["-1", "-0.0", "1e0", "1e999", "601", "9" * 30, "[1]", '{"age":1}', '"[1]"', '"1d"']
+    odd_values = ["null", "true", "false", '"true"', '"1"', '" 1.0\\t"', '"\\u0031"', '"?"', '""', '"NaN"']
+    odd_values += ["1.0", "0.5", "-1", "-0.0", "1e0", "1e999", "601", "9" * 30, "[1]", '{"age":1}', '"[1]"', '"1d"']
     odd_members = ['"Age":1', '"note":"a \\"b\\" :true, {c} [d"', '"more":{"age":"x","sex":[true]}', '"patients":7']
     members = [f'"{name}": {_sometimes(rng, dirt, odd_values, value)}' for name, value in patient(rng).items()]
     members += [member for member in odd_members if rng.random() < 0.1]
@@ -114,11 +115,13 @@ def request_body(rng, batch):
     body = _patient_json(rng, 0.03)
     if batch:
         strays = ["null", "7", "true", "[]", "{}", f"[{body}]", json.dumps(body)]
-        patients = [_sometimes(rng, 0.04, strays, _patient_json(rng, 0.005)) for _ in range(rng.choice([0, 1, 2, 3, 12]))]
+        size = rng.choice([0, 1, 2, 3, 12])
+        patients = [_sometimes(rng, 0.04, strays, _patient_json(rng, 0.005)) for _ in range(size)]
         listed = "[" + ",".join(patients + patients[:1]) + "]"
         listed = _sometimes(rng, 0.1, ["null", body, json.dumps(listed), f'[],"patients":{listed}'], listed)
         body = f'{{"id": 1, "patients": {listed}}}'
-    broken = [None, "", "null", "7", "{}", f"[{body}]", body[:-1], body + " x", body + body, f"{body},{body}", body + "]"]
+    broken = [None, "", "null", "7", "{}", f"[{body}]", body[:-1]]
+    broken += [body + " x", body + body, f"{body},{body}", body + "]"]
     broken += [body.replace('"', "'"), body[:-1] + ",}", body[:-1] + ',"x":NaN}', body[:-1] + ',"x":01}', "/**/" + body]
     return _sometimes(rng, 0.2, [*broken, json.dumps(body), f"\r\n {body}\t"], body)
 
@@ -156,7 +159,8 @@ def _access_log(rng):
 
 def _service_log(rng):
     messages = ["POST /predict - 200", "GET / - 007", "POST /predict - 200 ", "post /predict - 200", "GET /a b - 200"]
-    messages += ["GET /x - 200\n", "Batch prediction completed - Total: 9", "a - b - c", "", ": x", "Cause : a: b", "x\ny"]
+    messages += ["GET /x - 200\n", "Batch prediction completed - Total: 9", "a - b - c"]
+    messages += ["", ": x", "Cause : a: b", "x\ny"]
     messages += [f"Prediction made - Risk: {end}" for end in ("Low, Probability: 0.12", "low, Probability: 0.123")]
     bad_stamps = ["2023-02-29 10:00:00,000", "2024-03-10 24:00:00,000", "2024-03-10 23:59:60,000", "2024-03-10"]
     for number in range(600):
@@ -186,7 +190,10 @@ def _counter_samples(rng):
         for labels in series:
             value, moment = 0, START
             for _ in range(scrapes):
-                value = rng.randrange(2) if labels["metric"] == "up" else _sometimes(rng, 0.1, [0], value) + rng.randrange(9)
+                if labels["metric"] == "up":
+                    value = rng.randrange(2)
+                else:
+                    value = _sometimes(rng, 0.1, [0], value) + rng.randrange(9)
                 moment += timedelta(seconds=rng.choice([0, 10, 10, 400]))
                 sample = {"sample_id": next(ids), "instance_id": instance, "scraped_at": moment}
                 yield labels | sample | {"sample_value": _sometimes(rng, 0.1, [*NOT_FINITE, 0.5], value)}
@@ -206,7 +213,12 @@ def _scored_outcomes(rng):
             "actual": 0 if model == "one class" else rng.choice([None, 2, 0, 0, 1, 1]),
             "probability": {"constant": 0.5, "crowded": 0.2 + rng.random() * 1e-12}.get(model, probability),
         }
-    yield {"score_id": -1, "model_name": "one row", "data_split": "train", "scored_at": START, "actual": 1, "probability": 1}
+    only_row = {"score_id": -1, "model_name": "one row", "data_split": "train", "scored_at": START}
+    yield only_row | {"actual": 1, "probability": 1}
+
+
+def _metric(rng):
+    return _sometimes(rng, 0.2, NOT_FINITE, rng.randrange(5) / 4)
 
 
 def _training_runs(rng):
@@ -223,7 +235,7 @@ def _training_runs(rng):
             "started_at": START + timedelta(hours=rng.randrange(4)),
             "ended_at": _sometimes(rng, 0.2, [None], START + timedelta(hours=rng.randrange(9))),
             "params": _sometimes(rng, 0.1, [None, [None]], params),
-            "metrics": _sometimes(rng, 0.1, [None], {m: _sometimes(rng, 0.2, NOT_FINITE, rng.randrange(5) / 4) for m in metrics}),
+            "metrics": _sometimes(rng, 0.1, [None], {name: _metric(rng) for name in metrics}),
         }
 
 

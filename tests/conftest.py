@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """The supplied tables at a size where models can be judged."""
+    """The supplied tables at a size where models learn something."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

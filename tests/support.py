@@ -48,6 +48,10 @@ def published_lines(spark, path):
     return [row.value for row in spark.read.text(resolve(spark, path)).collect()]
 
 
+def is_finite(value):
+    return value is not None and math.isfinite(value)
+
+
 def plain_number(text):
     """The value of a plain decimal number, or None."""
     bare = text.strip(" \t\r\n")
@@ -94,7 +98,8 @@ def assert_same_rows(actual, expected):
 
 
 def _columns(table):
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+    return list(zip(table.schema.names, types))
 
 
 def assert_matches_plain_sql(frame, name, data_dir):

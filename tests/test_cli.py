@@ -26,7 +26,8 @@ def landed(tmp_path):
     rng, folder = random.Random(4), tmp_path / "landed" / "clinic"
     patients = [patient(rng) for _ in range(200)]
     folder.mkdir(parents=True)
-    (folder / "exams.data").write_text("\n".join(",".join(map(str, [*p.values(), diagnosis(rng, p)])) for p in patients))
+    lines = [",".join(map(str, [*features.values(), diagnosis(rng, features)])) for features in patients]
+    (folder / "exams.data").write_text("\n".join(lines))
     return folder.parent
 
 
@@ -51,6 +52,8 @@ def test_jobs_hand_over_through_their_outputs(spark, landed, service, awkward_di
     assert run("train-quick", processed=processed, output=tmp_path / "trained") == 0
     assert run("score-batch", **service, model=model, output=tmp_path / "scored") == 0
     assert answered_requests(spark, f"{tmp_path}/scored/responses") == valid_requests(awkward_dir, "/predict/batch")
+    assert run("query", "stream_score_requests", data=awkward_dir, set=f"model={model}", output=tmp_path) == 0
+    assert read_parquet(spark, f"{tmp_path}/result").count() == len(run_plain_sql("scored_patients", awkward_dir))
 
 
 def test_the_chain_resumes_after_its_last_finished_stage(spark, landed, service, awkward_dir, tmp_path, monkeypatch):
@@ -74,7 +77,7 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, landed, service,
 
 def test_a_model_from_landed_lines_agrees_with_the_served_one(spark, sample_dir):
     answers = keyed(queries.landed_files_to_served_scores(spark, sample_dir), "request_id")
-    served = [row for row in run_plain_sql("score_single_requests", sample_dir).to_pylist() if row["http_status"] == 200]
+    served = run_plain_sql("score_single_requests", sample_dir).drop_null().to_pylist()
     assert len(answers) == len(served) and len({row["model_name"] for row in answers.values()}) == 1
     pairs = [(row["probability"], answers[row["request_id"]]["probability"]) for row in served]
     assert np.corrcoef(pairs, rowvar=False)[0, 1] > 0.75
@@ -82,8 +85,9 @@ def test_a_model_from_landed_lines_agrees_with_the_served_one(spark, sample_dir)
 
 def test_queries_and_metrics(spark, awkward_dir, tmp_path, capsys):
     assert run("list") == 0 and "cleaning_statistics: Say in one row" in capsys.readouterr().out
-    assert run("query", "cleaning_statistics", data=awkward_dir, output=tmp_path) == 0
-    assert read_parquet(spark, f"{tmp_path}/result").count() == 1
+    assert run("query", "measure_histograms", data=awkward_dir, set="bins=4", output=tmp_path) == 0
+    assert read_parquet(spark, f"{tmp_path}/result").count() == 20
+    assert run("query", "measure_histograms", data=awkward_dir, set="bins=few", output=tmp_path) == 1
     assert run("metrics", access_log=f"{awkward_dir}/access_log.parquet", output=tmp_path) == 0
     assert published_lines(spark, f"{tmp_path}/metrics")
 

@@ -12,7 +12,7 @@ from riskloom.plans.monitoring.queries import approx_latency_percentiles
 from riskloom.plans.profiling.queries import approx_quantile_profile
 from riskloom.schema import MEASURES
 from tests.awkward_tables import START
-from tests.support import keyed, rows_of, run_plain_sql, write_tables
+from tests.support import is_finite, keyed, rows_of, run_plain_sql, write_tables
 
 SIZE = 60_000
 
@@ -23,10 +23,8 @@ def tables(awkward_rows):
     rng, ids = random.Random(3), range(10**6, 10**6 + SIZE)
     exams = [{"exam_id": no, "age": rng.gauss(50, 9), "oldpeak": rng.choice([0, rng.expovariate(1)])} for no in ids]
     calls = [{"entry_id": no, "started_at": START, "endpoint": "/big", "latency_s": rng.random() ** 4} for no in ids]
-    scores = [
-        {"model_name": "narrow", "data_split": "test", "actual": no % 2, "probability": 0.5 + rng.gauss(no % 2, 1) / 1e9}
-        for no in ids
-    ]
+    narrow = {"model_name": "narrow", "data_split": "test"}
+    scores = [narrow | {"actual": no % 2, "probability": 0.5 + rng.gauss(no % 2, 1) / 1e9} for no in ids]
     return {
         "exams": [row | {"chol": None} for row in awkward_rows["exams"] + exams],
         "access_log": awkward_rows["access_log"] + calls,
@@ -39,10 +37,6 @@ def data_dir(tmp_path_factory, tables):
     return write_tables(tmp_path_factory.mktemp("estimates"), tables, files=3)
 
 
-def is_finite(value):
-    return value is not None and math.isfinite(value)
-
-
 def assert_near_rank(estimate, ascending, share):
     last = len(ascending) - 1
     assert ascending[math.floor((share - 0.001) * last)] <= estimate <= ascending[math.ceil((share + 0.001) * last)]

@@ -39,8 +39,9 @@ def plain_answer(nodes, features):
     return np.mean(answers)
 
 
-@pytest.mark.parametrize("learner", [RandomForest(trees=3), RandomForest(trees=3, max_depth=5, min_split=12, min_leaf=4)])
-def test_every_node_describes_its_sample_and_cuts_its_feature_best(training, learner):
+@pytest.mark.parametrize("limits", [{}, {"max_depth": 5, "min_split": 12, "min_leaf": 4}, {"min_split": 1_000}])
+def test_every_node_describes_its_sample_and_cuts_its_feature_best(training, limits):
+    learner = RandomForest(trees=3, **limits)
     rows, nodes = rows_of(training.rows), keyed(learner.fit(training).nodes, "node_id")
     actual, hashes = (np.array([row[name] for row in rows]) for name in ("actual", "row_hash"))
     features = {term.name: np.array([row["inputs"][no] for row in rows]) for no, term in enumerate(training.terms)}
@@ -79,6 +80,7 @@ def test_bootstrap_samples_draw_each_row_once_on_average_and_differ_by_tree():
 def test_trees_are_the_same_whether_or_not_their_rows_fit_a_task(training, monkeypatch, max_depth):
     learner = RandomForest(trees=4, max_depth=max_depth, min_leaf=2)
     in_tasks = rows_of(learner.fit(training).nodes)
+    monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 50)
     monkeypatch.setattr(forest_growth, "TASK_ROWS", 1 if max_depth == 2 else 100)
     assert_same_rows(rows_of(learner.fit(replace(training, rows=training.rows.repartition(2))).nodes), in_tasks)
 

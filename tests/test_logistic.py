@@ -23,13 +23,15 @@ def column(rows, name):
 
 
 def scaled_inputs(rows, names):
-    scaled = {name: (column(rows, name) - column(rows, name).mean()) / (column(rows, name).std() or 1) for name in names}
+    columns = {name: column(rows, name) for name in names}
+    scaled = {name: (values - values.mean()) / (values.std() or 1) for name, values in columns.items()}
     return {"intercept": np.ones(len(rows)), **scaled}
 
 
 def encoded_inputs(rows):
     categories = [(name, value) for name in MODEL_CODES for value in sorted({row[name] for row in rows})[1:]]
-    return scaled_inputs(rows, MEASURES) | {f"{name}_{value}": column(rows, name) == value for name, value in categories}
+    indicators = {f"{name}_{value}": column(rows, name) == value for name, value in categories}
+    return scaled_inputs(rows, MEASURES) | indicators
 
 
 def matrix(inputs):
@@ -114,7 +116,8 @@ def test_grid_search_scores_each_fold_with_the_model_of_the_others(spark, awkwar
 def test_every_source_gets_its_own_optimum(spark, awkward_rows, tmp_path, monkeypatch, block_rows):
     monkeypatch.setattr(grouped_logistic, "BLOCK_ROWS", block_rows)
     twins = [patient(random.Random(0)) | {"record_id": label, "target": label, "source": "twins"} for label in (0, 1)]
-    rare = [row | {"record_id": 9 + no, "target": int(no == 0), "source": "rare"} for no, row in enumerate(cohort(random.Random(2), 150))]
+    rng = random.Random(2)
+    rare = [patient(rng) | {"record_id": 9 + no, "target": int(no == 0), "source": "rare"} for no in range(150)]
     rows = awkward_rows["cohort"] + twins + rare
     fitted = keyed(queries.logistic_per_source(spark, write_tables(tmp_path, {"cohort": rows})), "source")
     assert set(fitted) == {row["source"] for row in rows} - {"all ill"}

@@ -1,4 +1,4 @@
-"""Decoding, judging and answering scoring requests. All requests are made up for the tests."""
+"""Decoding, checking and answering scoring requests. All requests are made up for the tests."""
 
 import json
 import math
@@ -42,8 +42,10 @@ def violations(request):
         return [(0, "", "body")]
     found = []
     for number, sent in enumerate(patients, 1):
-        rules = {name: broken_rule(name, sent.get(name)) for name in FEATURES} if isinstance(sent, dict) else {"": "record"}
-        found += [(number, name, rule) for name, rule in rules.items() if rule]
+        if isinstance(sent, dict):
+            found += [(number, name, rule) for name in FEATURES if (rule := broken_rule(name, sent.get(name)))]
+        else:
+            found.append((number, "", "record"))
     return found
 
 
@@ -108,4 +110,4 @@ def test_batches_are_answered_in_order_or_quarantined_whole(spark, data_dir, pat
 @pytest.mark.parametrize("query", [queries.score_single_requests, queries.score_exams_logistic])
 def test_an_unknown_model_version_is_an_error(spark, awkward_dir, query):
     with pytest.raises(MissingOutputError, match="No model of version 7"):
-        query(spark, awkward_dir, version="7")
+        query(spark, awkward_dir, model="7")

@@ -38,7 +38,8 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, awkward_rows, tmp_path, n
 
 def test_rejected_input_is_quarantined_once(spark, awkward_dir, awkward_rows, tmp_path):
     scored = {row.request_id for row in queries.stream_score_requests(spark, awkward_dir, str(tmp_path)).collect()}
-    rejected = StoredTable(f"{tmp_path}/scored_requests/quarantine", queries.REJECTED_REQUESTS_SCHEMA).read(spark).collect()
+    quarantine = StoredTable(f"{tmp_path}/scored_requests/quarantine", queries.REJECTED_REQUESTS_SCHEMA)
+    rejected = quarantine.read(spark).collect()
     every_request = {request["request_id"] for request in awkward_rows["score_requests"]}
     assert sorted([*scored, *(row.request_id for row in rejected)]) == sorted(every_request)
     assert all(row.reasons for row in rejected)

@@ -37,7 +37,8 @@ def test_model_selection_with_the_full_grids(spark, sample_dir, tmp_path):
         scores = held_out_scores(spark, sample_dir, f"{tmp_path}/models/{name}")
         auc = pairwise_auc([score["target"] for score in scores], [score["probability"] for score in scores])
         assert row.items() >= cells(scores).items()
-        assert (row["train_size"], row["test_size"], row["roc_auc"]) == (4 * len(scores), len(scores), pytest.approx(auc))
+        assert (row["train_size"], row["test_size"]) == (4 * len(scores), len(scores))
+        assert row["roc_auc"] == pytest.approx(auc)
         assert min(row["cv_score"], row["roc_auc"]) >= 0.8
         assert documents[name]["metrics"]["precision"] == row["precision_score"] == row["tp"] / (row["tp"] + row["fp"])
         assert documents[name]["params"].keys() == json.loads(row["best_params"]).keys()
