@@ -20,9 +20,9 @@ def _keep_types_apart(document: Column) -> Column:
     0, and strings that open like an object or a list get a leading space. Neither changes whether the document
     is valid, nor any string that is a number or a plain name.
     """
-    document = F.regexp_replace(document, r":[ \t\r\n]*+true(?=[ \t\r\n,}])", ":1")
-    document = F.regexp_replace(document, r":[ \t\r\n]*+false(?=[ \t\r\n,}])", ":0")
-    return F.regexp_replace(document, r'"(?=[{\[]|\\u00[57][bB])', '" ')
+    respelled = F.regexp_replace(document, r":[ \t\r\n]*+true(?=[ \t\r\n,}])", ":1")
+    respelled = F.regexp_replace(respelled, r":[ \t\r\n]*+false(?=[ \t\r\n,}])", ":0")
+    return F.regexp_replace(respelled, r'"(?=[{\[]|\\u00[57][bB])', '" ')
 
 
 def json_object(document: Column, members: Sequence[str]) -> Column:

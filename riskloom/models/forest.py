@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import SettingsError
 from riskloom.functions.templates import array_of
-from riskloom.models.forest_growth import Growth, bin_edges, bins_of
+from riskloom.models.forest_growth import Growth, bins_of
 from riskloom.models.forest_model import NODE_SCHEMA, ForestModel
 from riskloom.models.training_set import NO_FOLD, TrainingSet
 from riskloom.models.tree_steps import VOTE_UNIT, Recipe, Trees
@@ -82,7 +82,7 @@ def _recipe(training: TrainingSet, grid: Sequence[RandomForest], held_out: Seque
     most_trees = max(point.trees for point in grid)
     fold, min_leaf, number = np.array(list(product(held_out, sorted({p.min_leaf for p in grid}), range(most_trees)))).T
     max_depth, min_split = max(point.max_depth for point in grid), min(point.min_split for point in grid)
-    return Recipe(number, fold, min_leaf, max_depth, min_split, bin_edges(training), training.seed)
+    return Recipe(number, fold, min_leaf, max_depth, min_split, training.bin_edges, training.seed)
 
 
 def _node_rows(input_names: Sequence[str], trees: Trees, nodes: np.ndarray) -> pa.Table:

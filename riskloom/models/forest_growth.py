@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import SizeLimitError
 from riskloom.models.training_set import TrainingSet, input_matrix
-from riskloom.models.tree_steps import BINS, COUNTS, Cells, Recipe, Splits, Trees
-from riskloom.operators.ordering import OrderedGroups
+from riskloom.models.tree_steps import COUNTS, Cells, Recipe, Splits, Trees
 
 # A node with more sampled rows than this belongs to the crown.
 TASK_ROWS = 1_000_000
@@ -30,17 +29,6 @@ _BUNDLES_PER_TASK = 64
 Harvest = Callable[[Trees, np.ndarray, np.ndarray], pa.Table]
 
 
-def bin_edges(training: TrainingSet) -> list[np.ndarray]:
-    """Per input the largest value of each bin: every distinct value if there are few, else exact quantiles."""
-    counts = training.rows.select(F.posexplode("inputs").alias("input", "value")).groupBy("input", "value").count()
-    ranked = OrderedGroups.of(counts.withColumn("one", F.lit(1)), ["input"], ["value"]).scan(sums=["count", "one"])
-    quantile = F.floor(BINS * (F.col("count_running") - F.col("count") / 2) / F.col("count_total"))
-    bin_no = F.when(F.col("one_total") <= BINS, F.col("one_running")).otherwise(quantile)
-    edges = ranked.groupBy("input", bin_no).agg(F.max("value").alias("edge")).toArrow()
-    inputs, values = edges["input"].to_numpy(), edges["edge"].to_numpy()
-    return [np.sort(values[inputs == index]) for index in range(len(training.terms))]
-
-
 def _blocks(batches: Iterable[pa.RecordBatch], recipe: Recipe) -> Iterator[np.ndarray]:
     """A partition's training rows as binned records, in blocks of about ``BLOCK_ROWS``."""
     parts = []

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableDataError
 from riskloom.functions.templates import array_of
+from riskloom.models.tree_steps import BINS
+from riskloom.operators.ordering import OrderedGroups
 from riskloom.operators.preprocessing import Preprocessor, Term
 from riskloom.operators.splitting import Partition, shuffle_key
 from riskloom.runtime import cached, spread
@@ -34,6 +37,17 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.fold_rows)
 
+    @cached_property
+    def bin_edges(self) -> list[np.ndarray]:
+        """Per input the largest value of each bin: every distinct value if there are few, else exact quantiles."""
+        counts = self.rows.select(F.posexplode("inputs").alias("input", "value")).groupBy("input", "value").count()
+        ranked = OrderedGroups.of(counts.withColumn("one", F.lit(1)), ["input"], ["value"]).scan(sums=["count", "one"])
+        quantile = F.floor(BINS * (F.col("count_running") - F.col("count") / 2) / F.col("count_total"))
+        bin_no = F.when(F.col("one_total") <= BINS, F.col("one_running")).otherwise(quantile)
+        edges = ranked.groupBy("input", bin_no).agg(F.max("value").alias("edge")).toArrow()
+        inputs, values = edges["input"].to_numpy(), edges["edge"].to_numpy()
+        return [np.sort(values[inputs == index]) for index in range(len(self.terms))]
+
 
 def input_matrix(inputs: pa.ListArray) -> np.ndarray:
     """An Arrow column of ``inputs`` with one row per record; a missing value is NaN."""

@@ -30,9 +30,10 @@ def load_model(spark: SparkSession, data_dir: str, model: str) -> ModelPackage:
 
 
 def answer(checked: DataFrame, package: ModelPackage) -> DataFrame:
-    """Add the decision and the ``model_version`` to the patients of accepted requests."""
-    scored = responses.withhold_rejected(package.score(checked))
-    return scored.withColumn("model_version", F.when(is_accepted(), package.version))
+    """Give the patients of accepted requests their decision and ``model_version``. Only rejected bodies are kept."""
+    return responses.withhold_rejected(package.score(checked)).withColumns(
+        {"model_version": F.when(is_accepted(), package.version), "body": F.when(~is_accepted(), F.col("body"))}
+    )
 
 
 def run_single_scoring(requests: DataFrame, rules: Sequence[Rule], package: ModelPackage, output_dir: str) -> DataFrame:

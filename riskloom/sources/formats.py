@@ -57,14 +57,13 @@ def read_part(spark: SparkSession, path: str, name: str) -> DataFrame:
 def publish_clustered(table: DataFrame, path: str, key: str, buckets: int = 16) -> DataFrame:
     """Replace a table, laid out so that ``read_cluster`` can read one value of ``key`` alone.
 
-    Folders are hash buckets, because keys are unbounded in number and need not be valid file names. Within a
-    bucket rows are sorted by key, so row-group statistics skip the other keys. The rebalance splits hot buckets.
+    Folders are hash buckets, because keys are unbounded in number and need not be valid file names. Each file is
+    sorted by key, so Parquet's page statistics skip the other keys. Nothing is shuffled, so a hot key does no harm.
     """
     spark = table.sparkSession
     bucketed = table.withColumn(_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
-    arranged = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
     with publishing(spark, path) as folder:
-        arranged.write.partitionBy(_BUCKET).parquet(folder)
+        bucketed.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET).parquet(folder)
         files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps({"key": key, "buckets": buckets}))
     return spark.read.schema(bucketed.schema).parquet(folder).drop(_BUCKET)
 

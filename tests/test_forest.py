@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingOutputError
-from riskloom.models import forest, forest_growth, forest_model
+from riskloom.models import forest_growth, forest_model
 from riskloom.models.forest import RandomForest
 from riskloom.models.package import ModelPackage
+from riskloom.models.training_set import TrainingSet
 from riskloom.models.tree_steps import bootstrap_weights
 from riskloom.plans.scoring.queries import score_cohort_forest
 from riskloom.plans.training import queries
@@ -93,8 +94,7 @@ def test_one_growth_answers_for_the_grid_as_separate_fits_would(training, monkey
         shared = keyed(RandomForest.cross_predict(training, grid), "point", "row_hash")
     assert len(shared) == len(grid) * training.size
 
-    edges = forest_growth.bin_edges(training)
-    monkeypatch.setattr(forest, "bin_edges", lambda _: edges)
+    monkeypatch.setattr(TrainingSet, "bin_edges", training.bin_edges)
     others, held_out = replace(training, rows=training.rows.where("fold = 0")), rows_of(training.rows.where("fold = 1"))
     for point, learner in enumerate(grid):
         nodes = keyed(learner.fit(others).nodes, "node_id")
