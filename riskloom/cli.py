@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import RiskloomError, SettingsError
 from riskloom.models.package import SERVED_VERSION, ModelPackage
 from riskloom.operators.validation import Rule, catalog_rules
-from riskloom.plans.catalog import all_queries
+from riskloom.plans.index import all_queries
 from riskloom.plans.ingestion.job import run_ingestion
 from riskloom.plans.monitoring.job import run_metrics_snapshot
 from riskloom.plans.profiling.job import run_profile

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import MissingOutputError, UnusableDataError
 from riskloom.functions.templates import array_of, literal
+from riskloom.models.preprocessing import Term
 from riskloom.models.training_set import input_matrix
+from riskloom.models.tree_steps import VOTE_UNIT
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import numbered
-from riskloom.operators.preprocessing import Term
 from riskloom.operators.readings import per_column
 from riskloom.runtime import materialize, spread
 from riskloom.schema import TABLE_SCHEMAS
@@ -178,7 +179,8 @@ class ForestModel:
             answers.append(moved.select("_row", "share"))
             walkers = moved.where(F.isnotnull("node_id")).drop("share")
             if walkers.isEmpty():
-                means = reduce(DataFrame.union, answers).groupBy("_row").agg(F.avg("share").alias("probability"))
+                mean = F.expr(f"try_divide(sum(bigint(rint(share * {VOTE_UNIT}))), count(share) * {VOTE_UNIT})")
+                means = reduce(DataFrame.union, answers).groupBy("_row").agg(mean.alias("probability"))
                 return rows.join(means, "_row").drop("_row")
         raise UnusableDataError("A tree of the forest has a cycle.")
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from riskloom.errors import UnusableDataError
 from riskloom.functions.templates import array_of, render
 from riskloom.models.newton import MAX_STEPS, Fit, loss_terms, summed_terms
+from riskloom.models.preprocessing import SCALE_FIGURES
 from riskloom.operators.joins import Lookup
-from riskloom.operators.preprocessing import SCALE_FIGURES
 from riskloom.runtime import materialize
 
 BLOCK_ROWS = 50_000

@@ -16,8 +16,8 @@ from riskloom.errors import SettingsError, UnusableDataError
 from riskloom.functions.diagnosis import sigmoid
 from riskloom.functions.templates import literal, sum_of
 from riskloom.models.newton import MAX_STEPS, Fit, loss_terms, summed_terms
+from riskloom.models.preprocessing import Term
 from riskloom.models.training_set import TrainingSet, input_matrix
-from riskloom.operators.preprocessing import Term
 from riskloom.runtime import collect_bounded, local_frame
 from riskloom.sources import files
 

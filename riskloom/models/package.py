@@ -14,7 +14,7 @@ from riskloom.functions.numeric import count_missing
 from riskloom.models.forest import RandomForest
 from riskloom.models.forest_model import ForestModel
 from riskloom.models.logistic import LogisticModel, LogisticRegression, stored_models
-from riskloom.operators.preprocessing import Preprocessor
+from riskloom.models.preprocessing import Preprocessor
 from riskloom.schema import FEATURES, MODEL_FEATURES
 from riskloom.sources import files
 from riskloom.sources.formats import read_document

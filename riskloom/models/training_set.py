@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import UnusableDataError
 from riskloom.functions.templates import array_of
+from riskloom.models.preprocessing import Preprocessor, Term
 from riskloom.models.tree_steps import BINS
 from riskloom.operators.ordering import OrderedGroups
-from riskloom.operators.preprocessing import Preprocessor, Term
-from riskloom.operators.splitting import Partition, shuffle_key
+from riskloom.operators.splitting import DataSplit, shuffle_key
 from riskloom.runtime import cached, spread
 
 # Holding out this fold means training on all rows.
@@ -56,21 +56,21 @@ def input_matrix(inputs: pa.ListArray) -> np.ndarray:
 
 @contextmanager
 def training_set(
-    partition: Partition, preprocessor: Preprocessor, key: str, target: str, seed: int
+    split: DataSplit, preprocessor: Preprocessor, key: str, target: str, seed: int
 ) -> Iterator[TrainingSet]:
-    """The preprocessed training side of ``partition``, cached for the block because learners pass over it often."""
-    if not all(map(sum, partition.fold_sizes.values())):
+    """The preprocessed training side of ``split``, cached for the block because learners pass over it often."""
+    if not all(map(sum, split.fold_sizes.values())):
         raise UnusableDataError(f"Training needs rows of both classes, but {target} does not take both 0 and 1.")
     terms = preprocessor.terms
     if not terms:
         raise UnusableDataError("Training needs at least one feature that the table has and that is not constant.")
-    rows = preprocessor.prepare(partition.train).select(
+    rows = preprocessor.prepare(split.train).select(
         shuffle_key(key, seed).alias("row_hash"),
         F.col(target).cast("int").alias("actual"),
         "fold",
         array_of(term.sql for term in terms).alias("inputs"),
     )
-    with cached(spread(rows, "row_hash", partition.train_size // _ROWS_WORTH_A_TASK)) as rows:
+    with cached(spread(rows, "row_hash", split.train_size // _ROWS_WORTH_A_TASK)) as rows:
         if rows.where(F.exists("inputs", F.isnull)).count():
             raise UnusableDataError("The training rows have missing measures. Clean the table first.")
-        yield TrainingSet(rows, terms, [sum(sizes) for sizes in zip(*partition.fold_sizes.values())], seed)
+        yield TrainingSet(rows, terms, [sum(sizes) for sizes in zip(*split.fold_sizes.values())], seed)

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They neither read nor publish tables."""
+"""DataFrame-to-DataFrame building blocks. They neither read inputs nor publish outputs."""

@@ -109,8 +109,10 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
             F.substring_index(violation, ":", -1).alias("rule"),
         ),
     )
+    # Only one row holds the body. An aggregate such as max would copy it again for every further patient.
+    body = F.get(F.collect_list("body"), 0)
     return (
         checked.where(~is_accepted())
         .groupBy("request_id", "client_id", "received_at", "endpoint", "http_status")
-        .agg(F.max("body").alias("body"), F.sort_array(F.flatten(F.collect_list(reasons))).alias("reasons"))
+        .agg(body.alias("body"), F.sort_array(F.flatten(F.collect_list(reasons))).alias("reasons"))
     )

@@ -28,12 +28,18 @@ def clean_exams_per_source(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say in one row what cleaning does to the raw zone: cells filled, rows dropped and classes left."""
+    """Say in one row what cleaning does to the raw zone: cells filled, rows dropped and classes left.
+
+    ``missing_before`` covers all exams and the diagnosis; ``cells_filled`` covers only the features of kept exams.
+    """
     return cleaning.cleaning_effect(read_exam_numbers(spark, data_dir), FEATURES, TARGET)
 
 
 def imputation_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the median or mode that fills each feature's gaps, for review and for reuse on later data."""
+    """List the median or mode that fills each feature's gaps, for review and for reuse on later data.
+
+    Of equally frequent codes the smallest wins, and it is not cut to a whole number.
+    """
     return cleaning.fill_values(read_exam_numbers(spark, data_dir), MEASURES, CODES)
 
 
@@ -63,12 +69,18 @@ def text_code_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per feature how much of the raw zone the scoring service would accept, and why not the rest."""
+    """Measure per feature how much of the raw zone the scoring service would accept, and why not the rest.
+
+    Each value counts once, under the first that applies of missing, fractional, below, above and conforming.
+    """
     return validation.conformance(read_table(spark, data_dir, "exams"), read_rules(spark, data_dir))
 
 
 def validate_exams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every exam against the input rules, and publish it unchanged as either ``valid`` or ``quarantine``."""
+    """Check every exam against the input rules, and publish it unchanged as either ``valid`` or ``quarantine``.
+
+    ``violations`` lists entries such as ``cp:range`` in the catalogue's order. The diagnosis is not checked.
+    """
     checked = validation.validate(read_table(spark, data_dir, "exams"), read_rules(spark, data_dir))
     part = F.when(F.col("is_valid"), "valid").otherwise("quarantine")
     stored = publish_parts(checked, f"{output_folder(spark, output_dir)}/exams", part)
@@ -76,7 +88,10 @@ def validate_exams(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def export_described_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the cohort as CSV under readable headers, and return control figures of what can be read back."""
+    """Export the cohort as CSV under readable headers, and return control figures of what can be read back.
+
+    There is a row per column, and its figures equal those of the cohort if nothing was lost on the way.
+    """
     cohort = read_table(spark, data_dir, "cohort")
     descriptions = {rule.feature: rule.description for rule in read_rules(spark, data_dir)}
     described = cohort.toDF(*(descriptions.get(name, name) for name in cohort.columns))

@@ -16,13 +16,19 @@ def _outcomes(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each model's predictions by actual and predicted class."""
+    """Count each model's predictions by actual and predicted class.
+
+    Every model and data split has all four cells, also the empty ones.
+    """
     metrics = evaluation.threshold_metrics(_outcomes(spark, data_dir), MODEL_AND_SPLIT)
     return evaluation.confusion_cells(metrics, MODEL_AND_SPLIT)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's accuracy, precision, recall, F1 and exact ROC-AUC."""
+    """Give each model's accuracy, precision, recall, F1 and exact ROC-AUC.
+
+    A rate with an empty denominator is 0. ROC-AUC counts ties half and is null unless both classes occur.
+    """
     metrics = evaluation.binary_metrics(_outcomes(spark, data_dir), MODEL_AND_SPLIT)
     return metrics.select(*MODEL_AND_SPLIT, "records", "positives", *evaluation.METRICS)
 
@@ -33,7 +39,10 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the corner points of each model's exact ROC curve, from the highest threshold down."""
+    """Give the corner points of each model's exact ROC curve, from the highest threshold down.
+
+    Point 0 is the origin. A threshold is left out if the next lower one adds just as many ill and healthy patients.
+    """
     return evaluation.roc_points(_outcomes(spark, data_dir), MODEL_AND_SPLIT)
 
 
@@ -59,12 +68,18 @@ def train_test_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the risk levels against reality: how many patients each gets, and how many of them were ill."""
+    """Check the risk levels against reality: how many patients each gets, and how many of them were ill.
+
+    Unconfirmed patients count in ``records`` and ``share``, but not in ``observed_rate``.
+    """
     return evaluation.risk_level_outcomes(read_table(spark, data_dir, "scored_outcomes"), MODEL_AND_SPLIT)
 
 
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each model separately by sex and by clinic, to find populations that it serves badly."""
+    """Test each model separately by sex and by clinic, to find populations that it serves badly.
+
+    Only test rows count, each once per ``dimension``. An unknown sex or clinic is a subgroup of its own.
+    """
     keys = ["model_name", "dimension", "subgroup"]
     by_subgroup = (
         _outcomes(spark, data_dir, "test")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.diagnosis import binary_class
 from riskloom.functions.templates import names_where
+from riskloom.models.preprocessing import Preprocessor, append_indicators
 from riskloom.operators.cleaning import fit_fills
-from riskloom.operators.preprocessing import Preprocessor, append_indicators
 from riskloom.operators.readings import as_numbers
 from riskloom.operators.splitting import split_counts, stratify
 from riskloom.runtime import output_folder
@@ -49,7 +49,11 @@ def scale_measures(spark: SparkSession, data_dir: str, measures: Sequence[str] =
 def one_hot_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, codes: Sequence[str] = MODEL_CODES
 ) -> DataFrame:
-    """Publish the exams with a named 0/1 column per category as ``encoded``; return which are 1 for each exam."""
+    """Publish the exams with a named 0/1 column per category as ``encoded``; return which are 1 for each exam.
+
+    Codes are cut to whole numbers, missing values form a last category ``nan``, and each code's first category gets
+    no column.
+    """
     encoded, names = append_indicators(read_table(spark, data_dir, "exams"), codes)
     stored = publish_parquet(encoded, f"{output_folder(spark, output_dir)}/encoded")
     ones = names_where("{x} = 1", names)
@@ -70,7 +74,10 @@ def fit_preprocessor_state(spark: SparkSession, data_dir: str, output_dir: str |
 def transform_new_exams(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, preprocessor_path: str | None = None
 ) -> DataFrame:
-    """Scale and encode exams with a saved state: the one at ``preprocessor_path``, or else the cohort's."""
+    """Scale and encode exams with a saved state: the one at ``preprocessor_path``, or else the cohort's.
+
+    Nothing is refitted or filled. A missing or unseen code sets no indicator and counts in ``unknown_codes``.
+    """
     path = preprocessor_path or _publish_cohort_preprocessor(spark, data_dir, output_dir)
     preprocessor = Preprocessor.load(spark, path)
     transformed = preprocessor.transform(read_table(spark, data_dir, "exams"))
@@ -78,15 +85,18 @@ def transform_new_exams(
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Assign each record to ``train`` or ``test``, with exact sizes and class shares and the same on every run."""
-    partition = stratify(read_table(spark, data_dir, "cohort"), "record_id", TARGET, seed=seed, test_share=test_share)
-    return partition.rows.select("record_id", TARGET, "data_split")
+    """Assign each record to ``train`` or ``test``, with exact sizes and class shares and the same on every run.
+
+    The number of test rows is rounded up. The choice follows from the id and the seed, never from feature values.
+    """
+    split = stratify(read_table(spark, data_dir, "cohort"), "record_id", TARGET, seed=seed, test_share=test_share)
+    return split.rows.select("record_id", TARGET, "data_split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Deal the records into folds whose sizes differ by at most 1, overall and within each class."""
-    partition = stratify(read_table(spark, data_dir, "cohort"), "record_id", TARGET, seed=seed, folds=folds)
-    return partition.rows.select("record_id", TARGET, "fold")
+    split = stratify(read_table(spark, data_dir, "cohort"), "record_id", TARGET, seed=seed, folds=folds)
+    return split.rows.select("record_id", TARGET, "fold")
 
 
 def split_report(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -96,6 +106,6 @@ def split_report(spark: SparkSession, data_dir: str, test_share: float = 0.2, se
 
 def split_and_scale(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Split the cohort and standardise all model features by the training rows alone, so that nothing leaks."""
-    partition = stratify(read_table(spark, data_dir, "cohort"), "record_id", TARGET, seed=seed, test_share=test_share)
-    scaler = Preprocessor.fit(partition.train, MODEL_FEATURES)
-    return scaler.scale(partition.rows).select("record_id", TARGET, "data_split", *MODEL_FEATURES)
+    split = stratify(read_table(spark, data_dir, "cohort"), "record_id", TARGET, seed=seed, test_share=test_share)
+    scaler = Preprocessor.fit(split.train, MODEL_FEATURES)
+    return scaler.scale(split.rows).select("record_id", TARGET, "data_split", *MODEL_FEATURES)

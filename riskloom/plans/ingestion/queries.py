@@ -14,12 +14,20 @@ from riskloom.sources.tables import read_table
 
 
 def ingest_and_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse all landed lines, fill their gaps and publish the processed table on which models are trained."""
+    """Parse all landed lines, fill their gaps and publish the processed table on which models are trained.
+
+    Every delivery counts, also a repeated one. Blank lines are skipped and overlong ones quarantined. The result has
+    a row without gaps for each remaining line that has a diagnosis; ranges are not checked.
+    """
     return run_ingestion(read_table(spark, data_dir, "landed_lines"), output_folder(spark, output_dir))
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivery's blank, short, full and overlong lines and its gaps, to catch bad files early."""
+    """Count each delivery's blank, short, full and overlong lines and its gaps, to catch bad files early.
+
+    A delivery is one file at one time. Gaps are counted in the lines that ingestion would take, so a header line
+    shows up as a full line with nothing but gaps.
+    """
     return audit_deliveries(read_table(spark, data_dir, "landed_lines"))
 
 

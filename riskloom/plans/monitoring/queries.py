@@ -11,17 +11,26 @@ from riskloom.sources.tables import read_table
 
 
 def request_metrics_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute the request counters and latency histograms of all calls and publish them for monitoring."""
+    """Compute the request counters and latency histograms of all calls and publish them for monitoring.
+
+    A call that died unanswered has the status ``none``. Only finite latencies enter the histograms.
+    """
     return run_metrics_snapshot(read_table(spark, data_dir, "access_log"), output_folder(spark, output_dir))
 
 
 def service_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each hour against the targets: 95 percent of calls under 100 ms, and under 0.1 percent errors."""
+    """Check each hour against the targets: 95 percent of calls under 100 ms, and under 0.1 percent errors.
+
+    An error is a status of 500 or more, or none at all. The percentile is exact.
+    """
     return traffic.service_levels(read_table(spark, data_dir, "access_log"))
 
 
 def client_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each client's traffic, failures, latency and busiest minute, for capacity and rate limits."""
+    """Summarise each client's traffic, failures, latency and busiest minute, for capacity and rate limits.
+
+    Anonymous calls form one client with a null id. Of equally busy minutes the earliest is given.
+    """
     return traffic.usage_by_client(read_table(spark, data_dir, "access_log"))
 
 
@@ -31,7 +40,11 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_increases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn scraped request and prediction counters into rates per minute, allowing for restarts."""
+    """Turn scraped request and prediction counters into rates per minute, allowing for restarts.
+
+    A sample below the one before it means a restart and counts in full. All growth since the previous sample goes to
+    the minute of the later one.
+    """
     return counters.rates_per_minute(read_table(spark, data_dir, "counter_samples"))
 
 
@@ -42,7 +55,10 @@ def latency_p95_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instance_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each instance's availability against the 99.9 percent target; three failed scrapes are an outage."""
+    """Measure each instance's availability against the 99.9 percent target; three failed scrapes are an outage.
+
+    Failures count as consecutive whatever time lies between them.
+    """
     return counters.uptime(read_table(spark, data_dir, "counter_samples"))
 
 
@@ -56,7 +72,10 @@ def parse_service_log(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def logged_prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show from the text log how each day's predictions spread over the risk levels."""
+    """Show from the text log how each day's predictions spread over the risk levels.
+
+    The level is taken as logged, because the logged probability is rounded.
+    """
     return text_log.prediction_distribution(read_table(spark, data_dir, "service_log"))
 
 

@@ -19,7 +19,10 @@ def _classified_exams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole exploratory analysis of the cohort, publish its tables and return its summary."""
+    """Run the whole exploratory analysis of the cohort, publish its tables and return its summary.
+
+    The summary has a row per finding: size, class balance, gaps, column types, ages, and high readings.
+    """
     output_dir = output_folder(spark, output_dir)
     descriptions = {rule.feature: rule.description for rule in read_rules(spark, data_dir)}
     return run_profile(spark, snapshot_cohort(spark, data_dir, output_dir), descriptions, output_dir)
@@ -32,13 +35,19 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give count, mean, sample deviation, range and exact quartiles of every feature and the raw severity."""
+    """Give count, mean, sample deviation, range and exact quartiles of every feature and the raw severity.
+
+    Quartiles interpolate linearly between the sorted values. A column without values is listed with ``n`` 0.
+    """
     counts = complete_value_counts(read_exam_numbers(spark, data_dir), FILE_COLUMNS)
     return profiling.describe(counts).withColumnRenamed("feature", "column_name")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the severity grades fall into healthy and ill, and whether the two classes are balanced."""
+    """Show how the severity grades fall into healthy and ill, and whether the two classes are balanced.
+
+    There is a row per grade. Classes count as balanced if 40 to 60 percent of the diagnosed exams are ill.
+    """
     grades = profiling.class_distribution(read_exam_numbers(spark, data_dir), TARGET)
     return grades.withColumnsRenamed({"records": "exams", "class_records": "class_exams"})
 
@@ -50,7 +59,10 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """Build an equal-width histogram of every measure, with its mean."""
+    """Build an equal-width histogram of every measure, with its mean.
+
+    The largest value falls into the last bin. A constant measure has a single bin, and an empty one has none.
+    """
     return profiling.histograms(read_exam_numbers(spark, data_dir), MEASURES, bins)
 
 
@@ -66,12 +78,18 @@ def top_target_correlations(spark: SparkSession, data_dir: str, count: int = 5)
 
 
 def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every measure between healthy and ill patients by its quartiles, whiskers and outliers."""
+    """Compare every measure between healthy and ill patients by its quartiles, whiskers and outliers.
+
+    Whiskers are the most extreme values within 1.5 interquartile ranges of the class's own quartiles.
+    """
     return profiling.box_statistics(value_counts(_classified_exams(spark, data_dir), MEASURES, [TARGET]), TARGET)
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each measure's values that lie more than 1.5 interquartile ranges beyond its quartiles."""
+    """Count each measure's values that lie more than 1.5 interquartile ranges beyond its quartiles.
+
+    A value right on a bound is no outlier. The percentage is of all exams, also those that lack the measure.
+    """
     return profiling.outlier_counts(complete_value_counts(read_exam_numbers(spark, data_dir), MEASURES))
 
 
@@ -87,5 +105,8 @@ def approx_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each clinic's class balance, gaps, ages and shares of high cholesterol and blood pressure."""
+    """Give each clinic's class balance, gaps, ages and shares of high cholesterol and blood pressure.
+
+    Prevalence is over the diagnosed exams. The shares are over all exams, and a missing reading is never high.
+    """
     return key_findings(read_exam_numbers(spark, data_dir), FILE_COLUMNS, by=["source"])

@@ -16,23 +16,35 @@ def best_model_per_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out every trained model with its parameters, metrics and data sizes, ranked within its comparison."""
+    """Lay out every trained model with its parameters, metrics and data sizes, ranked within its comparison.
+
+    Models without a ROC-AUC come last. The sizes are null where the comparison's own run is lost.
+    """
     return runs.comparison_table(read_table(spark, data_dir, "training_runs"))
 
 
 def model_registry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the trained models as successive versions of their name, each beside its predecessor's ROC-AUC."""
+    """Number the trained models as successive versions of their name, each beside its predecessor's ROC-AUC.
+
+    Versions count within an experiment, in the order in which the runs ended.
+    """
     return runs.registry_versions(read_table(spark, data_dir, "training_runs"))
 
 
 def served_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the model that each experiment serves now: the winner of its newest finished comparison."""
+    """Describe the model that each experiment serves now: the winner of its newest finished comparison.
+
+    A newer comparison replaces an older one even if it scores worse, but not if it has no winner.
+    """
     outcomes = runs.comparison_outcomes(read_table(spark, data_dir, "training_runs"))
     return runs.served_model_record(runs.newest_per_experiment(runs.served_model_candidates(outcomes)))
 
 
 def export_results_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one JSON line per comparison as ``results``, holding each model's parameters and scores."""
+    """Publish one JSON line per comparison as ``results``, holding each model's parameters and scores.
+
+    Of several attempts at one model the last counts. Scores that are not finite become JSON null.
+    """
     documents = materialize(results_documents(read_table(spark, data_dir, "training_runs")))
     lines = documents.select(F.format_string('{"parent_run_id":%d,"document":%s}', "parent_run_id", "document"))
     publish_lines(lines, f"{output_folder(spark, output_dir)}/results")

@@ -37,7 +37,11 @@ def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_single_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = SERVED_VERSION
 ) -> DataFrame:
-    """Answer each single-patient request with status, probability, prediction and risk level."""
+    """Answer each single-patient request with status, probability, prediction and risk level.
+
+    A body must be one strict JSON object that gives every feature within the catalogue's rules, as a number, numeric
+    text or boolean. Any other body gets status 422 and no decision.
+    """
     package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
     requests = read_table(spark, data_dir, "score_requests")
     return run_single_scoring(requests, rules, package, output_folder(spark, output_dir))
@@ -46,7 +50,11 @@ def score_single_requests(
 def score_batch_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = SERVED_VERSION
 ) -> DataFrame:
-    """Answer each batch request with a prediction per patient and class totals, or reject it as a whole."""
+    """Answer each batch request with a prediction per patient and class totals, or reject it as a whole.
+
+    One invalid patient gives the request status 422, and an empty list gives 500. Either has one row, with
+    ``patient_id`` 0.
+    """
     package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
     requests = read_table(spark, data_dir, "score_requests")
     return run_batch_scoring(requests, rules, package, output_folder(spark, output_dir))
@@ -59,7 +67,11 @@ def landed_files_to_served_scores(spark: SparkSession, data_dir: str, output_dir
 
 
 def request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain every rejected request: which patient and which field broke which rule."""
+    """Explain every rejected request: which patient and which field broke which rule.
+
+    A field is ``missing``, of the wrong ``type`` or out of ``range``. The rule ``record`` marks a list element that
+    is no object, and ``body``, on patient 0, a body that cannot be read at all.
+    """
     requests = unique_requests(read_table(spark, data_dir, "score_requests"), SINGLE_ENDPOINT, BATCH_ENDPOINT)
     violations = list_violations(check_patients(requests, read_rules(spark, data_dir)))
     return violations.select("request_id", "patient_id", "feature", "rule", "client_id")
@@ -72,7 +84,10 @@ def flatten_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_risk_mix(spark: SparkSession, data_dir: str, model: str = SERVED_VERSION) -> DataFrame:
-    """Show per client how many requests were accepted and how its patients spread over the risk levels."""
+    """Show per client how many requests were accepted and how its patients spread over the risk levels.
+
+    Anonymous requests form one client with a null id.
+    """
     opens_request = F.col("patient_id") <= 1
     return (
         answer(_checked_requests(spark, data_dir), load_model(spark, data_dir, model))
@@ -97,7 +112,11 @@ def prediction_counts(spark: SparkSession, data_dir: str, model: str = SERVED_VE
 
 
 def serving_vs_training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the patients of valid requests with the cohort, feature by feature, to notice drift."""
+    """Compare the patients of valid requests with the cohort, feature by feature, to notice drift.
+
+    ``shift`` is the difference of the means in the cohort's deviations, and ``outside`` counts the served values
+    beyond the cohort's range.
+    """
     served = _checked_requests(spark, data_dir).where(is_accepted())
     return drift(read_table(spark, data_dir, "cohort"), served, FEATURES)
 
@@ -111,13 +130,19 @@ def score_exams_logistic(
 
 
 def score_cohort_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every cohort record with the stored forest."""
+    """Score every cohort record with the stored forest.
+
+    The probability is the mean of the trees' leaf shares, not a vote.
+    """
     package = ModelPackage.from_nodes(read_table(spark, data_dir, "forest_nodes"))
     return package.score(read_table(spark, data_dir, "cohort")).select("record_id", *DECISION)
 
 
 def model_version_agreement(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> DataFrame:
-    """Show how the cohort would move between risk levels if another stored version replaced the served one."""
+    """Show how the cohort would move between risk levels if another stored version replaced the served one.
+
+    There is a row per other version and pair of risk levels; ``flipped`` counts changes of the predicted class.
+    """
     models = stored_models(read_table(spark, data_dir, "model_terms"))
     if version not in models:
         raise MissingOutputError(f"No model of version {version} is stored.")

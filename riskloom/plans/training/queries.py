@@ -26,25 +26,38 @@ ALL_ROWS = TrainingSettings(test_share=0.0, folds=1)
 def train_and_select_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Tune and test a logistic regression and a random forest, log both and publish the better one."""
+    """Tune and test a logistic regression and a random forest, log both and publish the better one.
+
+    There is a row per model with its best parameters, their cross-validation score and its test results. On equal
+    ROC-AUC the logistic regression wins.
+    """
     output_dir = output_folder(spark, output_dir)
     return jobs.run_model_selection(spark, snapshot_cohort(spark, data_dir, output_dir), output_dir, settings)
 
 
 def train_default_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate and test both learners without tuning, and publish the more accurate one."""
+    """Cross-validate and test both learners without tuning, and publish the more accurate one.
+
+    All model features are standardised, codes as plain numbers. The ``weighted`` rates average both classes by size.
+    """
     output_dir = output_folder(spark, output_dir)
     return jobs.run_untuned_models(spark, snapshot_cohort(spark, data_dir, output_dir), output_dir)
 
 
 def train_quick_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and publish one fixed forest, quickly enough for automated builds."""
+    """Train and publish one fixed forest, quickly enough for automated builds.
+
+    The result has the size and accuracy of the training side and of the test side.
+    """
     output_dir = output_folder(spark, output_dir)
     return jobs.run_quick_forest(spark, snapshot_cohort(spark, data_dir, output_dir), output_dir)
 
 
 def logistic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the default logistic regression on all records and give each one's fitted probability."""
+    """Fit the default logistic regression on all records and give each one's fitted probability.
+
+    All model features are standardised, codes as plain numbers. The penalty is L2 with ``c`` 1.
+    """
     cohort = read_table(spark, data_dir, "cohort")
     with open_study(cohort, ALL_ROWS, Inputs.SCALED) as study:
         package = study.fit(LogisticRegression())
@@ -52,7 +65,10 @@ def logistic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_weights_by_penalty(spark: SparkSession, data_dir: str, settings: TrainingSettings = ALL_ROWS) -> DataFrame:
-    """Fit every setting of the logistic grid on all records and list the weights, to see what each one keeps."""
+    """Fit every setting of the logistic grid on all records and list the weights, to see what each one keeps.
+
+    ``objective`` is the minimum reached: ``c`` times the summed log loss plus the penalty.
+    """
     with open_study(read_table(spark, data_dir, "cohort"), settings, Inputs.ENCODED) as study:
         grid = settings.logistic_points
         fits = fit_together(study.training, [(point, NO_FOLD) for point in grid])
@@ -66,7 +82,10 @@ def logistic_weights_by_penalty(spark: SparkSession, data_dir: str, settings: Tr
 
 
 def logistic_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the default logistic regression separately for every clinic that has both classes."""
+    """Fit the default logistic regression separately for every clinic that has both classes.
+
+    ``weights`` are in the file order of the model features, which are standardised within the clinic.
+    """
     return fit_per_group(read_table(spark, data_dir, "cohort"), "source", "record_id", TARGET, MODEL_FEATURES)
 
 
@@ -96,7 +115,10 @@ def _grid_search(
 def logistic_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Score every setting of the logistic grid on every fold, and publish the best one refitted on all records."""
+    """Score every setting of the logistic grid on every fold, and publish the best one refitted on all records.
+
+    Of settings with equal mean scores the smaller ``c`` wins, and then ``l1``.
+    """
     scores = _grid_search(spark, data_dir, output_dir, settings, settings.logistic_points, "c double, penalty string")
     return scores.withColumn("c", F.col("c").cast("string"))
 
@@ -104,7 +126,10 @@ def logistic_grid_search(
 def forest_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = SMALL_GRIDS
 ) -> DataFrame:
-    """Score every setting of the forest grid on every fold, and publish the best one refitted on all records."""
+    """Score every setting of the forest grid on every fold, and publish the best one refitted on all records.
+
+    Of settings with equal mean scores the shallower forest wins, and then the one with fewer trees.
+    """
     parameters = ", ".join(f"{name} int" for name in settings.forest_grid)
     return _grid_search(spark, data_dir, output_dir, settings, settings.forest_points, parameters)
 
@@ -114,7 +139,7 @@ def forest_saved_predictions(spark: SparkSession, data_dir: str, output_dir: str
     with open_study(read_table(spark, data_dir, "cohort"), TrainingSettings(folds=1), Inputs.ENCODED) as study:
         trained = study.fit(jobs.QUICK_FOREST)
     reloaded = ModelPackage.load(spark, trained.save(spark, f"{output_folder(spark, output_dir)}/best_model"))
-    twice = reloaded.score(trained.score(study.partition.rows).withColumnRenamed("probability", "as_trained"))
+    twice = reloaded.score(trained.score(study.split.rows).withColumnRenamed("probability", "as_trained"))
     scored = materialize(twice.select("record_id", TARGET, "data_split", *DECISION, "as_trained"))
     if differing := scored.where(~F.col("probability").eqNullSafe(F.col("as_trained"))).count():
         raise RiskloomError(f"The reloaded package scores {differing:,} records differently than the trained one.")

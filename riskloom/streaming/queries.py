@@ -53,7 +53,10 @@ def stream_score_requests(
     every: str | None = None,
     model: str = SERVED_VERSION,
 ) -> DataFrame:
-    """Score single and batch requests as they arrive; invalid ones go to ``quarantine`` with their reasons."""
+    """Score single and batch requests as they arrive; invalid ones go to ``quarantine`` with their reasons.
+
+    The table ``scores`` has a row per patient of every valid request, with the version of the model that scored it.
+    """
     folder = f"{output_folder(spark, output_dir)}/scored_requests"
     package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
     scores = StoredTable(f"{folder}/scores", SCORES_SCHEMA)
@@ -123,7 +126,10 @@ def stream_request_rates(
 def stream_latency_histogram(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a cumulative latency histogram per hour and endpoint."""
+    """Keep a cumulative latency histogram per hour and endpoint.
+
+    ``buckets`` counts the calls that took at most each of ``traffic.LATENCY_BOUNDS``.
+    """
     folder = f"{output_folder(spark, output_dir)}/latency_histogram"
     keys = ["hour_start", "endpoint"]
     histograms = StoredTable(
@@ -166,7 +172,10 @@ def stream_running_profile(
 def stream_current_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each experiment's served-model record current: every finished comparison replaces it with its winner."""
+    """Keep each experiment's served-model record current: every finished comparison replaces it with its winner.
+
+    Models may arrive before or after their comparison. The result is that of ``served_model_info``.
+    """
     folder = f"{output_folder(spark, output_dir)}/current_model"
     records = StoredTable(
         f"{folder}/table",

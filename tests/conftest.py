@@ -12,6 +12,8 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 FIXED_TABLES = ("feature_catalog", "model_terms", "forest_nodes")
+# Tests run many tiny jobs, for which the optimising compiler of the JVM costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.shuffle.partitions", 8)
         .config("spark.sql.session.timeZone", "America/New_York")

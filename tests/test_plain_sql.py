@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.plans.catalog import all_queries
+from riskloom.plans.index import all_queries
 from riskloom.plans.plain_sql import has_plain_sql
 from tests.support import assert_matches_plain_sql
 

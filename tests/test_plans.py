@@ -5,7 +5,7 @@ import re
 import pytest
 
 from riskloom.errors import SettingsError
-from riskloom.plans.catalog import all_queries
+from riskloom.plans.index import all_queries
 from riskloom.runtime import shared_folder
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import MissingOutputError
 from riskloom.functions.diagnosis import binary_class, decision_columns
+from riskloom.models.preprocessing import Preprocessor, append_indicators
 from riskloom.operators.cleaning import fit_fills
-from riskloom.operators.preprocessing import Preprocessor, append_indicators
 from riskloom.plans.features import queries
 from riskloom.runtime import local_frame
 from riskloom.schema import FILE_COLUMNS

@@ -107,6 +107,14 @@ def test_batches_are_answered_in_order_or_quarantined_whole(spark, data_dir, pat
     assert (empty.http_status, empty.reasons) == (500, [(0, "", "empty")])
 
 
+def test_one_bad_patient_at_the_end_of_a_very_long_batch(spark, data_dir, patients, tmp_path):
+    body = json.dumps({"patients": patients * 4_000 + [None]})
+    write_tables(data_dir, {"score_requests": [{"request_id": 9, "endpoint": "/predict/batch", "body": body}]})
+    queries.score_batch_requests(spark, data_dir, str(tmp_path))
+    rejected = read_parquet(spark, f"{tmp_path}/quarantine").where("request_id = 9").first()
+    assert (rejected.reasons, rejected.body) == ([(48_001, "", "record")], body)
+
+
 @pytest.mark.parametrize("query", [queries.score_single_requests, queries.score_exams_logistic])
 def test_an_unknown_model_version_is_an_error(spark, awkward_dir, query):
     with pytest.raises(MissingOutputError, match="No model of version 7"):

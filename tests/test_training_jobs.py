@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from riskloom.errors import SettingsError
+from riskloom.errors import SettingsError, UnusableDataError
 from riskloom.models.forest import UNLIMITED_DEPTH
 from riskloom.models.package import ModelPackage
 from riskloom.plans.features.queries import stratified_split
@@ -14,7 +14,7 @@ from riskloom.plans.training import queries
 from riskloom.settings import DEFAULT_SETTINGS, SMALL_GRIDS
 from riskloom.sources.formats import read_document, read_parquet
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, keyed, pairwise_auc, rows_of
+from tests.support import assert_same_rows, keyed, pairwise_auc, rows_of, write_tables
 
 
 def held_out_scores(spark, data_dir, package_path):
@@ -82,6 +82,12 @@ def test_quick_forest(spark, awkward_dir, tmp_path):
     assert f"{sides['test']['accuracy']:.4f}" in read_document(spark, f"{tmp_path}/report", "training.md")
 
 
+def test_repeated_keys_are_refused(spark, awkward_rows, tmp_path):
+    data_dir = write_tables(tmp_path, {"cohort": awkward_rows["cohort"][:50] * 2})
+    with pytest.raises(UnusableDataError, match="share a key"):
+        queries.forest_grid_search(spark, data_dir)
+
+
 def test_settings_from_toml():
     settings = DEFAULT_SETTINGS.updated_from_toml('folds = 3\n[forest_grid]\nmax_depth = ["unlimited", 4]')
     assert (settings.folds, [point.max_depth for point in settings.forest_points]) == (3, [4, UNLIMITED_DEPTH])
