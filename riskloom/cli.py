@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import RiskloomError, SettingsError
@@ -189,7 +190,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     session = SparkSession.builder.appName(f"riskloom {arguments.command}").config("spark.ui.enabled", False)
     try:
         arguments.run(session.getOrCreate(), arguments).show(truncate=40)
-    except RiskloomError as error:
+    except (RiskloomError, AnalysisException) as error:
         print(f"riskloom {arguments.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -11,6 +11,7 @@ REQUEST_MESSAGE = r"\A[A-Z]++ /[^ ]*+ - [0-9]{3}\z"
 PREDICTION_PREFIX = "Prediction made - "
 PREDICTION_MESSAGE = rf"\A{PREDICTION_PREFIX}Risk: (Low|Medium|High), Probability: ([0-9]\.[0-9]{{3}})\z"
 BATCH_PREFIX = "Batch prediction completed - "
+BATCH_MESSAGE = rf"\A{BATCH_PREFIX}Total: ([0-9]{{1,9}}), Positive: ([0-9]{{1,9}})\z"
 ERROR_LEVELS = ("ERROR", "CRITICAL")
 UNPARSED = "unparsed"
 
@@ -77,6 +78,28 @@ def prediction_distribution(log: DataFrame) -> DataFrame:
     )
 
 
+def batch_totals(log: DataFrame) -> DataFrame:
+    """Per day the logged batches, their patients, the largest one, and the patients predicted to be ill."""
+    batches = (
+        split_lines(log.where(F.col("line_text").contains(BATCH_PREFIX)))
+        .where(F.col("message").rlike(BATCH_MESSAGE))
+        .select(
+            "log_id",
+            F.col("logged_at").cast("date").alias("day"),
+            F.regexp_extract("message", BATCH_MESSAGE, 1).cast("int").alias("size"),
+            F.regexp_extract("message", BATCH_MESSAGE, 2).cast("int").alias("ill"),
+        )
+        .distinct()
+    )
+    return batches.groupBy("day").agg(
+        F.count("*").alias("batches"),
+        F.sum("size").alias("patients"),
+        F.max("size").alias("largest_batch"),
+        F.sum("ill").alias("positives"),
+        F.try_divide(F.sum("ill"), F.sum("size")).alias("positive_share"),
+    )
+
+
 def error_summary(log: DataFrame) -> DataFrame:
     """Error lines per hour, level and cause, which is the message up to its first colon."""
     errors = (

@@ -9,9 +9,11 @@ from riskloom.operators.joins import Lookup
 from riskloom.operators.lines import DELIVERY, FILE
 from riskloom.runtime import concurrently
 from riskloom.schema import TABLE_SCHEMAS
+from riskloom.sources import files
 from riskloom.sources.formats import read_folders
 from riskloom.sources.versions import all_versions, is_published, publishing
 
+_SNAPSHOT_MARK = "_SNAPSHOT"
 _SCHEMAS = {
     "lines": TABLE_SCHEMAS["landed_lines"],
     "deliveries": "source string, file_name string, landed_at timestamp_ntz",
@@ -23,7 +25,7 @@ class RawZone:
     """Each merge publishes its new lines together with the list of their deliveries, and touches nothing else.
 
     A merge therefore costs what its batch costs, and a stop leaves either all of it or none. Reading keeps the
-    lines of each file's newest delivery. To shed replaced lines, merge ``read()`` into a zone at a new path.
+    lines of each file's newest delivery. Call ``compact`` when many lines have been replaced.
     """
 
     spark: SparkSession
@@ -40,16 +42,20 @@ class RawZone:
             lines = lines.join(known, "line_id", "left_anti")
         if new or (repeated and not lines.isEmpty()):
             with publishing(self.spark, self.path) as folder:
-                writes = [
-                    lambda: lines.write.parquet(f"{folder}/lines"),
-                    lambda: current.table.select(*DELIVERY).write.parquet(f"{folder}/deliveries"),
-                ]
-                concurrently(self.spark, writes)
+                self._write(lines, current.table, folder)
+
+    def compact(self) -> None:
+        """Rewrite the current lines as one snapshot. Earlier folders are then no longer read and may be retired."""
+        with publishing(self.spark, self.path) as folder:
+            self._write(self.read(), self._newest_deliveries(), folder)
+            files.write_text(self.spark, f"{folder}/{_SNAPSHOT_MARK}", "")
 
     def read(self) -> DataFrame:
         """The lines of every file's newest delivery."""
-        newest = self._stored("deliveries").groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"))
-        return Lookup(newest, DELIVERY).join(self._stored("lines"), "left_semi")
+        return Lookup(self._newest_deliveries(), DELIVERY).join(self._stored("lines"), "left_semi")
+
+    def _newest_deliveries(self) -> DataFrame:
+        return self._stored("deliveries").groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"))
 
     def _current_deliveries(self, batch: DataFrame) -> DataFrame:
         """The deliveries in ``batch`` that no other one outdates, and whether each ``is_stored`` already."""
@@ -63,6 +69,19 @@ class RawZone:
             .selectExpr(*DELIVERY, "landed_at <=> stored_at AS is_stored")
         )
 
+    def _write(self, lines: DataFrame, deliveries: DataFrame, folder: str) -> None:
+        writes = [
+            lambda: lines.write.parquet(f"{folder}/lines"),
+            lambda: deliveries.select(*DELIVERY).write.parquet(f"{folder}/deliveries"),
+        ]
+        concurrently(self.spark, writes)
+
     def _stored(self, part: str) -> DataFrame:
-        merges = [folder for folder in all_versions(self.spark, self.path) if is_published(self.spark, folder)]
-        return read_folders(self.spark, [f"{folder}/{part}" for folder in merges], _SCHEMAS[part])
+        """The ``lines`` or ``deliveries`` of all published merges back to the last snapshot."""
+        folders = []
+        for folder in reversed(all_versions(self.spark, self.path)):
+            if is_published(self.spark, folder):
+                folders.append(f"{folder}/{part}")
+                if files.exists(self.spark, f"{folder}/{_SNAPSHOT_MARK}"):
+                    break
+        return read_folders(self.spark, folders, _SCHEMAS[part])

@@ -79,6 +79,11 @@ def logged_prediction_distribution(spark: SparkSession, data_dir: str) -> DataFr
     return text_log.prediction_distribution(read_table(spark, data_dir, "service_log"))
 
 
+def logged_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up each day's batch predictions from the text log, which has one line per batch and none per patient."""
+    return text_log.batch_totals(read_table(spark, data_dir, "service_log"))
+
+
 def logged_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the text log's errors by hour and cause, with the instances affected, as a basis for alerts."""
     return text_log.error_summary(read_table(spark, data_dir, "service_log"))

@@ -21,6 +21,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -29,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()

@@ -1,12 +1,15 @@
 """Starting streams and dropping their repeated rows."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.runtime import is_local
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # Seen ids are kept for good, so state lives on disk rather than on the heap, and only its changes are uploaded.
 # Keeping count of its rows would cost a second lookup per id.
@@ -50,17 +53,31 @@ def run_streams(spark: SparkSession, *writers: DataStreamWriter, every: str | No
     If one stream fails, the others are stopped and its error is raised.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
     started = []
+    try:
+        with _state_defaults(spark):
+            for writer in writers:
+                started.append(writer.trigger(**trigger).start())
+        running = started
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in started:
+            query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for state that the session leaves open. A stream copies them when it starts."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Partitions of state are never merged, and Spark's default of 200 stores is too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_DEFAULTS[name])
-        for writer in writers:
-            started.append(writer.trigger(**trigger).start())
-        while not all([query.awaitTermination(1) for query in started]):
-            pass
+            spark.conf.set(name, defaults[name])
+        yield
     finally:
         for name in unset:
             spark.conf.unset(name)
-        for query in started:
-            query.stop()

@@ -162,6 +162,7 @@ def _service_log(rng):
     messages += ["GET /x - 200\n", "Batch prediction completed - Total: 9", "a - b - c"]
     messages += ["", ": x", "Cause : a: b", "x\ny"]
     messages += [f"Prediction made - Risk: {end}" for end in ("Low, Probability: 0.12", "low, Probability: 0.123")]
+    messages += [f"Batch prediction completed - Total: {size}, Positive: {size // 2}" for size in (0, 9, 10**20)]
     bad_stamps = ["2023-02-29 10:00:00,000", "2024-03-10 24:00:00,000", "2024-03-10 23:59:60,000", "2024-03-10"]
     for number in range(600):
         stamp = f"{_moment(rng, rng.choice([300, 3_000])):%Y-%m-%d %H:%M:%S},{rng.randrange(1000):03d}"

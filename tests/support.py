@@ -30,7 +30,9 @@ def write_tables(data_dir, tables, files=1):
         folder.mkdir(parents=True, exist_ok=True)
         for part in range(files):
             table = pa.Table.from_pylist(rows[part::files], _arrow_schema(name))
-            pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+            # Running streams skip hidden files, so they never meet a half-written one.
+            pq.write_table(table, folder / ".arriving")
+            (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

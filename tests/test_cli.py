@@ -99,3 +99,5 @@ def test_failures_give_a_message_and_a_status(service, tmp_path, capsys):
     assert "both classes" in capsys.readouterr().err
     assert run("score-single", **service, model=tmp_path / "nothing", output=tmp_path) == 1
     assert "No model is stored" in capsys.readouterr().err
+    assert run("ingest", files=tmp_path / "nowhere", output=tmp_path) == 1
+    assert "nowhere" in capsys.readouterr().err

@@ -41,6 +41,15 @@ def test_a_delivery_may_come_twice_or_in_pieces(zone):
     assert stored(zone) == [1, 2]
 
 
+def test_after_compaction_replaced_lines_are_no_longer_read(zone):
+    deliver(zone, ("a", 1, 1), ("b", 1, 2))
+    deliver(zone, ("a", 2, 3))
+    zone.compact()
+    deliver(zone, ("a", 1, 1))
+    assert stored(zone) == [2, 3]
+    assert all("/v000003/" in path for path in zone.read().inputFiles())
+
+
 def test_a_stop_leaves_no_half_replaced_file(zone, stop_before_publishing):
     deliver(zone, ("a", 1, 1))
     with stop_before_publishing():

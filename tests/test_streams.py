@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is cut, and resume after a stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,21 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, awkward_rows, tmp_path, n
     assert_matches_plain_sql(query(spark, write_tables(data_dir, {table: rows[2::3]}), str(output)), name, data_dir)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, awkward_rows, tmp_path):
+    data_dir = write_tables(tmp_path, {"exams": awkward_rows["exams"][::2]})
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(queries.stream_running_profile, spark, data_dir, every="100 milliseconds")
+        while not spark.streams.active and not result.done():
+            time.sleep(0.05)
+        (stream,) = spark.streams.active
+        stream.processAllAvailable()
+        write_tables(data_dir, {"exams": awkward_rows["exams"][1::2]})
+        while sum(batch.numInputRows for batch in stream.recentProgress) < len(awkward_rows["exams"]):
+            stream.processAllAvailable()
+        stream.stop()
+    assert_matches_plain_sql(result.result(), "stream_running_profile", data_dir)
+
+
 def test_rejected_input_is_quarantined_once(spark, awkward_dir, awkward_rows, tmp_path):
     scored = {row.request_id for row in queries.stream_score_requests(spark, awkward_dir, str(tmp_path)).collect()}
     quarantine = StoredTable(f"{tmp_path}/scored_requests/quarantine", queries.REJECTED_REQUESTS_SCHEMA)
