@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import product
 from typing import ClassVar
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import SettingsError
 from riskloom.functions.templates import array_of
-from riskloom.models.forest_growth import Growth, bins_of
+from riskloom.models.forest_growth import Growth, bins_of, grow_in_groups
 from riskloom.models.forest_model import NODE_SCHEMA, ForestModel
 from riskloom.models.training_set import NO_FOLD, TrainingSet
 from riskloom.models.tree_steps import VOTE_UNIT, Recipe, Trees
@@ -51,12 +51,9 @@ class RandomForest:
 
     def fit(self, training: TrainingSet) -> ForestModel:
         """Grow the forest on all training rows."""
-        growth = Growth(training, _recipe(training, [self], held_out=[NO_FOLD]))
-        as_rows = partial(_node_rows, [term.name for term in training.terms])
-        nodes = growth.finish(lambda trees, grown, _: as_rows(trees, grown), NODE_SCHEMA)
-        if len(growth.settled):
-            nodes = nodes.union(nodes.sparkSession.createDataFrame(as_rows(growth.crown, growth.settled), NODE_SCHEMA))
-        return ForestModel(training.terms, materialize(nodes))
+        names, recipe = [term.name for term in training.terms], _recipe(training, [self], held_out=[NO_FOLD])
+        groups = [materialize(_node_table(growth, names)) for growth in grow_in_groups(training, recipe)]
+        return ForestModel(training.terms, reduce(DataFrame.union, groups))
 
     @staticmethod
     def cross_predict(training: TrainingSet, grid: Sequence["RandomForest"]) -> DataFrame:
@@ -66,15 +63,20 @@ class RandomForest:
         earlier. So one forest per fold and ``min_leaf`` answers for the whole grid, exactly as separate fits
         would. Held-out rows travel with the training rows, so these forests are never stored.
         """
-        growth = Growth(training, _recipe(training, grid, held_out=range(len(training.fold_rows))))
+        recipe = _recipe(training, grid, held_out=range(len(training.fold_rows)))
         harvest = partial(_held_out_votes, [astuple(point) for point in grid])
-        schema = "row_hash bigint, fold int, actual int, " + ", ".join(f"votes_{no} bigint" for no in range(len(grid)))
-        votes = growth.finish(harvest, schema)
-        if len(growth.settled):
-            votes = votes.union(growth.harvest_crown(harvest, schema))
-        shares = array_of(f"sum(votes_{no}) / {point.trees * VOTE_UNIT}" for no, point in enumerate(grid))
-        per_row = votes.groupBy("row_hash", "fold", "actual").agg(shares.alias("shares"))
-        return per_row.select("row_hash", "fold", "actual", F.posexplode_outer("shares").alias("point", "probability"))
+        row, columns = ["row_hash", "fold", "actual"], [f"votes_{point}" for point in range(len(grid))]
+        schema = "row_hash bigint, fold int, actual int, " + ", ".join(f"{name} bigint" for name in columns)
+        totals = None
+        for growth in grow_in_groups(training, recipe):
+            votes = growth.finish(harvest, schema)
+            if len(growth.settled):
+                votes = votes.union(growth.harvest_crown(harvest, schema))
+            if totals is not None:
+                votes = votes.union(materialize(totals))
+            totals = votes.groupBy(row).sum(*columns).toDF(*row, *columns)
+        shares = array_of(f"{name} / {point.trees * VOTE_UNIT}" for name, point in zip(columns, grid))
+        return totals.select(*row, F.posexplode_outer(shares).alias("point", "probability"))
 
 
 def _recipe(training: TrainingSet, grid: Sequence[RandomForest], held_out: Sequence[int]) -> Recipe:
@@ -85,11 +87,20 @@ def _recipe(training: TrainingSet, grid: Sequence[RandomForest], held_out: Seque
     return Recipe(number, fold, min_leaf, max_depth, min_split, training.bin_edges, training.seed)
 
 
+def _node_table(growth: Growth, input_names: Sequence[str]) -> DataFrame:
+    """All nodes of the finished trees: those that the tasks grow, and the settled ones of the crown."""
+    grown = growth.finish(lambda trees, nodes, _: _node_rows(input_names, trees, nodes), NODE_SCHEMA)
+    if not len(growth.settled):
+        return grown
+    settled = _node_rows(input_names, growth.crown, growth.settled)
+    return grown.union(grown.sparkSession.createDataFrame(settled, NODE_SCHEMA))
+
+
 def _node_rows(input_names: Sequence[str], trees: Trees, nodes: np.ndarray) -> pa.Table:
     """``nodes`` in ``NODE_SCHEMA``."""
 
     def node_id(index: np.ndarray) -> np.ndarray:
-        return trees.tree[index] << UNLIMITED_DEPTH + 1 | trees.path[index]
+        return (trees.recipe.number[trees.tree[index]] << (UNLIMITED_DEPTH + 1)) | trees.path[index]
 
     def impurity(index: np.ndarray) -> np.ndarray:
         return 2 * trees.positive[index] * (1 - trees.positive[index] / trees.weight[index])
@@ -101,7 +112,7 @@ def _node_rows(input_names: Sequence[str], trees: Trees, nodes: np.ndarray) -> p
     return pa.table(
         {
             "node_id": node_id(nodes),
-            "tree_no": trees.tree[nodes].astype(np.int32),
+            "tree_no": trees.recipe.number[trees.tree[nodes]].astype(np.int32),
             "is_root": trees.depth[nodes] == 0,
             "feature": pa.array(input_names).take(pa.array(used, mask=is_leaf)),
             "threshold": pa.array(np.concatenate(edges)[first_edge[used] + trees.bin[nodes]], mask=is_leaf),

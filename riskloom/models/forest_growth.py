@@ -21,7 +21,8 @@ from riskloom.models.tree_steps import COUNTS, Cells, Recipe, Splits, Trees
 TASK_ROWS = 1_000_000
 # Small nodes are bundled, and input rows are taken, about this many rows at a time.
 BLOCK_ROWS = 200_000
-MAX_CROWN_NODES = 2_000_000
+# The crown is broadcast, at 88 bytes a node. This holds a full tree of depth 20.
+MAX_CROWN_NODES = 2**21
 _NODES_PER_CHOICE = 64
 _BUNDLES_PER_TASK = 64
 
@@ -76,7 +77,7 @@ class Growth:
         self.crown = Trees.roots(recipe, training.size)
         while True:
             if self.crown.size > MAX_CROWN_NODES:
-                raise SizeLimitError(f"Over {MAX_CROWN_NODES:,} nodes are too large for one task. Limit the depth.")
+                raise SizeLimitError(f"A single tree has over {MAX_CROWN_NODES:,} large nodes. Limit the depth.")
             self._shared = self._context.broadcast(self.crown.table)
             self._open = self.crown.still_open(np.arange(self.crown.size))
             large = self._open[self.crown.rows[self._open] > TASK_ROWS]
@@ -161,3 +162,12 @@ class Growth:
                 yield from harvest(Trees(recipe, shared.value), settled, records).to_batches()
 
         return self._rows.mapInArrow(visit, schema)
+
+
+def grow_in_groups(training: TrainingSet, recipe: Recipe) -> Iterator[Growth]:
+    """The ``Growth`` of as many trees at a time as are sure to fit one crown. For most tables that is all of them."""
+    large_per_level = training.size // TASK_ROWS
+    most_nodes = 1 + sum(2 * min(2**level, large_per_level) for level in range(recipe.max_depth))
+    group_size = max(1, MAX_CROWN_NODES // most_nodes)
+    for first in range(0, len(recipe.number), group_size):
+        yield Growth(training, recipe.only(slice(first, first + group_size)))

@@ -7,7 +7,7 @@ whether a split was found from counts summed over the cluster or within one task
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -54,6 +54,10 @@ class Recipe:
     edges: Sequence[np.ndarray]
     seed: int
 
+    def only(self, trees: slice) -> Self:
+        """The recipe for some of the trees, which come out just as they would among all."""
+        return replace(self, number=self.number[trees], held_out=self.held_out[trees], min_leaf=self.min_leaf[trees])
+
     @property
     def choices(self) -> int:
         """How many candidate inputs a node chooses among."""

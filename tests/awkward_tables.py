@@ -14,9 +14,9 @@ from riskloom.schema import CODES, FEATURES, MEASURES, MODEL_CODES
 # The service's inclusive upper bounds; every lower bound is 0.
 UPPER_BOUNDS = dict(zip(FEATURES, (120, 1, 3, 300, 600, 1, 2, 250, 1, 10, 2, 3, 3)))
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
-SOURCES = ["north", "North", " north ", 'St. "Anne", east', "café", "café", "", "a\nb", "c\r\nd", "e\\"]
+SOURCES = ["north", "North", " north ", 'St. "Anne", east', "caf\u00e9", "cafe\u0301", "", "a\nb", "c\r\nd", "e\\"]
 NUMBER_TEXTS = ["1", " 1.0", "+1", "2.", ".5", "2e0", "\t3\r\n", "-0", "-1.7", "1E+1", "007", "1e30"]
-JUNK_TEXTS = ["?", "", " ", "NaN", "inf", "2d", "0x1p3", "1_0", "1 2", ".", "e1", "1e", "1e999", "٢", " 1"]
+JUNK_TEXTS = ["?", "", " ", "NaN", "inf", "2d", "0x1p3", "1_0", "1 2", ".", "e1", "1e", "1e999", "\u0662", "\u00a01"]
 # The clocks of New York skip an hour on the night after this start.
 START = datetime(2024, 3, 9, 23, 50)
 

@@ -6,10 +6,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from riskloom.operators import joins
 from riskloom.sources import versions
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import large_table_paths, write_tables
 
 FIXED_TABLES = ("feature_catalog", "model_terms", "forest_nodes")
 # Tests run many tiny jobs, for which the optimising compiler of the JVM costs more than it saves.
@@ -59,12 +58,9 @@ def empty_dir(tmp_path_factory, awkward_rows):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: groups span several tasks and lookups are shuffled."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture

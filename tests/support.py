@@ -3,13 +3,16 @@
 import math
 import re
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from riskloom.operators import joins
 from riskloom.plans.plain_sql import plain_sql
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.sources.versions import resolve
@@ -36,6 +39,17 @@ def write_tables(data_dir, tables, files=1):
     return str(data_dir)
 
 
+@contextmanager
+def large_table_paths(spark):
+    """Make small tables take the paths of large ones: groups span several tasks and lookups are shuffled."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        with patch.object(joins, "BROADCAST_BYTES", 0):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def run_plain_sql(name, data_dir):
     """The result of a query's plain SQL as an Arrow table."""
     with duckdb.connect() as connection:

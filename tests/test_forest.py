@@ -77,20 +77,22 @@ def test_bootstrap_samples_draw_each_row_once_on_average_and_differ_by_tree():
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
-@pytest.mark.parametrize("max_depth", [2, 30])
-def test_trees_are_the_same_whether_or_not_their_rows_fit_a_task(training, monkeypatch, max_depth):
+@pytest.mark.parametrize(("max_depth", "task_rows", "crown_nodes"), [(2, 1, 10_000), (2, 1, 14), (30, 100, 10_000)])
+def test_trees_are_the_same_however_the_work_is_divided(training, monkeypatch, max_depth, task_rows, crown_nodes):
     learner = RandomForest(trees=4, max_depth=max_depth, min_leaf=2)
     in_tasks = rows_of(learner.fit(training).nodes)
     monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 50)
-    monkeypatch.setattr(forest_growth, "TASK_ROWS", 1 if max_depth == 2 else 100)
+    monkeypatch.setattr(forest_growth, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(forest_growth, "MAX_CROWN_NODES", crown_nodes)
     assert_same_rows(rows_of(learner.fit(replace(training, rows=training.rows.repartition(2))).nodes), in_tasks)
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 80])
-def test_one_growth_answers_for_the_grid_as_separate_fits_would(training, monkeypatch, task_rows):
+@pytest.mark.parametrize(("task_rows", "crown_nodes"), [(10_000, 10_000), (80, 10_000), (120, 1_100)])
+def test_one_growth_answers_for_the_grid_as_separate_fits_would(training, monkeypatch, task_rows, crown_nodes):
     grid = [RandomForest(2, 2), RandomForest(30, 3, min_split=9), RandomForest(6, 4, min_leaf=3)]
     with monkeypatch.context() as patch:
         patch.setattr(forest_growth, "TASK_ROWS", task_rows)
+        patch.setattr(forest_growth, "MAX_CROWN_NODES", crown_nodes)
         shared = keyed(RandomForest.cross_predict(training, grid), "point", "row_hash")
     assert len(shared) == len(grid) * training.size
 

@@ -38,7 +38,8 @@ def test_readers_see_the_last_finished_version(spark, tmp_path):
 
 
 def test_any_text_and_number_survives_csv(spark, tmp_path):
-    texts = [*SOURCES, None, '"', '""', '\\"', "#note", "null", "\r", "\t", "﻿", "\U0001f600", "x" * 50_000]
+    texts = [*SOURCES, None, '"', '""', '\\"', "#note", "null", "\r", "\t", "\ufeff", "\U0001f600", "x" * 50_000]
+    texts += ["a\x00b", "\x85", "\u2028", '",', ',"', '\\"",\n']
     rows = [{"text": text, "number": 1 / (3 + no), "last": text} for no, text in enumerate(texts)]
     table = local_frame(spark, rows, "text string, number double, last string")
     assert_same_rows(rows_of(formats.read_csv(spark, formats.publish_csv(table, str(tmp_path)), table.schema)), rows)

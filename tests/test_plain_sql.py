@@ -1,25 +1,31 @@
 """Every query that has a ``.sql`` file gives the same result as that file does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from riskloom.plans.index import all_queries
 from riskloom.plans.plain_sql import has_plain_sql
-from tests.support import assert_matches_plain_sql
+from tests.support import assert_matches_plain_sql, large_table_paths
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_tables_spread_over_many_tasks(spark, awkward_dir, name):
-    assert_matches_plain_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query. They run side by side, because one leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(name):
+        assert_matches_plain_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_plain_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+    paths = large_table_paths(spark) if request.param == "awkward_dir" else nullcontext()
+    with paths, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in QUERIES if name in selected}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_plain_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -53,7 +53,7 @@ def mangled(rng, body):
     if not body or rng.random() < 0.6:
         return body
     place = rng.randrange(len(body))
-    return body[:place] + rng.choice(["", *'{}[]",:\\ .-e0\n\x00é']) + body[place + rng.randrange(2) :]
+    return body[:place] + rng.choice(["", *'{}[]",:\\ .-e0\n\x00\u00e9']) + body[place + rng.randrange(2) :]
 
 
 def test_violations_agree_with_a_strict_parser_on_mangled_bodies(spark, awkward_rows, tmp_path):
