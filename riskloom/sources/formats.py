@@ -39,19 +39,33 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
 
 
+def _publish_subfolders(table: DataFrame, path: str, column: str, **layout: Any) -> DataFrame:
+    """Write a subfolder per value of ``column``. The schema is kept too, because an empty table leaves no file."""
+    spark = table.sparkSession
+    with publishing(spark, path) as folder:
+        table.write.partitionBy(column).parquet(folder)
+        files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout | {"schema": table.schema.jsonValue()}))
+    return spark.read.schema(table.schema).parquet(folder).drop(column)
+
+
+def _read_subfolders(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
+    folder = resolve(spark, path)
+    layout = json.loads(files.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))
+    return spark.read.schema(StructType.fromJson(layout["schema"])).parquet(folder), layout
+
+
 def publish_parts(table: DataFrame, path: str, part: Column) -> DataFrame:
     """Replace a few tables at once, such as accepted rows and their quarantine, and return all rows as stored.
 
     Each row goes to the subfolder ``part=<name>`` that ``part`` names, so ``table`` is computed only once.
     """
-    with publishing(table.sparkSession, path) as folder:
-        table.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder).select(table.columns)
+    return _publish_subfolders(table.withColumn(_PART, part), path, _PART)
 
 
 def read_part(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One of the tables written by ``publish_parts``. Only its subfolder is read."""
-    return read_parquet(spark, path).where(F.col(_PART) == name).drop(_PART)
+    table, _ = _read_subfolders(spark, path)
+    return table.where(F.col(_PART) == name).drop(_PART)
 
 
 def publish_clustered(table: DataFrame, path: str, key: str, buckets: int = 16) -> DataFrame:
@@ -60,19 +74,13 @@ def publish_clustered(table: DataFrame, path: str, key: str, buckets: int = 16)
     Folders are hash buckets, because keys are unbounded in number and need not be valid file names. Each file is
     sorted by key, so Parquet's page statistics skip the other keys. Nothing is shuffled, so a hot key does no harm.
     """
-    spark = table.sparkSession
     bucketed = table.withColumn(_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
-    with publishing(spark, path) as folder:
-        bucketed.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET).parquet(folder)
-        files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps({"key": key, "buckets": buckets}))
-    return spark.read.schema(bucketed.schema).parquet(folder).drop(_BUCKET)
+    return _publish_subfolders(bucketed.sortWithinPartitions(_BUCKET, key), path, _BUCKET, key=key, buckets=buckets)
 
 
 def read_cluster(spark: SparkSession, path: str, value: Any) -> DataFrame:
     """The rows of one key value from a table written by ``publish_clustered``. Only its bucket is opened."""
-    folder = resolve(spark, path)
-    layout = json.loads(files.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))
-    table = spark.read.parquet(folder)
+    table, layout = _read_subfolders(spark, path)
     wanted = F.lit(value).cast(table.schema[layout["key"]].dataType)
     in_bucket = F.col(_BUCKET) == F.pmod(F.xxhash64(wanted), F.lit(layout["buckets"]))
     return table.where(in_bucket & (F.col(layout["key"]) == wanted)).drop(_BUCKET)

@@ -98,6 +98,13 @@ def test_each_exam_lands_unchanged_in_one_table(spark, awkward_dir, awkward_rows
     assert any(row["ca"] == "?" for row in invalid) and any(row["age"] == math.inf for row in invalid)
 
 
+def test_outputs_without_rows_can_still_be_read(spark, empty_dir, tmp_path):
+    validate_exams(spark, empty_dir, str(tmp_path))
+    clean_exams_per_source(spark, empty_dir, str(tmp_path))
+    assert formats.read_part(spark, f"{tmp_path}/exams", "quarantine").isEmpty()
+    assert formats.read_cluster(spark, f"{tmp_path}/processed", "north").isEmpty()
+
+
 def test_unparsed_log_lines_are_kept_unchanged(spark, awkward_dir, awkward_rows, tmp_path):
     parsed = keyed(parse_service_log(spark, awkward_dir, str(tmp_path)), "log_id")
     kept = formats.read_part(spark, f"{tmp_path}/log", "quarantine").select("log_id", "line_text").collect()

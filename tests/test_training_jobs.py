@@ -52,11 +52,12 @@ def test_model_selection_with_the_full_grids(spark, sample_dir, tmp_path):
     assert read_parquet(spark, f"{tmp_path}/roc_points").where("tpr = 1 AND fpr = 1").count() == 2
 
 
-def test_a_rerun_agrees_and_adds_new_versions(spark, awkward_dir, tmp_path):
-    settings = replace(SMALL_GRIDS, folds=2, metric="accuracy", measures=["oldpeak", "thalach"], codes=["cp"])
+def test_a_rerun_agrees_and_adds_new_versions(spark, awkward_dir, tmp_path, caplog):
+    settings = replace(SMALL_GRIDS, folds=2, metric="accuracy", measures=["oldpeak", "thalach"], codes=["cp", "typo"])
     first, second = (rows_of(queries.train_and_select_model(spark, awkward_dir, str(tmp_path), settings)) for _ in "12")
     assert_same_rows(second, first)
     assert {row["n_features"] for row in first} == {6}
+    assert "the table lacks: typo" in caplog.text
     assert ModelPackage.load(spark, f"{tmp_path}/models/random_forest").version == "2"
     assert sorted(row.version for row in model_registry_versions(spark, str(tmp_path)).collect()) == [1, 1, 2, 2]
 
