@@ -1,6 +1,7 @@
 """Connected components by repeated contraction, with every step a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     for step in count():
         links = scratch.store(links.where(F.col("left") != F.col("right")).distinct())
         if links.isEmpty():
-            return chained(steps, scratch) if steps else links.toDF("node", "label")
+            labels = chained(steps or [links.toDF("node", "label")])
+            return scratch.store(labels) if len(steps) > 1 else labels
         arcs = links.union(links.select("right", "left"))
         busyness = F.floor(F.log2(F.count("*")))
         ranks = scratch.store(
@@ -36,9 +38,6 @@ def relabel(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*table.columns)
 
 
-def chained(steps: Sequence[DataFrame], scratch: Scratch) -> DataFrame:
+def chained(steps: Iterable[DataFrame]) -> DataFrame:
     """The labels that the nodes of the first step have after all steps."""
-    labels = steps[-1]
-    for earlier in reversed(steps[:-1]):
-        labels = scratch.store(relabel(earlier, "label", labels))
-    return labels
+    return reduce(lambda labels, later: relabel(labels, "label", later), steps)

@@ -80,8 +80,7 @@ class JaccardJoin:
             contenders = scratch.store(self._screen(nodes).select(KEY, "first", "node"))
             theirs = texts.join(contenders, [KEY, "first"]).select("node", "bytes").dropDuplicates(["node"])
             sets = scratch.store(self._shingled(theirs, 1.0))
-            unlinked = nodes.select("node", F.col("node").alias("label"))
-            labelled = nodes.join(chained([unlinked, *self._merges(sets, scratch)], scratch), "node")
+            labelled = chained([nodes.withColumnRenamed("node", "label"), *self._merges(sets, scratch)])
             totals = labelled.groupBy("label").agg(F.min("first")["row"], F.sum("rows"))
             return stored(
                 labelled.join(scratch.store(totals.toDF("label", "first_row", "component_size")), "label").select(
