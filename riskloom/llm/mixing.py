@@ -24,7 +24,6 @@ MAX_NEWTON_STEPS = 100
 # Rounding makes up for what the rates leave of a target.
 TOLERANCE = 1e-3
 LOWEST_TILT = -64.0
-ROUNDING_PASSES = 2
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
@@ -105,7 +104,8 @@ def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     spent = (F.col("source_size_running") - F.col("source_size")) * max_copies
     open_weight = F.col("weight_total") - F.col("weight_running") + F.col("weight")
     level = filled.agg(F.max((budget - spent) / open_weight)).first()[0] or 0.0
-    return sources.select("source", "source_size", F.least(room, F.greatest("weight", F.lit(0)) * level).alias("target"))
+    target = F.least(room, F.greatest("weight", F.lit(0)) * level)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int, scratch: Scratch) -> DataFrame:
@@ -138,23 +138,34 @@ def _rounded(rated: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Round every rate down, and then round rows up until each source has its words.
 
     Rows queue as in Pareto sampling (Rosén, 1997), which rounds each up with about the chance of its fraction. A
-    long document may block the queue, so it is walked again by those that still fit; the best fit closes the gap.
+    long document may block the queue, so it is walked again by those that still fit. What gap remains is closed by
+    rounding up the row that fits it best, and then rounding down again the one that best fits the surplus.
     """
     chance, draw = F.col("rate") - F.floor("rate"), uniform(KEY, F.lit(seed))
     priority = F.try_divide(draw * (1 - chance), (1 - draw) * chance)
     rows = rated.withColumns({"copies": F.floor("rate"), "priority": priority})
-
-    def waiting(rows: DataFrame) -> DataFrame:
+    for choose in (_head_of_queue, _head_of_queue, _best_addition, _best_removal):
         gaps = rows.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
-        return join_null_safe(rows.where(F.col("copies") < F.col("rate")), scratch.store(gaps), ["source"])
-
-    def round_up(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        marked = rows.join(chosen.select("row", F.lit(1).alias("extra")), "row", "left")
-        return marked.withColumn("copies", F.col("copies") + F.coalesce("extra", F.lit(0))).drop("extra")
-
-    for _ in range(ROUNDING_PASSES):
-        fitting = waiting(rows).where("size <= gap").select("source", "priority", "row", "size", "gap")
-        queue = OrderedGroups.of(fitting, ["source"], ["priority", "row"]).scan(sums=["size"])
-        rows = scratch.store(round_up(rows, queue.where("size_running <= gap")))
-    best_fit = F.min_by("row", F.struct(F.abs(F.col("size") - F.col("gap")), "priority", "row"))
-    return round_up(rows, waiting(rows).where("size < 2 * gap").groupBy("source").agg(best_fit.alias("row")))
+        changes = choose(join_null_safe(rows, scratch.store(gaps), ["source"]))
+        changed = rows.join(changes, "row", "left").fillna({"change": 0})
+        rows = scratch.store(changed.withColumn("copies", F.col("copies") + F.col("change")).drop("change"))
+    return rows
+
+
+def _head_of_queue(rows: DataFrame) -> DataFrame:
+    fitting = rows.where("copies < rate AND size <= gap").select("source", "priority", "row", "size", "gap")
+    queue = OrderedGroups.of(fitting, ["source"], ["priority", "row"]).scan(sums=["size"])
+    return queue.where("size_running <= gap").selectExpr("row", "1 AS change")
+
+
+def _best_addition(rows: DataFrame) -> DataFrame:
+    return _best_fit(rows.where("copies < rate AND gap > 0.5"), 1)
+
+
+def _best_removal(rows: DataFrame) -> DataFrame:
+    return _best_fit(rows.where("copies > rate AND size < -2 * gap"), -1)
+
+
+def _best_fit(rows: DataFrame, change: int) -> DataFrame:
+    misfit = F.struct(F.abs(change * F.col("size") - F.col("gap")), "priority", "row")
+    return rows.groupBy("source").agg(F.min(misfit)["row"].alias("row")).selectExpr("row", f"{change} AS change")
