@@ -12,13 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.errors import SettingsError
 from riskloom.llm.arrays import GOLDEN, bounds_of, mix, packed, slices, small_batches, tally, unpacked, word_hashes
 from riskloom.llm.bloom import build_filter, estimated_counts, probe, shard_of
-from riskloom.llm.corpus import KEY, KEY_TYPE, annotate, random_groups, text_bytes, total_bytes, with_fields
+from riskloom.llm.corpus import KEY, annotate, random_groups, text_bytes, total_bytes, with_fields
 from riskloom.llm.scratch import stored
 
 SCORE_FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -85,7 +87,7 @@ class LanguageModel:
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
             alone = _gather(({**row, "shard": 0} for row in shard.to_pylist()), 1)
             levels, exact = _look_up(alone, unpacked(questions["keys"], np.uint64))
-            bounds = flat_bytes(questions["keys"].combine_chunks())[1] // 8
+            bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // 8)
             replies = questions.drop_columns("keys").append_column("levels", packed(levels, bounds))
             return replies.append_column("exact", packed(exact, bounds))
 
@@ -96,11 +98,12 @@ class LanguageModel:
             scores = scorer.score(np.unique(grams, return_inverse=True)[1], lengths, *found)
             return pa.table(scores).append_column(KEY, group[KEY])
 
-        groups = random_groups(docs, self.shard_bytes // 2).groupBy("group")
+        dealt = random_groups(docs, self.shard_bytes // 2)
+        groups, scores = dealt.groupBy("group"), StructType.fromDDL(SCORE_FIELDS).add(dealt.schema[KEY])
         questions = groups.applyInArrow(ask, "group bigint, shard bigint, keys binary")
         met = questions.groupBy("shard").cogroup(self.shards.groupBy("shard"))
         replies = met.applyInArrow(answer, "group bigint, shard bigint, levels binary, exact binary")
-        return groups.cogroup(replies.groupBy("group")).applyInArrow(score, f"{SCORE_FIELDS}, {KEY} {KEY_TYPE}")
+        return groups.cogroup(replies.groupBy("group")).applyInArrow(score, scores)
 
 
 def fit_language_model(docs: DataFrame, order: int = 2, shard_bytes: int = 2**23) -> LanguageModel:
