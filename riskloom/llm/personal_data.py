@@ -199,8 +199,8 @@ def _trusted_patterns(
 
     patterns = scored(seed_votes)
     for _ in range(iterations - 1):
-        doubt = F.log1p(-F.col("confidence"))
-        told = scratch.store(open_edges.join(patterns, "pattern").select("pattern", "value", "kind", doubt.alias("own")))
+        doubt = F.log1p(-F.col("confidence")).alias("own")
+        told = scratch.store(open_edges.join(patterns, "pattern").select("pattern", "value", "kind", doubt))
         if told.isEmpty():
             break
         beliefs = scratch.store(told.groupBy("value", "kind").agg(F.sum("own").alias("doubt")))

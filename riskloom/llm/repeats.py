@@ -46,8 +46,9 @@ def remove_repeats(
     texts = docs.select(document_key().alias(KEY), text_bytes().alias("bytes"))
     with Scratch(docs.sparkSession) as scratch:
         suspects = scratch.store(_suspects(texts, min_bytes))
-        fragments = _uncrowded(_fragment_bytes(texts.join(suspects, KEY), min_bytes), min_bytes, crowded_anchor, scratch)
-        verdicts = suspects.join(_cleared(fragments, min_bytes, keep_first), KEY, "left")
+        fragments = _fragment_bytes(texts.join(suspects, KEY), min_bytes)
+        distinct = _uncrowded(fragments, min_bytes, crowded_anchor, scratch)
+        verdicts = suspects.join(_cleared(distinct, min_bytes, keep_first), KEY, "left")
         spans = stored(verdicts.select(KEY, _removed_spans(min_bytes).alias("removed_spans")))
     return (
         annotate(docs, spans)

@@ -173,8 +173,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
     parts = sample.select("toxic", "bytes").mapInArrow(count, "word bigint, toxic bigint, uses bigint, texts bigint")
     classes = {"toxic": F.col("toxic"), "clean": 1 - F.col("toxic")}
-    sums = (F.sum(own * F.col(unit)).alias(f"{name}_{unit}") for unit in ("uses", "texts") for name, own in classes.items())
-    return parts.groupBy("word").agg(*sums)
+    sums = {f"{name}_{unit}": own * F.col(unit) for unit in ("uses", "texts") for name, own in classes.items()}
+    return parts.groupBy("word").agg(*(F.sum(amount).alias(name) for name, amount in sums.items()))
 
 
 def _fit_lexicon(counts: DataFrame, max_words: int, prior: float) -> ToxicityModel:
