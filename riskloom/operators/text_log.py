@@ -11,7 +11,7 @@ REQUEST_MESSAGE = r"\A[A-Z]++ /[^ ]*+ - [0-9]{3}\z"
 PREDICTION_PREFIX = "Prediction made - "
 PREDICTION_MESSAGE = rf"\A{PREDICTION_PREFIX}Risk: (Low|Medium|High), Probability: ([0-9]\.[0-9]{{3}})\z"
 BATCH_PREFIX = "Batch prediction completed - "
-BATCH_MESSAGE = rf"\A{BATCH_PREFIX}Total: ([0-9]{{1,9}}), Positive: ([0-9]{{1,9}})\z"
+BATCH_MESSAGE = rf"\A{BATCH_PREFIX}Total: ([0-9]{{1,18}}), Positive: ([0-9]{{1,18}})\z"
 ERROR_LEVELS = ("ERROR", "CRITICAL")
 UNPARSED = "unparsed"
 
@@ -86,25 +86,30 @@ def batch_totals(log: DataFrame) -> DataFrame:
         .select(
             "log_id",
             F.col("logged_at").cast("date").alias("day"),
-            F.regexp_extract("message", BATCH_MESSAGE, 1).cast("int").alias("size"),
-            F.regexp_extract("message", BATCH_MESSAGE, 2).cast("int").alias("ill"),
+            F.regexp_extract("message", BATCH_MESSAGE, 1).cast("bigint").alias("size"),
+            F.regexp_extract("message", BATCH_MESSAGE, 2).cast("bigint").alias("ill"),
         )
         .distinct()
     )
     return batches.groupBy("day").agg(
         F.count("*").alias("batches"),
-        F.sum("size").alias("patients"),
+        F.try_sum("size").alias("patients"),
         F.max("size").alias("largest_batch"),
-        F.sum("ill").alias("positives"),
-        F.try_divide(F.sum("ill"), F.sum("size")).alias("positive_share"),
+        F.try_sum("ill").alias("positives"),
+        F.try_divide(F.try_sum("ill"), F.try_sum("size")).alias("positive_share"),
     )
 
 
+def error_lines(log: DataFrame) -> DataFrame:
+    """``split_lines`` of the well-formed lines at one of the ``ERROR_LEVELS``."""
+    likely = log.where(F.col("line_text").rlike(f" - (?:{'|'.join(ERROR_LEVELS)}) - "))
+    return split_lines(likely).where(F.col("log_level").isin(*ERROR_LEVELS))
+
+
 def error_summary(log: DataFrame) -> DataFrame:
     """Error lines per hour, level and cause, which is the message up to its first colon."""
     errors = (
-        split_lines(log.where(F.col("line_text").rlike(f" - (?:{'|'.join(ERROR_LEVELS)}) - ")))
-        .where(F.col("log_level").isin(*ERROR_LEVELS))
+        error_lines(log)
         .select("log_id", "instance_id", "logged_at", "log_level", F.substring_index("message", ":", 1).alias("cause"))
         .distinct()
     )

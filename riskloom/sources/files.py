@@ -1,5 +1,7 @@
 """Small files and folder listings through Hadoop, so that local, HDFS and object-store paths all work."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """``write_text`` such that nobody can see the file half-written."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

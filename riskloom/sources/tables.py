@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from riskloom.operators.readings import as_numbers
+from riskloom.operators.readings import as_numbers, existing
 from riskloom.operators.validation import Rule, catalog_rules
 from riskloom.schema import FEATURES, FILE_COLUMNS, TABLE_SCHEMAS, TARGET
 from riskloom.sources.formats import csv_header, publish_csv, read_csv
@@ -13,6 +13,7 @@ from riskloom.sources.versions import resolve
 
 # The names under which the jobs of this library write the key of a processed table.
 RECORD_KEYS = ("record_id", "line_id", "exam_id")
+_EVER = "3650000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_present_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` without the declared columns that none of its files has, which would arrive as nulls."""
+    stored = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
+    table = read_table(spark, data_dir, name)
+    return table.select(existing(stored, table.columns))
+
+
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table of the kind ``name`` from anywhere: a Parquet file or folder, or a published output."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(resolve(spark, path, f"{name} table"))
@@ -41,8 +49,11 @@ def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**38) -> DataFrame:
-    """An input table as a stream of the files that arrive in it. A backlog is worked off in bounded batches."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    """An input table as a stream of the files that arrive in it. A backlog is worked off in bounded batches.
+
+    A file counts whatever its date. By default Spark would skip one that is a week older than the newest.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_EVER)
     # A stream refuses the plain path of a single file, but takes a glob that matches a file or a folder.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

@@ -8,14 +8,17 @@ depend on how rows are ordered or batched.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.errors import SettingsError
 from riskloom.functions.clock import period_start
 from riskloom.models.package import SERVED_VERSION
 from riskloom.operators import runs, traffic
+from riskloom.operators.alerts import ALERT_SCHEMA, merge_alerts, raise_alerts
 from riskloom.operators.lines import parse_lines, rejected_lines
 from riskloom.operators.profiling import moments
 from riskloom.operators.readings import as_numbers
 from riskloom.operators.requests import check_requests, is_accepted, rejected_requests
 from riskloom.operators.responses import DECISION, count_predictions
+from riskloom.operators.text_log import error_lines
 from riskloom.plans.scoring.job import answer, load_model
 from riskloom.runtime import cached, output_folder
 from riskloom.schema import MEASURES
@@ -59,8 +62,8 @@ def stream_score_requests(
     """
     folder = f"{output_folder(spark, output_dir)}/scored_requests"
     package, rules = load_model(spark, data_dir, model), read_rules(spark, data_dir)
-    scores = StoredTable(f"{folder}/scores", SCORES_SCHEMA)
-    quarantine = StoredTable(f"{folder}/quarantine", REJECTED_REQUESTS_SCHEMA)
+    scores = StoredTable(f"{folder}/scores", SCORES_SCHEMA, dated_by="received_at")
+    quarantine = StoredTable(f"{folder}/quarantine", REJECTED_REQUESTS_SCHEMA, dated_by="received_at")
 
     def write_batch(requests: DataFrame, batch_id: int) -> None:
         with cached(check_requests(requests, rules)) as checked:
@@ -88,6 +91,7 @@ def stream_prediction_counts(
         f"{folder}/table",
         "day date, endpoint string, prediction int, predictions bigint",
         lambda rows: rows.groupBy("day", "endpoint", "prediction").agg(F.sum("predictions").alias("predictions")),
+        dated_by="day",
     )
 
     def write_batch(requests: DataFrame, batch_id: int) -> None:
@@ -110,6 +114,7 @@ def stream_request_rates(
         f"{folder}/table",
         "window_start timestamp_ntz, http_method string, endpoint string, status string, requests bigint",
         lambda rows: rows.groupBy(*keys).agg(F.sum("requests").alias("requests")),
+        dated_by="window_start",
     )
 
     def write_batch(calls: DataFrame, batch_id: int) -> None:
@@ -136,6 +141,7 @@ def stream_latency_histogram(
         f"{folder}/table",
         "hour_start timestamp_ntz, endpoint string, calls bigint, latency_sum double, buckets array<bigint>",
         lambda rows: traffic.merge_histograms(rows, keys),
+        dated_by="hour_start",
     )
 
     def write_batch(calls: DataFrame, batch_id: int) -> None:
@@ -190,3 +196,27 @@ def stream_current_model(
     comparisons = runs.comparison_outcomes(stream_table(spark, data_dir, "training_runs"))
     run_streams(spark, batch_writer(comparisons, write_batch, f"{folder}/checkpoint", "update"), every=every)
     return runs.served_model_record(records.read(spark))
+
+
+def stream_error_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    quiet_seconds: int = 300,
+) -> DataFrame:
+    """Keep one alert per instance and spell of logged errors, which ends after ``quiet_seconds`` without any.
+
+    A late line may lengthen an alert at either end or join two.
+    """
+    if quiet_seconds < 1:
+        raise SettingsError("The quiet time must be at least one second.")
+    folder = f"{output_folder(spark, output_dir)}/error_alerts"
+    alerts = StoredTable(f"{folder}/table", ALERT_SCHEMA, lambda rows: merge_alerts(rows, quiet_seconds), "opened_at")
+
+    def write_batch(errors: DataFrame, batch_id: int) -> None:
+        alerts.apply(raise_alerts(errors, quiet_seconds), batch_id)
+
+    errors = error_lines(stream_table(spark, data_dir, "service_log")).drop("line_text", "logger")
+    run_streams(spark, batch_writer(first_arrivals(errors, "log_id"), write_batch, f"{folder}/checkpoint"), every=every)
+    return alerts.read(spark).drop("first_id")

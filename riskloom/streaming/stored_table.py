@@ -1,53 +1,91 @@
 """A Parquet table that a stream updates exactly once per batch, at the cost of the batch and not of the table."""
 
+import json
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.sources import files
-from riskloom.sources.formats import publish_parquet, read_folders
-from riskloom.sources.versions import current_version
+from riskloom.sources.formats import read_folders
 
-BATCHES_PER_SNAPSHOT = 32
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+PIECES_PER_MERGE = 16
+_DAY = "stored_day"
+_NO_DAY = "none"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Each batch publishes its rows under its own number, so a replayed batch replaces itself.
+    """Each batch writes a piece for every day that it touches and then a manifest, which lists all current pieces.
 
-    ``merge`` reduces rows of several batches to one per key, for instance by adding them up or keeping the
-    newest; it must give the same result however they are grouped. Without it the table only grows. Now and then
-    a batch publishes the merged table as a snapshot, which keeps the number of folders to read small.
+    Readers see only what the newest manifest lists, so a stopped batch changes nothing and a replayed one is skipped.
+    When a day has ``PIECES_PER_MERGE`` pieces of one generation, they are rewritten as one of the next. So the pieces
+    of a day, and the times that a row is rewritten, grow only with the logarithm of that day's batches.
+
+    ``merge`` reduces rows of several pieces to one per key, for instance by adding them up or keeping the newest; it
+    must give the same result however they are grouped. Without it the table only grows. ``dated_by`` names the column
+    that gives a row its day; a table without one is like a single day.
     """
 
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    dated_by: str | None = None
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        spark, kind = changes.sparkSession, _CHANGES
-        if self.merge and batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
-            earlier = read_folders(spark, self._folders(spark, before=batch_id), self.schema)
-            changes, kind = self.merge(earlier.unionByName(changes)), _SNAPSHOT
-        publish_parquet(changes, f"{self.path}/{batch_id:012d}-{kind}")
+        spark = changes.sparkSession
+        number, manifest = self._newest_manifest(spark)
+        if batch_id == manifest["batch_id"]:
+            # The stream's own state advances only if the batch is computed.
+            changes.write.format("noop").mode("append").save()
+            return
+        days, generation, written = manifest["days"], 0, self._write(changes)
+        while written:
+            for day, folder in written.items():
+                days.setdefault(day, []).append({"folder": folder, "generation": generation})
+            due = [day for day in written if _ends_with_full_generation(days[day])]
+            pieces = [days[day].pop() for day in due for _ in range(PIECES_PER_MERGE)]
+            generation, written = generation + 1, self._write(self._rows(spark, pieces)) if due else {}
+        content = json.dumps({"batch_id": batch_id, "days": days})
+        files.write_text_atomically(spark, self._manifest_path(number + 1), content)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last published batch."""
-        folders = self._folders(spark)
-        rows = read_folders(spark, folders, self.schema)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
-
-    def _folders(self, spark: SparkSession, before: float = float("inf")) -> list[str]:
-        """The published batches from the newest back to the last snapshot."""
-        folders = []
-        for name in reversed(files.find(spark, self.path, f"*-{{{_CHANGES},{_SNAPSHOT}}}")):
-            number, kind = name.split("-")
-            if int(number) < before and (folder := current_version(spark, f"{self.path}/{name}")):
-                folders.append(folder)
-                if kind == _SNAPSHOT:
-                    break
-        return folders
+        """The table as of the last finished batch."""
+        _, manifest = self._newest_manifest(spark)
+        return self._rows(spark, [piece for pieces in manifest["days"].values() for piece in pieces])
+
+    def _rows(self, spark: SparkSession, pieces: list[dict]) -> DataFrame:
+        rows = read_folders(spark, [f"{self.path}/{piece['folder']}" for piece in pieces], self.schema)
+        return self.merge(rows) if self.merge and len(pieces) > 1 else rows
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write new pieces and return their folders by day."""
+        day = F.col(self.dated_by).cast("date").cast("string") if self.dated_by else F.lit(None)
+        folder = f"pieces/{uuid.uuid4().hex}"
+        rows.withColumn(_DAY, F.coalesce(day, F.lit(_NO_DAY))).write.partitionBy(_DAY).parquet(f"{self.path}/{folder}")
+        names = files.find(rows.sparkSession, f"{self.path}/{folder}", f"{_DAY}=*")
+        return {name.removeprefix(f"{_DAY}="): f"{folder}/{name}" for name in names}
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:012d}.json"
+
+    def _newest_manifest(self, spark: SparkSession) -> tuple[int, dict]:
+        """Manifests are numbered from 1 without gaps, so bisection finds the last without listing them."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        if number := bisect_left(range(1, beyond), True, key=is_absent):
+            return number, json.loads(files.read_text(spark, self._manifest_path(number)))
+        return 0, {"batch_id": None, "days": {}}
+
+
+def _ends_with_full_generation(pieces: list[dict]) -> bool:
+    return len(pieces) >= PIECES_PER_MERGE and pieces[-PIECES_PER_MERGE]["generation"] == pieces[-1]["generation"]

@@ -1,12 +1,15 @@
 """Streams give the batch result however their input is cut, and resume after a stop."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.sources import files
 from riskloom.streaming import queries, stored_table
 from riskloom.streaming.stored_table import StoredTable
 from tests.support import assert_matches_plain_sql, write_tables
@@ -19,11 +22,12 @@ INPUTS = {
     "stream_latency_histogram": "access_log",
     "stream_running_profile": "exams",
     "stream_current_model": "training_runs",
+    "stream_error_alerts": "service_log",
 }
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_shuffled_arrivals_and_a_replayed_batch(spark, awkward_rows, tmp_path, name):
+def test_shuffled_arrivals_a_replayed_batch_and_a_backdated_file(spark, awkward_rows, tmp_path, name):
     query, table, output = getattr(queries, name), INPUTS[name], tmp_path / "output"
     data_dir = write_tables(tmp_path, {fixed: awkward_rows[fixed] for fixed in ("feature_catalog", "model_terms")})
     rows = random.Random(1).sample(awkward_rows[table], len(awkward_rows[table]))
@@ -35,7 +39,11 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, awkward_rows, tmp_path, n
     assert commits
     for path in commits:
         path.unlink()
-    assert_matches_plain_sql(query(spark, write_tables(data_dir, {table: rows[2::3]}), str(output)), name, data_dir)
+    earlier = set(tmp_path.glob(f"{table}.parquet/*"))
+    write_tables(data_dir, {table: rows[2::3]})
+    (backfill,) = set(tmp_path.glob(f"{table}.parquet/*")) - earlier
+    os.utime(backfill, (time.time() - 30 * 86_400,) * 2)
+    assert_matches_plain_sql(query(spark, data_dir, str(output)), name, data_dir)
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, awkward_rows, tmp_path):
@@ -66,11 +74,23 @@ def test_rejected_input_is_quarantined_once(spark, awkward_dir, awkward_rows, tm
     assert spark.read.parquet(f"{tmp_path}/ingested_lines/quarantine").count() == len(overlong)
 
 
-def test_snapshots_and_replays_leave_the_total_alone(spark, tmp_path, monkeypatch, stop_before_publishing):
-    monkeypatch.setattr(stored_table, "BATCHES_PER_SNAPSHOT", 2)
+def test_merges_and_replays_leave_the_total_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "PIECES_PER_MERGE", 2)
     table = StoredTable(str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")))
     for batch in (0, 1, 1, 2, 2, 3, 4):
         table.apply(spark.range(10**batch, 10**batch + 1), batch)
-    with stop_before_publishing():
+    with patch.object(files, "write_text", side_effect=InterruptedError), pytest.raises(InterruptedError):
         table.apply(spark.range(5, 6), 5)
     assert table.read(spark).collect() == [(11_111,)]
+
+
+def test_batches_compact_their_own_day_and_leave_the_others_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "PIECES_PER_MERGE", 2)
+    table = StoredTable(str(tmp_path), "id bigint, day date", dated_by="day")
+    table.apply(spark.range(2).selectExpr("id", "if(id = 0, DATE '2030-01-01', NULL) AS day"), 0)
+    untouched = set(table.read(spark).inputFiles())
+    for batch in range(2, 6):
+        table.apply(spark.range(batch, batch + 1).selectExpr("id", "DATE '2030-01-02' AS day"), batch)
+    current = set(table.read(spark).inputFiles())
+    assert untouched < current and len({os.path.dirname(name) for name in current}) == 3
+    assert sorted(row.id for row in table.read(spark).collect()) == list(range(6))
