@@ -9,21 +9,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import MEAN, POPULATION_DEVIATION, WHOLE_PART
-from riskloom.functions.templates import array_of, for_each, literal, render, sum_of
+from riskloom.functions.templates import for_each, render, sum_of
 from riskloom.operators.cleaning import fill
 from riskloom.operators.readings import as_numbers, existing, per_column, value_counts
-from riskloom.runtime import collect_bounded, concurrently, local_frame
+from riskloom.runtime import concurrently, local_frame
 from riskloom.sources.formats import publish_documents, read_document
 
 SCALED = "scaled"
 INDICATOR = "indicator"
 MISSING_CATEGORY = "nan"
-# Every category becomes a column, so far more of them means that a measure was listed as a code.
-MAX_CATEGORIES = 10_000
 # A column's mean and population deviation; a constant column is divided by 1.
 SCALE_FIGURES = {"center": MEAN, "spread": f"if({POPULATION_DEVIATION} > 0, stddev_pop({{x}}), 1)"}
 _STATE_FILE = "preprocessor.json"
@@ -60,10 +58,13 @@ def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, tuple[floa
 
 
 def fit_categories(table: DataFrame, columns: Sequence[str], *, with_missing: bool = False) -> dict[str, list]:
-    """The ascending distinct values of each column, from one scan; then None, if ``with_missing`` and it occurs."""
+    """The ascending distinct values of each column, from one scan; then None, if ``with_missing`` and it occurs.
+
+    Each category is an entry of every encoded row, so what is gathered here is as large as one row of the result.
+    """
     categories = {name: [] for name in columns}
     if columns:
-        rows = collect_bounded(value_counts(table, columns), MAX_CATEGORIES, "categories to encode")
+        rows = value_counts(table, columns).collect()
         for row in sorted(rows, key=lambda row: (row.value is None, row.value or 0)):
             if with_missing or row.value is not None:
                 categories[row.feature].append(row.value)
@@ -124,12 +125,11 @@ class Preprocessor:
 
         A code that is missing or was not seen in the fit is unknown and is encoded like the smallest category.
         """
-        indicators = array_of(f"int({term.sql})" for term in self.terms if term.term_kind == INDICATOR)
-        unknown = sum_of(
-            render(f"if({{x}} IN ({', '.join(map(literal, seen or [None]))}), 0, 1)", name)
-            for name, seen in self.categories.items()
-        )
-        return self.scale(table).withColumns({"indicators": indicators.cast("array<int>"), "unknown_codes": unknown})
+        places = {name: _place_among(name, seen) for name, seen in self.categories.items()}
+        one_hots = (_one_hot(places[name], len(seen) - 1) for name, seen in self.categories.items())
+        indicators = F.concat(F.array().cast("array<int>"), *one_hots)
+        unknown = sum_of(f"int({place} = 0)" for place in places.values())
+        return self.scale(table).withColumns({"indicators": indicators, "unknown_codes": unknown})
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The model inputs that could be fitted as a table, numbered from 1."""
@@ -157,6 +157,18 @@ class Preprocessor:
         return cls.from_dict(json.loads(read_document(spark, path, _STATE_FILE, "fitted preprocessor")))
 
 
+def _place_among(column: str, categories: Sequence[float]) -> str:
+    """SQL for a value's place among ``categories`` from 1, or 0. They are one constant, however many there are."""
+    template = "int(coalesce(array_position(from_json({categories}, 'array<double>'), {x}), 0))"
+    return render(template, column, categories=json.dumps(list(categories)))
+
+
+def _one_hot(place: str, width: int) -> Column:
+    """``width`` zeros, with a 1 for the category at ``place`` unless that is the first or none."""
+    marked = f"concat(array_repeat(0, {place} - 2), array(1), array_repeat(0, {width + 1} - {place}))"
+    return F.expr(f"if({place} > 1, {marked}, array_repeat(0, {width}))")
+
+
 def append_indicators(table: DataFrame, codes: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """``table`` with one 0/1 column per category of ``codes`` except each one's first, and those columns' names.
 

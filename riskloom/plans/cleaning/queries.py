@@ -15,16 +15,19 @@ from riskloom.operators.readings import as_numbers, existing
 from riskloom.runtime import output_folder
 from riskloom.schema import CODES, FEATURES, MEASURES, TARGET
 from riskloom.sources.formats import csv_header, publish_clustered, publish_csv, publish_parts, read_csv
-from riskloom.sources.tables import read_exam_numbers, read_rules, read_table
+from riskloom.sources.tables import read_exam_numbers, read_present_columns, read_rules, read_table
 
 
-def clean_exams_per_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_exams_per_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 16
+) -> DataFrame:
     """Clean each clinic's exams with that clinic's own medians and modes.
 
-    The published table ``processed`` is clustered by source; ``read_cluster`` reads one source from it.
+    The published table ``processed`` is clustered by source into ``buckets`` folders; ``read_cluster`` reads one
+    source from it and opens only that source's folder.
     """
     processed = cleaning.clean(read_exam_numbers(spark, data_dir), MEASURES, CODES, TARGET, by=["source"])
-    return publish_clustered(processed, f"{output_folder(spark, output_dir)}/processed", "source")
+    return publish_clustered(processed, f"{output_folder(spark, output_dir)}/processed", "source", buckets)
 
 
 def cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,16 +50,16 @@ def impute_exams(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES, codes: Sequence[str] = CODES
 ) -> DataFrame:
     """Fill gaps without dropping any exam; a missing diagnosis counts as healthy. ``filled`` counts the fills."""
-    exams = as_numbers(read_table(spark, data_dir, "exams"), [*measures, *codes, TARGET])
+    exams = as_numbers(read_present_columns(spark, data_dir, "exams"), [*FEATURES, *measures, *codes, TARGET])
     fills = cleaning.fit_fills(exams, measures, codes)
     counted = exams.withColumn("filled", count_missing(fills))
     target = binary_class(F.col(TARGET), if_missing=0).alias(TARGET)
-    return cleaning.fill(counted, fills).select("exam_id", *FEATURES, target, "filled")
+    return cleaning.fill(counted, fills).select("exam_id", *existing(exams, FEATURES), target, "filled")
 
 
 def approx_median_imputation(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Fill the measures' gaps with estimated medians, which need no sort. ``filled`` names the filled measures."""
-    exams = read_exam_numbers(spark, data_dir)
+    exams = as_numbers(read_present_columns(spark, data_dir, "exams"), measures)
     measures = existing(exams, measures)
     named = exams.withColumn("filled", names_where("{x} IS NULL", measures))
     return cleaning.fill(named, cleaning.fit_sketched_medians(exams, measures)).select("exam_id", *measures, "filled")

@@ -9,12 +9,12 @@ from riskloom.functions.diagnosis import binary_class
 from riskloom.functions.templates import names_where
 from riskloom.models.preprocessing import Preprocessor, append_indicators
 from riskloom.operators.cleaning import fit_fills
-from riskloom.operators.readings import as_numbers
+from riskloom.operators.readings import as_numbers, existing
 from riskloom.operators.splitting import split_counts, stratify
 from riskloom.runtime import output_folder
-from riskloom.schema import MEASURES, MODEL_CODES, MODEL_FEATURES, TARGET
+from riskloom.schema import CODES, FEATURES, MEASURES, MODEL_CODES, MODEL_FEATURES, TARGET
 from riskloom.sources.formats import publish_parquet
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_present_columns, read_table
 
 
 def preprocess_exams(
@@ -28,20 +28,21 @@ def preprocess_exams(
     """Make raw exams ready for a model in one go: fill gaps, scale measures, encode codes, make the target 0 or 1.
 
     The fitted state, which also lists the output names in order, is published as ``preprocessor``. If none of
-    the listed features exists, all columns are passed on as they are.
+    the listed features exists, all columns are passed on, with only the gaps of the usual features filled.
     """
-    exams = as_numbers(read_table(spark, data_dir, "exams"), [*measures, *codes, target])
-    preprocessor = Preprocessor.fit(exams, measures, codes, fit_fills(exams, measures, codes))
+    exams = as_numbers(read_present_columns(spark, data_dir, "exams"), [*FEATURES, *measures, *codes, target])
+    to_fill = (measures, codes) if existing(exams, [*measures, *codes]) else (MEASURES, CODES)
+    preprocessor = Preprocessor.fit(exams, measures, codes, fit_fills(exams, *to_fill))
     preprocessor.save(spark, f"{output_folder(spark, output_dir)}/preprocessor")
     labelled = exams.withColumn(target, binary_class(F.col(target), if_missing=0))
     if not preprocessor.features:
-        return labelled
+        return preprocessor.prepare(labelled)
     return preprocessor.transform(labelled).select("exam_id", *preprocessor.scales, "indicators", target)
 
 
 def scale_measures(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Append a standardised copy of each measure. Gaps stay gaps."""
-    exams = read_table(spark, data_dir, "exams")
+    exams = read_present_columns(spark, data_dir, "exams")
     scaler = Preprocessor.fit(exams, measures)
     return scaler.scale(exams.select("exam_id", *scaler.features), suffix="_scaled")
 
@@ -54,7 +55,7 @@ def one_hot_encode(
     Codes are cut to whole numbers, missing values form a last category ``nan``, and each code's first category gets
     no column.
     """
-    encoded, names = append_indicators(read_table(spark, data_dir, "exams"), codes)
+    encoded, names = append_indicators(read_present_columns(spark, data_dir, "exams"), codes)
     stored = publish_parquet(encoded, f"{output_folder(spark, output_dir)}/encoded")
     ones = names_where("{x} = 1", names)
     return stored.select("exam_id", ones.alias("ones"), F.lit(len(names)).alias("width"))
@@ -62,7 +63,7 @@ def one_hot_encode(
 
 def _publish_cohort_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     path = f"{output_folder(spark, output_dir)}/preprocessor"
-    Preprocessor.fit(read_table(spark, data_dir, "cohort"), MEASURES, MODEL_CODES).save(spark, path)
+    Preprocessor.fit(read_present_columns(spark, data_dir, "cohort"), MEASURES, MODEL_CODES).save(spark, path)
     return path
 
 

@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +10,12 @@ from riskloom.errors import MissingOutputError
 from riskloom.functions.diagnosis import binary_class, decision_columns
 from riskloom.models.preprocessing import Preprocessor, append_indicators
 from riskloom.operators.cleaning import fit_fills
+from riskloom.plans.cleaning.queries import impute_exams
 from riskloom.plans.features import queries
 from riskloom.runtime import local_frame
 from riskloom.schema import FILE_COLUMNS
 from riskloom.sources.formats import read_parquet
-from tests.support import keyed, rows_of
+from tests.support import keyed, rows_of, write_tables
 
 COLUMNS = ("id", "age", "oldpeak", "chol", "cp", "fbs", "target")
 SCHEMA = ", ".join(f"{name} double" for name in COLUMNS)
@@ -83,7 +85,30 @@ def test_feature_lists_are_settings(spark, awkward_dir, tmp_path):
     assert few.columns == ["exam_id", "age", "indicators", "target"]
     assert {len(row["indicators"]) for row in rows_of(few)} == {0}
     assert Preprocessor.load(spark, f"{tmp_path}/preprocessor").to_dict()["output_names"] == ["age"]
-    assert set(queries.preprocess_exams(spark, awkward_dir, measures=[], codes=[]).columns) > set(FILE_COLUMNS)
+    passed_on = queries.preprocess_exams(spark, awkward_dir, measures=[], codes=[])
+    assert set(passed_on.columns) > set(FILE_COLUMNS) and passed_on.where("chol IS NULL OR ca IS NULL").isEmpty()
+    assert impute_exams(spark, awkward_dir, codes=["sex"]).dtypes == impute_exams(spark, awkward_dir).dtypes
+
+
+def test_columns_that_the_files_lack_are_not_invented(spark, awkward_dir, tmp_path):
+    exams = pq.read_table(f"{awkward_dir}/exams.parquet").drop_columns(["slope", "chol"])
+    pq.write_table(exams, tmp_path / "exams.parquet")
+    data_dir, output = str(tmp_path), f"{tmp_path}/output"
+    queries.one_hot_encode(spark, data_dir, output)
+    names = [
+        *impute_exams(spark, data_dir).columns,
+        *queries.scale_measures(spark, data_dir).columns,
+        *queries.preprocess_exams(spark, data_dir, output).columns,
+        *Preprocessor.load(spark, f"{output}/preprocessor").features,
+        *read_parquet(spark, f"{output}/encoded").columns,
+    ]
+    assert "age_scaled" in names and not [name for name in names if name.startswith(("slope", "chol"))]
+
+
+def test_a_code_may_have_any_number_of_categories(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"exams": [{"exam_id": no, "cp": no / 7, "source": "a"} for no in range(11_000)]})
+    encoded = queries.preprocess_exams(spark, data_dir, measures=[], codes=["cp"])
+    assert encoded.where("size(indicators) = 10999 AND array_position(indicators, 1) = exam_id").count() == 11_000
 
 
 def test_the_encoded_table_keeps_its_original_values(spark, awkward_dir, awkward_rows, tmp_path):
