@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
-from functools import cache, partial, reduce
+from functools import cache, partial
 from itertools import product
 from typing import ClassVar
 
@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import SettingsError
 from riskloom.functions.templates import array_of
-from riskloom.models.forest_growth import Growth, bins_of, grow_in_groups
-from riskloom.models.forest_model import NODE_SCHEMA, ForestModel
+from riskloom.models.forest_growth import bins_of, grow_and_visit, grow_forest, is_deep
+from riskloom.models.forest_model import MAX_TREES, NODE_SCHEMA, ForestModel
 from riskloom.models.training_set import NO_FOLD, TrainingSet
 from riskloom.models.tree_steps import VOTE_UNIT, Recipe, Trees
 from riskloom.runtime import materialize
 
 # A node's id holds its tree in the high bits and its path from the root in the low ones, which bounds both.
 UNLIMITED_DEPTH = 47
-MAX_TREES = 2**15
 UNLIMITED = "unlimited"
 
 
@@ -49,32 +48,32 @@ class RandomForest:
         """The settings as reports and run logs show them."""
         return asdict(self) | ({"max_depth": UNLIMITED} if self.max_depth == UNLIMITED_DEPTH else {})
 
+    @staticmethod
+    def fitted_rows(training: TrainingSet, grid: Sequence["RandomForest"]) -> TrainingSet:
+        """The rows on which ``grid`` is grown and compared: all of them, or the bounded ones if it has deep trees."""
+        return training.bounded if any(is_deep(point.max_depth) for point in grid) else training
+
     def fit(self, training: TrainingSet) -> ForestModel:
-        """Grow the forest on all training rows."""
+        """Grow the forest on its ``fitted_rows``."""
+        training = self.fitted_rows(training, [self])
         names, recipe = [term.name for term in training.terms], _recipe(training, [self], held_out=[NO_FOLD])
-        groups = [materialize(_node_table(growth, names)) for growth in grow_in_groups(training, recipe)]
-        return ForestModel(training.terms, reduce(DataFrame.union, groups))
+        nodes = grow_forest(training, recipe, partial(_node_rows, names), NODE_SCHEMA)
+        return ForestModel(training.terms, materialize(nodes))
 
     @staticmethod
     def cross_predict(training: TrainingSet, grid: Sequence["RandomForest"]) -> DataFrame:
-        """For each row and grid ``point`` the ``probability`` from the forest that was grown without its fold.
+        """For each fitted row and grid ``point`` the ``probability`` from the forest that was grown without its fold.
 
         Fewer trees are a prefix of more, and a smaller depth or larger ``min_split`` only stops the same tree
-        earlier. So one forest per fold and ``min_leaf`` answers for the whole grid, exactly as separate fits
-        would. Held-out rows travel with the training rows, so these forests are never stored.
+        earlier. So one forest per fold and ``min_leaf`` answers for the whole grid, and these forests are never
+        stored. Unlike in separate fits, held-out values (but no labels) help to place a cut within its gap.
         """
+        training = RandomForest.fitted_rows(training, grid)
         recipe = _recipe(training, grid, held_out=range(len(training.fold_rows)))
         harvest = partial(_held_out_votes, [astuple(point) for point in grid])
         row, columns = ["row_hash", "fold", "actual"], [f"votes_{point}" for point in range(len(grid))]
         schema = "row_hash bigint, fold int, actual int, " + ", ".join(f"{name} bigint" for name in columns)
-        totals = None
-        for growth in grow_in_groups(training, recipe):
-            votes = growth.finish(harvest, schema)
-            if len(growth.settled):
-                votes = votes.union(growth.harvest_crown(harvest, schema))
-            if totals is not None:
-                votes = votes.union(materialize(totals))
-            totals = votes.groupBy(row).sum(*columns).toDF(*row, *columns)
+        totals = grow_and_visit(training, recipe, harvest, schema).groupBy(row).sum(*columns).toDF(*row, *columns)
         shares = array_of(f"{name} / {point.trees * VOTE_UNIT}" for name, point in zip(columns, grid))
         return totals.select(*row, F.posexplode_outer(shares).alias("point", "probability"))
 
@@ -87,17 +86,9 @@ def _recipe(training: TrainingSet, grid: Sequence[RandomForest], held_out: Seque
     return Recipe(number, fold, min_leaf, max_depth, min_split, training.bin_edges, training.seed)
 
 
-def _node_table(growth: Growth, input_names: Sequence[str]) -> DataFrame:
-    """All nodes of the finished trees: those that the tasks grow, and the settled ones of the crown."""
-    grown = growth.finish(lambda trees, nodes, _: _node_rows(input_names, trees, nodes), NODE_SCHEMA)
-    if not len(growth.settled):
-        return grown
-    settled = _node_rows(input_names, growth.crown, growth.settled)
-    return grown.union(grown.sparkSession.createDataFrame(settled, NODE_SCHEMA))
-
-
-def _node_rows(input_names: Sequence[str], trees: Trees, nodes: np.ndarray) -> pa.Table:
-    """``nodes`` in ``NODE_SCHEMA``."""
+def _node_rows(input_names: Sequence[str], trees: Trees) -> pa.Table:
+    """The nodes of finished trees in ``NODE_SCHEMA``."""
+    nodes = np.arange(trees.size)
 
     def node_id(index: np.ndarray) -> np.ndarray:
         return (trees.recipe.number[trees.tree[index]] << (UNLIMITED_DEPTH + 1)) | trees.path[index]
@@ -124,9 +115,9 @@ def _node_rows(input_names: Sequence[str], trees: Trees, nodes: np.ndarray) -> p
     )
 
 
-def _held_out_votes(grid: Sequence[tuple], trees: Trees, nodes: np.ndarray, records: np.ndarray) -> pa.Table:
-    """Per held-out record that ends at leaves among ``nodes``, their summed answers under each grid point."""
-    recipe, bins, leaves = trees.recipe, bins_of(records), nodes[trees.left[nodes] == 0]
+def _held_out_votes(grid: Sequence[tuple], trees: Trees, records: np.ndarray) -> pa.Table:
+    """Per record that some of the trees have held out, their summed answers under each grid point."""
+    recipe, bins, leaves = trees.recipe, bins_of(records), np.flatnonzero(trees.left[: trees.size] == 0)
     owner, pruned_votes = trees.tree[leaves], cache(partial(trees.votes, leaves))
     answers = np.zeros((len(grid), len(leaves)), np.int64)
     for point, (max_depth, size, min_split, min_leaf) in enumerate(grid):
@@ -137,13 +128,10 @@ def _held_out_votes(grid: Sequence[tuple], trees: Trees, nodes: np.ndarray, reco
     leaf_no = np.full(trees.size, -1)
     leaf_no[leaves] = np.arange(len(leaves))
     held_out = np.flatnonzero(np.isin(records["fold"], recipe.held_out[owner]))
-    votes, has_answer = np.zeros((len(held_out), len(grid)), np.int64), np.zeros(len(held_out), bool)
+    votes = np.zeros((len(held_out), len(grid)), np.int64)
     for tree in np.unique(owner):
         asking = np.flatnonzero(records["fold"][held_out] == recipe.held_out[tree])
-        reached = leaf_no[trees.descend(tree, bins, held_out[asking])]
-        asking, reached = asking[reached >= 0], reached[reached >= 0]
-        votes[asking] += answers[reached]
-        has_answer[asking] = True
-    answered = records[held_out[has_answer]]
+        votes[asking] += answers[leaf_no[trees.descend(tree, bins, held_out[asking])]]
+    answered = records[held_out]
     columns = {"row_hash": answered["row_hash"], "fold": answered["fold"], "actual": answered["actual"].astype("i4")}
-    return pa.table(columns | {f"votes_{point}": summed for point, summed in enumerate(votes[has_answer].T)})
+    return pa.table(columns | {f"votes_{point}": summed for point, summed in enumerate(votes.T)})

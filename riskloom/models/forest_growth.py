@@ -1,33 +1,69 @@
-"""Growing many trees at once on a table of any size, after PLANET (Panda et al., VLDB 2009).
+"""Growing many trees at once without shuffling a row.
 
-The crown, the nodes that hold too many rows for one task, is grown level by level: every task counts its rows by
-node, input and bin, Spark adds up the counts, and the best splits come back. The nodes below the crown are dealt
-into bundles of bounded size, their rows are shuffled to them, and each bundle is finished where it lands. Those
-nodes, which are nearly all of a deep forest, never leave the executors.
+Shallow trees grow level by level on a table of any size, after PLANET (Panda et al., VLDB 2009): every task counts
+its own rows by node, input and bin, the counts are added up across the cluster, and the best splits come back.
+
+A deep tree has about as many nodes as rows, so its counts would be no smaller than the table. Deep trees are fitted
+on a bounded number of rows instead. The trees are dealt out to the tasks, which all share one copy of those rows.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.errors import SizeLimitError
 from riskloom.models.training_set import TrainingSet, input_matrix
-from riskloom.models.tree_steps import COUNTS, Cells, Recipe, Splits, Trees
+from riskloom.models.tree_steps import Cells, Recipe, Splits, Trees
 
-# A node with more sampled rows than this belongs to the crown.
-TASK_ROWS = 1_000_000
-# Small nodes are bundled, and input rows are taken, about this many rows at a time.
+# Up to this depth trees are shallow: grown from counts, on all rows.
+COUNTED_DEPTH = 12
+# A task works on about this many pairs of a row and a tree at a time.
 BLOCK_ROWS = 200_000
-# The crown is broadcast, at 88 bytes a node. This holds a full tree of depth 20.
-MAX_CROWN_NODES = 2**21
-_NODES_PER_CHOICE = 64
-_BUNDLES_PER_TASK = 64
+# Shallow trees are broadcast while they grow, at 88 bytes a node. Together they may come to this many nodes.
+MAX_GROWING_NODES = 2**21
+
+# Turns finished trees and a block of records into output rows.
+Harvest = Callable[[Trees, np.ndarray], pa.Table]
+
+
+def is_deep(max_depth: int) -> bool:
+    """Whether trees of this depth are fitted on the bounded rows."""
+    return max_depth > COUNTED_DEPTH
+
+
+def grow_forest(training: TrainingSet, recipe: Recipe, nodes_of: Callable[[Trees], pa.Table], schema: str) -> DataFrame:
+    """Grow the trees of ``recipe`` and return the rows that ``nodes_of`` makes of them."""
+    if is_deep(recipe.max_depth):
+        return _grow_on_shared_rows(training, recipe, lambda trees, _: nodes_of(trees), schema)
+    spark = training.rows.sparkSession
+    groups = (spark.createDataFrame(nodes_of(trees), schema) for trees in _grow_from_counts(training, recipe))
+    return reduce(DataFrame.union, groups)
+
 
-# Turns finished nodes of some trees, and the records that reached them, into output rows.
-Harvest = Callable[[Trees, np.ndarray, np.ndarray], pa.Table]
+def grow_and_visit(training: TrainingSet, recipe: Recipe, harvest: Harvest, schema: str) -> DataFrame:
+    """Grow the trees of ``recipe`` and let ``harvest`` see each of them with every training row."""
+    if is_deep(recipe.max_depth):
+        return _grow_on_shared_rows(training, recipe, harvest, schema)
+
+    def visited(trees: Trees) -> DataFrame:
+        shared = training.rows.sparkSession.sparkContext.broadcast(trees.plain())
+
+        def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            grown = Trees.from_plain(shared.value)
+            for records in _blocks(batches, grown.recipe):
+                yield from harvest(grown, records).to_batches()
+
+        return training.rows.mapInArrow(visit, schema)
+
+    return reduce(DataFrame.union, map(visited, _grow_from_counts(training, recipe)))
+
+
+def bins_of(records: np.ndarray) -> np.ndarray:
+    """The records' bins as a dense matrix, which is much faster to index than the records themselves."""
+    return np.ascontiguousarray(records["bins"])
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], recipe: Recipe) -> Iterator[np.ndarray]:
@@ -47,127 +83,68 @@ def _blocks(batches: Iterable[pa.RecordBatch], recipe: Recipe) -> Iterator[np.nd
         yield np.concatenate(parts)
 
 
-def bins_of(records: np.ndarray) -> np.ndarray:
-    """The records' bins as a dense matrix, which is much faster to index than the records themselves."""
-    return np.ascontiguousarray(records["bins"])
-
-
-def _schema(kind: type[Cells | Splits]) -> str:
-    return ", ".join(f"`{name}` bigint" for name in kind._fields)
-
-
-def _to_arrow(arrays: Cells | Splits) -> pa.Table:
-    return pa.table({name: values.astype(np.int64, copy=False) for name, values in arrays._asdict().items()})
-
-
-def _from_arrow(table: pa.Table, kind: type[Cells | Splits]) -> Cells | Splits:
-    ordered = table.sort_by([(name, "ascending") for name in kind._fields])
-    return kind._make(ordered[name].to_numpy() for name in kind._fields)
-
-
-class Growth:
-    """The crown of the trees of a recipe, and the plan for finishing them.
-
-    ``settled`` are the crown's nodes that are final; the others are the roots of what ``finish`` grows.
-    """
-
-    def __init__(self, training: TrainingSet, recipe: Recipe):
-        self._rows, self._recipe = training.rows, recipe
-        self._context = training.rows.sparkSession.sparkContext
-        self.crown = Trees.roots(recipe, training.size)
-        while True:
-            if self.crown.size > MAX_CROWN_NODES:
-                raise SizeLimitError(f"A single tree has over {MAX_CROWN_NODES:,} large nodes. Limit the depth.")
-            self._shared = self._context.broadcast(self.crown.table)
-            self._open = self.crown.still_open(np.arange(self.crown.size))
-            large = self._open[self.crown.rows[self._open] > TASK_ROWS]
-            if not len(large):
-                break
-            self.crown.split(large, self._best_splits(large))
-            self._shared.destroy()
-        self.settled = np.setdiff1d(np.arange(self.crown.size), self._open)
-
-    def _best_splits(self, nodes: np.ndarray) -> Splits:
-        """One pass over the rows that finds the best split of each of the crown's ``nodes``."""
-        recipe, shared = self._recipe, self._shared
-
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trees = Trees(recipe, shared.value)
-            for records in _blocks(batches, recipe):
-                bins = bins_of(records)
-                for tree, sample in trees.samples(records, bins, nodes):
-                    if len(sample.row):
-                        yield from _to_arrow(trees.count(nodes[trees.tree[nodes] == tree], sample, bins)).to_batches()
-
-        def choose(cells: pa.Table) -> pa.Table:
-            return _to_arrow(Trees(recipe, shared.value).choose(_from_arrow(cells, Cells)))
-
-        splits = (
-            self._rows.mapInArrow(count, _schema(Cells))
-            .groupBy("node", "choice", "input", "bin")
-            .agg(*(F.sum(name).alias(name) for name in COUNTS))
-            .groupBy(F.floor(F.col("node") / _NODES_PER_CHOICE))
-            .applyInArrow(choose, _schema(Splits))
-        )
-        return _from_arrow(splits.toArrow(), Splits)
-
-    def _bundles(self) -> np.ndarray:
-        """Per crown node its bundle, or -1. Nodes of one tree stay together, and every core gets work."""
-        leaves = self._open[np.argsort(self.crown.tree[self._open], kind="stable")]
-        rows = self.crown.rows[leaves]
-        size = min(BLOCK_ROWS, rows.sum() // self._context.defaultParallelism + 1)
-        bundles = np.full(self.crown.size, -1, np.int32)
-        bundles[leaves] = np.unique((np.cumsum(rows) - rows) // size, return_inverse=True)[1]
-        return bundles
-
-    def finish(self, harvest: Harvest, schema: str) -> DataFrame:
-        """Grow everything below the crown, and return what ``harvest`` makes of each bundle's nodes."""
-        recipe, shared, bundles = self._recipe, self._shared, self._bundles()
-
-        def ship(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trees = Trees(recipe, shared.value)
-            unfinished = np.unique(trees.tree[bundles >= 0])
-            for records in _blocks(batches, recipe):
-                bins, everyone = bins_of(records), np.arange(len(records))
-                last_sent = np.full(len(records), -1)
-                for tree in unfinished:
-                    # Bundle numbers rise with the tree, so a row goes once to a bundle that several trees share.
-                    target = bundles[trees.descend(tree, bins, everyone)]
-                    row = np.flatnonzero(target > last_sent)
-                    if len(row):
-                        last_sent[row] = target[row]
-                        row = row[np.argsort(target[row], kind="stable")]
-                        numbers, starts = np.unique(target[row], return_index=True)
-                        parcels = [parcel.tobytes() for parcel in np.split(records.take(row), starts[1:])]
-                        yield pa.record_batch({"bundle": numbers, "records": parcels})
-
-        def grow(parcels: pa.Table) -> pa.Table:
-            trees = Trees(recipe, shared.value.copy())
-            records = np.frombuffer(b"".join(parcels["records"].to_pylist()), recipe.record_type)
-            leaves = np.flatnonzero(bundles == parcels["bundle"][0].as_py())
-            return harvest(trees, trees.finish(leaves, records, bins_of(records)), records)
-
-        # Bundles are little data and much work, so their tasks are set here rather than by size.
-        count, cores = int(bundles.max()) + 1, self._context.defaultParallelism
-        tasks = max(1, min(count, cores * (1 + count // (_BUNDLES_PER_TASK * cores))))
-        shipped = self._rows.mapInArrow(ship, "bundle int, records binary")
-        return shipped.repartitionById(tasks, "bundle").groupBy("bundle").applyInArrow(grow, schema)
-
-    def harvest_crown(self, harvest: Harvest, schema: str) -> DataFrame:
-        """What ``harvest`` makes of the ``settled`` nodes of the crown and each block of rows, without a shuffle."""
-        recipe, shared, settled = self._recipe, self._shared, self.settled
-
-        def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in _blocks(batches, recipe):
-                yield from harvest(Trees(recipe, shared.value), settled, records).to_batches()
-
-        return self._rows.mapInArrow(visit, schema)
-
-
-def grow_in_groups(training: TrainingSet, recipe: Recipe) -> Iterator[Growth]:
-    """The ``Growth`` of as many trees at a time as are sure to fit one crown. For most tables that is all of them."""
-    large_per_level = training.size // TASK_ROWS
-    most_nodes = 1 + sum(2 * min(2**level, large_per_level) for level in range(recipe.max_depth))
-    group_size = max(1, MAX_CROWN_NODES // most_nodes)
+def _grow_from_counts(training: TrainingSet, recipe: Recipe) -> Iterator[Trees]:
+    """Finished trees, in groups whose number depends on the depth and not on the rows."""
+    group_size = max(1, MAX_GROWING_NODES // 2 ** (recipe.max_depth + 1))
     for first in range(0, len(recipe.number), group_size):
-        yield Growth(training, recipe.only(slice(first, first + group_size)))
+        trees = Trees.roots(recipe.only(slice(first, first + group_size)), training.size)
+        nodes = np.arange(trees.size)
+        while len(nodes):
+            nodes = trees.split(nodes, _best_splits(training.rows, trees, nodes))
+        yield trees
+
+
+def _best_splits(rows: DataFrame, growing: Trees, nodes: np.ndarray) -> Splits:
+    """One pass over the rows that finds the best split of each of the ascending ``nodes``."""
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast(growing.plain())
+    first_of_part = nodes[:: math.ceil(len(nodes) / context.defaultParallelism)]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, cells = Trees.from_plain(shared.value), Cells.empty()
+        owners = np.unique(trees.tree[nodes], return_inverse=True)[1]
+        for records in _blocks(batches, trees.recipe):
+            bins, bundle, counted = bins_of(records), owners // math.ceil(BLOCK_ROWS / len(records)), [cells]
+            for some in (nodes[bundle == number] for number in range(bundle.max() + 1)):
+                if len((sample := trees.sample(records, bins, some)).row):
+                    counted.append(trees.count(some, sample, bins))
+            cells = trees.add_up(counted)
+        parts = np.split(np.stack(cells), np.searchsorted(cells.node, first_of_part[1:]), axis=1)
+        yield pa.record_batch({"part": np.arange(len(parts), dtype=np.int32), "cells": [p.tobytes() for p in parts]})
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, cells = Trees.from_plain(shared.value), Cells.empty()
+        for batch in batches:
+            cells = trees.add_up([cells, *map(Cells.from_bytes, batch["cells"].to_pylist())])
+        if len(cells.node):
+            yield pa.record_batch(trees.choose(cells)._asdict())
+
+    counts = rows.mapInArrow(count, "part int, cells binary").repartitionById(len(first_of_part), "part")
+    splits = counts.mapInArrow(choose, ", ".join(f"`{name}` bigint" for name in Splits._fields)).toArrow()
+    shared.destroy()
+    return Splits._make(column.to_numpy() for column in splits.sort_by("node").columns)
+
+
+def _grow_on_shared_rows(training: TrainingSet, recipe: Recipe, harvest: Harvest, schema: str) -> DataFrame:
+    """Broadcast the bounded rows as bins, and grow a few trees at a time from them in every task."""
+    spark, bounded = training.rows.sparkSession, training.bounded
+    bundle = math.ceil(BLOCK_ROWS / bounded.size)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _blocks(batches, recipe):
+            yield pa.record_batch({"records": [records.tobytes()]})
+
+    packed = bounded.rows.mapInArrow(pack, "records binary").toArrow()
+    shared = spark.sparkContext.broadcast(b"".join(packed["records"].to_pylist()))
+
+    def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = np.frombuffer(shared.value, recipe.record_type)
+        bins = bins_of(records)
+        for numbers in (batch["id"].to_numpy() for batch in batches):
+            for first in range(0, len(numbers), bundle):
+                trees = Trees.roots(recipe.only(numbers[first : first + bundle]), len(records))
+                trees.finish(records, bins)
+                yield from harvest(trees, records).to_batches()
+
+    tasks = min(len(recipe.number), spark.sparkContext.defaultParallelism)
+    return spark.range(len(recipe.number), numPartitions=tasks).mapInArrow(grow, schema)

@@ -1,33 +1,34 @@
 """A forest stored as a table of nodes, whether it was grown here or fitted elsewhere."""
 
-import math
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.errors import MissingOutputError, UnusableDataError
+from riskloom.errors import MissingOutputError, SizeLimitError
 from riskloom.functions.templates import array_of, literal
 from riskloom.models.preprocessing import Term
 from riskloom.models.training_set import input_matrix
-from riskloom.models.tree_steps import VOTE_UNIT
-from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import numbered
 from riskloom.operators.readings import per_column
-from riskloom.runtime import materialize, spread
+from riskloom.runtime import collect_bounded, materialize
 from riskloom.schema import TABLE_SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 # ``gain`` is the drop in Gini impurity at a split, weighted by the sampled rows that reach it.
 NODE_SCHEMA = TABLE_SCHEMAS["forest_nodes"] + ", gain double"
-# The most nodes that one task holds, at 45 bytes each, and the most rows that it takes through them at once.
+# Trees are broadcast in groups of up to this many nodes, at 45 bytes each. A larger tree goes alone.
 TASK_NODES = 2_000_000
-TASK_WALKERS = 250_000
+MAX_TREE_NODES = 20_000_000
+MAX_TREES = 2**15
 _STEPS_BETWEEN_CHECKS = 4
 _NO_NODE = -(2**63)
 
@@ -82,40 +83,42 @@ class _NodeArrays(NamedTuple):
         raise ValueError("A tree of the forest has a cycle.")
 
 
-def _advance(walkers: pa.Table, nodes: pa.Table) -> pa.Table:
-    """Take ``walkers`` as far as ``nodes`` reach. Those that must go on elsewhere keep a ``node_id`` and inputs."""
-    part = _NodeArrays.of(nodes, walkers["node_id"].to_numpy())
-    end = part.walk(part.entries, input_matrix(walkers["inputs"].combine_chunks()))
-    is_done = ~np.isnan(part.share[end]) | (end == part.entries)
-    return pa.table(
-        {
-            "_row": walkers["_row"],
-            "tree_no": walkers["tree_no"],
-            "node_id": pa.array(part.ids[end], mask=is_done),
-            "inputs": walkers["inputs"].take(pa.array(np.arange(len(end)), mask=is_done)),
-            "share": pa.array(part.share[end], from_pandas=True),
-        }
-    )
+def _with_votes(group: Broadcast, inputs: Column, earlier: Column) -> Column:
+    """Add a group's answers to the ``earlier`` sum of ``shares`` and number of ``answers``."""
+
+    @F.arrow_udf("shares double, answers bigint")
+    def vote(rows: pa.Array, so_far: pa.Array) -> pa.Array:
+        forest, values = _NodeArrays(*group.value), input_matrix(rows)
+        shares, answers = (field.to_numpy().copy() for field in so_far.flatten())
+        for root in forest.entries:
+            share = forest.share.take(forest.walk(np.full(len(rows), root), values))
+            answered = ~np.isnan(share)
+            shares += np.where(answered, share, 0)
+            answers += answered
+        return pa.StructArray.from_arrays([shares, answers], ["shares", "answers"])
+
+    return vote(inputs, earlier)
 
 
 @dataclass(frozen=True)
 class ForestModel:
     """Rows go left where the named term is at most the threshold; the forest averages its leaves' shares.
 
-    A path that breaks off at an absent child gives no answer, and the other trees decide.
+    A path that breaks off at an absent child gives no answer, and the other trees decide. Such nodes are logged.
     """
 
     terms: Sequence[Term]
     nodes: DataFrame
 
     def score(self, table: DataFrame) -> DataFrame:
-        """Add ``probability``. A forest that fits a task is broadcast; a larger one meets the rows in a shuffle."""
-        if not self._size.trees:
-            raise MissingOutputError("The forest has no trees.")
+        """Add ``probability``. The rows stay where they are and meet one broadcast group of trees after another."""
         inputs = array_of(term.sql for term in self.terms)
-        if self._size.nodes <= TASK_NODES:
-            return table.withColumn("probability", self._walk_broadcast(inputs))
-        return self._walk_shuffled(table, inputs)
+        voted = table.withColumn("_votes", F.expr("struct(0D AS shares, 0L AS answers)"))
+        for number, group in enumerate(self._groups):
+            # Cutting the plan between groups keeps all but one of them out of a worker's memory.
+            earlier = materialize(voted) if number else voted
+            voted = earlier.withColumn("_votes", _with_votes(group, inputs, F.col("_votes")))
+        return voted.withColumn("probability", F.try_divide("_votes.shares", "_votes.answers")).drop("_votes")
 
     def importances(self) -> DataFrame:
         """Each term's share of the impurity decrease over all splits, and its ``place``."""
@@ -132,10 +135,20 @@ class ForestModel:
         """The inverse of ``save``."""
         return cls(terms, spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes"))
 
-    @cached_property
-    def _size(self) -> Row:
-        trees = self.nodes.groupBy("tree_no").agg(F.count("*").alias("nodes"), F.count_if("is_root").alias("roots"))
-        return trees.selectExpr("sum(roots) AS trees", "sum(nodes) AS nodes", "max(nodes) AS largest_tree").first()
+    def _tree_sizes(self) -> dict[int, int]:
+        """The nodes of each tree, in the order of the trees. Broken nodes are reported on the way."""
+        is_broken = "if(feature IS NULL, isnull(positive_share), isnull(threshold) OR isnull(left_id | right_id))"
+        counted = self.nodes.groupBy("tree_no").agg(
+            F.count("*").alias("nodes"), F.count_if("is_root").alias("roots"), F.expr(f"count_if({is_broken}) broken")
+        )
+        trees = sorted(collect_bounded(counted.where("roots > 0"), MAX_TREES, "trees"))
+        if not trees:
+            raise MissingOutputError("The forest has no trees.")
+        if max(tree.nodes for tree in trees) > MAX_TREE_NODES:
+            raise SizeLimitError(f"A tree of over {MAX_TREE_NODES:,} nodes does not fit a task.")
+        if broken := sum(tree.broken for tree in trees):
+            logger.warning("%d nodes of the forest lack a threshold, a child or a share.", broken)
+        return {tree.tree_no: tree.nodes for tree in trees}
 
     @cached_property
     def _numbered_nodes(self) -> DataFrame:
@@ -146,52 +159,19 @@ class ForestModel:
         return self.nodes.withColumn("input", number).drop("feature", "gain")
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
-        nodes = self._numbered_nodes.toArrow()
-        roots = np.sort(nodes.filter(nodes["is_root"])["node_id"].to_numpy())
-        return self.nodes.sparkSession.sparkContext.broadcast(tuple(_NodeArrays.of(nodes, roots)))
-
-    def _walk_broadcast(self, inputs: Column) -> Column:
-        arrays = self._broadcast
-
-        @F.arrow_udf("double")
-        def mean_share(rows: pa.Array) -> pa.Array:
-            forest, values = _NodeArrays(*arrays.value), input_matrix(rows)
-            shares, answers = np.zeros(len(rows)), np.zeros(len(rows))
-            for root in forest.entries:
-                share = forest.share.take(forest.walk(np.full(len(rows), root), values))
-                answered = ~np.isnan(share)
-                shares += np.where(answered, share, 0)
-                answers += answered
-            return pa.array(shares / np.maximum(answers, 1), mask=answers == 0)
-
-        return mean_share(inputs)
-
-    def _walk_shuffled(self, table: DataFrame, inputs: Column) -> DataFrame:
-        """Send one walker per row and tree to its tree. Only trees that fit no task need more than one shuffle."""
-        rows = materialize(table.withColumn("_row", F.monotonically_increasing_id()))
-        roots = self.nodes.where("is_root").agg(F.collect_list(F.struct("tree_no", "node_id"))).scalar()
-        walkers = spread(rows, "_row", self._size.trees).select("_row", inputs.alias("inputs"), roots.alias("roots"))
-        walkers = walkers.select("_row", "inputs", F.inline("roots"))
-        answers = []
-        while len(answers) <= self._size.largest_tree:
-            moved = materialize(self._meet_nodes(walkers))
-            answers.append(moved.select("_row", "share"))
-            walkers = moved.where(F.isnotnull("node_id")).drop("share")
-            if walkers.isEmpty():
-                mean = F.expr(f"try_divide(sum(bigint(rint(share * {VOTE_UNIT}))), count(share) * {VOTE_UNIT})")
-                means = reduce(DataFrame.union, answers).groupBy("_row").agg(mean.alias("probability"))
-                return rows.join(means, "_row").drop("_row")
-        raise UnusableDataError("A tree of the forest has a cycle.")
-
-    def _meet_nodes(self, walkers: DataFrame) -> DataFrame:
-        """Group walkers with the part of the forest that holds their node. A crowded part is repeated in blocks."""
-        part = F.pmod(F.xxhash64("node_id"), F.lit(math.ceil(self._size.largest_tree / TASK_NODES)))
-        walkers, nodes = walkers.withColumn("part", part), self._numbered_nodes.withColumn("part", part)
-        keys, blocks = ["tree_no", "part"], F.col("blocks")
-        loads = Lookup(walkers.groupBy(keys).agg(F.ceil(F.count("*") / TASK_WALKERS).alias("blocks")), keys)
-        walkers = loads.join(walkers).withColumn("block", F.pmod(F.xxhash64("_row"), blocks)).drop("blocks")
-        nodes = loads.join(nodes).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks")
-        meetings = walkers.groupBy(*keys, "block").cogroup(nodes.groupBy(*keys, "block"))
-        schema = "_row bigint, tree_no int, node_id bigint, inputs array<double>, share double"
-        return meetings.applyInArrow(_advance, schema)
+    def _groups(self) -> list[Broadcast]:
+        groups, room = [], 0
+        for tree_no, nodes in self._tree_sizes().items():
+            if nodes > room:
+                groups.append([])
+                room = TASK_NODES
+            groups[-1].append(tree_no)
+            room -= nodes
+        return [self._broadcast(group[0], group[-1]) for group in groups]
+
+    def _broadcast(self, first_tree: int, last_tree: int) -> Broadcast:
+        nodes = self._numbered_nodes.where(F.col("tree_no").between(first_tree, last_tree)).toArrow()
+        arrays = _NodeArrays.of(nodes, nodes.filter(nodes["is_root"]).sort_by("tree_no")["node_id"].to_numpy())
+        if (absent := np.count_nonzero(arrays.ids != _NO_NODE) - len(nodes)) > 0:
+            logger.warning("Trees %d to %d name %d children that do not exist.", first_tree, last_tree, absent)
+        return self.nodes.sparkSession.sparkContext.broadcast(tuple(arrays))

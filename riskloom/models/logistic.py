@@ -91,6 +91,11 @@ class LogisticRegression:
         """The settings as reports and run logs show them."""
         return asdict(self)
 
+    @staticmethod
+    def fitted_rows(training: TrainingSet, grid: Sequence["LogisticRegression"]) -> TrainingSet:
+        """The rows on which ``grid`` is fitted and compared, which are always all."""
+        return training
+
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit on all training rows with Spark ML."""
         # Spark ML minimises the mean loss, so the penalty's factor shrinks with the number of rows.
@@ -103,6 +108,8 @@ class LogisticRegression:
             maxIter=MAX_ITERATIONS,
         )
         fitted = estimator.fit(training.rows.select("actual", array_to_vector("inputs").alias("features")))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise UnusableDataError(f"{self} did not converge in {MAX_ITERATIONS} iterations.")
         return LogisticModel(training.terms, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @staticmethod

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -10,17 +10,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.errors import UnusableDataError
+from riskloom.errors import SettingsError, SizeLimitError, UnusableDataError
 from riskloom.functions.templates import array_of
 from riskloom.models.preprocessing import Preprocessor, Term
-from riskloom.models.tree_steps import BINS
 from riskloom.operators.ordering import OrderedGroups
 from riskloom.operators.splitting import DataSplit, shuffle_key
-from riskloom.runtime import cached, spread
+from riskloom.runtime import cached, materialize, spread
 
 # Holding out this fold means training on all rows.
 NO_FOLD = -1
 _ROWS_WORTH_A_TASK = 10_000
+# Every task holds all bin edges, at 8 bytes each.
+MAX_EDGES = 2**24
+
+
+@dataclass(frozen=True)
+class ForestLimits:
+    """What a forest may leave out.
+
+    Splits are exact unless ``max_bins`` merges each input's values into that many quantile bins. Deep trees are
+    fitted and compared on a sample of about ``max_deep_rows`` rows if there are more.
+    """
+
+    max_bins: int | None = None
+    max_deep_rows: int = 2_000_000
+
+    def __post_init__(self):
+        if self.max_deep_rows < 100 or (self.max_bins is not None and self.max_bins < 2):
+            raise SettingsError(f"{self} must allow at least 2 bins and 100 rows.")
 
 
 @dataclass(frozen=True)
@@ -31,20 +48,37 @@ class TrainingSet:
     terms: Sequence[Term]
     fold_rows: Sequence[int]
     seed: int
+    limits: ForestLimits = ForestLimits()
 
     @property
     def size(self) -> int:
         """The number of rows."""
         return sum(self.fold_rows)
 
+    @cached_property
+    def bounded(self) -> "TrainingSet":
+        """These rows if they are within ``max_deep_rows``, and otherwise about that many, drawn by their hash."""
+        if self.size <= self.limits.max_deep_rows:
+            return self
+        drawn = F.pmod(F.xxhash64("row_hash"), F.lit(self.size)) < self.limits.max_deep_rows
+        rows = materialize(self.rows.where(drawn))
+        sizes = dict(rows.groupBy("fold").count().collect())
+        fold_rows = [sizes.get(fold, 0) for fold in range(len(self.fold_rows))]
+        limits = replace(self.limits, max_deep_rows=max(self.limits.max_deep_rows, sum(fold_rows)))
+        return replace(self, rows=rows, fold_rows=fold_rows, limits=limits)
+
     @cached_property
     def bin_edges(self) -> list[np.ndarray]:
-        """Per input the largest value of each bin: every distinct value if there are few, else exact quantiles."""
-        counts = self.rows.select(F.posexplode("inputs").alias("input", "value")).groupBy("input", "value").count()
-        ranked = OrderedGroups.of(counts.withColumn("one", F.lit(1)), ["input"], ["value"]).scan(sums=["count", "one"])
-        quantile = F.floor(BINS * (F.col("count_running") - F.col("count") / 2) / F.col("count_total"))
-        bin_no = F.when(F.col("one_total") <= BINS, F.col("one_running")).otherwise(quantile)
-        edges = ranked.groupBy("input", bin_no).agg(F.max("value").alias("edge")).toArrow()
+        """Per input the largest value of each bin: every distinct value, or exact quantiles beyond ``max_bins``."""
+        counts = self.rows.select(F.posexplode("inputs").alias("input", "edge")).groupBy("input", "edge").count()
+        if bins := self.limits.max_bins:
+            ranked = OrderedGroups.of(counts.withColumn("one", F.lit(1)), ["input"], ["edge"]).scan(["count", "one"])
+            quantile = F.floor(bins * (F.col("count_running") - F.col("count") / 2) / F.col("count_total"))
+            bin_no = F.when(F.col("one_total") <= bins, F.col("one_running")).otherwise(quantile)
+            counts = ranked.groupBy("input", bin_no).agg(F.max("edge").alias("edge"))
+        edges = counts.select("input", "edge").limit(MAX_EDGES + 1).toArrow()
+        if len(edges) > MAX_EDGES:
+            raise SizeLimitError(f"Exact splits allow {MAX_EDGES:,} distinct values in all. Set max_bins.")
         inputs, values = edges["input"].to_numpy(), edges["edge"].to_numpy()
         return [np.sort(values[inputs == index]) for index in range(len(self.terms))]
 
@@ -56,7 +90,7 @@ def input_matrix(inputs: pa.ListArray) -> np.ndarray:
 
 @contextmanager
 def training_set(
-    split: DataSplit, preprocessor: Preprocessor, key: str, target: str, seed: int
+    split: DataSplit, preprocessor: Preprocessor, key: str, target: str, seed: int, limits: ForestLimits
 ) -> Iterator[TrainingSet]:
     """The preprocessed training side of ``split``, cached for the block because learners pass over it often."""
     if not all(map(sum, split.fold_sizes.values())):
@@ -73,4 +107,4 @@ def training_set(
     with cached(spread(rows, "row_hash", split.train_size // _ROWS_WORTH_A_TASK)) as rows:
         if rows.where(F.exists("inputs", F.isnull)).count():
             raise UnusableDataError("The training rows have missing measures. Clean the table first.")
-        yield TrainingSet(rows, terms, [sum(sizes) for sizes in zip(*split.fold_sizes.values())], seed)
+        yield TrainingSet(rows, terms, [sum(sizes) for sizes in zip(*split.fold_sizes.values())], seed, limits)

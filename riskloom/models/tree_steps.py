@@ -6,13 +6,12 @@ whether a split was found from counts summed over the cluster or within one task
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
 
-BINS = 256
 # What is counted of sampled rows: how many differ, how often they were drawn, and how often ill ones were drawn.
 COUNTS = ("rows", "weight", "positive")
 # Shares are added as integers in this unit, so that a forest's sum does not depend on the order of its trees.
@@ -54,7 +53,7 @@ class Recipe:
     edges: Sequence[np.ndarray]
     seed: int
 
-    def only(self, trees: slice) -> Self:
+    def only(self, trees: slice | np.ndarray) -> Self:
         """The recipe for some of the trees, which come out just as they would among all."""
         return replace(self, number=self.number[trees], held_out=self.held_out[trees], min_leaf=self.min_leaf[trees])
 
@@ -63,10 +62,16 @@ class Recipe:
         """How many candidate inputs a node chooses among."""
         return math.isqrt(len(self.edges))
 
+    @property
+    def bins(self) -> int:
+        """A power of two that no input's number of bins exceeds."""
+        return 1 << (max(map(len, self.edges)) - 1).bit_length()
+
     @property
     def record_type(self) -> np.dtype:
         """A training row with each input reduced to its bin."""
-        return np.dtype([("row_hash", "i8"), ("fold", "i4"), ("actual", "u1"), ("bins", "u1", (len(self.edges),))])
+        bins = ("bins", np.min_scalar_type(self.bins - 1), (len(self.edges),))
+        return np.dtype([("row_hash", "i8"), ("fold", "i4"), ("actual", "u1"), bins])
 
 
 class Sample(NamedTuple):
@@ -93,6 +98,16 @@ class Cells(NamedTuple):
     weight: np.ndarray
     positive: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        """Cells whose fields were laid end to end as 64-bit integers."""
+        return cls._make(np.split(np.frombuffer(content, np.int64), len(cls._fields)))
+
+    @classmethod
+    def empty(cls) -> Self:
+        """No cells."""
+        return cls.from_bytes(b"")
+
 
 class Splits(NamedTuple):
     """Per node its ``input`` (-1 if none splits it), the last bin that goes left, and all and the left ``COUNTS``."""
@@ -134,10 +149,14 @@ class Trees:
         trees.rows[:], trees.weight[:], trees.positive[:] = rows, 2, 1
         return trees
 
-    @property
-    def table(self) -> np.ndarray:
-        """The nodes without spare room, as the constructor takes them."""
-        return self._table[:, : self.size]
+    def plain(self) -> tuple[dict, np.ndarray]:
+        """The trees in built-in types, which a worker can load from a broadcast without having this library."""
+        return vars(self.recipe), self._table[:, : self.size]
+
+    @classmethod
+    def from_plain(cls, plain: tuple[dict, np.ndarray]) -> Self:
+        """The inverse of ``plain``."""
+        return cls(Recipe(**plain[0]), plain[1])
 
     def still_open(self, nodes: np.ndarray) -> np.ndarray:
         """Those of ``nodes`` that may yet be split."""
@@ -161,14 +180,15 @@ class Trees:
         goes_right = bins.take(row * bins.shape[1] + self.input.take(at)) > self.bin.take(at)
         return np.where(left > 0, left + goes_right, at)
 
-    def samples(self, records: np.ndarray, bins: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, Sample]]:
-        """Per tree those rows of its bootstrap sample that lie in ``leaves``."""
-        wanted = self._flags(leaves)
+    def sample(self, records: np.ndarray, bins: np.ndarray, leaves: np.ndarray) -> Sample:
+        """Those rows of each tree's bootstrap sample that lie in ``leaves``."""
+        wanted, per_tree = self._flags(leaves), []
         for tree in np.unique(self.tree[leaves]):
             weight = bootstrap_weights(records["row_hash"], self.recipe.number[tree])
             row = np.flatnonzero((weight > 0) & (records["fold"] != self.recipe.held_out[tree]))
             sample = Sample(row, self.descend(tree, bins, row), (2 * weight + records["actual"]).astype(np.uint8)[row])
-            yield tree, sample.where(wanted.take(sample.node))
+            per_tree.append(sample.where(wanted.take(sample.node)))
+        return Sample(*map(np.concatenate, zip(*per_tree)))
 
     def _flags(self, nodes: np.ndarray) -> np.ndarray:
         flags = np.zeros(self.size, bool)
@@ -185,18 +205,18 @@ class Trees:
 
     def count(self, nodes: np.ndarray, sample: Sample, bins: np.ndarray) -> Cells:
         """The occupied cells of a non-empty ``sample`` that lies in the ascending ``nodes``."""
-        choices, candidates = self.recipe.choices, self._candidates(nodes)
+        choices, n_bins, candidates = self.recipe.choices, self.recipe.bins, self._candidates(nodes)
         place_of = np.empty(self.size, np.intp)
         place_of[nodes] = np.arange(len(nodes))
         place, first_bin = place_of.take(sample.node), sample.row * bins.shape[1]
 
         # Node, choice, bin and mark become the digits of one integer, so that a plain sort counts all cells.
-        digits = np.int32 if candidates.size * BINS * _MARKS < 2**31 else np.int64
-        node_and_mark = place.astype(digits) * (choices * BINS * _MARKS) + sample.mark
+        digits = np.int32 if candidates.size * n_bins * _MARKS < 2**31 else np.int64
+        node_and_mark = place.astype(digits) * (choices * n_bins * _MARKS) + sample.mark
         packed = np.empty((choices, len(place)), digits)
         for choice, inputs in enumerate(candidates.T):
             bin_no = bins.take(first_bin + inputs.take(place))
-            packed[choice] = (bin_no + digits(choice * BINS)) * _MARKS + node_and_mark
+            packed[choice] = (bin_no + digits(choice * n_bins)) * _MARKS + node_and_mark
         packed = packed.ravel()
         packed.sort()
         first, rows = _runs(packed)
@@ -205,10 +225,19 @@ class Trees:
         first, _ = _runs(cell)
         weight = rows * (mark >> 1)
         counts = [np.add.reduceat(amount, first) for amount in (rows, weight, weight * (mark & 1))]
-        slot, bin_no = cell.take(first) // BINS, cell.take(first) & (BINS - 1)
+        slot, bin_no = cell.take(first) // n_bins, cell.take(first) & (n_bins - 1)
         place = slot // choices
         return Cells(nodes.take(place), slot - place * choices, candidates.take(slot), bin_no, *counts)
 
+    def add_up(self, parts: Sequence[Cells]) -> Cells:
+        """The cells of several blocks of rows as one."""
+        cells = Cells._make(np.concatenate(field, dtype=np.int64) for field in zip(*parts))
+        identity = (cells.node * self.recipe.choices + cells.choice) * self.recipe.bins + cells.bin
+        order = np.argsort(identity, kind="stable")
+        first, _ = _runs(identity.take(order))
+        places = (field.take(order.take(first)) for field in cells[: -len(COUNTS)])
+        return Cells(*places, *(np.add.reduceat(amount.take(order), first) for amount in cells[-len(COUNTS) :]))
+
     def choose(self, cells: Cells) -> Splits:
         """Each node's split of least Gini impurity, out of cutting a candidate input after any of its cells."""
         first, lengths = _runs(cells.node * self.recipe.choices + cells.choice)
@@ -257,16 +286,14 @@ class Trees:
             self.path[children], self.depth[children] = 2 * self.path[parents] + side, self.depth[parents] + 1
         return self.still_open(np.r_[tried, first_child : self.size])
 
-    def finish(self, leaves: np.ndarray, records: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """Grow ``leaves`` to the end from ``records``, which hold all their rows; return them and their new nodes."""
-        first_new, nodes = self.size, leaves
-        per_tree = [sample for _, sample in self.samples(records, bins, leaves)]
-        sample = Sample(*map(np.concatenate, zip(*per_tree)))
+    def finish(self, records: np.ndarray, bins: np.ndarray) -> None:
+        """Grow unsplit roots to the end from all their ``records``."""
+        nodes = np.arange(self.size)
+        sample = self.sample(records, bins, nodes)
         while len(sample.row):
             nodes = self.split(nodes, self.choose(self.count(nodes, sample, bins)))
             sample = sample._replace(node=self._step(sample.node, bins, sample.row))
             sample = sample.where(self._flags(nodes).take(sample.node))
-        return np.r_[leaves, first_new : self.size]
 
     def votes(self, nodes: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
         """What rows ending at ``nodes`` would be answered had growth stopped at these tighter limits."""

@@ -10,7 +10,7 @@ from riskloom.errors import MissingOutputError
 from riskloom.models import forest_growth, forest_model
 from riskloom.models.forest import RandomForest
 from riskloom.models.package import ModelPackage
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import ForestLimits, TrainingSet
 from riskloom.models.tree_steps import bootstrap_weights
 from riskloom.plans.scoring.queries import score_cohort_forest
 from riskloom.plans.training import queries
@@ -77,25 +77,44 @@ def test_bootstrap_samples_draw_each_row_once_on_average_and_differ_by_tree():
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
-@pytest.mark.parametrize(("max_depth", "task_rows", "crown_nodes"), [(2, 1, 10_000), (2, 1, 14), (30, 100, 10_000)])
-def test_trees_are_the_same_however_the_work_is_divided(training, monkeypatch, max_depth, task_rows, crown_nodes):
+@pytest.mark.parametrize(("max_depth", "growing_nodes"), [(2, 10_000), (2, 16), (12, 2**21)])
+def test_trees_are_the_same_however_the_work_is_divided(training, monkeypatch, max_depth, growing_nodes):
     learner = RandomForest(trees=4, max_depth=max_depth, min_leaf=2)
-    in_tasks = rows_of(learner.fit(training).nodes)
+    with monkeypatch.context() as patch:
+        patch.setattr(forest_growth, "COUNTED_DEPTH", 0)
+        in_tasks = rows_of(learner.fit(training).nodes)
     monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 50)
-    monkeypatch.setattr(forest_growth, "TASK_ROWS", task_rows)
-    monkeypatch.setattr(forest_growth, "MAX_CROWN_NODES", crown_nodes)
+    monkeypatch.setattr(forest_growth, "MAX_GROWING_NODES", growing_nodes)
     assert_same_rows(rows_of(learner.fit(replace(training, rows=training.rows.repartition(2))).nodes), in_tasks)
 
 
-@pytest.mark.parametrize(("task_rows", "crown_nodes"), [(10_000, 10_000), (80, 10_000), (120, 1_100)])
-def test_one_growth_answers_for_the_grid_as_separate_fits_would(training, monkeypatch, task_rows, crown_nodes):
-    grid = [RandomForest(2, 2), RandomForest(30, 3, min_split=9), RandomForest(6, 4, min_leaf=3)]
-    with monkeypatch.context() as patch:
-        patch.setattr(forest_growth, "TASK_ROWS", task_rows)
-        patch.setattr(forest_growth, "MAX_CROWN_NODES", crown_nodes)
-        shared = keyed(RandomForest.cross_predict(training, grid), "point", "row_hash")
+@pytest.mark.parametrize(("distinct", "max_bins", "found"), [(200, None, 20), (2_000, None, 20), (2_000, 64, 0)])
+def test_rare_extreme_readings_are_split_off_unless_bins_are_asked_for(spark, distinct, max_bins, found):
+    chol = f"if(id < 20, 9000, id % {distinct}) AS chol"
+    cohort = spark.range(20_000).selectExpr("id AS record_id", chol, "int(id < 20) AS target")
+    settings = TrainingSettings(measures=["chol"], codes=[], test_share=0.0, folds=1, max_bins=max_bins)
+    with open_study(cohort, settings, Inputs.UNSCALED) as study:
+        package = study.fit(RandomForest(trees=5))
+    assert package.score(cohort).where("prediction = 1").count() == found
+    assert package.details["limits"]["max_bins"] == max_bins
+
+
+def test_only_deep_trees_are_bounded_in_their_rows(training):
+    limited = replace(training, limits=ForestLimits(max_deep_rows=200))
+    assert RandomForest.fitted_rows(limited, [RandomForest(max_depth=10)]).size == training.size
+    fitted = RandomForest.fitted_rows(limited, [RandomForest()])
+    assert 160 < fitted.size < 240 and fitted.bounded is fitted
+    assert RandomForest.cross_predict(limited, [RandomForest(trees=2)]).count() == fitted.size
+
+
+@pytest.mark.parametrize(("deepest", "growing_nodes"), [(30, 2**21), (7, 2**21), (6, 1_100)])
+def test_one_growth_answers_for_the_grid_as_separate_fits_would(training, monkeypatch, deepest, growing_nodes):
+    grid = [RandomForest(2, 2), RandomForest(deepest, 3, min_split=9), RandomForest(6, 4, min_leaf=3)]
+    monkeypatch.setattr(forest_growth, "MAX_GROWING_NODES", growing_nodes)
+    shared = keyed(RandomForest.cross_predict(training, grid), "point", "row_hash")
     assert len(shared) == len(grid) * training.size
 
+    monkeypatch.setattr(forest_growth, "COUNTED_DEPTH", 0)
     monkeypatch.setattr(TrainingSet, "bin_edges", training.bin_edges)
     others, held_out = replace(training, rows=training.rows.where("fold = 0")), rows_of(training.rows.where("fold = 1"))
     for point, learner in enumerate(grid):
@@ -106,13 +125,14 @@ def test_one_growth_answers_for_the_grid_as_separate_fits_would(training, monkey
 
 
 @pytest.mark.parametrize("task_nodes", [10_000, 30, 8])
-def test_scoring_a_stored_forest_with_broken_paths(spark, awkward_rows, tmp_path, monkeypatch, task_nodes):
+def test_scoring_a_stored_forest_with_broken_paths(spark, awkward_rows, tmp_path, monkeypatch, caplog, task_nodes):
     monkeypatch.setattr(forest_model, "TASK_NODES", task_nodes)
-    monkeypatch.setattr(forest_model, "TASK_WALKERS", 150)
     damage = [{}, {}, {"left_id": None}, {}, {"threshold": None}, {}, {"right_id": 10**9}]
     nodes = [node | damage[number % len(damage)] for number, node in enumerate(awkward_rows["forest_nodes"])]
     data_dir = write_tables(tmp_path, {"cohort": awkward_rows["cohort"], "forest_nodes": nodes})
     assert_matches_plain_sql(score_cohort_forest(spark, data_dir), "score_cohort_forest", data_dir)
+    broken = [node for node in nodes if node.get("feature") and None in (node["left_id"], node["threshold"])]
+    assert f"{len(broken)} nodes of the forest lack" in caplog.text and "children that do not exist" in caplog.text
 
 
 def test_a_stored_tree_may_have_any_depth(spark, awkward_rows, tmp_path):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from riskloom.errors import UnusableDataError
-from riskloom.models import grouped_logistic
+from riskloom.models import grouped_logistic, logistic
 from riskloom.models.newton import MAX_STEPS, Fit, loss_terms
 from riskloom.models.package import ModelPackage
 from riskloom.plans.features.queries import stratified_folds
@@ -136,3 +136,9 @@ def test_one_class_is_an_error(spark, tmp_path, size):
         with pytest.raises(UnusableDataError, match="both classes"):
             query(spark, data_dir)
     assert queries.logistic_per_source(spark, data_dir).isEmpty()
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(UnusableDataError, match="did not converge"):
+        queries.logistic_probabilities(spark, awkward_dir)
