@@ -52,6 +52,6 @@ def export_results_json(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def model_card_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a Markdown model card for each finished comparison that has a winner, as ``model_cards``."""
+    """Publish a Markdown model card for each finished comparison, also one without a winner, as ``model_cards``."""
     cards = model_cards(read_table(spark, data_dir, "training_runs"))
     return publish_parquet(cards, f"{output_folder(spark, output_dir)}/model_cards")

@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,13 @@ _RESPONSE_SCHEMA = "request_id bigint, probability double, prediction int, risk_
 
 
 def _state_of(table: DataFrame) -> list:
-    """What tells one input from another: its files or, if it has none, a checksum of its rows."""
-    return sorted(table.inputFiles()) or table.selectExpr("count(*)", "bit_xor(xxhash64(*))").collect()
+    """What tells one input from another: a checksum of its files' paths, sizes and times, or else of its rows."""
+    try:
+        file = table.metadataColumn("_metadata")
+        marks = table.select(file["file_path"], file["file_size"], file["file_modification_time"])
+    except AnalysisException:
+        marks = table
+    return marks.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38, 0)))").collect()
 
 
 def _run_folder(spark: SparkSession, output_dir: str, identity: str, resume: bool) -> str:

@@ -2,8 +2,11 @@
 
 import json
 import random
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.cli import main
@@ -75,6 +78,18 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, landed, service,
         run("chain", **options)
 
 
+def test_the_chain_starts_anew_if_a_file_was_overwritten(spark, service, awkward_rows, tmp_path, monkeypatch):
+    ingested, lines = [], tmp_path / "lines.parquet"
+    monkeypatch.setattr(chain, "run_ingestion", lambda table, _: ingested.append(table.count()))
+    monkeypatch.setattr(chain, "run_model_selection", Mock(side_effect=InterruptedError))
+    for count in (10, 20):
+        pq.write_table(pa.Table.from_pylist(awkward_rows["landed_lines"][:count]).select(["line_text"]), lines)
+        for _ in range(2):
+            with pytest.raises(InterruptedError):
+                run("chain", lines=lines, **service, output=tmp_path / "chain")
+    assert ingested == [10, 20]
+
+
 def test_a_model_from_landed_lines_agrees_with_the_served_one(spark, sample_dir):
     answers = keyed(queries.landed_files_to_served_scores(spark, sample_dir), "request_id")
     served = run_plain_sql("score_single_requests", sample_dir).drop_null().to_pylist()
