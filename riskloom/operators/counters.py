@@ -1,30 +1,45 @@
 """Rates, latency percentiles and uptime from scraped counters, which fall back to zero on every restart."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import period_start
 from riskloom.functions.numeric import finite
-from riskloom.operators.ordering import OrderedGroups
 from riskloom.operators.traffic import LATENCY_HISTOGRAM, PREDICTION_COUNTER, REQUEST_COUNTER, UPTIME_TARGET
 
 SERIES = ("instance_id", "metric", "http_method", "endpoint", "http_status", "le", "prediction")
 SCRAPE_ORDER = ("scraped_at", "sample_id")
 FAILURES_PER_OUTAGE = 3
+STRETCH = "10 minutes"
+
+
+def _stretches(samples: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series and ``STRETCH`` of time its ``scrapes`` in order, from one shuffle before which copies collapse.
+
+    However long a series is, it is spread over its stretches, and only their ends have to meet again.
+    """
+    scrapes = F.sort_array(F.collect_set(F.struct(*SCRAPE_ORDER, "sample_value"))).alias("scrapes")
+    return samples.groupBy(*series, period_start("scraped_at", STRETCH).alias("stretch")).agg(scrapes)
 
 
 def increases(samples: DataFrame) -> DataFrame:
     """Every finite sample but the first of its series, with its ``increase`` and whether the counter was ``reset``."""
-    usable = samples.where(finite("sample_value").isNotNull()).distinct()
-    value, before = F.col("sample_value"), F.col("sample_value_previous")
-    return (
-        OrderedGroups.of(usable, SERIES, SCRAPE_ORDER)
-        .scan(previous=["sample_value"])
-        .where(before.isNotNull())
-        .withColumns({"reset": value < before, "increase": F.when(value < before, value).otherwise(value - before)})
-    )
+
+    def step(earlier: Column, later: Column) -> list[Column]:
+        value, before = later["sample_value"], earlier["sample_value"]
+        increase = F.when(value < before, value).otherwise(value - before)
+        return [later["scraped_at"].alias("scraped_at"), (value < before).alias("reset"), increase.alias("increase")]
+
+    stretches = _stretches(samples.where(finite("sample_value").isNotNull()), SERIES)
+    neighbours = F.arrays_zip("scrapes", F.slice("scrapes", 2, F.size("scrapes")).alias("next"))
+    pairs = stretches.select(*SERIES, F.inline_outer(neighbours))
+    within = pairs.select(*SERIES, *step(F.col("scrapes"), F.col("next")))
+    last_before = F.lag(F.element_at("scrapes", -1)).over(Window.partitionBy(*SERIES).orderBy("stretch"))
+    ends = stretches.select(*SERIES, F.get("scrapes", 0).alias("first"), last_before.alias("before"))
+    return within.union(ends.select(*SERIES, *step(F.col("before"), F.col("first")))).where(F.isnotnull("increase"))
 
 
 def rates_per_minute(samples: DataFrame) -> DataFrame:
@@ -76,17 +91,18 @@ def histogram_quantile(samples: DataFrame, share: float, period: str) -> DataFra
 
 def uptime(samples: DataFrame) -> DataFrame:
     """Per instance its scrapes, failures, uptime against the target, outages and longest run of failures."""
-    probes = (
-        samples.where((F.col("metric") == "up") & F.col("sample_value").isin(0.0, 1.0))
-        .select("instance_id", *SCRAPE_ORDER, F.col("sample_value").cast("int").alias("up"))
-        .distinct()
-    )
+    probes = samples.where((F.col("metric") == "up") & F.col("sample_value").isin(0.0, 1.0))
+    outcomes = F.array_join(F.col("scrapes.sample_value").cast("array<int>").cast("array<string>"), "")
+    spelled = _stretches(probes, ["instance_id"]).select("instance_id", "stretch", outcomes.alias("outcomes"))
     # Failures belong to one streak exactly if the same number of scrapes worked before them.
+    worked = F.regexp_count("outcomes", F.lit("1"))
+    worked_before = F.sum(worked).over(Window.partitionBy("instance_id").orderBy("stretch")) - worked
+    failures = F.length("failed")
     streaks = (
-        OrderedGroups.of(probes, ["instance_id"], SCRAPE_ORDER)
-        .scan(sums=["up"])
-        .groupBy("instance_id", F.when(F.col("up") == 0, F.col("up_running")).alias("streak"))
-        .agg(F.count("*").alias("probes"), F.count_if(F.col("up") == 0).alias("failures"))
+        spelled.withColumn("worked_before", worked_before)
+        .select("instance_id", "worked_before", F.posexplode(F.split("outcomes", "1")).alias("worked", "failed"))
+        .groupBy("instance_id", F.when(failures > 0, F.col("worked_before") + F.col("worked")).alias("streak"))
+        .agg((F.sum(failures) + F.count_if(F.col("worked") > 0)).alias("probes"), F.sum(failures).alias("failures"))
     )
     available = (F.sum("probes") - F.sum("failures")) / F.sum("probes")
     return streaks.groupBy("instance_id").agg(

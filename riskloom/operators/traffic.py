@@ -123,8 +123,8 @@ def service_levels(access_log: DataFrame) -> DataFrame:
 def usage_by_client(access_log: DataFrame) -> DataFrame:
     """Per client its calls, failures, active span, exact 95th latency percentile and busiest minute."""
     minute = period_start("started_at", "1 minute").alias("minute")
-    calls = unique_calls(access_log, "client_id", "started_at", minute, "http_status", latency())
-    minutes = calls.groupBy("client_id", "minute").agg(
+    calls = materialize(unique_calls(access_log, "client_id", "started_at", "http_status", latency()).drop("entry_id"))
+    minutes = calls.groupBy("client_id", minute).agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("http_status") == INVALID).alias("rejected"),
         F.count_if(is_error()).alias("errors"),

@@ -6,10 +6,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.lines import audit_deliveries
+from riskloom.operators.lines import DELIVERY, audit_deliveries
 from riskloom.plans.ingestion.job import run_ingestion
 from riskloom.plans.ingestion.raw_zone import RawZone
-from riskloom.runtime import output_folder
+from riskloom.runtime import materialize, output_folder
 from riskloom.sources.tables import read_table
 
 
@@ -38,10 +38,12 @@ def refresh_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     lines = read_table(spark, data_dir, "landed_lines")
     zone = RawZone(spark, f"{output_folder(spark, output_dir)}/raw_lines")
-    first, last = lines.selectExpr("date(min(landed_at))", "date(max(landed_at))").first()
+    deliveries = materialize(lines.select(*DELIVERY).distinct())
+    first, last = deliveries.selectExpr("date(min(landed_at))", "date(max(landed_at))").first()
     days = (last - first).days + 1 if first else 0
     bounds = sorted({days * batch // batches for batch in range(batches + 1)})
     for stretch in pairwise(bounds):
         since, until = (F.lit(first + timedelta(day)).cast("timestamp_ntz") for day in stretch)
-        zone.merge(lines.where((F.col("landed_at") >= since) & (F.col("landed_at") < until)))
+        in_stretch = (F.col("landed_at") >= since) & (F.col("landed_at") < until)
+        zone.merge(lines.where(in_stretch), deliveries.where(in_stretch))
     return zone.read()

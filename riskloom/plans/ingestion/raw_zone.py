@@ -31,9 +31,9 @@ class RawZone:
     spark: SparkSession
     path: str
 
-    def merge(self, batch: DataFrame) -> None:
-        """Store the lines of ``batch`` that are neither outdated nor there already."""
-        current = Lookup(self._current_deliveries(batch), DELIVERY)
+    def merge(self, batch: DataFrame, deliveries: DataFrame | None = None) -> None:
+        """Store the lines of ``batch`` that are neither outdated nor there already. Its ``deliveries`` save a scan."""
+        current = Lookup(self._current_deliveries(batch if deliveries is None else deliveries), DELIVERY)
         new, repeated = current.table.selectExpr("count_if(NOT is_stored)", "count_if(is_stored)").first()
         lines = current.join(batch, "left_semi")
         if repeated:

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.errors import SettingsError
 from riskloom.plans.index import all_queries
 from riskloom.runtime import shared_folder
+from riskloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -34,6 +36,29 @@ def test_no_needless_shuffles(plan_of, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("counter_increases", 3), ("latency_p95_from_buckets", 4), ("instance_uptime", 2)]
+)
+def test_counters_are_scanned_once(spark, sample_dir, capsys, name, shuffles):
+    result = all_queries()[name](spark, sample_dir)
+    result.collect()
+    result.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert (final_plan.count("FileScan"), final_plan.count("- Exchange ")) == (1, shuffles)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"), [("client_usage", "access_log", 1), ("refresh_raw_zone", "landed_lines", 2)]
+)
+def test_rows_are_read_no_more_often_than_needed(spark, awkward_dir, awkward_rows, monkeypatch, name, table, scans):
+    query, seen = all_queries()[name], spark.sparkContext.accumulator(0)
+    rows = read_table(spark, awkward_dir, table)
+    counted = rows.where(F.udf(lambda _: seen.add(1) or True, "boolean")(rows.columns[0]))
+    monkeypatch.setitem(query.__globals__, "read_table", lambda *_: counted)
+    query(spark, awkward_dir).collect()
+    assert seen.value == scans * len(awkward_rows[table])
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     plan = plan_of("flatten_batch_requests")
     assert "EqualTo(endpoint,/predict/batch)" in plan
