@@ -17,16 +17,19 @@ from riskloom.operators.validation import Rule, catalog_rules
 from riskloom.plans.index import all_queries
 from riskloom.plans.ingestion.job import run_ingestion
 from riskloom.plans.monitoring.job import run_metrics_snapshot
-from riskloom.plans.profiling.job import run_profile
+from riskloom.plans.profiling.job import run_csv_profile, run_profile
 from riskloom.plans.scoring.chain import run_chain
 from riskloom.plans.scoring.job import run_batch_scoring, run_single_scoring
 from riskloom.plans.training import jobs
+from riskloom.plans.training.retraining import run_retraining
 from riskloom.settings import DEFAULT_SETTINGS, SMALL_GRIDS, TrainingSettings
 from riskloom.sources.formats import publish_parquet
 from riskloom.sources.landing import read_landed_files
 from riskloom.sources.tables import read_table_at
 
 Arguments = argparse.Namespace
+# The second setting lets Spark release each intermediate checkpoint as soon as nothing refers to it.
+SESSION_SETTINGS = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
 
 
 def _lines(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -62,6 +65,15 @@ def _profile(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return run_profile(spark, arguments.processed, descriptions, arguments.output)
 
 
+def _profile_csv(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return run_csv_profile(spark, arguments.csv, arguments.label, arguments.output)
+
+
+def _retrain(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    exams, cohort = read_table_at(spark, arguments.exams, "exams"), read_table_at(spark, arguments.cohort, "cohort")
+    return run_retraining(exams, cohort, _package(spark, arguments), arguments.output)
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return arguments.job(spark, arguments.processed, arguments.output, _settings(arguments))
 
@@ -163,6 +175,12 @@ def build_parser() -> argparse.ArgumentParser:
         inputs = [_takes_requests, _takes_catalog, _takes_model]
         add(f"score-{kind}", f"answer the {kind} requests", _score, inputs, job=job)
 
+    any_csv = add("profile-csv", "describe and correlate the numeric columns of any CSV", _profile_csv)
+    any_csv.add_argument("--csv", required=True, help="a CSV file or folder with a header")
+    any_csv.add_argument("--label", required=True, help="the column with which all others are correlated")
+    retrain = add("retrain", "train on new exams and replace the served model if beaten", _retrain, [_takes_model])
+    retrain.add_argument("--exams", required=True, help="an exams table to train on")
+    retrain.add_argument("--cohort", required=True, help="a cohort table to test on")
     metrics = add("metrics", "publish request counters and latency histograms", _metrics)
     metrics.add_argument("--access-log", required=True, help="an access_log table")
     inputs = [_takes_lines, _takes_requests, _takes_catalog, _takes_settings]
@@ -187,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    session = SparkSession.builder.appName(f"riskloom {arguments.command}").config("spark.ui.enabled", False)
+    session = SparkSession.builder.appName(f"riskloom {arguments.command}").config(map=SESSION_SETTINGS)
     try:
         arguments.run(session.getOrCreate(), arguments).show(truncate=40)
     except (RiskloomError, AnalysisException) as error:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from riskloom.functions.numeric import count_missing
 from riskloom.models.forest import RandomForest
 from riskloom.models.forest_model import ForestModel
 from riskloom.models.logistic import LogisticModel, LogisticRegression, stored_models
-from riskloom.models.preprocessing import Preprocessor
+from riskloom.models.preprocessing import Preprocessor, Term
+from riskloom.models.signature import Signature
 from riskloom.schema import FEATURES, MODEL_FEATURES
 from riskloom.sources import files
 from riskloom.sources.formats import read_document
@@ -35,8 +36,17 @@ class ModelPackage:
     details: Mapping[str, Any] = field(default_factory=dict)
     version: str = "unsaved"
 
+    @property
+    def signature(self) -> Signature:
+        """The typed columns that the package takes and gives."""
+        return Signature.of(self.preprocessor.features)
+
     def score(self, table: DataFrame) -> DataFrame:
-        """Add ``probability``, ``prediction`` and ``risk_level``; all null for a row that lacks a feature."""
+        """Add ``probability``, ``prediction`` and ``risk_level``; all null for a row that lacks a feature.
+
+        A table that does not fit the ``signature`` is an error.
+        """
+        self.signature.enforce(table)
         complete = count_missing(self.preprocessor.features) == 0
         scored = self.model.score(self.preprocessor.prepare(table))
         return scored.withColumn("probability", F.when(complete, F.col("probability"))).withColumns(decision_columns())
@@ -49,6 +59,8 @@ class ModelPackage:
                 "name": self.name,
                 "version": str(version_number(folder)),
                 "features": self.preprocessor.features,
+                "signature": asdict(self.signature),
+                "terms": [asdict(term) for term in self.model.terms],
                 "preprocessor": self.preprocessor.to_dict(),
                 "details": self.details,
             }
@@ -61,7 +73,8 @@ class ModelPackage:
         folder = resolve(spark, path, "model")
         manifest = json.loads(read_document(spark, folder, _MANIFEST, "model"))
         preprocessor = Preprocessor.from_dict(manifest["preprocessor"])
-        model = _MODEL_TYPES[manifest["name"]].load(spark, folder, preprocessor.terms)
+        terms = [Term(**term) for term in manifest["terms"]] if "terms" in manifest else preprocessor.terms
+        model = _MODEL_TYPES[manifest["name"]].load(spark, folder, terms)
         return cls(manifest["name"], preprocessor, model, manifest["details"], manifest["version"])
 
     @classmethod
@@ -77,3 +90,8 @@ class ModelPackage:
         """The forest over unscaled features in a ``forest_nodes`` table."""
         unscaled = Preprocessor.passthrough(FEATURES)
         return cls(RandomForest.name, unscaled, ForestModel(unscaled.terms, forest_nodes))
+
+
+def saved_signature(spark: SparkSession, path: str) -> Signature:
+    """The signature of the package at ``path``, without loading its model."""
+    return Signature(**json.loads(read_document(spark, path, _MANIFEST, "model"))["signature"])

@@ -32,7 +32,7 @@ def _batch_moments(table: DataFrame, column_pairs: Sequence[tuple[str, str]]) ->
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in columns}
+            values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(columns, batch.columns)}
             present = {name: ~np.isnan(column) for name, column in values.items()}
             rows = []
             for pair in column_pairs:
@@ -46,7 +46,8 @@ def _batch_moments(table: DataFrame, column_pairs: Sequence[tuple[str, str]]) ->
                 yield pa.record_batch(list(zip(*rows)), fields)
 
     schema = f"{_PAIR_SCHEMA}, n bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
-    return table.selectExpr(*(render("double({x}) AS {x}", name) for name in columns)).mapInArrow(summarise, schema)
+    doubles = (render(f"double({{x}}) AS column_{number}", name) for number, name in enumerate(columns))
+    return table.selectExpr(*doubles).mapInArrow(summarise, schema)
 
 
 def correlations(table: DataFrame, column_pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -40,6 +40,8 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     The counts are combined before the shuffle and carry all that single-column statistics need. Features are
     counted by position, which hashes much faster than a name.
     """
+    if not columns:
+        return value_counts(table.select(*by, F.lit(0.0).alias("_none")).limit(0), ["_none"], by)
     values = F.posexplode_outer(array_of(render("{x}", name) for name in columns)).alias("position", "value")
     feature = array_of(map(literal, columns))[F.col("position")].alias("feature")
     counts = table.select(*by, values).groupBy(*by, "position", "value").agg(F.count("*").alias("records"))

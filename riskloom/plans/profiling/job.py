@@ -1,20 +1,23 @@
-"""The exploratory analysis of a processed table."""
+"""The exploratory analysis of a processed table, and the profile of any CSV."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from riskloom.errors import SettingsError
 from riskloom.functions.diagnosis import binary_class
 from riskloom.operators import profiling
+from riskloom.operators.cells import KINDS_SCHEMA, typed_by_content
 from riskloom.operators.correlation import correlations, lower_triangle, strongest
-from riskloom.operators.readings import as_numbers, existing, value_counts
+from riskloom.operators.readings import as_numbers, complete_value_counts, existing, numeric_columns, value_counts
 from riskloom.plans.profiling.findings import summary_report
 from riskloom.plans.reporting import markdown_report
-from riskloom.runtime import cached, concurrently, materialize
-from riskloom.schema import CODES, FILE_COLUMNS, MEASURES, TARGET
-from riskloom.sources.formats import publish_documents, publish_parquet
+from riskloom.runtime import cached, concurrently, local_frame, materialize
+from riskloom.schema import CODES, FEATURES, FILE_COLUMNS, MEASURES, TARGET
+from riskloom.sources.formats import csv_header, publish_documents, publish_parquet, read_csv
 from riskloom.sources.tables import RECORD_KEYS, read_processed
 
 _LABELLED_COLUMNS = {"feature": "description", "column_a": "description_a", "column_b": "description_b"}
@@ -25,7 +28,8 @@ def run_profile(
 ) -> DataFrame:
     """Publish the statistics tables and the report of a processed CSV in ``output_dir``; return the summary.
 
-    The CSV is parsed once, and all frequencies, quartiles and outliers come from one table of value counts.
+    The CSV is parsed once, and all frequencies, quartiles and outliers come from one table of value counts. A
+    column of an unknown name is profiled as a measure if all its cells are numbers or gaps.
     """
 
     def publish(name: str, table: DataFrame) -> DataFrame:
@@ -35,19 +39,21 @@ def run_profile(
         matrix = publish("correlations", correlations(patients, lower_triangle(columns)))
         return publish("top_correlations", strongest(matrix, TARGET))
 
-    with cached(as_numbers(read_processed(spark, processed_path).drop(*RECORD_KEYS), FILE_COLUMNS)) as patients:
-        columns = existing(patients, FILE_COLUMNS)
+    with cached(as_numbers(read_processed(spark, processed_path).drop(*RECORD_KEYS), FILE_COLUMNS)) as parsed:
+        patients, _ = typed_by_content(parsed, parsed.drop(*FILE_COLUMNS, "source").columns)
+        added = [name for name in numeric_columns(patients) if name not in FILE_COLUMNS]
+        columns, measures = existing(patients, [*FEATURES, *added, TARGET]), existing(patients, [*MEASURES, *added])
         classified = patients.withColumn("class", binary_class(F.col(TARGET)))
         by_class = materialize(value_counts(classified, columns, ["class"]))
         counts = by_class.groupBy("feature", "value").agg(F.sum("records").alias("records"))
-        is_measure = F.col("feature").isin(*MEASURES)
+        is_measure = F.col("feature").isin(measures)
         tables = {
             "summary": partial(summary_report, patients),
             "statistics": partial(profiling.describe, counts),
             "missing_values": partial(profiling.missing_counts, patients, patients.columns),
             "class_distribution": partial(profiling.class_distribution, patients, TARGET),
             "code_frequencies": partial(profiling.frequencies, counts.where(F.col("feature").isin(*CODES))),
-            "histograms": partial(profiling.histograms, patients, existing(patients, MEASURES)),
+            "histograms": partial(profiling.histograms, patients, measures),
             "box_statistics": partial(profiling.box_statistics, by_class.where(is_measure), "class"),
             "outliers": partial(profiling.outlier_counts, counts.where(is_measure)),
         }
@@ -60,6 +66,32 @@ def run_profile(
     return summary
 
 
+def run_csv_profile(spark: SparkSession, path: str, label: str, output_dir: str) -> DataFrame:
+    """Profile a CSV with a header from its cells alone; publish ``columns``, which is returned, and ``correlations``.
+
+    Numeric columns get exact statistics and ``label_r``, their correlation with the column ``label``.
+    """
+    names = csv_header(spark, path)
+    if label not in names:
+        raise SettingsError(f"The table has no column {label}.")
+    cells = read_csv(spark, path, StructType([StructField(name, StringType()) for name in names]))
+    with cached(cells):
+        table, kinds = typed_by_content(cells, names)
+        numeric = numeric_columns(table)
+        pairs = [*lower_triangle(sorted(numeric, key=lambda name: name == label)), *zip(numeric, numeric)]
+        statistics, matrix = concurrently(
+            spark,
+            [
+                lambda: profiling.describe(complete_value_counts(table, numeric)).drop("n"),
+                lambda: publish_parquet(correlations(table, pairs), f"{output_dir}/correlations"),
+            ],
+        )
+    with_label = matrix.where(F.col("column_a") == label).selectExpr("column_b AS feature", "r AS label_r")
+    listed = local_frame(spark, [kind.asDict() for kind in kinds], KINDS_SCHEMA)
+    profile = listed.join(statistics, "feature", "left").join(with_label, "feature", "left")
+    return publish_parquet(profile.withColumnRenamed("feature", "column_name"), f"{output_dir}/columns")
+
+
 def _described(table: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
     """Put a description beside each column that names features; a name without one describes itself."""
     labels = {label: F.col(name) for name, label in _LABELLED_COLUMNS.items() if name in table.columns}

@@ -1,17 +1,20 @@
 """Statistics of the raw exams, which leave missing values out column by column, and the cohort's full profile."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.diagnosis import binary_class
 from riskloom.operators import profiling
 from riskloom.operators.correlation import correlations, lower_triangle, strongest
-from riskloom.operators.readings import complete_value_counts, value_counts
+from riskloom.operators.readings import as_numbers, complete_value_counts, value_counts
 from riskloom.plans.profiling.findings import key_findings
-from riskloom.plans.profiling.job import run_profile
-from riskloom.runtime import output_folder
+from riskloom.plans.profiling.job import run_csv_profile, run_profile
+from riskloom.runtime import concurrently, output_folder
 from riskloom.schema import CODES, FEATURES, FILE_COLUMNS, MEASURES, TARGET
-from riskloom.sources.tables import read_exam_numbers, read_rules, snapshot_cohort
+from riskloom.sources.formats import publish_csv
+from riskloom.sources.tables import read_exam_numbers, read_rules, read_table, snapshot_cohort
 
 
 def _classified_exams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,23 @@ def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run_profile(spark, snapshot_cohort(spark, data_dir, output_dir), descriptions, output_dir)
 
 
+def profile_any_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the exams and the scored outcomes as CSV, and profile each as a reader without their schema would.
+
+    A column is numeric only if all its cells are numbers or gaps. ``label_r`` is its correlation with the diagnosis.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def profile(name: str, label: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        finite = as_numbers(table, [column for column, kind in table.dtypes if kind == "double"])
+        columns = run_csv_profile(spark, publish_csv(finite, f"{folder}/{name}/export"), label, f"{folder}/{name}")
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    labels = {"exams": "target", "scored_outcomes": "actual"}
+    return reduce(DataFrame.union, concurrently(spark, [partial(profile, *pair) for pair in labels.items()]))
+
+
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that have gaps, worst first."""
     report = profiling.missing_report(read_exam_numbers(spark, data_dir), FILE_COLUMNS)

@@ -3,13 +3,20 @@
 An argument ``model`` is a version in ``model_terms`` or the path of a package that a training job published.
 """
 
+from functools import partial, reduce
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingOutputError
 from riskloom.functions.diagnosis import predicted_class, risk_level
-from riskloom.models.logistic import stored_models
-from riskloom.models.package import SERVED_VERSION, ModelPackage
+from riskloom.models.forest import RandomForest
+from riskloom.models.forest_model import ForestModel
+from riskloom.models.logistic import MAX_STORED_TERMS, LogisticRegression, stored_models
+from riskloom.models.package import SERVED_VERSION, ModelPackage, saved_signature
+from riskloom.models.preprocessing import Preprocessor
+from riskloom.models.signature import check_signatures
 from riskloom.operators.profiling import drift
 from riskloom.operators.requests import (
     BATCH_ENDPOINT,
@@ -24,10 +31,10 @@ from riskloom.operators.requests import (
 from riskloom.operators.responses import DECISION, count_predictions
 from riskloom.plans.scoring.chain import run_chain
 from riskloom.plans.scoring.job import answer, load_model, run_batch_scoring, run_single_scoring
-from riskloom.runtime import output_folder
+from riskloom.runtime import collect_bounded, concurrently, output_folder
 from riskloom.schema import FEATURES, TARGET
 from riskloom.sources.formats import publish_parquet
-from riskloom.sources.tables import read_rules, read_table
+from riskloom.sources.tables import read_exam_numbers, read_rules, read_table, table_path
 
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +132,7 @@ def score_exams_logistic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = SERVED_VERSION
 ) -> DataFrame:
     """Score every raw exam with a stored logistic model and publish the ``scores``. Exams with gaps get none."""
-    scored = load_model(spark, data_dir, model).score(read_table(spark, data_dir, "exams"))
+    scored = load_model(spark, data_dir, model).score(read_exam_numbers(spark, data_dir))
     return publish_parquet(scored.select("exam_id", "source", *DECISION), f"{output_folder(spark, output_dir)}/scores")
 
 
@@ -162,3 +169,29 @@ def model_version_agreement(spark: SparkSession, data_dir: str, version: str = S
             F.avg(F.abs(served - other)).alias("mean_abs_change"),
         )
     )
+
+
+def model_signature_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every stored model with its typed signature under ``models``, and check which tables it could score.
+
+    There is a row per model, table and input. A table is ``accepted`` if no input is absent or mistyped, and
+    ``scorable_rows`` then counts its rows whose inputs are all finite.
+    """
+    packages = {}
+    for version, model in stored_models(read_table(spark, data_dir, "model_terms")).items():
+        inputs = Preprocessor.passthrough([term.feature for term in model.terms])
+        packages[f"logistic:{version}"] = ModelPackage(LogisticRegression.name, inputs, model)
+    nodes = read_table(spark, data_dir, "forest_nodes")
+    tested = collect_bounded(nodes.select("feature").dropna().distinct(), MAX_STORED_TERMS, "features of the forest")
+    inputs = Preprocessor.passthrough(sorted(row.feature for row in tested))
+    packages["forest"] = ModelPackage(RandomForest.name, inputs, ForestModel(inputs.terms, nodes))
+
+    models = f"{output_folder(spark, output_dir)}/models"
+    saves = (partial(package.save, spark, f"{models}/{quote(name, safe='')}") for name, package in packages.items())
+    signatures = {name: saved_signature(spark, folder) for name, folder in zip(packages, concurrently(spark, saves))}
+
+    def check(table: str) -> DataFrame:
+        found = check_signatures(spark.read.parquet(table_path(data_dir, table)), signatures)
+        return found.select("model_name", F.lit(table).alias("table_name"), *found.columns[1:])
+
+    return reduce(DataFrame.union, map(check, ("cohort", "exams", "scored_outcomes")))

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from riskloom.errors import RiskloomError
 from riskloom.models.grouped_logistic import fit_per_group
 from riskloom.models.logistic import LogisticRegression, fit_together
-from riskloom.models.package import ModelPackage
+from riskloom.models.package import SERVED_VERSION, ModelPackage
 from riskloom.models.training_set import NO_FOLD
 from riskloom.models.tuning import Learner
 from riskloom.operators.responses import DECISION
+from riskloom.plans.scoring.job import load_model
 from riskloom.plans.training import jobs
+from riskloom.plans.training.retraining import run_retraining
 from riskloom.plans.training.study import Inputs, open_study
 from riskloom.runtime import local_frame, materialize, output_folder
 from riskloom.schema import MODEL_FEATURES, TARGET
-from riskloom.settings import DEFAULT_SETTINGS, SMALL_GRIDS, TrainingSettings
+from riskloom.settings import ALL_ROWS, DEFAULT_SETTINGS, SMALL_GRIDS, TrainingSettings
 from riskloom.sources.tables import read_table, snapshot_cohort
 
-ALL_ROWS = TrainingSettings(test_share=0.0, folds=1)
-
 
 def train_and_select_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = DEFAULT_SETTINGS
@@ -53,6 +53,18 @@ def train_quick_forest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return jobs.run_quick_forest(spark, snapshot_cohort(spark, data_dir, output_dir), output_dir)
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = SERVED_VERSION
+) -> DataFrame:
+    """Train both learners on the cleaned exams, and replace the served model only if one beats it on the cohort.
+
+    ``model`` is a version in ``model_terms`` or the path of a package. On equal ROC-AUC the served model wins, and
+    then the logistic regression.
+    """
+    exams, cohort = (read_table(spark, data_dir, name) for name in ("exams", "cohort"))
+    return run_retraining(exams, cohort, load_model(spark, data_dir, model), output_folder(spark, output_dir))
+
+
 def logistic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default logistic regression on all records and give each one's fitted probability.
 

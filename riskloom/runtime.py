@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -23,23 +24,28 @@ CONCURRENT_ACTIONS = 8
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that goes when Python ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not configured and not is_local(spark):
             raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
+        context.setCheckpointDir(configured or _temporary_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's outputs, or else a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"

@@ -83,6 +83,23 @@ def test_quick_forest(spark, awkward_dir, tmp_path):
     assert f"{sides['test']['accuracy']:.4f}" in read_document(spark, f"{tmp_path}/report", "training.md")
 
 
+def test_retraining_promotes_only_a_better_model(spark, sample_dir, tmp_path):
+    stored = ModelPackage.from_terms(read_table(spark, sample_dir, "model_terms"))
+    coin = replace(stored, model=replace(stored.model, weights=[0.0] * len(stored.model.terms)))
+    coin.save(spark, f"{tmp_path}/coin")
+    first, second = (
+        keyed(queries.retrain_and_promote(spark, sample_dir, str(tmp_path), f"{tmp_path}/{rival}"), "model_name")
+        for rival in ("coin", "best_model")
+    )
+    (winner,) = (row for row in first.values() if row["promoted"])
+    assert first["served"]["roc_auc"] == 0.5 and first["served"]["train_size"] is None
+    assert all(0.85 < first[name]["roc_auc"] <= winner["roc_auc"] for name in ("logistic_regression", "random_forest"))
+    assert {(row["best_model"], row["promoted"]) for row in second.values()} == {("served", False)}
+    assert ModelPackage.load(spark, f"{tmp_path}/best_model").name == winner["model_name"]
+    parents = read_table(spark, str(tmp_path), "training_runs").where("parent_run_id IS NULL").collect()
+    assert [float(dict(run.params)["best_model_score"]) for run in parents] == [winner["roc_auc"]] * 2
+
+
 def test_repeated_keys_are_refused(spark, awkward_rows, tmp_path):
     data_dir = write_tables(tmp_path, {"cohort": awkward_rows["cohort"][:50] * 2})
     with pytest.raises(UnusableDataError, match="share a key"):
