@@ -6,6 +6,8 @@ them follows an extreme-value law that depends on the text's length (Karlin and
 clean documents, tells which passages are significant, so a long text is not toxic merely for being long.
 """
 
+import math
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -14,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import bounds_of, shingle_hashes, slices, small_batches, tally, word_hashes
+from riskloom.llm.arrays import bounds_of, flat_bytes, packed, shingle_hashes, slices, small_batches, tally, word_hashes
 from riskloom.llm.corpus import private_name, text_bytes, uniform
 from riskloom.llm.scratch import Scratch
 
 SEGMENTS_TYPE = "array<struct<start: bigint, end: bigint, score: double>>"
 COUNTING_BYTES = 2**23
-# The likelihood ratio statistic that chance exceeds for about one word in 20,000.
-MIN_ASSOCIATION = 15.0
+MIN_TOXIC_TEXTS = 3
+# The chance that any word enters the lexicon by accident is at most about this.
+FALSE_WORD_RISK = 0.1
 SIGNIFICANCE = 0.01
+PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 @dataclass(frozen=True)
@@ -43,9 +47,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance that the whole text is toxic, and its significant ``passages``.
 
-        A passage has start and end (in words, exclusive), score and p_value. Both columns replace any of their
-        names. A null or blank text scores like one without any marked word. Every row is scored by its text,
-        whatever its id and however often it is repeated, and no rows give no rows.
+        A passage has start and end (exclusive, in words between ASCII white space and punctuation), score and
+        p_value. Both columns replace any of their names. A null or blank text scores like one without a marked word.
+        Every row is scored by its text, whatever its id and however often it is repeated, and no rows give no rows.
         """
         name = private_name()
         found = F.col(name)
@@ -129,8 +133,14 @@ def maximal_segments(places: Iterable[int], scores: Iterable[float], background:
     return [(start, end, high - low) for start, end, low, high, _ in stack]
 
 
+def _bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` with ASCII punctuation as white space, so that an exclamation mark hides no insult."""
+    data, bounds = flat_bytes(texts)
+    return word_hashes(packed(np.frombuffer(data.tobytes().translate(PUNCTUATION_AS_SPACE), np.uint8), bounds))
+
+
 def _scan_texts(texts: pa.Array, lexicon: np.ndarray, log_odds: np.ndarray, background: float) -> Iterator[tuple]:
-    words, counts = word_hashes(texts)
+    words, counts = _bare_words(texts)
     entries = np.searchsorted(lexicon, words)
     marked = np.flatnonzero((np.append(lexicon, np.uint64(0))[entries] == words) & (entries < len(lexicon)))
     scores, starts = log_odds[entries[marked]], bounds_of(counts)
@@ -165,7 +175,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, COUNTING_BYTES):
             for toxic in (0, 1):
-                words, counts = word_hashes(batch["bytes"].filter(batch["toxic"].to_numpy() == toxic))
+                words, counts = _bare_words(batch["bytes"].filter(batch["toxic"].to_numpy() == toxic))
                 distinct, uses = tally(words)
                 _, texts = tally(np.concatenate([tally(own)[0] for own in np.split(words, np.cumsum(counts))]))
                 label = np.full(len(distinct), toxic)
@@ -187,7 +197,9 @@ def _fit_lexicon(counts: DataFrame, max_words: int, prior: float) -> ToxicityMod
     toxic, clean = F.col("toxic_texts"), F.col("clean_texts")
     surprise = [n * F.log(n / (toxic + clean) / usual) for n, usual in ((toxic, share), (clean, 1 - share))]
     association = 2 * (surprise[0] + F.coalesce(surprise[1], F.lit(0.0)))
-    marked = counts.where((toxic > share * (toxic + clean)) & (association >= MIN_ASSOCIATION))
+    tested = counts.where(toxic >= MIN_TOXIC_TEXTS)
+    beyond_chance = association >= 2 * math.log((tested.count() + 1) / FALSE_WORD_RISK)
+    marked = tested.where((toxic > share * (toxic + clean)) & beyond_chance)
     lexicon = marked.orderBy(association.desc(), "word").limit(max_words).toArrow()
 
     def log_chances(column: str, total: int) -> np.ndarray:

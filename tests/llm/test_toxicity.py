@@ -19,7 +19,8 @@ INSULTS = ["zorch", "blarg", "snerd"]
 
 
 def labels_of(spark, pairs):
-    return local_frame(spark, [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in pairs], "doc_id bigint, toxic int")
+    rows = [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in pairs]
+    return local_frame(spark, rows, "doc_id bigint, toxic int")
 
 
 def plain_segments(scores, start, end):
@@ -51,7 +52,7 @@ def test_the_scan_finds_all_maximal_segments(scores):
 
 def test_each_passage_of_a_long_text_is_found_where_it_is(spark, model):
     calm = prose("calm", 5000, "abc")
-    scored = model.score(documents(spark, numbered([f"{calm} zorch a BLARG snerd {calm} blarg zorch snerd"]))).first()
+    scored = model.score(documents(spark, numbered([f"{calm} zorch a BLARG,snerd {calm} blarg zorch snerd!"]))).first()
     assert [(passage.start, passage.end) for passage in scored.passages] == [(5000, 5004), (10_004, 10_007)]
     assert scored.score > 0.9
 
