@@ -71,7 +71,8 @@ def test_contexts_of_seeds_discover_numbers_whose_other_contexts_discover_more(s
 def test_known_values_seed_new_kinds_but_one_repeated_value_teaches_nothing(spark):
     texts = [f"patient no. PX{number:05}" for number in range(21)] + ["call +1 555 0100 200"] * 50 + ["call 20250101"]
     seeds = [{"value": f"PX{number:05}", "kind": "patient"} for number in range(20)]
-    found = find_personal_data(documents(spark, numbered(texts)), local_frame(spark, seeds, "value string, kind string"))
+    known = local_frame(spark, seeds, "value string, kind string")
+    found = find_personal_data(documents(spark, numbered(texts)), known)
     assert discoveries(found) == {("patient", f"PX{number:05}") for number in range(21)}
 
 

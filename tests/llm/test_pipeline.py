@@ -9,9 +9,7 @@ from tests.llm.support import documents, odd_rows, prose, words_of
 
 
 def test_every_stage_acts_on_what_the_one_before_has_kept(spark):
-    clean = [
-        {"doc_id": number, "text": prose(number, 100), "lang": "en", "source": "abc"[number % 3]} for number in range(60)
-    ]
+    clean = [{"doc_id": no, "text": prose(no, 100), "lang": "en", "source": "abc"[no % 3]} for no in range(60)]
     exact_copy = clean[0] | {"doc_id": 60, "text": clean[0]["text"].upper()}
     near_copy = clean[1] | {"doc_id": 61, "text": f"{clean[1]['text']} and more"}
     docs = documents(spark, [*clean, exact_copy, near_copy, *odd_rows()], clashing=True)

@@ -71,7 +71,8 @@ def test_tangled_repeats(spark, window, keep_first, crowded_anchor):
 
 def test_odd_rows(spark):
     rows = [*odd_rows(), {"doc_id": 1, "text": prose("long", 30_000)[32_500:70_000]}]
-    assert_same_rows(found(documents(spark, rows, clashing=True), keep_first=False), list(brute_force(rows, 200, False)))
+    actual = found(documents(spark, rows, clashing=True), keep_first=False)
+    assert_same_rows(actual, list(brute_force(rows, 200, False)))
 
 
 def test_a_null_id_is_first_and_a_cut_character_is_replaced(spark):
