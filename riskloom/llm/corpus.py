@@ -43,7 +43,8 @@ def text_bytes() -> Column:
 
 def document_key(*also: Column | str) -> Column:
     """What tells documents apart and orders them: the id, nulls first, and then a hash of the text and ``also``."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text(), *also).alias("text_hash"))
+    # With the very type of a stored key, a join needs no cast, which would hide its partitioning from later steps.
+    return F.struct("doc_id", F.xxhash64(whole_text(), *also)).cast(KEY_TYPE)
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import SettingsError
+from riskloom.functions.templates import array_of
 from riskloom.llm.corpus import KEY, WORD, annotate, bind, document_key, whole_text
 from riskloom.llm.scratch import stored
 
+BAND = 16
 SAMPLE_DIGITS = 4
 SAMPLE_VALUES = 16**SAMPLE_DIGITS
 # The earliest arrival is exponential with the text's weight as its rate. Once in 10^9 it takes over this many means.
 HORIZON = 21.0
+TIME_STEPS = 2**14
 
 
 def with_fingerprints(docs: DataFrame, samples: int = 64) -> DataFrame:
@@ -33,20 +36,23 @@ def with_fingerprints(docs: DataFrame, samples: int = 64) -> DataFrame:
 
 def fingerprint_texts(texts: DataFrame, keys: Sequence[str], samples: int = 64) -> DataFrame:
     """One row for each value of ``keys``, which must determine ``text``, with its ``fingerprint``."""
-    if samples < 1:
-        raise SettingsError("A fingerprint needs at least one sample.")
+    if samples < 1 or samples % BAND:
+        raise SettingsError(f"The samples of a fingerprint must be a positive multiple of {BAND}.")
     names = [f"key_{number}" for number in range(len(keys))]
     counted = texts.select(*keys, _counted_words()).toDF(*names, "terms")
     # Every term weighs at least 1, so their number is a lower bound on the rate of arrivals.
-    terms = counted.select(*names, (HORIZON / F.size("terms")).alias("horizon"), F.inline_outer("terms"))
-    weight = 1 + F.log("count")
-    weighted = terms.select(*names, "term", F.log(weight).alias("log_weight"), (weight * terms.horizon).alias("late"))
-    draws = weighted.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
-    winners = _arrivals(draws).groupBy(*names, "sample").agg(F.min("arrival").alias("winner"))
+    terms = counted.select(*names, F.size("terms").alias("rate"), F.inline_outer("terms"))
+    weighted = terms.withColumn("weight", F.when(F.col("count") > 1, 1 + F.log("count")).otherwise(1.0))
+    banded = weighted.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(BAND))))
+    hashes = array_of(f"xxhash64(term ^ (band + {slot}))" for slot in range(BAND))
+    draws = banded.select("*", F.posexplode(hashes).alias("slot", "bits"))
 
-    ordered = F.sort_array(F.collect_list(F.col("sample") * SAMPLE_VALUES + F.pmod("winner", F.lit(SAMPLE_VALUES))))
-    digits = F.transform(ordered, lambda entry: F.right(F.hex(entry), F.lit(SAMPLE_DIGITS)))
-    return winners.groupBy(*names).agg(F.lower(F.array_join(digits, ""))).toDF(*keys, "fingerprint")
+    # A column per sample would cost every draw an update of each, and a row per sample would swell the shuffle.
+    winners = array_of(f"min(arrival) FILTER (WHERE slot = {slot})" for slot in range(BAND))
+    digits = F.transform(winners, lambda winner: F.right(F.hex(winner + SAMPLE_VALUES), F.lit(SAMPLE_DIGITS)))
+    bands = _arrivals(draws).groupBy(*names, "band").agg(F.unhex(F.array_join(digits, "")).alias("drawn"))
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("band", "drawn"))), lambda band: F.hex(band.drawn))
+    return bands.groupBy(*names).agg(F.lower(F.array_join(in_order, ""))).toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -75,20 +81,21 @@ def _counted_words() -> Column:
 
 
 def _arrivals(draws: DataFrame) -> DataFrame:
-    """Add ``arrival``: the logarithm of the draw's time in the high bits, and what it has drawn in the low ones.
+    """Add ``arrival``: the draw's time in the high bits, and what it has drawn in the low ones.
 
-    Logarithms are the cost here, so a draw is dropped first if plain arithmetic shows that it is beyond the horizon.
+    The gamma variates are ``r = -ln(u0 * u1)`` and ``c = -ln(u2 * u3)``, and ``beta = -ln(u0) / r`` is uniform and
+    independent of both. The time ``c * exp(-r * (step + 1 - beta))`` is then ``c * u1 * (u0 * u1)^step``, and the
+    step is 0 unless ``weight * u1`` reaches 1. So plain arithmetic rules out nearly all draws beyond the horizon.
     """
-    bits = F.col("bits")
-    u = [(F.shiftrightunsigned(bits, 16 * part).bitwiseAND(0xFFFF) + 0.5) * 2.0**-16 for part in range(4)]
-    exp_r, exp_c = u[0] * u[1], u[2] * u[3]
-    # The time is at least c * exp(-r) / weight, and c = -ln(x) is at least 2 * (1 - x) / (1 + x).
-    may_win = 2 * (1 - exp_c) * exp_r <= F.col("late") * (1 + exp_c)
-    in_time = draws.select("*", F.explode(F.array(F.xxhash64("term", "sample"))).alias("bits")).where(may_win)
-
-    r, beta, step = F.col("r"), F.col("beta"), F.col("step")
-    drawn = in_time.withColumns({"r": -F.log(exp_r), "beta": F.shiftrightunsigned(F.xxhash64(bits), 11) * 2.0**-53})
-    stepped = drawn.withColumn("step", F.floor(F.col("log_weight") / r + beta))
-    log_time = F.log(-F.log(exp_c)) - r * (step - beta + 1)
+    bits, weight, step = F.col("bits"), F.col("weight"), F.col("step")
+    u0, u1, u2, u3 = ((F.shiftrightunsigned(bits, 16 * part).bitwiseAND(0xFFFF) + 0.5) * 2.0**-16 for part in range(4))
+    is_first_step = weight * u1 < 1
+    # -ln(x) is at least 2 * (1 - x) / (1 + x).
+    earliest, late = (1 - u2 * u3) * u1 * F.col("rate"), (1 + u2 * u3) * (HORIZON / 2)
+    in_time = draws.where(F.when(is_first_step, earliest <= late).otherwise(earliest * u0 <= late * weight))
+
+    later_step = F.floor(F.log(weight / u0) / -F.log(u0 * u1))
+    stepped = in_time.withColumn("step", F.when(is_first_step, 0).otherwise(later_step))
+    time = -F.log(u2 * u3) * u1 * F.pow(u0 * u1, step)
     outcome = F.xxhash64(bits, step).bitwiseAND(SAMPLE_VALUES - 1)
-    return stepped.withColumn("arrival", F.floor(log_time * 2**32) * SAMPLE_VALUES + outcome)
+    return stepped.withColumn("arrival", F.floor(time * F.col("rate") * TIME_STEPS) * SAMPLE_VALUES + outcome)
