@@ -72,7 +72,8 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
 
     schema = f"{KEY} {KEY_TYPE}, start bigint, windows bigint, lead bigint, route bigint, again boolean"
     shared = F.col("again") | (F.count("*").over(Window.partitionBy("route")) > 1)
-    suspects = texts.mapInArrow(cut, schema).withColumn("shared", shared).where("shared")
+    # Routes depend on the order of the rows, so a retried task must meet them in the same order.
+    suspects = texts.sortWithinPartitions(KEY).mapInArrow(cut, schema).withColumn("shared", shared).where("shared")
     return suspects.groupBy(KEY).agg(F.collect_set(F.struct("start", "windows", "lead")).alias("suspects"))
 
 
