@@ -65,22 +65,41 @@ class JaccardJoin:
         staying = rows.where(F.coalesce("first_row", "row") == F.col("row")).select(F.col("row").alias(KEY))
         return take_copies(docs, stored(staying.distinct().withColumn("copies", F.lit(1))))
 
-    def _components(self, docs: DataFrame) -> DataFrame:
-        """A row for each distinct text that has words, under its digest."""
+    def links(self, docs: DataFrame) -> DataFrame:
+        """Every link between two distinct texts once: doc_id, other_id, similarity.
+
+        Equal texts go by their smallest id. A family of near copies has quadratically many links, so prefer ``group``
+        unless the pairs themselves are wanted.
+        """
+        with Scratch(docs.sparkSession) as scratch:
+            nodes, sets, prefixes = self._index(docs, scratch)
+            candidates = self._candidates(_members(prefixes).withColumn("is_pivot", F.lit(True)))
+            named = _with_both(self._verified(candidates, prefixes, sets), nodes.select("node", "first.row.doc_id"))
+            ids = F.array_sort(F.array("of_a", "of_b"))
+            return stored(named.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity"))
+
+    def _index(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """A node for each distinct text that has words, and the sets and prefixes of those that may have a partner."""
         first = F.struct(F.col("doc_id").isNull().alias("lacks_id"), document_key().alias("row"))
         texts = docs.select(_text_digest().alias(KEY), first.alias("first"), text_bytes().alias("bytes"))
+        screening_share = min(1.0, 2 * (101 - self.percent) / 100)
+        collapsed = (
+            self._shingled(texts, screening_share)
+            .where("size > 0")
+            .groupBy(KEY, "size")
+            .agg(F.min("first").alias("first"), F.count("*").alias("rows"), F.first("shingles").alias("shingles"))
+        )
+        nodes = scratch.store(collapsed.withColumn("node", F.monotonically_increasing_id()))
+        contenders = scratch.store(self._screen(nodes).select(KEY, "first", "node"))
+        theirs = texts.join(contenders, [KEY, "first"]).select("node", "bytes").dropDuplicates(["node"])
+        sets = scratch.store(self._shingled(theirs, 1.0))
+        return nodes, sets, self._prefixes(sets, scratch)
+
+    def _components(self, docs: DataFrame) -> DataFrame:
+        """A row for each distinct text that has words, under its digest."""
         with Scratch(docs.sparkSession) as scratch:
-            screening_share = min(1.0, 2 * (101 - self.percent) / 100)
-            collapsed = self._shingled(texts, screening_share).where("size > 0").groupBy(KEY, "size")
-            nodes = scratch.store(
-                collapsed.agg(
-                    F.min("first").alias("first"), F.count("*").alias("rows"), F.first("shingles").alias("shingles")
-                ).withColumn("node", F.monotonically_increasing_id())
-            )
-            contenders = scratch.store(self._screen(nodes).select(KEY, "first", "node"))
-            theirs = texts.join(contenders, [KEY, "first"]).select("node", "bytes").dropDuplicates(["node"])
-            sets = scratch.store(self._shingled(theirs, 1.0))
-            labelled = chained([nodes.withColumnRenamed("node", "label"), *self._merges(sets, scratch)])
+            nodes, sets, prefixes = self._index(docs, scratch)
+            labelled = chained([nodes.withColumnRenamed("node", "label"), *self._merges(prefixes, sets, scratch)])
             totals = labelled.groupBy("label").agg(F.min("first")["row"], F.sum("rows"))
             return stored(
                 labelled.join(scratch.store(totals.toDF("label", "first_row", "component_size")), "label").select(
@@ -139,18 +158,16 @@ class JaccardJoin:
         prefixes = F.arrow_udf(first_shingles, "array<array<bigint>>")("all.shingle", "all.rarity", "length")
         return scratch.store(gathered.where("length > 0").select("node", "size", "shared", prefixes.alias("prefixes")))
 
-    def _merges(self, sets: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    def _merges(self, prefixes: DataFrame, sets: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
         """For each wave of pivots, the new labels of the components that it joins."""
-        prefixes = self._prefixes(sets, scratch)
-        members = prefixes.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle")).select(
-            "shingle", "node", "size", (F.col("shared") - F.col("place")).alias("rest"), F.col("node").alias("label")
-        )
+        members = _members(prefixes)
         for wave in count():
             buckets = scratch.store(_mixed_buckets(members))
             if buckets.isEmpty():
                 return
             members = scratch.store(members.join(buckets, "shingle").select(*members.columns, _is_pivot(wave)))
-            labels = connected_components(self._verified(self._candidates(members), prefixes, sets), scratch)
+            links = self._verified(self._candidates(members), prefixes, sets)
+            labels = connected_components(links.select("left", "right"), scratch)
             yield labels
             members = relabel(members.where(~F.col("is_pivot")).drop("is_pivot"), "label", labels)
 
@@ -165,12 +182,13 @@ class JaccardJoin:
         return pairs.select("lower.*", "higher.*").toDF("a", "left", "b", "right").distinct()
 
     def _verified(self, pairs: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
-        """The components of the pairs whose prefixes meet under every order and whose sets are similar."""
+        """The pairs whose prefixes meet under every order and whose sets are similar, with that ``similarity``."""
         meets = F.forall(F.zip_with("of_a", "of_b", F.arrays_overlap), lambda overlaps: overlaps)
         filtered = _with_both(pairs, prefixes.select("node", "prefixes")).where(meets).select(*pairs.columns)
         sizes = F.size("of_a").cast("bigint") + F.size("of_b")
-        similar = self._is_similar(F.size(F.array_intersect("of_a", "of_b")).cast("bigint"), sizes)
-        return _with_both(filtered, sets.select("node", "shingles")).where(similar).select("left", "right")
+        overlap = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
+        similar = _with_both(filtered, sets.select("node", "shingles")).where(self._is_similar(overlap, sizes))
+        return similar.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
 
     def _is_similar(self, overlap: Column, both_sizes: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * both_sizes
@@ -189,6 +207,13 @@ def _with_both(pairs: DataFrame, per_node: DataFrame) -> DataFrame:
     return pairs.join(per_node.toDF("a", "of_a"), "a").join(per_node.toDF("b", "of_b"), "b")
 
 
+def _members(prefixes: DataFrame) -> DataFrame:
+    """Each node in the bucket of every shingle of its first prefix, with the ``rest`` of its shingles from there."""
+    return prefixes.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle")).select(
+        "shingle", "node", "size", (F.col("shared") - F.col("place")).alias("rest"), F.col("node").alias("label")
+    )
+
+
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The buckets of several components, with the largest of these and the member that has the fewest rare shingles."""
     centrality = F.struct(F.col("rest") / F.col("size"), "node")

@@ -16,14 +16,22 @@ from tests.support import assert_same_rows, rows_of
 RESULT = ("doc_id", "n_shingles", "component_id", "component_size")
 
 
-def brute_force(rows, width, percent):
+def shingle_sets(rows, width):
     split = [words_of(row["text"]) for row in rows]
-    sets = [{tuple(w[at : at + width]) for at in range(max(bool(w), len(w) - width + 1))} for w in split]
-    labels = list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
+    return [{tuple(w[at : at + width]) for at in range(max(bool(w), len(w) - width + 1))} for w in split]
+
+
+def plain_links(sets, percent):
+    for a, b in combinations(range(len(sets)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            old, new = labels[a], labels[b]
-            labels = [new if label == old else label for label in labels]
+            yield a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+
+def brute_force(rows, width, percent):
+    sets, labels = shingle_sets(rows, width), list(range(len(rows)))
+    for a, b, _ in plain_links(sets, percent):
+        old, new = labels[a], labels[b]
+        labels = [new if label == old else label for label in labels]
     for row, shingles, own in zip(rows, sets, labels):
         ids = [other["doc_id"] for other, label in zip(rows, labels) if label == own]
         least = min((doc_id for doc_id in ids if doc_id is not None), default=None)
@@ -50,6 +58,12 @@ def test_families_and_odd_rows(spark, join):
     assert_same_rows(rows_of(grouped.select(*RESULT)), list(brute_force(rows, join.words, join.percent)))
 
 
+def test_every_link_between_distinct_texts_is_listed_once(spark):
+    texts = list(dict.fromkeys(families()))
+    found = JaccardJoin(3, 85).links(documents(spark, numbered(texts * 2))).collect()
+    assert sorted(found) == list(plain_links(shingle_sets(numbered(texts), 3), 85))
+
+
 def test_one_row_of_a_component_stays_and_the_threshold_itself_links(spark):
     texts = ["a b c d", "a b c d e", "f g h", "f g h i", "", None]
     rows = [*numbered(texts), *numbered(texts[:1]), {"doc_id": None, "text": "A B C D"}]
