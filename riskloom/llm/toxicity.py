@@ -79,9 +79,12 @@ class ToxicityModel:
         )
 
     def _evidence(self, found: Column) -> Column:
-        """How far a text's segments exceed what chance gives at its length, summed and put on a logarithmic scale."""
+        """How far a text's segments exceed what chance gives at its length, in sum.
+
+        The squared logarithm keeps a chance hit close to none at all, and a long rant within bounds.
+        """
         excess = F.transform(found.segments, lambda one: F.greatest(-self._log_expected(found, one.score), F.lit(0.0)))
-        return F.log1p(F.aggregate(excess, F.lit(0.0), lambda total, own: total + own))
+        return F.log1p(F.aggregate(excess, F.lit(0.0), lambda total, own: total + own)) ** 2
 
 
 def fit_toxicity_model(
@@ -105,7 +108,7 @@ def fit_toxicity_model(
 
         scanned = scratch.store(sample.select("toxic", "weight", model._scan(sample, F.col("bytes")).alias("found")))
         model = _fit_chance_law(model, scanned.where("toxic = 0"))
-        evidence = F.round(model._evidence(F.col("found")), 2).alias("evidence")
+        evidence = F.round(model._evidence(F.col("found")), 1).alias("evidence")
         histogram = scanned.groupBy(evidence, "toxic").agg(F.sum("weight")).collect()
         intercept, slope = _fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T)
         return replace(model, intercept=intercept, slope=slope)
