@@ -1,12 +1,17 @@
 """Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import re
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from riskloom.llm.arrays import bounds_of, flat_bytes, packed, ranges
 
-WORDS_PER_CALL = 2048
+# The letters that take one or two bytes, which are those of the Latin, Greek, Cyrillic, Hebrew and Arabic scripts.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
+PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 
 
 def tokenize(tokenizer_json: str, texts: pa.Array) -> list[np.ndarray]:
@@ -21,7 +26,7 @@ def tokenize(tokenizer_json: str, texts: pa.Array) -> list[np.ndarray]:
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out the bytes of a text, and none reaches from a word into the space after it."""
+    """Whether no token can reach from a word into the space, comma or full stop after it."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -29,32 +34,31 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        and all(token.content.isascii() for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.content.isalpha() or set(token.content) & set(" ,.") for token in added)
     )
 
 
 def _by_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
     """Encode each distinct word once. Most words of a batch repeat, so this is several times faster."""
     data, bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == 32) + 2
+    spaces, stops = (np.flatnonzero(found) + 2 for found in (data[2:] == 32, (data[2:] == 44) | (data[2:] == 46)))
     last, lead = data[spaces - 1], data[spaces - 2]
     # Printable ASCII, and the two-byte characters from U+00C0 on, are never white space.
-    cuts = np.concatenate((spaces[(last > 32) & (last < 127) | (lead >= 0xC3) & (lead <= 0xDF)], bounds))
-    cuts.sort()
+    after_word = (last > 32) & (last < 127) | (lead >= 0xC3) & (lead <= 0xDF)
+    after_letter = (data[stops - 1] | 32) - np.uint8(97) < 26
+    cuts = np.sort(np.concatenate((spaces[after_word], stops[after_letter], bounds)), kind="stable")
     words = packed(data, cuts).dictionary_encode()
 
-    encoded = [np.empty(0, np.uint32)]
-    for begin in range(0, len(words.dictionary), WORDS_PER_CALL):
-        some = words.dictionary[begin : begin + WORDS_PER_CALL].cast(pa.string()).to_pylist()
-        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-        encoded.append(np.array(encoding.ids, np.uint32))
-    ids = np.concatenate(encoded)
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    word_bounds = np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(words.dictionary)[1])
-
-    lengths = np.diff(word_bounds)
-    per_text = np.split(words.indices.to_numpy(), np.searchsorted(cuts, bounds[1:-1]))
-    return [ids[ranges(word_bounds[own], lengths[own])] for own in per_text]
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    spelling = {ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter)) for letter in f" {LETTERS}"}
+
+    def encode(word: str) -> list[int]:
+        if PLAIN_WORD.fullmatch(word):
+            return [token.id for token in model.tokenize(word.translate(spelling))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    encoded = [tuple(encode(word)) for word in words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)]
+    ids, lengths = np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+    starts, per_text = bounds_of(lengths), np.split(words.indices.to_numpy(), np.searchsorted(cuts, bounds[1:-1]))
+    return [ids[ranges(starts[own], lengths[own])] for own in per_text]
