@@ -44,16 +44,16 @@ def pack_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("text_hash", "ascending"), ("doc_id", "ascending")])
-        documents = tokenize(vocabulary.value, group["bytes"].combine_chunks())
-        end = np.array([end_id], np.uint32)
-        ids = np.concatenate([part for document in documents for part in (document, end)], dtype="<u4")
-        sizes = np.array([len(document) + 1 for document in documents])
-        pieces = -(-sizes // capacity)
-        owner = np.repeat(np.arange(len(sizes)), pieces)
-        starts = ranges(np.zeros_like(pieces), pieces) * capacity
-        lengths = np.minimum(sizes[owner] - starts, capacity)
-        sequences, offsets = first_fit_decreasing(lengths, capacity)
+        ids, sizes = [], []
+        for own, counts in tokenize(vocabulary.value, group["bytes"].chunks):
+            ended = np.insert(own, np.cumsum(counts), end_id).astype("<u4", copy=False)
+            ids.append(packed(ended, bounds_of(_cut(counts + 1, capacity)[2])))
+            sizes.append(counts + 1)
+        sizes = np.concatenate(sizes)
+        owner, starts, lengths = _cut(sizes, capacity)
+        # Pieces of equal length are placed in an order of their own, and not as the shuffle delivered them.
+        queue = np.argsort(group["tie_break"].to_numpy()[owner], kind="stable")
+        sequences, offsets = (placed[np.argsort(queue)] for placed in first_fit_decreasing(lengths[queue], capacity))
         return pa.table(
             {
                 "doc_id": group["doc_id"].take(owner),
@@ -62,12 +62,12 @@ def pack_documents(
                 "doc_tokens": sizes[owner],
                 "sequence_id": (group["group"][0].as_py() << 32) + sequences,
                 "offset": offsets,
-                "ids": packed(ids, bounds_of(lengths)),
+                "ids": pa.chunked_array(ids),
             }
         )
 
-    valid = F.make_valid_utf8(F.col("bytes").cast("string")).cast("binary")
-    groups = random_groups(docs, group_bytes, seed).select("group", f"{KEY}.*", valid.alias("bytes"))
+    tie_break = F.xxhash64(KEY).alias("tie_break")
+    groups = random_groups(docs, group_bytes, seed).select("group", f"{KEY}.doc_id", tie_break, "bytes")
     return groups.groupBy("group").applyInArrow(pack, PIECE_SCHEMA)
 
 
@@ -82,6 +82,13 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
+def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document, start and length of each piece when documents are cut after every full sequence."""
+    pieces = -(-sizes // capacity)
+    owner, starts = np.repeat(np.arange(len(sizes)), pieces), ranges(np.zeros_like(pieces), pieces) * capacity
+    return owner, starts, np.minimum(sizes[owner] - starts, capacity)
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset of each item when the longest goes first, each into the first bin with room.
 

@@ -1,32 +1,50 @@
-"""Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import re
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from riskloom.llm.arrays import bounds_of, flat_bytes, packed, ranges
+from riskloom.llm.arrays import bounds_of, flat_bytes, packed, ranges, slices
 
 # The letters that take one or two bytes, which are those of the Latin, Greek, Cyrillic, Hebrew and Arabic scripts.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
 PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
+STOPS = b"!#$%&*,.:;?"
+CACHED_WORDS = 2**19
+TOKENIZED_BYTES = 2**21
 
 
-def tokenize(tokenizer_json: str, texts: pa.Array) -> list[np.ndarray]:
-    """The ids of each UTF-8 text, as ``Tokenizer.encode`` gives them without added special tokens."""
+def tokenize(tokenizer_json: str, batches: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one stretch of UTF-8 texts after another, their ids laid end to end and the number of ids per text.
+
+    The ids are those of ``Tokenizer.encode`` without added special tokens. Most words repeat, so where the tokenizer
+    allows it, texts are cut into words and each distinct word is encoded once, which is several times faster.
+    """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _splits_before_spaces(tokenizer):
-        return _by_distinct_words(tokenizer, texts)
-    decoded = (text.decode() for text in texts.to_pylist())
-    return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in decoded]
+    by_words = _splits_before_spaces(tokenizer)
+    encode = _encoder(tokenizer, by_words)
+    for texts in (batch[rows] for batch in batches for rows in slices(batch, TOKENIZED_BYTES)):
+        if encode.cache_info().currsize > CACHED_WORDS:
+            encode.cache_clear()
+        data, bounds = flat_bytes(texts)
+        cuts = _word_cuts(data, bounds) if by_words else bounds
+        parts = packed(data, cuts).dictionary_encode()
+        encoded, ends = flat_bytes(pa.array(map(encode, parts.dictionary.to_numpy(zero_copy_only=False)), pa.binary()))
+        which = parts.indices.to_numpy()
+        starts, lengths = ends[which] // 4, np.diff(ends)[which] // 4
+        per_text = np.diff(bounds_of(lengths)[np.searchsorted(cuts, bounds)])
+        yield encoded.view(np.uint32)[ranges(starts, lengths)], per_text
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach from a word into the space, comma or full stop after it."""
+    """Whether no token can reach from a word into the white space or punctuation after it."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -35,30 +53,37 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(token.content.isalpha() or set(token.content) & set(" ,.") for token in added)
+        and not any(token.content.isalpha() or set(token.content.encode()) & set(b" \n" + STOPS) for token in added)
     )
 
 
-def _by_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    """Encode each distinct word once. Most words of a batch repeat, so this is several times faster."""
-    data, bounds = flat_bytes(texts)
-    spaces, stops = (np.flatnonzero(found) + 2 for found in (data[2:] == 32, (data[2:] == 44) | (data[2:] == 46)))
-    last, lead = data[spaces - 1], data[spaces - 2]
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places between them that are sure to lie between two tokens."""
+
+    def is_printable(places: np.ndarray) -> np.ndarray:
+        return data[places] - np.uint8(33) < 94
+
+    marks = np.flatnonzero(data[2:-1] < 64) + 2
+    found = data[marks]
+    spaces, line_ends, stops = marks[found == 32], marks[found == 10], marks[np.isin(found, list(STOPS))]
     # Printable ASCII, and the two-byte characters from U+00C0 on, are never white space.
-    after_word = (last > 32) & (last < 127) | (lead >= 0xC3) & (lead <= 0xDF)
-    after_letter = (data[stops - 1] | 32) - np.uint8(97) < 26
-    cuts = np.sort(np.concatenate((spaces[after_word], stops[after_letter], bounds)), kind="stable")
-    words = packed(data, cuts).dictionary_encode()
-
-    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
-    spelling = {ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter)) for letter in f" {LETTERS}"}
-
-    def encode(word: str) -> list[int]:
-        if PLAIN_WORD.fullmatch(word):
-            return [token.id for token in model.tokenize(word.translate(spelling))]
-        return tokenizer.encode(word, add_special_tokens=False).ids
-
-    encoded = [tuple(encode(word)) for word in words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)]
-    ids, lengths = np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
-    starts, per_text = bounds_of(lengths), np.split(words.indices.to_numpy(), np.searchsorted(cuts, bounds[1:-1]))
-    return [ids[ranges(starts[own], lengths[own])] for own in per_text]
+    spaces = spaces[is_printable(spaces - 1) | (data[spaces - 2] - np.uint8(0xC3) <= 0xDF - 0xC3)]
+    line_starts = line_ends[is_printable(line_ends - 1) & is_printable(line_ends + 1)] + 1
+    stops = stops[(data[stops - 1] | 32) - np.uint8(97) < 26]
+    return np.sort(np.concatenate((spaces, line_starts, stops, bounds)), kind="stable")
+
+
+def _encoder(tokenizer: Tokenizer, by_words: bool) -> Callable[[bytes], bytes]:
+    """From a part of a text to its raw ids. A word of letters needs no splitting and goes straight to the model."""
+    model = tokenizer.model
+    spelled = map(tokenizer.pre_tokenizer.pre_tokenize_str, f" {LETTERS}") if by_words else ()
+    spelling = {ord(letter): "".join(part for part, _ in parts) for letter, parts in zip(f" {LETTERS}", spelled)}
+
+    @cache
+    def encode(part: bytes) -> bytes:
+        text = part.decode(errors="replace")
+        if by_words and PLAIN_WORD.fullmatch(text):
+            return array("I", [token.id for token in model.tokenize(text.translate(spelling))]).tobytes()
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    return encode

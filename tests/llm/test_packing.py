@@ -51,13 +51,15 @@ def test_the_tree_finds_the_bin_that_a_scan_would(lengths):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokenising_by_distinct_words_changes_no_id(name):
-    parts = [" ", "  ", "\n", "\xa0", "\x85", " ", "\x1c", "'s", "'", "the", "é", "中", "😀", "12", "<|endoftext|>"]
+    parts = [" ", "  ", "\n", "\xa0", "\x85", "\u2003", "\x1c", "'s", "'", "the", "é", "中", "😀", "12", "<|endoftext|>"]
+    parts += [",", ".", "!", "A", "×", "ж", "\u0301"]
     draw = np.random.default_rng(1)
     texts = ["".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(5000)]
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     for some in (texts, [""], ["", ""]):
-        found = tokenize(Path(tokenizer_path(name)).read_text(encoding="utf-8"), pa.array(some, pa.binary()))
-        assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        found = tokenize(Path(tokenizer_path(name)).read_text(encoding="utf-8"), [pa.array(some, pa.binary())])
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert [own.tolist() for ids, counts in found for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
 def test_every_id_of_odd_rows_lies_in_one_piece_whatever_the_order(spark):
@@ -66,7 +68,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece_whatever_the_order(spark):
         rows_of(pack_documents(documents(spark, order, clashing=True), tokenizer_path(), 64, group_bytes=60_000))
         for order in (rows, rows[::-1])
     )
-    assert Counter((p["doc_id"], p["start"], p["doc_tokens"], p["ids"]) for p in pieces) == Counter(plain_pieces(rows, 64))
+    found = Counter((piece["doc_id"], piece["start"], piece["doc_tokens"], piece["ids"]) for piece in pieces)
+    assert found == Counter(plain_pieces(rows, 64))
     assert max(sequence_lengths(pieces)) == 64
     assert_same_rows(again, pieces)
 
