@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import MEAN, POPULATION_DEVIATION, WHOLE_PART
@@ -24,6 +24,9 @@ INDICATOR = "indicator"
 MISSING_CATEGORY = "nan"
 # A column's mean and population deviation; a constant column is divided by 1.
 SCALE_FIGURES = {"center": MEAN, "spread": f"if({POPULATION_DEVIATION} > 0, stddev_pop({{x}}), 1)"}
+# A code's categories enter a plan as one constant, however many there are.
+_ONE_HOT = "transform(from_json({categories}, 'array<double>'), _category -> int(_category <=> {x}))"
+_IS_UNKNOWN = "if(array_contains(from_json({categories}, 'array<double>'), {x}), 0, 1)"
 _STATE_FILE = "preprocessor.json"
 
 
@@ -125,10 +128,10 @@ class Preprocessor:
 
         A code that is missing or was not seen in the fit is unknown and is encoded like the smallest category.
         """
-        places = {name: _place_among(name, seen) for name, seen in self.categories.items()}
-        one_hots = (_one_hot(places[name], len(seen) - 1) for name, seen in self.categories.items())
+        encoded = self.categories.items()
+        one_hots = (F.expr(render(_ONE_HOT, name, categories=json.dumps(seen[1:]))) for name, seen in encoded)
         indicators = F.concat(F.array().cast("array<int>"), *one_hots)
-        unknown = sum_of(f"int({place} = 0)" for place in places.values())
+        unknown = sum_of(render(_IS_UNKNOWN, name, categories=json.dumps(seen)) for name, seen in encoded)
         return self.scale(table).withColumns({"indicators": indicators, "unknown_codes": unknown})
 
     def describe(self, spark: SparkSession) -> DataFrame:
@@ -157,18 +160,6 @@ class Preprocessor:
         return cls.from_dict(json.loads(read_document(spark, path, _STATE_FILE, "fitted preprocessor")))
 
 
-def _place_among(column: str, categories: Sequence[float]) -> str:
-    """SQL for a value's place among ``categories`` from 1, or 0. They are one constant, however many there are."""
-    template = "int(coalesce(array_position(from_json({categories}, 'array<double>'), {x}), 0))"
-    return render(template, column, categories=json.dumps(list(categories)))
-
-
-def _one_hot(place: str, width: int) -> Column:
-    """``width`` zeros, with a 1 for the category at ``place`` unless that is the first or none."""
-    marked = f"concat(array_repeat(0, {place} - 2), array(1), array_repeat(0, {width + 1} - {place}))"
-    return F.expr(f"if({place} > 1, {marked}, array_repeat(0, {width}))")
-
-
 def append_indicators(table: DataFrame, codes: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """``table`` with one 0/1 column per category of ``codes`` except each one's first, and those columns' names.
 
