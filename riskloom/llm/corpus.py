@@ -18,6 +18,8 @@ from riskloom.sources.tables import table_path
 KEY = "document_key"
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 WORD = r"[^\x20\x09-\x0D]+"
+# The most rows that one task makes out of a single row.
+FAN_OUT = 2**10
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,25 @@ def annotate(docs: DataFrame, facts: DataFrame, key: Column | None = None) -> Da
     return keyed.join(renamed, link, "left").drop(link)
 
 
+def repeated(rows: DataFrame, times: str, most: int | None) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is at ``most``, with ``repeat`` counting from 1.
+
+    Beyond ``FAN_OUT``, the repeats are dealt out in ever smaller blocks, so that no task writes them all.
+    """
+    block = 1
+    while block * FAN_OUT < (most or 0):
+        block *= FAN_OUT
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.where(F.col(times) > 0).withColumn("repeat", F.lit(1).cast("bigint"))
+    while True:
+        last = F.least(times, F.col("repeat") + (block * FAN_OUT - 1))
+        rows = rows.withColumn("repeat", F.explode(F.sequence("repeat", last, F.lit(block))))
+        if block == 1:
+            return rows
+        # The blocks are few and small until they are written out, so Spark must not size these tasks itself.
+        rows, block = rows.repartition(tasks, KEY, "repeat"), block // FAN_OUT
+
+
 def take_copies(docs: DataFrame, wanted: DataFrame, key: Column | None = None) -> DataFrame:
     """Each document as often as ``wanted`` (``KEY``, copies) says, and not at all if it is not listed.
 
@@ -90,8 +111,7 @@ def take_copies(docs: DataFrame, wanted: DataFrame, key: Column | None = None) -
     row = F.struct("*")
     keyed = docs.select((document_key() if key is None else key).alias(KEY), row.alias("row"))
     chosen = keyed.groupBy(KEY).agg(F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row"))
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return chosen.join(wanted, KEY).select("row", repeats).select("row.*")
+    return repeated(chosen.join(wanted, KEY), "copies", wanted.agg(F.max("copies")).first()[0]).select("row.*")
 
 
 def total_bytes(docs: DataFrame) -> int:
@@ -108,13 +128,11 @@ def random_groups(docs: DataFrame, group_bytes: int, seed: int = 0) -> DataFrame
     rows = docs.select(document_key().alias(KEY), text_bytes().alias("bytes"))
     sizes = stored(rows.groupBy(KEY).agg(F.count("*").alias("rows"), F.sum(F.length("bytes") + 1).alias("size")))
     is_heavy = (F.col("rows") > 1) & (F.col("size") * 10 > group_bytes)
-    size, any_heavy = sizes.agg(F.sum("size"), F.bool_or(is_heavy)).first()
+    size, any_heavy, most = sizes.agg(F.sum("size"), F.bool_or(is_heavy), F.max("rows")).first()
     numbered = rows.withColumn("repeat", F.lit(1).cast("bigint"))
     if any_heavy:
         heavy = sizes.where(is_heavy)
-        once = rows.join(heavy, KEY).distinct()
-        numbered = numbered.join(heavy, KEY, "left_anti").union(
-            once.select(KEY, "bytes", F.explode(F.sequence(F.lit(1), "rows")))
-        )
+        one_by_one = repeated(rows.join(heavy, KEY).distinct(), "rows", most)
+        numbered = numbered.join(heavy, KEY, "left_anti").union(one_by_one.select(*numbered.columns))
     group = F.pmod(F.xxhash64(KEY, "repeat", F.lit(seed)), F.lit(math.ceil((size or 1) / group_bytes)))
     return numbered.select(group.alias("group"), KEY, "bytes")

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import KEY, bind, document_key, take_copies, whole_text
+from riskloom.llm.corpus import KEY, bind, document_key, repeated, take_copies, whole_text
 from riskloom.llm.scratch import Scratch, stored
 
 # Up to and including the next full stop or line end, or 1,024 characters if there is none.
@@ -32,10 +32,9 @@ def find_exact_copies(docs: DataFrame, sentences_per_chunk: int = 16, hash_bits:
         variants = scratch.store(_later_variants(chunks.select("chunk").distinct().withColumn("hash", hashed)))
         recipes = scratch.store(_recipes(chunks.withColumn("hash", hashed), variants))
         groups = recipes.groupBy("recipe").agg(F.max(KEY).alias("keeper"), F.sum("rows").alias("group_size"))
+        grouped = recipes.join(scratch.store(groups), "recipe")
         return stored(
-            recipes.join(scratch.store(groups), "recipe")
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
-            .select(
+            repeated(grouped, "rows", recipes.agg(F.max("rows")).first()[0]).select(
                 F.col(KEY)["doc_id"].alias("doc_id"),
                 F.col("keeper.doc_id").alias("keep_id"),
                 "group_size",
