@@ -3,6 +3,8 @@
 A key that was counted ``c`` times is entered at the levels 1 to ``1 + floor(log2(c))``, and a lookup probes level
 after level until one is absent. It may overestimate, but never falls short. All bits of one entry lie in one machine
 word, so a probe is a single memory access.
+
+The high half of a key chooses its shard, and the low half, its tag, is all that the shard's filter knows of it.
 """
 
 import numpy as np
@@ -19,17 +21,23 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (((keys >> 32) * np.uint64(shards)) >> 32).view(np.int64)
 
 
+def tags_of(keys: np.ndarray) -> np.ndarray:
+    """Each key's tag. Among a million keys of a shard, fewer than one in a thousand shares it with another."""
+    return keys.astype(np.uint32)
+
+
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The machine words of a filter for distinct keys, sized so that about one probe in a hundred errs."""
     levels = np.frexp(counts)[1].astype(np.int64)
-    entries = mix(np.repeat(keys, levels) + ranges(np.ones_like(levels), levels).view(np.uint64) * GOLDEN)
+    entries = mix(np.repeat(tags_of(keys), levels) + ranges(np.ones_like(levels), levels).view(np.uint64) * GOLDEN)
     words = np.zeros(len(entries) * BITS_PER_ENTRY // 64 + 8, np.uint64)
     np.bitwise_or.at(words, _slots(entries, np.uint64(len(words))), _masks(entries))
     return words
 
 
 def probe(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, whose filter is the ``sizes`` words from ``starts``; 0 if it was never counted."""
+    """The level of each key or tag, whose filter is the ``sizes`` words from ``starts``; 0 if it was never counted."""
+    keys = tags_of(keys).astype(np.uint64)
     levels = np.zeros(len(keys), np.uint8)
     present = np.arange(len(keys))
     for level in range(1, MAX_LEVEL + 1):

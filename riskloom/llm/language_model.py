@@ -19,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import SettingsError
 from riskloom.llm.arrays import GOLDEN, bounds_of, mix, packed, slices, small_batches, tally, unpacked, word_hashes
-from riskloom.llm.bloom import build_filter, estimated_counts, probe, shard_of
+from riskloom.llm.bloom import build_filter, estimated_counts, probe, shard_of, tags_of
 from riskloom.llm.corpus import KEY, annotate, random_groups, text_bytes, total_bytes, with_fields
 from riskloom.llm.scratch import stored
 
 SCORE_FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double"
+QUESTION_FIELDS = "group bigint, shard bigint, words binary, tags binary"
+REPLY_FIELDS = "group bigint, shard bigint, word_levels binary, tag_levels binary, exact binary"
 END_TOKEN = GOLDEN
 # The lowest bit of a key tells single words from longer n-grams.
 WORD_BIT = np.uint64(1)
@@ -75,34 +77,40 @@ class LanguageModel:
         return with_fields(docs, F.arrow_udf(score, SCORE_FIELDS)(text_bytes()))
 
     def _score_by_routing(self, docs: DataFrame, scorer: "_Scorer") -> DataFrame:
-        """Each group of texts asks every shard once for each of its distinct keys, so frequent words are not hot."""
+        """Each group of texts asks every shard once for each of its distinct keys, so frequent words are not hot.
+
+        Longer n-grams travel as tags. Only words need their whole key, and only they get an exact count back.
+        """
         n_shards = self.n_shards
 
         def ask(group: pa.Table) -> pa.Table:
             keys, _ = tally(_grams(group["bytes"].combine_chunks(), scorer.order)[0])
-            shards, sizes = tally(shard_of(keys, n_shards))
-            asker = np.full(len(shards), group["group"][0].as_py())
-            return pa.table({"group": asker, "shard": shards, "keys": packed(keys, bounds_of(sizes))})
-
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            alone = _gather(({**row, "shard": 0} for row in shard.to_pylist()), 1)
-            levels, exact = _look_up(alone, unpacked(questions["keys"], np.uint64))
-            bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // 8)
-            replies = questions.drop_columns("keys").append_column("levels", packed(levels, bounds))
-            return replies.append_column("exact", packed(exact, bounds))
+            homes, is_word = shard_of(keys, n_shards), keys & WORD_BIT > 0
+            shards, sizes = tally(homes)
+            word_bounds = bounds_of(is_word)[bounds_of(sizes)]
+            return pa.table(
+                {
+                    "group": np.full(len(shards), group["group"][0].as_py()),
+                    "shard": shards,
+                    "words": packed(keys[is_word], word_bounds),
+                    "tags": packed(tags_of(keys[~is_word]), bounds_of(sizes) - word_bounds),
+                }
+            )
 
         def score(group: pa.Table, replies: pa.Table) -> pa.Table:
             grams, lengths = _grams(group["bytes"].combine_chunks(), scorer.order)
-            replies = replies.sort_by("shard")
-            found = unpacked(replies["levels"], np.uint8), unpacked(replies["exact"], np.int64)
-            scores = scorer.score(np.unique(grams, return_inverse=True)[1], lengths, *found)
-            return pa.table(scores).append_column(KEY, group[KEY])
+            keys, places = np.unique(grams, return_inverse=True)
+            replies, is_word = replies.sort_by("shard"), keys & WORD_BIT > 0
+            levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
+            levels[is_word] = unpacked(replies["word_levels"], np.uint8)
+            levels[~is_word] = unpacked(replies["tag_levels"], np.uint8)
+            exact[is_word] = unpacked(replies["exact"], np.int64)
+            return pa.table(scorer.score(places, lengths, levels, exact)).append_column(KEY, group[KEY])
 
         dealt = random_groups(docs, self.shard_bytes // 2)
         groups, scores = dealt.groupBy("group"), StructType.fromDDL(SCORE_FIELDS).add(dealt.schema[KEY])
-        questions = groups.applyInArrow(ask, "group bigint, shard bigint, keys binary")
-        met = questions.groupBy("shard").cogroup(self.shards.groupBy("shard"))
-        replies = met.applyInArrow(answer, "group bigint, shard bigint, levels binary, exact binary")
+        questions = groups.applyInArrow(ask, QUESTION_FIELDS)
+        replies = questions.groupBy("shard").cogroup(self.shards.groupBy("shard")).applyInArrow(_answer, REPLY_FIELDS)
         return groups.cogroup(replies.groupBy("group")).applyInArrow(score, scores)
 
 
@@ -186,6 +194,24 @@ def _look_up(gathered: tuple, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return levels, exact
 
 
+def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """One shard's reply to each group that has asked it."""
+    alone = _gather(({**row, "shard": 0} for row in shard.to_pylist()), 1)
+    word_levels, exact = _look_up(alone, unpacked(questions["words"], np.uint64))
+    tag_levels, _ = _look_up(alone, unpacked(questions["tags"], np.uint32).astype(np.uint64))
+    word_bounds = bounds_of(pc.binary_length(questions["words"]).to_numpy() // 8)
+    tag_bounds = bounds_of(pc.binary_length(questions["tags"]).to_numpy() // 4)
+    return pa.table(
+        {
+            "group": questions["group"],
+            "shard": questions["shard"],
+            "word_levels": packed(word_levels, word_bounds),
+            "tag_levels": packed(tag_levels, tag_bounds),
+            "exact": packed(exact, word_bounds),
+        }
+    )
+
+
 class _Scorer(NamedTuple):
     """Turns looked-up counts into scores. ``outcomes`` is the denominator of the add-one word frequencies."""
 
