@@ -9,7 +9,7 @@ on a bounded number of rows instead. The trees are dealt out to the tasks, which
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.models.training_set import TrainingSet, input_matrix
 from riskloom.models.tree_steps import Cells, Recipe, Splits, Trees
+from riskloom.runtime import CONCURRENT_ACTIONS, concurrently, partition_count
 
 # Up to this depth trees are shallow: grown from counts, on all rows.
 COUNTED_DEPTH = 12
@@ -24,6 +25,8 @@ COUNTED_DEPTH = 12
 BLOCK_ROWS = 200_000
 # Shallow trees are broadcast while they grow, at 88 bytes a node. Together they may come to this many nodes.
 MAX_GROWING_NODES = 2**21
+# Counts that are sure to fill no more cells than this are collected, which spares their pass a second stage.
+MAX_COLLECTED_CELLS = 2**21
 
 # Turns finished trees and a block of records into output rows.
 Harvest = Callable[[Trees, np.ndarray], pa.Table]
@@ -84,21 +87,31 @@ def _blocks(batches: Iterable[pa.RecordBatch], recipe: Recipe) -> Iterator[np.nd
 
 
 def _grow_from_counts(training: TrainingSet, recipe: Recipe) -> Iterator[Trees]:
-    """Finished trees, in groups whose number depends on the depth and not on the rows."""
-    group_size = max(1, MAX_GROWING_NODES // 2 ** (recipe.max_depth + 1))
-    for first in range(0, len(recipe.number), group_size):
+    """Finished trees, in groups whose number does not grow with the rows.
+
+    Where the rows' partitions leave cores idle, several groups grow side by side.
+    """
+    spark, n_trees, partitions = training.rows.sparkSession, len(recipe.number), partition_count(training.rows)
+    cores, worthwhile = spark.sparkContext.defaultParallelism, training.size * n_trees // BLOCK_ROWS
+    lanes = max(1, min(cores // partitions, worthwhile, CONCURRENT_ACTIONS))
+    group_size = math.ceil(min(n_trees, max(1, MAX_GROWING_NODES // 2 ** (recipe.max_depth + 1))) / lanes)
+
+    def grow(first: int) -> Trees:
         trees = Trees.roots(recipe.only(slice(first, first + group_size)), training.size)
         nodes = np.arange(trees.size)
         while len(nodes):
-            nodes = trees.split(nodes, _best_splits(training.rows, trees, nodes))
-        yield trees
+            nodes = trees.split(nodes, _best_splits(training.rows, partitions, trees, nodes, cores // lanes))
+        return trees
 
+    groups = [partial(grow, first) for first in range(0, n_trees, group_size)]
+    for start in range(0, len(groups), lanes):
+        yield from concurrently(spark, groups[start : start + lanes])
 
-def _best_splits(rows: DataFrame, growing: Trees, nodes: np.ndarray) -> Splits:
-    """One pass over the rows that finds the best split of each of the ascending ``nodes``."""
-    context = rows.sparkSession.sparkContext
-    shared = context.broadcast(growing.plain())
-    first_of_part = nodes[:: math.ceil(len(nodes) / context.defaultParallelism)]
+
+def _best_splits(rows: DataFrame, partitions: int, growing: Trees, nodes: np.ndarray, tasks: int) -> Splits:
+    """One pass over the rows, after which up to ``tasks`` choose the best split of each of the ascending ``nodes``."""
+    shared = rows.sparkSession.sparkContext.broadcast(growing.plain())
+    first_of_part = nodes[:: math.ceil(len(nodes) / tasks)]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees, cells = Trees.from_plain(shared.value), Cells.empty()
@@ -109,22 +122,32 @@ def _best_splits(rows: DataFrame, growing: Trees, nodes: np.ndarray) -> Splits:
                 if len((sample := trees.sample(records, bins, some)).row):
                     counted.append(trees.count(some, sample, bins))
             cells = trees.add_up(counted)
-        parts = np.split(np.stack(cells), np.searchsorted(cells.node, first_of_part[1:]), axis=1)
-        yield pa.record_batch({"part": np.arange(len(parts), dtype=np.int32), "cells": [p.tobytes() for p in parts]})
+        parts = [part.to_bytes() for part in cells.cut_before(first_of_part[1:])]
+        yield pa.record_batch({"part": np.arange(len(parts), dtype=np.int32), "cells": parts})
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, cells = Trees.from_plain(shared.value), Cells.empty()
-        for batch in batches:
-            cells = trees.add_up([cells, *map(Cells.from_bytes, batch["cells"].to_pylist())])
-        if len(cells.node):
-            yield pa.record_batch(trees.choose(cells)._asdict())
-
-    counts = rows.mapInArrow(count, "part int, cells binary").repartitionById(len(first_of_part), "part")
-    splits = counts.mapInArrow(choose, ", ".join(f"`{name}` bigint" for name in Splits._fields)).toArrow()
+        yield _chosen_splits(Trees.from_plain(shared.value), batches)
+
+    counts, recipe = rows.mapInArrow(count, "part int, cells binary"), growing.recipe
+    most_cells = recipe.choices * min(partitions * len(nodes) * recipe.bins, growing.rows[nodes].sum())
+    if most_cells <= MAX_COLLECTED_CELLS:
+        splits = _chosen_splits(growing, counts.toArrow().combine_chunks().to_batches())
+    else:
+        schema = ", ".join(f"`{name}` bigint" for name in Splits._fields)
+        splits = counts.repartitionById(len(first_of_part), "part").mapInArrow(choose, schema).toArrow()
     shared.destroy()
     return Splits._make(column.to_numpy() for column in splits.sort_by("node").columns)
 
 
+def _chosen_splits(trees: Trees, counts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """Add up what all tasks have counted for some nodes, and choose the splits of these nodes."""
+    cells = Cells.empty()
+    for batch in counts:
+        cells = trees.add_up([cells, *map(Cells.from_bytes, batch["cells"].to_pylist())])
+    splits = trees.choose(cells) if len(cells.node) else np.empty((len(Splits._fields), 0), np.int64)
+    return pa.record_batch(list(splits), list(Splits._fields))
+
+
 def _grow_on_shared_rows(training: TrainingSet, recipe: Recipe, harvest: Harvest, schema: str) -> DataFrame:
     """Broadcast the bounded rows as bins, and grow a few trees at a time from them in every task."""
     spark, bounded = training.rows.sparkSession, training.bounded

@@ -98,15 +98,28 @@ class Cells(NamedTuple):
     weight: np.ndarray
     positive: np.ndarray
 
+    def cut_before(self, nodes: np.ndarray) -> list[Self]:
+        """The cells in parts, of which each of the ascending ``nodes`` begins a new one."""
+        cuts = np.searchsorted(self.node, nodes)
+        return list(map(self._make, zip(*(np.split(field, cuts) for field in self))))
+
+    def to_bytes(self) -> bytes:
+        """The width of each field, and then the fields end to end, each in the narrowest type that holds it."""
+        narrow = [field.astype(np.min_scalar_type(field.max(initial=0))) for field in self]
+        return b"".join([bytes(field.itemsize for field in narrow), *(field.tobytes() for field in narrow)])
+
     @classmethod
     def from_bytes(cls, content: bytes) -> Self:
-        """Cells whose fields were laid end to end as 64-bit integers."""
-        return cls._make(np.split(np.frombuffer(content, np.int64), len(cls._fields)))
+        """The inverse of ``to_bytes``. The fields stay narrow until they are added up."""
+        widths = content[: len(cls._fields)]
+        size = (len(content) - len(widths)) // sum(widths)
+        starts = len(widths) + size * np.cumsum([0, *widths])
+        return cls._make(np.frombuffer(content, f"u{width}", size, start) for width, start in zip(widths, starts))
 
     @classmethod
     def empty(cls) -> Self:
         """No cells."""
-        return cls.from_bytes(b"")
+        return cls._make(np.empty((len(cls._fields), 0), np.int64))
 
 
 class Splits(NamedTuple):

@@ -11,7 +11,7 @@ from riskloom.models import forest_growth, forest_model
 from riskloom.models.forest import RandomForest
 from riskloom.models.package import ModelPackage
 from riskloom.models.training_set import ForestLimits, TrainingSet
-from riskloom.models.tree_steps import bootstrap_weights
+from riskloom.models.tree_steps import Cells, bootstrap_weights
 from riskloom.plans.scoring.queries import score_cohort_forest
 from riskloom.plans.training import queries
 from riskloom.plans.training.study import Inputs, open_study
@@ -77,13 +77,22 @@ def test_bootstrap_samples_draw_each_row_once_on_average_and_differ_by_tree():
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
-@pytest.mark.parametrize(("max_depth", "growing_nodes"), [(2, 10_000), (2, 16), (12, 2**21)])
-def test_trees_are_the_same_however_the_work_is_divided(training, monkeypatch, max_depth, growing_nodes):
+@pytest.mark.parametrize("values", [[], [0, 255], [256, 2**16], [2**32 - 1, 2**40]])
+def test_counts_of_any_size_survive_the_journey_between_tasks(values):
+    cells = Cells._make(np.array(values, np.int64) >> shift for shift in range(len(Cells._fields)))
+    assert np.array_equal(Cells.from_bytes(cells.to_bytes()), cells)
+
+
+@pytest.mark.parametrize(
+    ("max_depth", "growing_nodes", "collected"), [(2, 10_000, 0), (2, 16, 0), (12, 2**21, 0), (12, 2**21, 2**21)]
+)
+def test_trees_are_the_same_however_the_work_is_divided(training, monkeypatch, max_depth, growing_nodes, collected):
     learner = RandomForest(trees=4, max_depth=max_depth, min_leaf=2)
     with monkeypatch.context() as patch:
         patch.setattr(forest_growth, "COUNTED_DEPTH", 0)
         in_tasks = rows_of(learner.fit(training).nodes)
     monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(forest_growth, "MAX_COLLECTED_CELLS", collected)
     monkeypatch.setattr(forest_growth, "MAX_GROWING_NODES", growing_nodes)
     assert_same_rows(rows_of(learner.fit(replace(training, rows=training.rows.repartition(2))).nodes), in_tasks)
 
