@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingOutputError
-from riskloom.models import forest_growth, forest_model
+from riskloom.models import forest, forest_growth, forest_model, tree_steps
 from riskloom.models.forest import RandomForest
 from riskloom.models.package import ModelPackage
 from riskloom.models.training_set import ForestLimits, TrainingSet
-from riskloom.models.tree_steps import Cells, bootstrap_weights
+from riskloom.models.tree_steps import Cells, Recipe, Trees, bootstrap_weights
 from riskloom.plans.scoring.queries import score_cohort_forest
 from riskloom.plans.training import queries
 from riskloom.plans.training.study import Inputs, open_study
@@ -133,6 +133,48 @@ def test_one_growth_answers_for_the_grid_as_separate_fits_would(training, monkey
             assert shared[point, row["row_hash"]]["probability"] == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_task_sums_the_votes_of_its_deep_trees_before_it_returns_them(spark, training, monkeypatch):
+    tasks, returned = spark.sparkContext.defaultParallelism, []
+
+    def watched(*arguments):
+        returned.append(forest_growth.grow_and_visit(*arguments))
+        return returned[-1]
+
+    monkeypatch.setattr(forest, "grow_and_visit", watched)
+    monkeypatch.setattr(forest_growth, "BLOCK_ROWS", training.size)
+    RandomForest.cross_predict(training, [RandomForest(trees=3 * tasks)])
+    assert training.size <= returned[0].count() <= tasks * training.size
+
+
+def random_trees(min_leaf):
+    """Unsplit roots with the records and bins of 600 random rows."""
+    random, widths = np.random.default_rng(7), [2, 3, 40, 300]
+    recipe = Recipe(np.arange(3), np.arange(3), np.full(3, min_leaf), 47, 2, list(map(np.arange, widths)), 42)
+    records = np.empty(600, recipe.record_type)
+    for name, limit in {"row_hash": 2**62, "fold": 3, "actual": 2, "bins": widths}.items():
+        records[name] = random.integers(limit, size=records[name].shape)
+    return Trees.roots(recipe, len(records)), records, forest_growth.bins_of(records)
+
+
+def finished_nodes(trees, records, bins):
+    trees.finish(records, bins)
+    return forest._node_rows(list("abcd"), trees).sort_by("node_id")
+
+
+@pytest.mark.parametrize("min_leaf", [2, 7, 150, 1_000])
+def test_a_tree_that_is_cut_back_and_finished_equals_one_grown_with_larger_leaves(min_leaf):
+    loose, records, bins = random_trees(1)
+    loose.finish(records, bins)
+    assert finished_nodes(loose.cut_back(min_leaf), records, bins) == finished_nodes(*random_trees(min_leaf))
+
+
+@pytest.mark.parametrize(("name", "value"), [("_SLICE_ROWS", 50), ("_DENSE_CELLS", 0), ("_DENSE_CELLS", 1_000)])
+def test_trees_are_the_same_however_a_task_counts(monkeypatch, name, value):
+    expected = finished_nodes(*random_trees(1))
+    monkeypatch.setattr(tree_steps, name, value)
+    assert finished_nodes(*random_trees(1)) == expected
+
+
 @pytest.mark.parametrize("task_nodes", [10_000, 30, 8])
 def test_scoring_a_stored_forest_with_broken_paths(spark, awkward_rows, tmp_path, monkeypatch, caplog, task_nodes):
     monkeypatch.setattr(forest_model, "TASK_NODES", task_nodes)
