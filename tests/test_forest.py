@@ -146,6 +146,34 @@ def test_a_task_sums_the_votes_of_its_deep_trees_before_it_returns_them(spark, t
     assert training.size <= returned[0].count() <= tasks * training.size
 
 
+def test_deep_trees_are_fitted_on_all_rows_unless_a_limit_is_set(training):
+    large = replace(training, fold_rows=[5_000_000, 5_000_000])
+    assert RandomForest.fitted_rows(large, [RandomForest()]) is large
+
+
+@pytest.mark.parametrize("min_split", [2, 1_000])
+def test_deep_trees_on_too_many_rows_to_share_are_the_same(training, monkeypatch, min_split):
+    grid = [RandomForest(trees=3, min_split=min_split), RandomForest(1, 2, min_split, min_leaf=3)]
+    nodes, answers = rows_of(grid[0].fit(training).nodes), rows_of(RandomForest.cross_predict(training, grid))
+    monkeypatch.delattr(forest_growth, "_grow_on_shared_rows")
+    for name, value in {"MAX_SHARED_BYTES": 0, "BRANCH_ROWS": 150, "TREES_PER_SHUFFLE": 7}.items():
+        monkeypatch.setattr(forest_growth, name, value)
+    assert_same_rows(rows_of(grid[0].fit(training).nodes), nodes)
+    assert_same_rows(rows_of(RandomForest.cross_predict(training, grid)), answers)
+
+
+def test_a_large_forest_scores_alike_without_being_gathered(spark, awkward_dir, monkeypatch, caplog):
+    cohort, nodes = (read_table(spark, awkward_dir, name) for name in ("cohort", "forest_nodes"))
+    twice = cohort.union(cohort)
+    expected = rows_of(ModelPackage.from_nodes(nodes).score(twice))
+    monkeypatch.setattr(forest_model, "TASK_NODES", 30)
+    monkeypatch.setattr(type(nodes), "toArrow", lambda _: pytest.fail("The nodes were gathered in one process."))
+    package = ModelPackage.from_nodes(nodes)
+    assert_same_rows([row.asDict() for row in package.score(twice).collect()], expected)
+    assert package.score(cohort.where("false")).collect() == []
+    assert "do not exist" not in caplog.text
+
+
 def random_trees(min_leaf):
     """Unsplit roots with the records and bins of 600 random rows."""
     random, widths = np.random.default_rng(7), [2, 3, 40, 300]
