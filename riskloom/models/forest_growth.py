@@ -11,9 +11,11 @@ crowns grow from counts. Each branch below is sent its own rows and finished by
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.recfunctions import repack_fields
 from pyspark.sql import DataFrame
 
 from riskloom.models.training_set import TrainingSet, input_matrix
@@ -24,6 +26,10 @@ from riskloom.runtime import CONCURRENT_ACTIONS, concurrently, materialize, part
 COUNTED_DEPTH = 12
 # A task works on about this many pairs of a row and a tree at a time.
 BLOCK_ROWS = 200_000
+# A task holds this many blocks of rows while it counts them for one tree after another.
+HELD_BLOCKS = 8
+# A task that chooses splits is sent at most about this many cells, or those of one node.
+MAX_PART_CELLS = 2**20
 # Long results are handed back to Spark in batches of this many rows.
 BATCH_ROWS = 20_000
 # Shallow trees are broadcast while they grow, at 88 bytes a node. Together they may come to this many nodes.
@@ -35,6 +41,7 @@ MAX_SHARED_BYTES = 2**27
 # Beyond it a task finishes a branch of at most this many sampled rows, and so many trees share one shuffle.
 BRANCH_ROWS = 500_000
 TREES_PER_SHUFFLE = 10
+_ROW_FIELDS = ["row_hash", "fold", "actual"]
 
 # Turns finished trees, which come a few at a time, and a block of records into output rows.
 Harvest = Callable[[Iterable[Trees], np.ndarray], Iterable[pa.Table]]
@@ -111,7 +118,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], recipe: Recipe) -> Iterator[np.nd
     parts = []
     for batch in batches:
         records = np.empty(batch.num_rows, recipe.record_type)
-        for name in ("row_hash", "fold", "actual"):
+        for name in _ROW_FIELDS:
             records[name] = batch[name].to_numpy()
         for index, values in enumerate(input_matrix(batch["inputs"]).T):
             records["bins"][:, index] = np.searchsorted(recipe.edges[index], values)
@@ -140,7 +147,7 @@ def _grow_from_counts(training: TrainingSet, recipe: Recipe, branch_rows: int =
         trees = Trees.roots(recipe.only(slice(first, first + group_size)), training.size)
         nodes = np.arange(trees.size)
         while len(nodes):
-            nodes = trees.split(nodes, _best_splits(training.rows, partitions, trees, nodes, cores // lanes))
+            nodes = trees.split(nodes, _best_splits(training, partitions, trees, nodes, cores // lanes))
             nodes = nodes[trees.rows[nodes] > branch_rows]
         return trees
 
@@ -149,42 +156,70 @@ def _grow_from_counts(training: TrainingSet, recipe: Recipe, branch_rows: int =
         yield from concurrently(spark, groups[start : start + lanes])
 
 
-def _best_splits(rows: DataFrame, partitions: int, growing: Trees, nodes: np.ndarray, tasks: int) -> Splits:
-    """One pass over the rows, after which up to ``tasks`` choose the best split of each of the ascending ``nodes``."""
-    shared = rows.sparkSession.sparkContext.broadcast(growing.plain())
-    first_of_part = nodes[:: math.ceil(len(nodes) / tasks)]
+def _best_splits(training: TrainingSet, partitions: int, growing: Trees, nodes: np.ndarray, tasks: int) -> Splits:
+    """One pass over the rows, after which ``tasks`` or more choose the best split of each of the ascending ``nodes``.
+
+    The counts of a whole level grow with the rows, so no task holds them all.
+    """
+    shared = training.rows.sparkSession.sparkContext.broadcast(growing.plain())
+    most_cells = np.cumsum(growing.most_cells(nodes, partitions + training.size // (HELD_BLOCKS * BLOCK_ROWS)))
+    part_cells = min(MAX_PART_CELLS, math.ceil(most_cells[-1] / tasks))
+    first_of_part = nodes[np.unique((most_cells - 1) // part_cells, return_index=True)[1]]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, cells = Trees.from_plain(shared.value), Cells.empty()
-        owners = np.unique(trees.tree[nodes], return_inverse=True)[1]
-        for records in _blocks(batches, trees.recipe):
-            bins, bundle, counted = bins_of(records), owners // math.ceil(BLOCK_ROWS / len(records)), [cells]
-            for some in (nodes[bundle == number] for number in range(bundle.max() + 1)):
-                if len((sample := trees.sample(records, bins, some)).row):
-                    counted.append(trees.count(some, sample, bins))
-            cells = trees.add_up(counted)
-        parts = [part.to_bytes() for part in cells.cut_before(first_of_part[1:])]
-        yield pa.record_batch({"part": np.arange(len(parts), dtype=np.int32), "cells": parts})
+        for cells in _counts(Trees.from_plain(shared.value), nodes, batches):
+            first, last = np.searchsorted(first_of_part, cells.node[[0, -1]], side="right")
+            parts = [part.to_bytes() for part in cells.cut_before(first_of_part[first:last])]
+            yield pa.record_batch({"part": np.arange(first - 1, last, dtype=np.int32), "cells": parts})
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _chosen_splits(Trees.from_plain(shared.value), batches)
 
-    counts, recipe = rows.mapInArrow(count, "part int, cells binary"), growing.recipe
-    most_cells = recipe.choices * min(partitions * len(nodes) * recipe.bins, growing.rows[nodes].sum())
-    if most_cells <= MAX_COLLECTED_CELLS:
-        splits = _chosen_splits(growing, counts.toArrow().combine_chunks().to_batches())
+    counts = training.rows.mapInArrow(count, "part int, cells binary")
+    if most_cells[-1] <= MAX_COLLECTED_CELLS:
+        splits = _chosen_splits(growing, counts.toArrow().to_batches())
     else:
         schema = ", ".join(f"`{name}` bigint" for name in Splits._fields)
-        splits = counts.repartitionById(len(first_of_part), "part").mapInArrow(choose, schema).toArrow()
+        chosen = counts.repartitionById(len(first_of_part), "part").mapInArrow(choose, schema)
+        splits = chosen.toArrow()
+        release_shuffles(chosen)
     shared.destroy()
     return Splits._make(column.to_numpy() for column in splits.sort_by("node").columns)
 
 
+def _counts(trees: Trees, nodes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Cells]:
+    """A partition's cells in the ascending ``nodes``, in small portions. A cell may come up in several of them."""
+    owners = np.unique(trees.tree[nodes], return_inverse=True)[1]
+    blocks = ((repack_fields(block[_ROW_FIELDS]), bins_of(block)) for block in _blocks(batches, trees.recipe))
+    while held := list(islice(blocks, HELD_BLOCKS)):
+        bundle = owners // math.ceil(BLOCK_ROWS / len(held[0][0]))
+        for some in np.split(nodes, np.flatnonzero(np.diff(bundle)) + 1):
+            samples = ((trees.sample(records, bins, some), bins) for records, bins in held)
+            counted = (trees.count(some, sample, bins) for sample, bins in samples if len(sample.row))
+            yield from _sums(trees, counted, BLOCK_ROWS)
+        held.clear()
+
+
+def _sums(trees: Trees, parts: Iterable[Cells], most_cells: float = math.inf) -> Iterator[Cells]:
+    """Add up ``parts`` as they come. A sum of over ``most_cells`` is passed on, and a new one begins."""
+    waiting, held, summed = [], 0, 0
+    for part in parts:
+        waiting.append(part)
+        held += len(part.node)
+        if held > max(2 * summed, BLOCK_ROWS):
+            waiting = [trees.add_up(waiting)]
+            held = summed = len(waiting[0].node)
+            if summed > most_cells:
+                yield waiting.pop()
+                held = summed = 0
+    if held:
+        yield trees.add_up(waiting)
+
+
 def _chosen_splits(trees: Trees, counts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """Add up what all tasks have counted for some nodes, and choose the splits of these nodes."""
-    cells = Cells.empty()
-    for batch in counts:
-        cells = trees.add_up([cells, *map(Cells.from_bytes, batch["cells"].to_pylist())])
+    parts = (Cells.from_bytes(content.as_py()) for batch in counts for content in batch["cells"])
+    cells = next(_sums(trees, parts), Cells.empty())
     splits = trees.choose(cells) if len(cells.node) else np.empty((len(Splits._fields), 0), np.int64)
     return pa.record_batch(list(splits), list(Splits._fields))
 

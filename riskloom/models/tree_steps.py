@@ -296,6 +296,11 @@ class Trees:
         turn = (self.attempt[nodes, None] * recipe.choices + np.arange(recipe.choices)) % width
         return np.take_along_axis(shuffled, turn, axis=1)
 
+    def most_cells(self, nodes: np.ndarray, parts: int) -> np.ndarray:
+        """How many cells each node can fill at most if its rows are counted in so many separate ``parts``."""
+        widths = np.take(list(map(len, self.recipe.edges)), self._candidates(nodes))
+        return np.minimum(parts * widths, self.rows[nodes, None]).sum(axis=1)
+
     def count(self, nodes: np.ndarray, sample: Sample, bins: np.ndarray) -> Cells:
         """The occupied cells of a non-empty ``sample`` that lies in the ascending ``nodes``."""
         if len(sample.row) > _SLICE_ROWS:
