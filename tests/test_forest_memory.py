@@ -28,3 +28,9 @@ def test_the_quick_forest_grows_in_little_room(spark, awkward_dir, awkward_rows,
     sides = keyed(queries.train_quick_forest(spark, awkward_dir, str(tmp_path)), "data_split").values()
     assert sum(side["samples"] for side in sides) == len(awkward_rows["cohort"])
     assert all(side["accuracy"] > 0.7 for side in sides)
+
+
+def test_the_forests_of_all_folds_grow_in_little_room(spark, awkward_dir, awkward_rows, tmp_path):
+    scores = keyed(queries.forest_grid_search(spark, awkward_dir, str(tmp_path)), "trees", "max_depth", "fold")
+    assert len(scores) == 20 and all(row["mean_auc"] > 0.7 for row in scores.values())
+    assert sum(row["fold_rows"] for row in scores.values()) == 4 * len(awkward_rows["cohort"])
