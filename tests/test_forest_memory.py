@@ -34,3 +34,9 @@ def test_the_forests_of_all_folds_grow_in_little_room(spark, awkward_dir, awkwar
     scores = keyed(queries.forest_grid_search(spark, awkward_dir, str(tmp_path)), "trees", "max_depth", "fold")
     assert len(scores) == 20 and all(row["mean_auc"] > 0.7 for row in scores.values())
     assert sum(row["fold_rows"] for row in scores.values()) == 4 * len(awkward_rows["cohort"])
+
+
+def test_the_saved_forest_grows_in_little_room(spark, awkward_dir, awkward_rows, tmp_path):
+    scored = keyed(queries.forest_saved_predictions(spark, awkward_dir, str(tmp_path)), "record_id")
+    assert scored.keys() == {row["record_id"] for row in awkward_rows["cohort"]}
+    assert all(0 <= row["probability"] <= 1 for row in scored.values())
