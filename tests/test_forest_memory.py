@@ -40,3 +40,9 @@ def test_the_saved_forest_grows_in_little_room(spark, awkward_dir, awkward_rows,
     scored = keyed(queries.forest_saved_predictions(spark, awkward_dir, str(tmp_path)), "record_id")
     assert scored.keys() == {row["record_id"] for row in awkward_rows["cohort"]}
     assert all(0 <= row["probability"] <= 1 for row in scored.values())
+
+
+def test_the_retrained_forest_grows_in_little_room(spark, awkward_dir, awkward_rows, tmp_path):
+    rivals = keyed(queries.retrain_and_promote(spark, awkward_dir, str(tmp_path)), "model_name")
+    assert rivals.keys() == {"served", "logistic_regression", "random_forest"}
+    assert rivals["random_forest"]["test_size"] == len(awkward_rows["cohort"])
