@@ -4,6 +4,7 @@ import pytest
 
 from riskloom.models import forest_growth
 from riskloom.models.tree_steps import Trees
+from riskloom.plans.scoring.queries import landed_files_to_served_scores
 from riskloom.plans.training import queries
 from tests.support import keyed
 
@@ -46,3 +47,8 @@ def test_the_retrained_forest_grows_in_little_room(spark, awkward_dir, awkward_r
     rivals = keyed(queries.retrain_and_promote(spark, awkward_dir, str(tmp_path)), "model_name")
     assert rivals.keys() == {"served", "logistic_regression", "random_forest"}
     assert rivals["random_forest"]["test_size"] == len(awkward_rows["cohort"])
+
+
+def test_the_forests_of_the_whole_chain_grow_in_little_room(spark, awkward_dir, tmp_path):
+    answers = keyed(landed_files_to_served_scores(spark, awkward_dir, str(tmp_path)), "request_id")
+    assert answers and all(0 <= row["probability"] <= 1 for row in answers.values())
