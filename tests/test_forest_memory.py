@@ -6,7 +6,7 @@ from riskloom.models import forest_growth
 from riskloom.models.tree_steps import Trees
 from riskloom.plans.scoring.queries import landed_files_to_served_scores
 from riskloom.plans.training import queries
-from tests.support import keyed
+from tests.support import assert_same_rows, keyed, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +52,9 @@ def test_the_retrained_forest_grows_in_little_room(spark, awkward_dir, awkward_r
 def test_the_forests_of_the_whole_chain_grow_in_little_room(spark, awkward_dir, tmp_path):
     answers = keyed(landed_files_to_served_scores(spark, awkward_dir, str(tmp_path)), "request_id")
     assert answers and all(0 <= row["probability"] <= 1 for row in answers.values())
+
+
+def test_importances_are_the_same_in_little_room(spark, awkward_dir, monkeypatch):
+    ranking = rows_of(queries.forest_feature_importance(spark, awkward_dir))
+    monkeypatch.undo()
+    assert_same_rows(ranking, rows_of(queries.forest_feature_importance(spark, awkward_dir)))
