@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, slices, small_batches, tally
-from riskloom.llm.corpus import text_bytes, uniform, whole_text, with_fields
-from riskloom.llm.scratch import Scratch
+from riskloom.llm.corpus import document_key, private_name, text_bytes, uniform, whole_text, with_fields
+from riskloom.llm.scratch import Scratch, small_transfers, stored
 from riskloom.runtime import collect_bounded
 
 UNDETERMINED = "und"
@@ -93,8 +93,10 @@ class LanguageIdentifier:
         """The rows that are in a learned language with ``min_score``; if none was learned, those that have a letter."""
         if not self.languages:
             return docs.where(whole_text().rlike(LETTER))
-        judged = self.predict(docs.select(F.struct("*").alias("row"), "text"))
-        return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+        key, is_identified = private_name(), (F.col("score") > 0) & (F.col("score") >= min_score)
+        with small_transfers(docs.sparkSession):
+            rejected = stored(self.predict(docs).where(~is_identified).select(document_key().alias(key)).distinct())
+        return docs.join(rejected, document_key() == F.col(key), "left_anti")
 
 
 def fit_language_identifier(docs: DataFrame, sample_rows: int = 20_000, ftrl: Ftrl = Ftrl()) -> LanguageIdentifier:
@@ -160,7 +162,8 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 def _summed(parts: DataFrame, size: int) -> np.ndarray:
     """The array of ``size`` numbers to which the rows of ``parts`` (cell, amount) add up."""
-    totals = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+    with small_transfers(parts.sparkSession):
+        totals = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
     return np.bincount(totals["cell"].to_numpy(), totals["amount"].to_numpy(), size)
 
 

@@ -25,7 +25,7 @@ from riskloom.errors import SettingsError
 from riskloom.llm.arrays import bounds_of, mix, shingle_hashes, small_batches, tally
 from riskloom.llm.components import chained, connected_components, relabel
 from riskloom.llm.corpus import KEY, annotate, document_key, take_copies, text_bytes
-from riskloom.llm.scratch import Scratch, stored
+from riskloom.llm.scratch import Scratch, small_transfers, stored
 
 PIVOT_GROWTH = 32
 
@@ -89,11 +89,12 @@ class JaccardJoin:
             .groupBy(KEY, "size")
             .agg(F.min("first").alias("first"), F.count("*").alias("rows"), F.first("shingles").alias("shingles"))
         )
-        nodes = scratch.store(collapsed.withColumn("node", F.monotonically_increasing_id()))
-        contenders = scratch.store(self._screen(nodes).select(KEY, "first", "node"))
-        theirs = texts.join(contenders, [KEY, "first"]).select("node", "bytes").dropDuplicates(["node"])
-        sets = scratch.store(self._shingled(theirs, 1.0))
-        return nodes, sets, self._prefixes(sets, scratch)
+        with small_transfers(docs.sparkSession):
+            nodes = scratch.store(collapsed.withColumn("node", F.monotonically_increasing_id()))
+            contenders = scratch.store(self._screen(nodes).select(KEY, "first", "node"))
+            theirs = texts.join(contenders, [KEY, "first"]).select("node", "bytes").dropDuplicates(["node"])
+            sets = scratch.store(self._shingled(theirs, 1.0))
+            return nodes, sets, self._prefixes(sets, scratch)
 
     def _components(self, docs: DataFrame) -> DataFrame:
         """A row for each distinct text that has words, under its digest."""

@@ -3,7 +3,6 @@
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,18 @@ LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
 PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 STOPS = b"!#$%&*,.:;?"
 CACHED_WORDS = 2**19
-TOKENIZED_BYTES = 2**21
+TOKENIZED_BYTES = 2**20
+
+
+class _KnownIds(dict):
+    """The raw ids of the parts seen so far. Unlike ``functools.cache`` it needs no tuple around each key."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self._encode = encode
+
+    def __missing__(self, part: bytes) -> bytes:
+        ids = self[part] = self._encode(part)
+        return ids
 
 
 def tokenize(tokenizer_json: str, batches: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -28,15 +38,19 @@ def tokenize(tokenizer_json: str, batches: Iterable[pa.Array]) -> Iterator[tuple
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # The model's own word cache outlives the tokenizer, so every call would leave some megabytes in a reused worker.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     by_words = _splits_before_spaces(tokenizer)
-    encode = _encoder(tokenizer, by_words)
+    known = _KnownIds(_encoder(tokenizer, by_words))
     for texts in (batch[rows] for batch in batches for rows in slices(batch, TOKENIZED_BYTES)):
-        if encode.cache_info().currsize > CACHED_WORDS:
-            encode.cache_clear()
+        if len(known) > CACHED_WORDS:
+            known.clear()
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds) if by_words else bounds
         parts = packed(data, cuts).dictionary_encode()
-        encoded, ends = flat_bytes(pa.array(map(encode, parts.dictionary.to_numpy(zero_copy_only=False)), pa.binary()))
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        encoded, ends = flat_bytes(pa.array(map(known.__getitem__, distinct), pa.binary()))
         which = parts.indices.to_numpy()
         starts, lengths = ends[which] // 4, np.diff(ends)[which] // 4
         per_text = np.diff(bounds_of(lengths)[np.searchsorted(cuts, bounds)])
@@ -79,7 +93,6 @@ def _encoder(tokenizer: Tokenizer, by_words: bool) -> Callable[[bytes], bytes]:
     spelled = map(tokenizer.pre_tokenizer.pre_tokenize_str, f" {LETTERS}") if by_words else ()
     spelling = {ord(letter): "".join(part for part, _ in parts) for letter, parts in zip(f" {LETTERS}", spelled)}
 
-    @cache
     def encode(part: bytes) -> bytes:
         text = part.decode(errors="replace")
         if by_words and PLAIN_WORD.fullmatch(text):
